@@ -34,13 +34,14 @@ class Classifier:
         weighting = learner.weighting if all(training.sizes.values()) else "none"
         weights = class_weights(training.sizes, weighting)
         estimator = learner.estimator(sum(weights[label] * size for label, size in training.sizes.items()))
-        estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol="weight", probabilityCol="_probability")
+        estimator.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol="weight")
         model = estimator.fit(training.rows.withColumn("weight", row_weight(training.sizes, weighting)))
-        return cls(learner, model.setRawPredictionCol("").setPredictionCol(""))
+        return cls(learner, model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
 
     def __call__(self, points: DataFrame) -> DataFrame:
         predicted = self.model.transform(points.select("*", feature_vector()))
-        return predicted.withColumn("score", vector_to_array(F.col("_probability"))[1]).drop(VECTOR, "_probability")
+        score = F.coalesce(F.get(vector_to_array(F.col("_probability")), 1), F.lit(0.0))
+        return predicted.withColumn("score", score).drop(VECTOR, "_probability")
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """The model's own measure of each feature, highest first: absolute coefficients, or shares of split gain."""

@@ -66,5 +66,7 @@ class TrainingRows:
             raise ValueError("There are no rows to train on")
         tasks = max(math.ceil(count / _MAX_ROWS_PER_TASK), min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)))
         placed = points.repartition(tasks, "row_id").sortWithinPartitions("row_id")
-        label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+        # Declaring the classes saves MLlib a pass. It takes two declared classes to mean that label 1 occurs.
+        classes = {"type": "nominal", "num_vals": 2 if sizes[1] else 1}
+        label = F.col(LABEL).cast("double").alias(LABEL, metadata={"ml_attr": classes})
         return cls(cut_lineage(placed.select(label, feature_vector())), sizes)

@@ -43,8 +43,8 @@ CLASS_WEIGHTS = f"""
 PREPARE_SPLITS = """
     WITH quotas AS (
         SELECT count(*) AS n, count(*) FILTER (churn = 'Yes') AS p,
-               floor(0.7::DOUBLE * n)::BIGINT AS t, (2 * p * t + n) // (2 * n) AS pt,
-               (n - t) // 2 AS v, (2 * (p - pt) * v + n - t) // (2 * (n - t)) AS pv
+               floor(0.7::DOUBLE * n)::BIGINT AS t, (2 * p * t + n) // nullif(2 * n, 0) AS pt,
+               (n - t) // 2 AS v, (2 * (p - pt) * v + n - t) // nullif(2 * (n - t), 0) AS pv
         FROM subscribers),
     splits AS (
         SELECT n, unnest(['train', 'val', 'test']) AS split_name, unnest([t, v, n - t - v]) AS n_rows,
