@@ -26,6 +26,8 @@ type Coefficients = dict[int, list[float]]
 EXACT_FEATURES = 10
 _MAX_FEATURES = 62
 _MAX_BACKGROUND = 1_000
+_BROADCAST_WORTHS = 1_000_000
+_VIEW = ("view_high", "view_low")
 
 
 def _exact_coefficients(count: int) -> Coefficients:
@@ -52,6 +54,43 @@ def _sampled_coefficients(count: int, orders: int, seed: int) -> Coefficients:
     return coefficients
 
 
+def _mixed(features: Sequence[str], inside: str, outside: str) -> list[str]:
+    """Each feature, as SQL, from the first template if it is in the coalition ``mask`` and else from the second."""
+    return [
+        f"if(getbit(mask, {bit}) = 1, {inside.format(name)}, {outside.format(name)}) AS {name}"
+        for bit, name in enumerate(features)
+    ]
+
+
+def _per_coalition(masks: Sequence[int]) -> Column:
+    return F.posexplode(constant(masks, "array<bigint>")).alias("coalition", "mask")
+
+
+def _views(profiles: DataFrame, features: Sequence[str], masks: Sequence[int]) -> DataFrame:
+    """One row per profile and coalition, with a 128-bit fingerprint of the values that the coalition sees."""
+    hashes, fingerprints = [], []
+    for half in _VIEW:
+        hashes += [f"xxhash64('{half}', {bit}, profile.{name}) AS {half}_{bit}" for bit, name in enumerate(features)]
+        seen = (f"({half}_{bit} * getbit(mask, {bit}))" for bit in range(len(features)))
+        fingerprints.append(f"{' ^ '.join(seen)} AS {half}")
+    hashed = profiles.selectExpr("profile_no", *hashes).select("*", _per_coalition(masks))
+    return hashed.selectExpr("profile_no", "coalition", "mask", *fingerprints)
+
+
+def _worths(views: DataFrame, profiles: DataFrame, fillers: DataFrame, scorer: Scorer) -> DataFrame:
+    """Score each distinct view once, taking its values from any profile that has it."""
+    features = profiles.select("profile.*").columns
+    hybrids = (
+        views.groupBy(*_VIEW)
+        .agg(F.min("mask").alias("mask"), F.min("profile_no").alias("profile_no"))
+        .join(profiles.hint("shuffle_hash"), "profile_no")
+        .repartition(shuffle_partitions(views.sparkSession), *_VIEW)
+        .join(F.broadcast(fillers), "mask")
+        .selectExpr(*_VIEW, "count AS _copies", *_mixed(features, "profile.{}", "filler.{}"))
+    )
+    return scorer(hybrids).groupBy(*_VIEW).agg(F.expr("sum(score * _copies) / sum(_copies) AS worth"))
+
+
 def shapley_values(
     rows: DataFrame,
     scorer: Scorer,
@@ -69,48 +108,34 @@ def shapley_values(
     result is exact for up to ten features; beyond that it is estimated from ``orders`` pairs of feature orders.
     ``stand_ins`` may replace columns by values that score alike, which saves work and changes no result.
     """
-    if len(features) > _MAX_FEATURES or background_size > _MAX_BACKGROUND:
+    count = len(features)
+    if count > _MAX_FEATURES or background_size > _MAX_BACKGROUND:
         raise ValueError(f"At most {_MAX_FEATURES} features and {_MAX_BACKGROUND} background rows are supported")
-    count, tasks = len(features), shuffle_partitions(rows.sparkSession)
     coefficients = _exact_coefficients(count) if count <= EXACT_FEATURES else _sampled_coefficients(count, orders, seed)
 
-    def choose(if_known: str, otherwise: str) -> list[str]:
-        choice = f"if(getbit(mask, {{bit}}) = 1, {if_known}, {otherwise}) AS {{name}}"
-        return [choice.format(bit=bit, name=name) for bit, name in enumerate(features)]
-
     profile = F.struct(*((stand_ins or {}).get(name, F.col(name)).alias(name) for name in features))
     profiled = cut_lineage(scorer(rows).select(key, "score", profile.alias("profile")))
-    coalitions = F.posexplode(constant(list(coefficients), "array<bigint>")).alias("coalition", "mask")
-
+    profiles = profiled.select("profile").distinct().repartition(shuffle_partitions(rows.sparkSession))
+    profiles = cut_lineage(profiles.withColumn("profile_no", F.monotonically_increasing_id()))
     # At most one row per background row and coalition, whatever the size of the table.
     fillers = (
         profiled.orderBy(key)
         .limit(background_size)
-        .select("profile", coalitions)
-        .groupBy("mask", F.expr(f"struct({', '.join(choose('NULL', 'profile.{name}'))}) AS filler"))
+        .select("profile", _per_coalition(list(coefficients)))
+        .groupBy("mask", F.expr(f"struct({', '.join(_mixed(features, 'NULL', 'profile.{}'))}) AS filler"))
         .count()
     )
-    views = (
-        profiled.select("profile")
-        .distinct()
-        .repartition(tasks)
-        .select("profile", coalitions)
-        .selectExpr("*", f"struct({', '.join(choose('profile.{name}', 'NULL'))}) AS known")
-    )
-    hybrids = (
-        views.select("mask", "known")
-        .distinct()
-        .repartition(tasks, "mask", "known")
-        .join(F.broadcast(fillers), "mask")
-        .selectExpr("mask", "known", "count", *choose("known.{name}", "filler.{name}"))
-    )
-    worths = scorer(hybrids).groupBy("mask", "known").agg(F.expr("sum(score * count) / sum(count) AS worth"))
+    views = _views(profiles, features, list(coefficients))
+    worths = cut_lineage(_worths(views, profiles, fillers, scorer))
+    # The join is spelt out because Spark sizes the views as if they were the profiles, and might broadcast them.
+    worths = worths.hint("broadcast" if worths.count() <= _BROADCAST_WORTHS else "merge")
 
-    sums = ", ".join(f"sum(worth * weights[coalition][{bit}])" for bit in range(count))
+    sums = ", ".join(f"sum(worth * weights[{bit}])" for bit in range(count))
     explained = (
-        views.join(worths, ["mask", "known"])
-        .withColumn("weights", constant(list(coefficients.values()), "array<array<double>>"))
-        .groupBy("profile")
+        views.join(worths, list(_VIEW))
+        .withColumn("weights", constant(list(coefficients.values()), "array<array<double>>")[F.col("coalition")])
+        .groupBy("profile_no")
         .agg(F.expr("max(if(mask = 0, worth, NULL)) AS base_value"), F.expr(f"array({sums}) AS phi"))
+        .join(profiles, "profile_no")
     )
-    return lookup_join(profiled, explained, "profile", key).drop("profile")
+    return lookup_join(profiled, explained, "profile", key).drop("profile", "profile_no")

@@ -69,7 +69,11 @@ def rescore_changed(snapshot: DataFrame, feed: DataFrame, scorer: Scorer, store:
         return scorer(clean(records)).select(KEY, "score", segment().alias("segment"), *FEED_ORDER)
 
     table, before = score_table(snapshot.sparkSession, store), as_unchanged(snapshot)
-    table.start_from(scores(before))
     new_scores = cut_lineage(scores(latest_records(feed)))
+    if table.exists():
+        old_scores = scores(before.join(new_scores, KEY, "semi"))
+    else:
+        table.start_from(scores(before))
+        old_scores = table.read()
     table.upsert(new_scores)
-    return segment_movements(scores(before.join(new_scores, KEY, "semi")), new_scores)
+    return segment_movements(old_scores, new_scores)

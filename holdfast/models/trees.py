@@ -4,8 +4,7 @@ Trees are evaluated on Arrow batches. Written out as one SQL expression, a hundr
 that the JVM compiles, whereas here each distinct test runs once per batch as a vector comparison.
 """
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 from typing import NamedTuple, Self
 
@@ -45,25 +44,26 @@ class Tree(NamedTuple):
 
 
 class Test(NamedTuple):
-    """Whether a numeric column is in [low, high). Categories are coded as numbers, so this covers both kinds."""
+    """Whether a column equals a category's code, or else whether it is below a threshold."""
 
     column: int
-    low: float
-    high: float
+    is_category: bool
+    value: float
 
 
 def run_tests(tests: Sequence[Test], columns: Sequence[pa.Array]) -> list[np.ndarray]:
     """Each test's outcome for each row of a batch. Nulls arrive as NaN and fail every test."""
     values = [column.to_numpy(zero_copy_only=False) for column in columns]
-    return [(values[column] >= low) & (values[column] < high) for column, low, high in tests]
+    return [values[at] == value if is_category else values[at] < value for at, is_category, value in tests]
 
 
 def _leaf_reached(tree: Tree, outcomes: Sequence[np.ndarray], position: int = 0) -> np.ndarray:
     node = tree.nodes[position]
     if node.feature is None:
-        return np.int32(position)
+        return np.min_scalar_type(len(tree.nodes)).type(position)
     yes, no = (_leaf_reached(tree, outcomes, child) for child in (node.yes_child, node.no_child))
-    return no + outcomes[tree.tests[position]] * (yes - no)
+    # A selection by arithmetic on bytes, which unlike np.where has no branch to mispredict.
+    return no ^ (outcomes[tree.tests[position]].view(np.uint8) * (yes ^ no))
 
 
 class TreeEnsemble:
@@ -94,10 +94,9 @@ class TreeEnsemble:
             raise ValueError(f"A tree tests the unknown input {node.feature!r}")
         column = self.features.index(node.feature)
         if node.category is None:
-            return Test(column, -math.inf, node.threshold)
+            return Test(column, False, node.threshold)
         codes = self._categories.setdefault(node.feature, {})
-        code = codes.setdefault(node.category, len(codes) + 1)
-        return Test(column, code, code + 1)
+        return Test(column, True, codes.setdefault(node.category, len(codes) + 1))
 
     @cached_property
     def coded_inputs(self) -> list[Column]:
@@ -109,8 +108,8 @@ class TreeEnsemble:
         return list(coded.values())
 
     @cached_property
-    def margin(self) -> Column:
-        """The sum of the leaf values that a row reaches."""
+    def _margin_of(self) -> Callable[..., Column]:
+        """The sum of the leaf values that a row reaches, as a function of its coded inputs."""
         trees, tests = self.trees, self.tests
 
         def tree_margin(*columns: pa.Array) -> pa.Array:
@@ -119,13 +118,23 @@ class TreeEnsemble:
                 total += np.array([node.leaf_value or 0.0 for node in tree.nodes]).take(_leaf_reached(tree, outcomes))
             return pa.array(total)
 
-        return F.arrow_udf(tree_margin, "double")(*self.coded_inputs)
+        return F.arrow_udf(tree_margin, "double")
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Append ``margin`` and ``score``."""
         require_columns(rows, self.features)
-        return rows.withColumn("margin", self.margin).withColumn("score", logistic(F.col("margin")))
+        margins = rows.withColumn("margin", self._margin_of(*self.coded_inputs))
+        return margins.withColumn("score", logistic(F.col("margin")))
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.features)
-        return rows.withColumn("score", logistic(self.margin))
+        return rows.withColumn("score", logistic(self._margin_of(*self.coded_inputs)))
+
+    def code(self, rows: DataFrame) -> DataFrame:
+        """Replace the features by their coded form, once, for rows that will be scored many times over."""
+        require_columns(rows, self.features)
+        return rows.withColumns(dict(zip(self.features, self.coded_inputs)))
+
+    def score_coded(self, rows: DataFrame) -> DataFrame:
+        """The scorer of rows that :meth:`code` has prepared."""
+        return rows.withColumn("score", logistic(self._margin_of(*self.features)))

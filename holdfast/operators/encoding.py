@@ -23,8 +23,12 @@ NULL_CATEGORY = "nan"
 INLINE_CATEGORIES = 1_024
 
 
+def _category(name: str) -> str:
+    return f"coalesce(string({name}), '{NULL_CATEGORY}')"
+
+
 def _category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"'{name}', coalesce(string({name}), '{NULL_CATEGORY}')" for name in features)
+    cells = ", ".join(f"'{name}', {_category(name)}" for name in features)
     stacked = rows.selectExpr(f"stack({len(features)}, {cells}) AS (feature, category)")
     return stacked.groupBy("feature", "category").agg(F.count("*").alias("customers"))
 
@@ -48,10 +52,8 @@ class InlineVocabulary:
         return rows.withColumns({name: self._code(name) for name in TEXT_FEATURES})
 
     def _code(self, name: str) -> Column:
-        known = self.categories.get(name, [])
-        literal = constant(known, "array<string>")
-        position = F.array_position(literal, F.expr(f"coalesce(string({name}), '{NULL_CATEGORY}')"))
-        return F.pmod(position - 1, F.lit(len(known) + 1)).cast("int")
+        codes = {category: code for code, category in enumerate(self.categories.get(name, ()))}
+        return F.coalesce(constant(codes, "map<string, int>")[F.expr(_category(name))], F.lit(len(codes)))
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         lists = constant(self.categories, "map<string, array<string>>")
@@ -71,7 +73,7 @@ class JoinedVocabulary:
         coded = rows
         for name in sorted(large):
             codes = self.codes.where(F.col("feature") == name).selectExpr("category AS _category", f"code AS _{name}")
-            keyed = coded.withColumn("_category", F.expr(f"coalesce(string({name}), '{NULL_CATEGORY}')"))
+            keyed = coded.withColumn("_category", F.expr(_category(name)))
             coded = salted_join(keyed, codes, "_category", F.struct(*rows.columns), "left").drop("_category")
         coded = _vocabulary_if_small(self.codes.where(~F.col("feature").isin(large))).encode(coded)
         joined = {name: F.coalesce(f"_{name}", F.lit(sizes[name])) for name in large}
@@ -129,7 +131,10 @@ class Preprocessing:
     def encode(self, customers: DataFrame) -> DataFrame:
         """Replace the 19 inputs by the 32 features, which come last. Null numbers stay null."""
         require_columns(customers, INPUTS)
-        coded = self.vocabulary.encode(derive_features(clean(customers), self.median_charge))
+        derived = derive_features(clean(customers), self.median_charge)
+        # Fused, deriving and coding make one generated method too long for the JVM to compile, which runs several
+        # times slower. Passing each row through a generator has Spark generate two methods instead.
+        coded = self.vocabulary.encode(derived.selectExpr("inline(array(struct(*)))"))
         others = [f"`{name}`" for name in customers.columns if name not in FEATURES]
         return coded.selectExpr(*others, *(f"{self._scaled(name)} AS {name}" for name in FEATURES))
 
@@ -144,7 +149,7 @@ class Preprocessing:
         if name not in self.scales:
             return "double(NULL)"
         mean, deviation = self.scales[name]
-        return f"({name} - {sql_double(mean)}) / {sql_double(deviation)}"
+        return f"({name} - {sql_double(mean)}) * {sql_double(1 / deviation)}"
 
     def save(self, spark: SparkSession, folder: str) -> None:
         state = {"features": FEATURES, "median_charge": self.median_charge, "scales": self.scales}
@@ -163,7 +168,8 @@ class Preprocessing:
 
 def feature_array() -> Column:
     """The 32 encoded features as one array. A missing number becomes 0, the training mean."""
-    return F.expr(f"array({', '.join(f'coalesce(double({name}), 0D)' for name in FEATURES)})")
+    values = (f"double({name})" if name in TEXT_FEATURES else f"coalesce({name}, 0D)" for name in FEATURES)
+    return F.expr(f"array({', '.join(values)})")
 
 
 def with_feature_columns(points: DataFrame) -> DataFrame:

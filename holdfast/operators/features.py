@@ -31,16 +31,18 @@ _FORMULAS = {
     "avg_monthly_charge": _AVERAGE_CHARGE,
     "charge_consistency": f"if({_AVERAGE_CHARGE} > 0, monthly_charges / {_AVERAGE_CHARGE}, 1D)",
     "service_count": " + ".join(
-        ["if(internet_service = 'No', 0, 1)", *(f"if({name} = 'Yes', 1, 0)" for name in _OPTIONAL_SERVICES)]
+        ["int(NOT internet_service <=> 'No')", *(f"int({name} <=> 'Yes')" for name in _OPTIONAL_SERVICES)]
     ),
-    "has_premium_support": "if(online_security = 'Yes' OR tech_support = 'Yes', 1, 0)",
-    "has_streaming": "if(streaming_tv = 'Yes' OR streaming_movies = 'Yes', 1, 0)",
-    "contract_value": f"CASE contract WHEN '{ONE_YEAR}' THEN 1 WHEN '{TWO_YEAR}' THEN 2 ELSE 0 END",
+    "has_premium_support": "int(online_security <=> 'Yes' OR tech_support <=> 'Yes')",
+    "has_streaming": "int(streaming_tv <=> 'Yes' OR streaming_movies <=> 'Yes')",
+    "contract_value": f"int(contract <=> '{ONE_YEAR}') + 2 * int(contract <=> '{TWO_YEAR}')",
     "auto_payment": f"if({PAYS_AUTOMATICALLY}, 1, 0)",
-    "has_family": "if(partner = 'Yes' OR dependents = 'Yes', 1, 0)",
-    "is_senior_alone": "if(senior_citizen = 1 AND partner = 'No' AND dependents = 'No', 1, 0)",
+    "has_family": "int(partner <=> 'Yes' OR dependents <=> 'Yes')",
+    "is_senior_alone": "int(senior_citizen <=> 1 AND partner <=> 'No' AND dependents <=> 'No')",
 }
 
+_PRICES_PER_TASK = 100_000
+
 
 def tenure_group() -> Column:
     """The tenure band; null for a negative or unknown tenure."""
@@ -48,8 +50,13 @@ def tenure_group() -> Column:
 
 
 def median_monthly_charge(cleaned: DataFrame) -> float | None:
-    """The only statistic of the whole table that a derived feature depends on."""
-    return describe(cleaned, [], "monthly_charges").select("median").collect()[0][0]
+    """The exact median, the only statistic of the whole table that a derived feature depends on.
+
+    Charges come from a price list, so their counts as a rule fit one task. If not, they are ordered in ranges.
+    """
+    prices = cleaned.where("monthly_charges IS NOT NULL").groupBy("monthly_charges").count().limit(_PRICES_PER_TASK + 1)
+    ((distinct, median),) = prices.selectExpr("count(*)", "percentile(monthly_charges, 0.5, count)").collect()
+    return median if distinct <= _PRICES_PER_TASK else describe(cleaned, [], "monthly_charges").first()["median"]
 
 
 def derive_features(cleaned: DataFrame, median_charge: float | None) -> DataFrame:

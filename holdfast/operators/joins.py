@@ -27,16 +27,18 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Column | s
 
 
 def lookup_join(
-    many: DataFrame, one: DataFrame, key: str, spread_by: Column | str, size: int | None = None
+    many: DataFrame, one: DataFrame, key: str, spread_by: Column | str, how: str = "inner", size: int | None = None
 ) -> DataFrame:
-    """Inner join to a narrow table with one row per ``key``: broadcast if it is small, otherwise salted.
+    """Join to a narrow table with one row per ``key``: broadcast if it is small, otherwise salted.
 
     ``size`` is the number of rows, or of array elements, in ``one``. If it is not given, the rows are counted.
     """
     if size is None:
         one = cut_lineage(one)
         size = one.count()
-    return many.join(F.broadcast(one), key) if size <= BROADCAST_ROWS else salted_join(many, one, key, spread_by)
+    if size <= BROADCAST_ROWS:
+        return many.join(F.broadcast(one), key, how)
+    return salted_join(many, one, key, spread_by, how)
 
 
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
@@ -46,4 +48,5 @@ def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], siz
         return rows.select("*", single).where("_values IS NOT NULL").select(*rows.columns, "_values.*")
     group = F.struct(*by)
     keyed = values.withColumn("_group", group).drop(*by)
-    return lookup_join(rows.withColumn("_group", group), keyed, "_group", F.struct(*rows.columns), size).drop("_group")
+    joined = lookup_join(rows.withColumn("_group", group), keyed, "_group", F.struct(*rows.columns), size=size)
+    return joined.drop("_group")

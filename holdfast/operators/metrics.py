@@ -141,7 +141,7 @@ def leaderboard(scored: DataFrame, model: str = "model_name") -> DataFrame:
 
 
 def approx_ranking_metrics(
-    scored: DataFrame, by: Sequence[str], roc_error: float = 0.001, pr_error: float = 0.005, bins: int = 2**16
+    scored: DataFrame, by: Sequence[str], roc_error: float = 0.001, pr_error: float = 0.005, bins: int = 2**14
 ) -> DataFrame:
     """ROC AUC and average precision within the given errors, from one scan and no ordering of the scores.
 

@@ -20,7 +20,7 @@ class Rule(NamedTuple):
 
 
 def _equals(column: str, text: str) -> Rule:
-    return Rule(column, f"{column} = '{text}'", f"'{text}'")
+    return Rule(column, f"{column} <=> '{text}'", f"'{text}'")
 
 
 MONTHLY_CONTRACT = _equals("contract", MONTH_TO_MONTH)
@@ -54,10 +54,11 @@ class RuleCard:
 
     def __call__(self, customers: DataFrame) -> DataFrame:
         """Append ``score``, which is null if the tenure is."""
-        terms = (f"if({rule.test}, {points}, 0)" for rule, points in self.points.items())
-        total = " + ".join([f"{self.start} + {self.per_month}L * tenure", *terms])
-        clipped = f"greatest({self.lowest}, least({self.highest}, {total}))"
-        return customers.withColumn("score", F.expr(f"if(tenure IS NULL, NULL, {clipped} / 1000)"))
+        terms = (f"if({rule.test}, {points}D, 0D)" for rule, points in self.points.items())
+        total = " + ".join([*terms, f"{self.start}D + {self.per_month}D * tenure"])
+        # greatest and least skip nulls, so the last term is what keeps the score null when the tenure is.
+        score = f"greatest({self.lowest}D, least({self.highest}D, {total})) / 1000 + 0D * tenure"
+        return customers.withColumn("score", F.expr(score))
 
     def stand_ins(self) -> dict[str, Column]:
         """For each tested column, one value standing for all those that the card cannot tell apart."""

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.draws import DEFAULT_SEED, seeded_hash
+from holdfast.functions.draws import DEFAULT_SEED, seeded_fraction, seeded_hash
 from holdfast.operators.ordering import first_rows
 from holdfast.runtime import collect_bounded
 from holdfast.schema import KEY, LABEL, SPLIT
@@ -143,5 +143,11 @@ def stratified_folds(rows: DataFrame, folds: int, seed: int = DEFAULT_SEED, key:
 
 
 def sample_rows(rows: DataFrame, size: int = 500, seed: int = DEFAULT_SEED, key: str = KEY) -> DataFrame:
-    """Exactly ``size`` rows, or all if there are fewer, numbered by ``draw_no``."""
-    return first_rows(rows, [seeded_hash(key, "sample", seed), key], size, "draw_no")
+    """Exactly ``size`` rows, or all if there are fewer, numbered by ``draw_no``.
+
+    These are the rows with the smallest draws. Tasks pass on only draws small enough to have a chance: the bar
+    is ten standard deviations above the expected last draw, which fails less often than once in 10 ** 20.
+    """
+    draw = seeded_fraction(key, "sample", seed)
+    bar = (size + 10 * math.sqrt(size) + 100) / max(rows.count(), 1)
+    return first_rows(rows.where(draw < bar), [draw, key], size, "draw_no")

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.scores import DEFAULT_THRESHOLD, flagged, priority, segment
 from holdfast.operators import cohorts, segments
 from holdfast.operators.cohorts import Cohort
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.rules import with_reasons
-from holdfast.plans.inputs import scored_subscribers
+from holdfast.plans.inputs import cleaned_subscribers, scored_subscribers
 from holdfast.schema import KEY, SUBSCRIBER_COLUMNS
 from holdfast.sources.tables import read_subscribers, read_table
 
@@ -60,8 +61,10 @@ def risk_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_risk_customers(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """List the customers most likely to leave, with their cleaned records."""
-    top = segments.top_risks(scored_subscribers(spark, data_dir), limit)
-    return top.select("risk_rank", "score", segment().alias("segment"), *SUBSCRIBER_COLUMNS)
+    # The ranking shuffles ids and scores only; whole records are fetched for the winners.
+    top = segments.top_risks(scored_subscribers(spark, data_dir).select(KEY, "score"), limit)
+    listed = lookup_join(cleaned_subscribers(spark, data_dir), top, KEY, KEY, size=limit)
+    return listed.select("risk_rank", "score", segment().alias("segment"), *SUBSCRIBER_COLUMNS)
 
 
 def cohort_kpis(spark: SparkSession, data_dir: str, cohort: Cohort = Cohort()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import constant
 from holdfast.functions.numbers import parse_decimal, parse_integer
 from holdfast.operators.joins import lookup_join
-from holdfast.runtime import cut_lineage
+from holdfast.runtime import cut_lineage, shuffle_partitions
 from holdfast.schema import KEY, LABEL, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA, SUBSCRIBER_TYPES
 
 PARSED_SCHEMA = (
@@ -25,6 +25,8 @@ _NEXT_FIELD = rf"\G({_QUOTED_FIELD}|[^,]*+),"
 _ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED_FIELD}|(?!")[^,]*+),)*+\z'
 _LINE_END = r"\r?\n"
 
+_LARGE_BODY_BYTES = 2**20
+
 _PARSERS = {"int": parse_integer, "double": parse_decimal, "string": lambda text: text}
 
 
@@ -74,13 +76,22 @@ def validate_exports(exports: DataFrame) -> DataFrame:
 
 
 def lines_of_bodies(exports: DataFrame) -> DataFrame:
-    """The numbered lines of a table that holds one file per row, each with its file's layout."""
-    return (
-        _with_lines_and_names(exports)
-        .select("file_id", "file_name", "lines", *_layout())
-        .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
-        .selectExpr("* EXCEPT (position)", "position + 1 AS line_no")
-    )
+    """The numbered lines of a table that holds one file per row, each with its file's layout.
+
+    The lines of large files are dealt out over all tasks. Those of the others stay where they were read.
+    """
+
+    def lines(files: DataFrame) -> DataFrame:
+        return (
+            _with_lines_and_names(files)
+            .select("file_id", "file_name", "lines", *_layout())
+            .selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
+            .selectExpr("* EXCEPT (position)", "position + 1 AS line_no")
+        )
+
+    is_large = F.expr(f"coalesce(octet_length(body), 0) > {_LARGE_BODY_BYTES}")
+    dealt = lines(exports.where(is_large)).repartition(shuffle_partitions(exports.sparkSession), "file_id", "line_no")
+    return lines(exports.where(~is_large)).union(dealt)
 
 
 def locate_lines(text_scan: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import latest_per_key
-from holdfast.runtime import cut_lineage
 from holdfast.sources.folders import VERSION, mark, new_version, size_in_bytes, version_folder, versions
 
 _SNAPSHOT = "_SNAPSHOT"
@@ -33,36 +33,28 @@ class AppendTable:
     schema: str
     partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        return _read_versions(self.spark, self.root, self.schema, versions(self.spark, self.root)).drop(VERSION)
+    def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
+        """All rows, or those of the named partitions."""
+        rows = _read_versions(self.spark, self.root, self.schema, versions(self.spark, self.root)).drop(VERSION)
+        return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Whole stored partitions, among them all that ``rows`` fall in."""
-        if self.partition_by is None:
-            return self.read()
-        touched = [row[0] for row in rows.select(self.partition_by).distinct().take(_MAX_NAMED_PARTITIONS + 1)]
-        if len(touched) > _MAX_NAMED_PARTITIONS:
-            return self.read()
-        return self.read().where(F.col(self.partition_by).isin(touched))
+    def partitions_of(self, rows: DataFrame) -> list[object] | None:
+        """The partitions that ``rows`` fall in; None, which stands for all, if they are too many to name."""
+        touched = rows.select(self.partition_by).distinct().take(_MAX_NAMED_PARTITIONS + 1)
+        return [row[0] for row in touched] if len(touched) <= _MAX_NAMED_PARTITIONS else None
+
+    def unseen(self, rows: DataFrame, identity: str, partitions: Sequence[object] | None = None) -> DataFrame:
+        """The rows whose ``identity`` is not stored yet. Only the named partitions are searched for it."""
+        if not versions(self.spark, self.root):
+            return rows
+        # Repeats are few. Finding them among the ids first means that whole rows need not be shuffled.
+        seen = self.read(partitions).select(identity).join(rows.select(identity).distinct(), identity, "semi")
+        return lookup_join(rows, seen, identity, F.struct(*rows.columns), "anti")
 
     def append(self, rows: DataFrame) -> None:
         with new_version(self.spark, self.root) as folder:
             rows.write.parquet(folder, mode="append", partitionBy=self.partition_by)
 
-    def append_unseen(self, events: DataFrame, event_id: str) -> DataFrame:
-        """Append those of the distinct ``events`` whose id is not stored yet, and return all of them, computed once.
-
-        Copies of an event must agree on the partition, as they do on the week of their event time. A batch is
-        then checked only against the partitions that it touches, however late it is.
-        """
-        events = unseen = cut_lineage(events)
-        if versions(self.spark, self.root):
-            # With the batch on the right, Spark can broadcast a small one and leave the stored ids unshuffled.
-            seen = self.read_partitions_of(events).select(event_id).join(events, event_id, "semi")
-            unseen = events.join(seen, event_id, "anti")
-        self.append(unseen.hint("rebalance", *filter(None, [self.partition_by])))
-        return events
-
 
 @dataclass(frozen=True)
 class KeyedTable:

@@ -62,11 +62,12 @@ class FeedScores(_FeedJob):
         return AppendTable(self.spark, f"{self.store}/scores", f"{schema}, month date", partition_by="month")
 
     def process(self, batch: DataFrame) -> None:
+        records = self._set_aside_unidentified(batch).withColumn("month", month_start("changed_at"))
+        # Copies of a record agree on its month, so only the months of the batch are searched for them.
+        fresh = self.table.unseen(records, "update_id", self.table.partitions_of(records))
         # Copies are few, so it is cheaper to score them too and shuffle narrow results than to shuffle whole records.
-        scores = self.scorer(clean(self._set_aside_unidentified(batch)))
-        once = scores.groupBy("update_id", KEY, "changed_at").agg(F.max("score").alias("score"))
-        labels = {"flagged": flagged(), "segment": segment(), "month": month_start("changed_at")}
-        self.table.append_unseen(once.withColumns(labels), "update_id")
+        scores = self.scorer(clean(fresh)).select("update_id", KEY, "changed_at", "score", "month").distinct()
+        self.table.append(scores.withColumns({"flagged": flagged(), "segment": segment()}))
 
     def follow(self, feed: DataFrame) -> DataFrame:
         """Score what has arrived on the stream and return all scores so far."""

@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.schema import SUBSCRIBER_COLUMNS
 from holdfast.sources import exports
@@ -27,17 +26,14 @@ class ExportLoader:
     def _lines(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.store}/lines", exports.PARSED_SCHEMA, partition_by="status")
 
-    def _with_status(self, status: str) -> DataFrame:
-        return self._lines.read().where(F.col("status") == status)
-
     def records(self) -> DataFrame:
-        return self._with_status(exports.ACCEPTED).select("file_id", "line_no", *SUBSCRIBER_COLUMNS)
+        return self._lines.read([exports.ACCEPTED]).select("file_id", "line_no", *SUBSCRIBER_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._with_status(exports.QUARANTINED).select("file_id", "file_name", "line_no", "reason", "line")
+        return self._lines.read([exports.QUARANTINED]).select("file_id", "file_name", "line_no", "reason", "line")
 
     def _not_loaded(self, rows: DataFrame) -> DataFrame:
-        return rows.join(self._with_status(exports.HEADER), "file_id", "anti")
+        return self._lines.unseen(rows, "file_id", [exports.HEADER])
 
     def load_bodies(self, export_files: DataFrame) -> None:
         """Load a batch of rows that each hold a whole file."""
@@ -53,6 +49,6 @@ class ExportLoader:
         def load(located: DataFrame) -> None:
             self._lines.append(exports.parse_lines(self._not_loaded(exports.lines_of_files(located))))
 
-        options = {"lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-        text = stream_files(self.spark, folder, "value string", file_format="text", files_per_batch=files_per_batch, **options)
+        options = {"file_format": "text", "lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+        text = stream_files(self.spark, folder, "value string", files_per_batch=files_per_batch, **options)
         drain(exports.locate_lines(text), load, f"{self.store}/from_folder")

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdfast.functions.dates import week_start
 from holdfast.functions.scores import CRITICAL, segment
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.monitoring import issued_scores, weekly_segments
@@ -57,8 +58,9 @@ class WeeklySegments:
         return KeyedTable(self.spark, f"{self.store}/weekly", schema, ["model_name", "week_start", "segment"])
 
     def process(self, batch: DataFrame) -> None:
-        arrived = self.scores.append_unseen(issued_scores(batch, "scored_at", "logged_at"), "score_id")
-        self.table.upsert(weekly_segments(self.scores.read_partitions_of(arrived)))
+        weeks = self.scores.partitions_of(batch.select(week_start("scored_at").alias("week_start")))
+        self.scores.append(self.scores.unseen(issued_scores(batch, "scored_at", "logged_at"), "score_id", weeks))
+        self.table.upsert(weekly_segments(self.scores.read(weeks)))
 
     def follow(self, score_log: DataFrame) -> DataFrame:
         drain(score_log, self.process, self.store)
@@ -89,7 +91,8 @@ class CriticalAlerts:
 
     def process(self, batch: DataFrame) -> None:
         columns = ("score_id", KEY, "scored_at", "score")
-        arrived = self.scores.append_unseen(valid_scores(batch).select(*columns).distinct(), "score_id")
+        arrived = valid_scores(batch).select(*columns)
+        self.scores.append(self.scores.unseen(arrived.distinct(), "score_id"))
         earliest = arrived.groupBy(KEY).agg(F.min("scored_at").alias("since"))
         history = lookup_join(self.scores.read(), earliest, KEY, "score_id")
         affected = F.col("scored_at") >= F.col("since")

@@ -36,7 +36,7 @@ def test_small_tables_are_searched_exactly_with_ties_to_the_smaller_id(spark):
 def test_cell_search_finds_nearly_all_true_neighbours_even_if_a_third_are_copies(spark):
     matrix = np.random.default_rng(1).normal(size=(4_500, 5))
     matrix[::3] = matrix[0]
-    found = neighbours_by_point(NeighbourSearch(cell_size=10).nearest(points(spark, matrix, np.ones(4_500)), 5))
+    found = neighbours_by_point(NeighbourSearch(exact_up_to=0, cell_size=10).nearest(points(spark, matrix, np.ones(4_500)), 5))
     distances = distances_between(matrix)
     fifth = np.partition(distances, 4, axis=1)[:, 4]
     assert len(found) == 4_500
