@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from holdfast.functions.draws import DEFAULT_SEED, seeded_choice, seeded_hash
 from holdfast.functions.literals import constant, constant_table
 from holdfast.functions.scores import Scorer, predicted
-from holdfast.runtime import shuffle_partitions
+from holdfast.runtime import tasks_for
 from holdfast.schema import KEY, LABEL
 
 _DECK_SIZE = 128
+_ROWS_PER_TASK = 200_000
 
 
 def _with_donors(rows: DataFrame, count: int, repeats: int, seed: int, key: str) -> DataFrame:
@@ -25,7 +26,7 @@ def _with_donors(rows: DataFrame, count: int, repeats: int, seed: int, key: str)
     step = "(1 + repeat % greatest(size(own) - 1, 1))"
     return (
         rows.select(deck_no, card)
-        .repartition(shuffle_partitions(rows.sparkSession), "deck_no")
+        .repartition(tasks_for(rows.sparkSession, count, _ROWS_PER_TASK), "deck_no")
         .groupBy("deck_no")
         .agg(F.sort_array(F.collect_list("card")).alias("own"))
         .selectExpr("own", f"explode(sequence(0, {repeats - 1})) AS repeat")
@@ -35,9 +36,17 @@ def _with_donors(rows: DataFrame, count: int, repeats: int, seed: int, key: str)
 
 
 def permutation_importance(
-    rows: DataFrame, scorer: Scorer, features: Sequence[str], repeats: int = 10, seed: int = DEFAULT_SEED, key: str = KEY
+    rows: DataFrame,
+    scorer: Scorer,
+    features: Sequence[str],
+    repeats: int = 10,
+    seed: int = DEFAULT_SEED,
+    key: str = KEY,
 ) -> DataFrame:
-    """Each feature's mean drop in accuracy over ``repeats`` shuffles, and the population deviation of the drops."""
+    """Each feature's mean drop in accuracy over ``repeats`` shuffles, and the population deviation of the drops.
+
+    ``rows`` have a unique ``key`` and a 0/1 label.
+    """
     is_right = (predicted() == F.col(LABEL)).cast("int")
     judged = scorer(rows.select(key, LABEL, *features)).select(key, LABEL, *features, is_right.alias("was_right"))
     count, accuracy = judged.agg(F.count("*"), F.avg("was_right")).first()

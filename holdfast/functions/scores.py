@@ -27,13 +27,11 @@ class Band(NamedTuple):
 
 
 # The standard risk segments: score bounds, outreach priority and the action that each calls for.
-STANDARD_BANDS = (
-    Band(1, "Safe", 0.0, 0.2, 4, "Standard engagement, monitor for changes"),
-    Band(2, "Monitor", 0.2, 0.5, 3, "Proactive check-ins, satisfaction surveys"),
-    Band(3, "At Risk", 0.5, 0.8, 2, "Targeted retention campaigns, special offers"),
-    Band(4, "Critical", 0.8, 1.0, 1, "Personal outreach, significant incentives"),
-)
-SAFE, MONITOR, AT_RISK, CRITICAL = STANDARD_BANDS
+SAFE = Band(1, "Safe", 0.0, 0.2, 4, "Standard engagement, monitor for changes")
+MONITOR = Band(2, "Monitor", 0.2, 0.5, 3, "Proactive check-ins, satisfaction surveys")
+AT_RISK = Band(3, "At Risk", 0.5, 0.8, 2, "Targeted retention campaigns, special offers")
+CRITICAL = Band(4, "Critical", 0.8, 1.0, 1, "Personal outreach, significant incentives")
+STANDARD_BANDS = (SAFE, MONITOR, AT_RISK, CRITICAL)
 
 
 def is_probability(score: str = "score") -> Column:

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast.functions.scores import Scorer, predicted, segment
 from holdfast.jobs.training import fit_on_train
@@ -16,6 +15,7 @@ from holdfast.models.registry import PRODUCTION, ModelRegistry
 from holdfast.models.run_store import DEFAULT_EXPERIMENT, RunStore
 from holdfast.operators.changes import FEED_ORDER, as_unchanged, latest_records, segment_movements
 from holdfast.operators.cleaning import clean
+from holdfast.operators.joins import narrowed_to
 from holdfast.operators.rebalancing import rebalance
 from holdfast.runtime import cut_lineage
 from holdfast.schema import KEY
@@ -71,7 +71,7 @@ def rescore_changed(snapshot: DataFrame, feed: DataFrame, scorer: Scorer, store:
     table, before = score_table(snapshot.sparkSession, store), as_unchanged(snapshot)
     new_scores = cut_lineage(scores(latest_records(feed)))
     if table.exists():
-        old_scores = scores(before.join(new_scores, KEY, "semi"))
+        old_scores = scores(narrowed_to(before, new_scores, [KEY]))
     else:
         table.start_from(scores(before))
         old_scores = table.read()

@@ -107,7 +107,8 @@ def retrain_when_due(
     due = [retraining for retraining in due if retraining.as_of <= (today or date.today())]
     in_production = due and PRODUCTION in registry.stages().values()
     incumbent = registry.load(registry.production_version()) if in_production else None
-    for model, test_customers, notes in run_concurrently(spark, lambda one: _train_as_of(snapshot, feed, one, learner), due):
+    candidates = run_concurrently(spark, lambda retraining: _train_as_of(snapshot, feed, retraining, learner), due)
+    for model, test_customers, notes in candidates:
         incumbent_f1 = _f1(incumbent, test_customers) if incumbent else None
         promoted = incumbent is None or notes["test_f1"] >= incumbent_f1 * (1 - max_drop_pct / 100)
         registry.register(model, **notes, incumbent_f1=incumbent_f1, promoted=promoted)

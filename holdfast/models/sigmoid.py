@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant
@@ -49,33 +49,42 @@ def _sums_over_bins(bins_by_curve: Sequence[np.ndarray]) -> Sums:
 
 
 def _sums_over_rows(rows: DataFrame) -> Sums:
-    terms = ("greatest(z, 0) + log1p(exp(-abs(z))) - target * z", "gap * x", "gap", "spread * x * x", "spread * x", "spread")
+    loss = "greatest(z, 0) + log1p(exp(-abs(z))) - target * z"
+    terms = (loss, "gap * x", "gap", "spread * x * x", "spread * x", "spread")
 
     def sums(curves: np.ndarray) -> np.ndarray:
-        fitted = rows.withColumn("curves", constant(curves.tolist(), "array<array<double>>")).selectExpr(
+        fitted = _with_curves(rows, curves).selectExpr(
             "curve_no",
-            "x",
-            "target",
-            "curves[curve_no][0] * x + curves[curve_no][1] AS z",
+            f"{_rescaled('score')} AS x",
+            f"{_target('churned')} AS target",
+            "curve[0] * x + curve[1] AS z",
             "1 / (1 + exp(-z)) AS p",
             "p - target AS gap",
             "p * (1 - p) AS spread",
         )
-        totals = fitted.groupBy("curve_no").agg(*(F.expr(f"sum({term})") for term in terms)).collect()
-        return np.reshape([row[1:] for row in sorted(totals)], (-1, 6))
+        one_row_per_curve = fitted.groupBy("curve_no").agg(*(F.expr(f"sum({term})") for term in terms)).collect()
+        return np.reshape([row[1:] for row in sorted(one_row_per_curve)], (-1, 6))
 
     return sums
 
 
-def fit_sigmoid(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with the ``slope`` and ``intercept`` that minimise cross-entropy against smoothed labels.
+def _with_curves(rows: DataFrame, curves: np.ndarray) -> DataFrame:
+    return rows.withColumn("curve", constant(curves.tolist(), "array<array<double>>")[F.col("curve_no")])
 
-    The curves are first fitted to a small histogram of each group. Newton steps over all rows then finish them,
-    which as a rule takes a single pass.
-    """
-    x = "coalesce(try_divide({score} - lowest, span), 0D)"
-    target = "if({churned} = 1, (churners + 1) / (churners + 2), 1 / (stayers + 2))"
-    groups = cut_lineage(
+
+def _rescaled(score: str) -> str:
+    """Curves are fitted on each group's own range of scores, mapped to [0, 1], to keep the Hessian well-behaved."""
+    return f"coalesce(try_divide({score} - lowest, span), 0D)"
+
+
+def _target(churned: str) -> str:
+    """Labels are pulled slightly towards one half, so that a finite curve is best even if the classes separate."""
+    return f"if({churned} = 1, (churners + 1) / (churners + 2), 1 / (stayers + 2))"
+
+
+def _summarise(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One numbered row per group with its class sizes, its range of scores and a histogram of each class."""
+    return (
         scored.groupBy(*by, "churned", F.floor(F.col("score") * _SUMMARY_BINS))
         .agg(*map(F.expr, ("count(*) AS n", "avg(score) AS mean", "min(score) AS low", "max(score) AS high")))
         .groupBy(*by)
@@ -87,19 +96,24 @@ def fit_sigmoid(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.expr("sort_array(collect_list((mean, churned, n))) AS bins"),
         )
         .where("lowest IS NOT NULL")
-        .selectExpr("*", f"row_number() OVER (ORDER BY {', '.join([*by, 'lowest'])}) - 1 AS curve_no")
+        .withColumn("curve_no", F.row_number().over(Window.orderBy(*by, "lowest")) - 1)
     )
-    summary = f"transform(bins, bin -> array({x.format(score='bin.mean')}, {target.format(churned='bin.churned')}, bin.n))"
-    summaries = sorted(collect_bounded(groups.selectExpr("curve_no", summary), _MAX_CURVES, "groups to calibrate"))
-    rough = _minimise(_sums_over_bins([np.array(bins) for _, bins in summaries]), np.zeros((len(summaries), 2)))
-
-    rows = join_group_values(scored.select(*by, "score", "churned"), groups.drop("bins"), by, size=len(summaries))
-    rows = rows.selectExpr("curve_no", f"{x.format(score='score')} AS x", f"{target.format(churned='churned')} AS target")
-    curves = _minimise(_sums_over_rows(rows), rough)
-    return groups.withColumn("curves", constant(curves.tolist(), "array<array<double>>")).selectExpr(
-        *by,
-        "coalesce(try_divide(curves[curve_no][0], span), 0D) AS slope",
-        "curves[curve_no][1] - slope * lowest AS intercept",
+
+
+def fit_sigmoid(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group with the ``slope`` and ``intercept`` that minimise cross-entropy against smoothed labels.
+
+    The curves are first fitted to a small histogram of each group. Newton steps over all rows then finish them,
+    which as a rule takes a single pass.
+    """
+    groups = cut_lineage(_summarise(scored, by))
+    histogram = f"transform(bins, bin -> array({_rescaled('bin.mean')}, {_target('bin.churned')}, bin.n))"
+    histograms = sorted(collect_bounded(groups.selectExpr("curve_no", histogram), _MAX_CURVES, "groups to calibrate"))
+    rough = _minimise(_sums_over_bins([np.array(bins) for _, bins in histograms]), np.zeros((len(histograms), 2)))
+
+    rows = join_group_values(scored.select(*by, "score", "churned"), groups.drop("bins"), by, size=len(histograms))
+    return _with_curves(groups, _minimise(_sums_over_rows(rows), rough)).selectExpr(
+        *by, "coalesce(try_divide(curve[0], span), 0D) AS slope", "curve[1] - slope * lowest AS intercept"
     )
 
 

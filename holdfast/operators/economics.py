@@ -201,12 +201,19 @@ def thresholds_by_plan(
 ) -> DataFrame:
     """For each cost plan, choose a threshold on the validation rows and judge it on the test rows."""
     counts = threshold_counts(scored.where(F.col(SPLIT).isin("val", "test")), [*by, SPLIT], thresholds)
-    net = _campaign_net("tp + fp", "tp")
-    outcomes = (("val", "net", net), ("test", "contacts", "tp + fp"), ("test", "retained", _retained("tp")), ("test", "net", net))
+
+    def on(split: str, term: str) -> str:
+        return f"max(if({SPLIT} = '{split}', {term}, NULL))"
+
     return (
         under_each_plan(counts, cost_plans)
         .groupBy("plan_id", *by, "threshold")
-        .agg(*(F.expr(f"max(if({SPLIT} = '{split}', {term}, NULL)) AS {split}_{name}") for split, name, term in outcomes))
+        .agg(
+            F.expr(f"{on('val', _campaign_net('tp + fp', 'tp'))} AS val_net"),
+            F.expr(f"{on('test', 'tp + fp')} AS test_contacts"),
+            F.expr(f"{on('test', _retained('tp'))} AS test_retained"),
+            F.expr(f"{on('test', _campaign_net('tp + fp', 'tp'))} AS test_net"),
+        )
         .where("val_net IS NOT NULL")
         .withColumn("is_best", is_best(["plan_id", *by], "val_net"))
         .where("is_best")
@@ -234,25 +241,16 @@ def fund_segments(returns: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Segments are taken whole, best return first. One that no longer fits is skipped and the walk goes on,
     which is why this is a fold over each plan's few segments and not a cut-off on a running sum.
     """
-    walk = """
-        aggregate(
-            queue,
-            named_struct('left', budget, 'funded', CAST(array() AS array<struct<place int, budget_left bigint>>), 'seen', 0),
-            (walk, next) -> if(
-                next.row.investment > walk.left,
-                named_struct('left', walk.left, 'funded', walk.funded, 'seen', walk.seen + 1),
-                named_struct(
-                    'left', walk.left - next.row.investment,
-                    'funded', walk.funded || array(
-                        named_struct('place', walk.seen, 'budget_left', walk.left - next.row.investment)),
-                    'seen', walk.seen + 1))
-        ).funded"""
     candidate = F.struct(-F.col("roi_pct"), "priority", F.struct(*returns.columns).alias("row"))
+    available_in_turn = """
+        aggregate(queue.investment, array(budget), (so_far, cost) -> array_append(
+            so_far, element_at(so_far, -1) - if(cost <= element_at(so_far, -1), cost, 0)))"""
     return (
         returns.where("recommended")
         .groupBy(*by, "budget")
-        .agg(F.sort_array(F.collect_list(candidate)).alias("queue"))
-        .selectExpr("queue", f"posexplode({walk}) AS (position, funded)")
-        .selectExpr("queue[funded.place].row AS row", "position + 1 AS plan_order", "funded.budget_left")
-        .select("row.*", "plan_order", "budget_left")
+        .agg(F.sort_array(F.collect_list(candidate))["row"].alias("queue"))
+        .selectExpr("queue", f"slice({available_in_turn}, 1, size(queue)) AS available")
+        .selectExpr("arrays_zip(queue, available) AS turns")
+        .selectExpr("posexplode(filter(turns, turn -> coalesce(turn.queue.investment <= turn.available, true)))")
+        .selectExpr("col.queue.*", "pos + 1 AS plan_order", "col.available - col.queue.investment AS budget_left")
     )

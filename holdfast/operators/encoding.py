@@ -168,7 +168,7 @@ class Preprocessing:
 
 def feature_array() -> Column:
     """The 32 encoded features as one array. A missing number becomes 0, the training mean."""
-    values = (f"double({name})" if name in TEXT_FEATURES else f"coalesce({name}, 0D)" for name in FEATURES)
+    values = (f"double({name})" if name in TEXT_FEATURES else f"nanvl(coalesce({name}, 0D), 0D)" for name in FEATURES)
     return F.expr(f"array({', '.join(values)})")
 
 

@@ -41,6 +41,16 @@ def lookup_join(
     return salted_join(many, one, key, spread_by, how)
 
 
+def narrowed_to(rows: DataFrame, partner: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Ahead of a join to a stored ``partner``, drop the rows without a match if a broadcast of its keys can tell.
+
+    A small batch then costs a scan of a large table but no shuffle of it. Otherwise ``rows`` are left as they are.
+    """
+    if partner.count() > BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(partner.select(*key)), list(key), "semi")
+
+
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
     """Give each row the columns of its group's single row in ``values``. Null is a group like any other."""
     if not by:

@@ -95,8 +95,8 @@ def evaluate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def curve_points(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every operating point, highest threshold first, after a starting point at which nobody is flagged."""
-    point = "named_struct('point_no', running_points, 'threshold', score, 'tp', running_churners, 'fp', running_stayers)"
-    start = "named_struct('point_no', 0L, 'threshold', double(NULL), 'tp', 0L, 'fp', 0L)"
+    point = "struct(running_points AS point_no, score AS threshold, running_churners AS tp, running_stayers AS fp)"
+    start = "struct(0L AS point_no, double(NULL) AS threshold, 0L AS tp, 0L AS fp)"
     with_start = f"inline(if(running_points = 1, array({start}, {point}), array({point})))"
     return (
         _score_points(scored, by)
@@ -170,7 +170,8 @@ def approx_ranking_metrics(
     if loose.isEmpty():
         return estimates.drop("loose")
     exact = evaluate(scored.join(loose, F.struct(*by) == F.col("_group"), "semi"), by)
-    return estimates.where("NOT loose").drop("loose").union(exact.selectExpr(*by, "n_rows", "tp + fn", "roc_auc", "pr_auc"))
+    close_enough = estimates.where("NOT loose").drop("loose")
+    return close_enough.union(exact.selectExpr(*by, "n_rows", "tp + fn", "roc_auc", "pr_auc"))
 
 
 def example_customers(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

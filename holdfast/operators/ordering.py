@@ -53,6 +53,7 @@ def with_row_number(rows: DataFrame, order: SortOrder, name: str) -> DataFrame:
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Append the ``value`` of the key's preceding row, like ``lag``, letting one key span many tasks."""
     ranged = _sorted_ranges(rows, [key, *order]).drop("_slot")
+    # Each range lends its last row to the next. Only the final range can be empty, as all others hold their bound.
     closing = latest_per_key(ranged.select(_RANGE, key, *order, value), [_RANGE], [key, *order])
     carried = closing.withColumns({_RANGE: F.col(_RANGE) + 1, "_carried": F.lit(True)})
     previous = F.lag(value).over(Window.partitionBy(_RANGE, key).orderBy(*order))

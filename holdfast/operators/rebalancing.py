@@ -12,13 +12,14 @@ from holdfast.operators.joins import salted_join
 from holdfast.operators.neighbours import NeighbourSearch
 from holdfast.operators.ordering import with_row_number
 from holdfast.operators.sampling import CLASSES, ClassSizes, Lottery
-from holdfast.runtime import cut_lineage, shuffle_partitions
+from holdfast.runtime import cut_lineage, tasks_for
 from holdfast.schema import KEY, LABEL
 
 SMOTE_NEIGHBOURS = 5
 WEIGHTINGS = ("none", "ratio", "balanced")
 
 _SYNTHETIC_PREFIX = "synthetic"
+_DRAWS_PER_TASK = 5_000_000
 
 
 def class_sizes(rows: DataFrame) -> ClassSizes:
@@ -70,7 +71,8 @@ def _synthetic_points(points: DataFrame, sizes: ClassSizes, search: NeighbourSea
     ranked_ids = F.expr("sort_array(collect_list((neighbour_no, neighbour_id))).neighbour_id AS neighbour_ids")
     neighbours = search.nearest(members, SMOTE_NEIGHBOURS).groupBy("row_id").agg(ranked_ids)
 
-    draws = spark.range(abs(sizes[0] - sizes[1]), numPartitions=shuffle_partitions(spark))
+    shortfall = abs(sizes[0] - sizes[1])
+    draws = spark.range(shortfall, numPartitions=tasks_for(spark, shortfall, _DRAWS_PER_TASK))
     draws = draws.withColumn("parent_no", seeded_choice("id", "parent", seed, sizes[label]) + 1)
     pairs = salted_join(draws, members.join(parents, "row_id").join(neighbours, "row_id"), "parent_no", "id").select(
         F.concat(F.lit(_unused_prefix(points)), "id").alias("row_id"),

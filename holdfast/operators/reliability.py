@@ -69,11 +69,13 @@ def score_histogram(scored: DataFrame, by: Sequence[str] = (), bins: int = 30) -
     """The density of each class's scores in equal bins over that class's own range, empty bins included."""
     group = [*by, "churned"]
     padding = "if(min(score) = max(score), 0.5D, 0D)"
-    ranges = scored.groupBy(*group).agg(F.expr(f"min(score) - {padding} AS lo"), F.expr(f"max(score) + {padding} AS hi"))
+    bounds = (f"min(score) - {padding} AS lo", f"max(score) + {padding} AS hi")
+    ranged = join_group_values(scored.select(*group, "score"), scored.groupBy(*group).agg(*map(F.expr, bounds)), group)
     bin_no = F.expr(f"int(least({bins - 1}, floor({bins} * (score - lo) / (hi - lo)))) AS bin_no")
-    counted = join_group_values(scored.select(*group, "score"), ranges, group).groupBy(*group, "lo", "hi", bin_no).count()
     return (
-        counted.groupBy(*group, "lo", "hi")
+        ranged.groupBy(*group, "lo", "hi", bin_no)
+        .count()
+        .groupBy(*group, "lo", "hi")
         .agg(F.expr("map_from_entries(collect_list((bin_no, count))) AS counts"), F.expr("sum(count) AS size"))
         .selectExpr("*", f"(hi - lo) / {bins} AS width", f"explode(sequence(0, {bins - 1})) AS bin_no")
         .selectExpr(

@@ -111,12 +111,15 @@ def segment_profile(scored: DataFrame, measures: Mapping[str, str] = PROFILE_MEA
     """Each segment's size and score range, and the mean and exact median of ``measures`` (output prefix: column)."""
     columns = ["score", *measures.values()]
     described = describe(_measure_values(cut_lineage(scored.select(*columns)), columns), ["band", "measure"], "value")
-    wanted = {"customers": (0, "n_values"), "mean_score": (0, "mean"), "min_score": (0, "lowest"), "max_score": (0, "highest")}
-    for position, prefix in enumerate(measures, start=1):
-        wanted |= {f"{prefix}_mean": (position, "mean"), f"{prefix}_median": (position, "median")}
-    cells = [F.expr(f"max(if(measure = {position}, {stat}, NULL)) AS {name}") for name, (position, stat) in wanted.items()]
+    cells = [("n_values", 0, "customers"), ("mean", 0, "mean_score")]
+    cells += [("lowest", 0, "min_score"), ("highest", 0, "max_score")]
+    for measure, prefix in enumerate(measures, start=1):
+        cells += [("mean", measure, f"{prefix}_mean"), ("median", measure, f"{prefix}_median")]
+    wide = described.groupBy("band").agg(
+        *(F.expr(f"max(if(measure = {measure}, {statistic}, NULL)) AS {name}") for statistic, measure, name in cells)
+    )
     share = F.expr("100D * customers / sum(customers) OVER () AS share_pct")
-    return described.groupBy("band").agg(*cells).select(_segment_name(), "customers", share, *list(wanted)[1:])
+    return wide.select(_segment_name(), "customers", share, *wide.drop("band", "customers").columns)
 
 
 def approx_segment_medians(
@@ -156,9 +159,8 @@ def top_risks(scored: DataFrame, limit: int = 100) -> DataFrame:
 
 def executive_summary(customers: DataFrame) -> DataFrame:
     """One row of churn rates and segment sizes, over cleaned customers whose ``score`` is null if unscored."""
-    churned = f"{LABEL} = 1"
     contract_rates = [
-        f"try_divide(100D * count_if({churned} AND contract = '{name}'), count_if(contract = '{name}')) AS {term}_churn_pct"
+        f"100 * avg(if(contract = '{name}', {LABEL}, NULL)) AS {term}_churn_pct"
         for term, name in zip(("monthly", "one_year", "two_year"), CONTRACTS)
     ]
     segment_counts = [
@@ -167,8 +169,8 @@ def executive_summary(customers: DataFrame) -> DataFrame:
     ]
     return customers.withColumn("band", band_position()).selectExpr(
         "count(*) AS customers",
-        f"count_if({churned}) AS churners",
-        f"try_divide(100D * count_if({churned}), count(*)) AS churn_rate_pct",
+        f"count_if({LABEL} = 1) AS churners",
+        f"100 * avg({LABEL}) AS churn_rate_pct",
         *contract_rates,
         *segment_counts,
         "count_if(band IS NULL) AS n_unscored",

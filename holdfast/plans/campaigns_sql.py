@@ -76,7 +76,8 @@ RULE_RETENTION_PLAN = f"""
            100 * customers AS investment, 500 * retained - investment AS savings,
            100 * savings / greatest(investment, 1) AS roi_pct, savings > 0 AS recommended
     FROM ({SEGMENTS})
-    LEFT JOIN (SELECT {RULE_POINTS} AS points, {segment_of("points / 1000")} AS segment FROM subscribers) USING (segment)
+    LEFT JOIN (SELECT {RULE_POINTS} AS points, {segment_of("points / 1000")} AS segment FROM subscribers)
+    USING (segment)
     GROUP BY segment, priority"""
 
 _SEGMENT_SIZES = f"""
@@ -95,7 +96,8 @@ BUDGET_PLAN = f"""
     WITH RECURSIVE
     priced AS (
         SELECT *, expected_churners * success_pct // 100 AS retained, offer_cost * customers AS investment,
-               churn_cost * retained - investment AS savings, if(investment = 0, 0, 100 * savings / investment) AS roi_pct
+               churn_cost * retained - investment AS savings,
+               if(investment = 0, 0, 100 * savings / investment) AS roi_pct
         FROM (SELECT *, {_EACH_PLAN} FROM ({_SEGMENT_SIZES}) JOIN ({SEGMENTS}) USING (segment))),
     queue AS MATERIALIZED (
         SELECT *, row_number() OVER (PARTITION BY plan_id ORDER BY roi_pct DESC, priority) AS turn

@@ -43,9 +43,11 @@ MODEL_LEADERBOARD = f"""
                {_four_places("twice_wins", "twice_pairs")} AS roc_auc
         FROM ({_TALLIES})),
     placed AS (
-        SELECT *, row_number() OVER (ORDER BY f1 DESC, model_name)::INTEGER AS place FROM shown WHERE split_name = 'val')
+        SELECT *, row_number() OVER (ORDER BY f1 DESC, model_name)::INTEGER AS place
+        FROM shown WHERE split_name = 'val')
     SELECT model_name, place, accuracy, "precision", recall, f1, roc_auc, place = 1 AS is_winner,
-           (SELECT t.f1 FROM shown t WHERE t.split_name = 'test' AND t.model_name = p.model_name AND place = 1) AS test_f1
+           (SELECT t.f1 FROM shown t
+            WHERE t.split_name = 'test' AND t.model_name = p.model_name AND place = 1) AS test_f1
     FROM placed p"""
 
 _POINTS = f"""

@@ -35,7 +35,8 @@ RULE_SCORE = f"SELECT customer_id, {RULE_POINTS} / 1000 AS score, {segment_of('s
 
 RULE_REASONS = f"""
     SELECT customer_id,
-           if(tenure IS NULL, NULL, least(980, greatest(20, {_SHARED_POINTS} - 3 * tenure::BIGINT))) / 1000 AS basic_score,
+           if(tenure IS NULL, NULL, least(980, greatest(20, {_SHARED_POINTS} - 3 * tenure::BIGINT))) / 1000
+           AS basic_score,
            {REASONS},
            if(contract = 'Month-to-month', 0.25, -0.15)::DOUBLE AS contract_impact,
            (-0.01 * tenure)::DOUBLE AS tenure_impact,
@@ -55,7 +56,8 @@ RECOMMENDED_ACTIONS = """
 def _rescored(changes: dict[str, str]) -> str:
     return f"""
         SELECT customer_id, scenario, scenario_no, points, {RULE_POINTS} AS new_points
-        FROM ({_changed(changes)}) JOIN (SELECT customer_id, {RULE_POINTS} AS points FROM subscribers) USING (customer_id)
+        FROM ({_changed(changes)})
+        JOIN (SELECT customer_id, {RULE_POINTS} AS points FROM subscribers) USING (customer_id)
         WHERE tenure IS NOT NULL"""
 
 

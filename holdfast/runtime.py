@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: shared storage, bounded collects and concurrent actions."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -52,6 +53,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks to bound each one's share of ``rows`` and to keep every core busy."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task))
+
+
 def run_concurrently[T, R](
     spark: SparkSession, work: Callable[[T], R], items: Iterable[T], parallelism: int = 8
 ) -> list[R]:
@@ -59,4 +65,7 @@ def run_concurrently[T, R](
     shared_folder(spark)
     with ThreadPoolExecutor(parallelism) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [future.result() for future in pending]
+        try:
+            return [future.result() for future in pending]
+        finally:
+            pool.shutdown(cancel_futures=True)

@@ -96,7 +96,8 @@ def lines_of_bodies(exports: DataFrame) -> DataFrame:
 
 def locate_lines(text_scan: DataFrame) -> DataFrame:
     """Keep, from a scan of text files, the file and the block that each line came from."""
-    return text_scan.selectExpr("_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start", "value")
+    origin = ("_metadata.file_path AS file_name", "_metadata.file_block_start AS block_start")
+    return text_scan.selectExpr(*origin, "value")
 
 
 def lines_of_files(located: DataFrame) -> DataFrame:
@@ -120,7 +121,12 @@ def lines_of_files(located: DataFrame) -> DataFrame:
         .select("block", F.expr("last_line_no - last_slot AS shift"), *_layout())
     )
     return lookup_join(lines, blocks, "block", "slot").selectExpr(
-        "xxhash64(block.file_name) AS file_id", "block.file_name", "width", "positions", "line", "int(slot + shift) AS line_no"
+        "xxhash64(block.file_name) AS file_id",
+        "block.file_name",
+        "width",
+        "positions",
+        "line",
+        "int(slot + shift) AS line_no",
     )
 
 
@@ -128,14 +134,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Sort non-empty lines by ``status``: a file's header, an accepted typed record, or a quarantined line."""
     line = F.col("line")
     cells = {
-        name: F.expr(f"nullif(get(fields, positions[{index}] - 1), '')") for index, name in enumerate(SUBSCRIBER_COLUMNS)
+        name: F.expr(f"nullif(get(fields, positions[{index}] - 1), '')")
+        for index, name in enumerate(SUBSCRIBER_COLUMNS)
     }
     reason = (
         F.when(line.contains('"') & ~F.concat(line, F.lit(",")).rlike(_ALL_QUOTES_CLOSED), "unclosed_quote")
         .when(F.expr("size(fields) != width"), "wrong_field_count")
         .when(cells[KEY].isNull(), "no_customer_id")
     )
-    status = F.expr(f"CASE WHEN line_no = 1 THEN '{HEADER}' WHEN reason IS NULL THEN '{ACCEPTED}' ELSE '{QUARANTINED}' END")
+    status = F.when(F.col("line_no") == 1, HEADER).when(F.col("reason").isNull(), ACCEPTED).otherwise(QUARANTINED)
     return (
         lines.where("line != '' OR line_no = 1")
         .withColumn("fields", _fields(line))

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
-from holdfast.operators.joins import lookup_join
+from holdfast.operators.joins import lookup_join, narrowed_to
 from holdfast.operators.ordering import latest_per_key
+from holdfast.runtime import cut_lineage
 from holdfast.sources.folders import VERSION, mark, new_version, size_in_bytes, version_folder, versions
 
 _SNAPSHOT = "_SNAPSHOT"
@@ -102,7 +103,9 @@ class KeyedTable:
         if self.newer_by:
             rows = latest_per_key(rows, self.key, self.newer_by)
         if self.newer_by and started:
-            stored = self.read(*self.newer_by).select(*self.key, F.struct(*self.newer_by).alias("_stored"))
+            rows = cut_lineage(rows)
+            stored = narrowed_to(self.read(*self.newer_by), rows, self.key)
+            stored = stored.select(*self.key, F.struct(*self.newer_by).alias("_stored"))
             is_newer = F.coalesce(F.struct(*self.newer_by) > F.col("_stored"), F.lit(True))
             rows = rows.join(stored, list(self.key), "left").where(is_newer).drop("_stored")
         self._write(rows, snapshot=not started)

@@ -100,7 +100,8 @@ class CriticalAlerts:
         self.table.upsert(
             with_previous(in_question, KEY, SCORE_ORDER, "score", "previous_score")
             .where(affected & (F.col("score") >= CRITICAL.score_from))
-            .selectExpr(*columns, "previous_score", f"coalesce(previous_score < {CRITICAL.score_from}D, true) AS is_alert")
+            .select(*columns, "previous_score")
+            .withColumn("is_alert", F.coalesce(F.col("previous_score") < CRITICAL.score_from, F.lit(True)))
         )
 
     def alerts(self) -> DataFrame:

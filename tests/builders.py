@@ -48,7 +48,8 @@ def at(hours):
 
 
 def feed_record(update_id, customer_id, hours, **changes):
-    return {"update_id": update_id, "changed_at": at(hours), "received_at": at(hours), **customer(customer_id, **changes)}
+    delivery = {"update_id": update_id, "changed_at": at(hours), "received_at": at(hours)}
+    return delivery | customer(customer_id, **changes)
 
 
 def logged_score(score_id, customer_id, score, hours, delay=0, model="a"):
@@ -62,7 +63,8 @@ def leaf(value, cover):
 def arrow_table(records, schema):
     """Dictionaries or tuples as an Arrow table with a Spark schema."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records], fields)
+    rows = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in records]
+    return pa.Table.from_pylist(rows, fields)
 
 
 def frame(spark, records, schema=SUBSCRIBER_SCHEMA):

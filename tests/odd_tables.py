@@ -9,7 +9,8 @@ from holdfast.schema import EXPORT_SCHEMA, FEED_SCHEMA, INPUTS, SCORE_LOG_SCHEMA
 from tests.builders import HOLDOUT_SCHEMA, at, customer, feed_record, leaf, logged_score, write_parquet
 
 _METRICS = ("accuracy", "precision_score", "recall", "f1", "f1_macro", "roc_auc", "pr_auc", "log_loss")
-_NODE = "feature string, threshold double, category string, yes_child int, no_child int, leaf_value double, cover bigint"
+_NODE = """feature string, threshold double, category string, yes_child int, no_child int, leaf_value double,
+    cover bigint"""
 _SCHEMAS = {
     "subscribers": SUBSCRIBER_SCHEMA,
     "export_files": EXPORT_SCHEMA,
@@ -24,25 +25,27 @@ _SCHEMAS = {
         objective double, params string""",
     "risk_bands": """band_id bigint, scheme string, segment string, score_from double, score_to double, priority int,
         advice string""",
-    "cost_plans": "plan_id bigint, plan_name string, churn_cost bigint, offer_cost bigint, success_pct int, budget bigint",
+    "cost_plans": """plan_id bigint, plan_name string, churn_cost bigint, offer_cost bigint, success_pct int,
+        budget bigint""",
     "stored_trees": f"tree_id bigint, nodes array<struct<{_NODE}>>",
     "stored_weights": "term_id bigint, feature string, category string, weight double",
 }
 
 _SCORES = (0.0, -0.0, 0.1, 0.2, 0.3, 0.35, 0.5, 0.5000001, 0.7, 0.8, 0.9, 1.0, 1.01, -0.1, math.nan, math.inf, None)
 _TEXTS = ("", " ", "yes", "Yes ", "nan", "(missing)", "\uff5e", "\U0001f600", 'it\'s "x", \\y\r\n${z}', "\\N", None)
-_TOTALS = (" ", "", "abc", "NaN", "Infinity", "1.5d", "1e999", "0x10", " 310.40 ", "+96.", ".5", "1.2e3", "-1", "7\n", "\u0663")
+_NUMBERS = (" 310.40 ", "+96.", ".5", "1.2e3", "-1")
+_NOT_NUMBERS = (" ", "", "abc", "NaN", "Infinity", "1.5d", "1e999", "0x10", "7\n", "\u0663")
 
 
 def _subscribers():
     changes = [{"tenure": tenure} for tenure in (-3, -1, 0, 6, 7, 11, 13, 24, 25, 48, 49, 72, 73, 240, 2**31 - 1, None)]
-    changes += [{"total_charges": total} for total in _TOTALS]
+    changes += [{"total_charges": total} for total in _NUMBERS + _NOT_NUMBERS]
     changes += [{"monthly_charges": charge, "total_charges": None} for charge in (0.0, -5.0, 70.01, math.nan, math.inf)]
     changes += [dict.fromkeys(("gender", "contract", "payment_method", "churn"), text) for text in _TEXTS]
     changes += [dict.fromkeys(INPUTS), {"payment_method": "Wallet (AUTOMATIC)"}, {"senior_citizen": 1}]
     for number, (contract, support) in enumerate(itertools.product(("One year", "Two year"), ("Yes", "No") * 4)):
         changes.append({"contract": contract, "tech_support": support, "monthly_charges": 20.0 + 7 * number})
-    return [customer(f"c{n:02}", **{"churn": "Yes" if n % 3 == 0 else "No"} | change) for n, change in enumerate(changes)]
+    return [customer(f"c{n:02}", churn="No" if n % 3 else "Yes") | change for n, change in enumerate(changes)]
 
 
 def _export_files():
@@ -105,6 +108,7 @@ def _records():
         leaf(0.0, 3),
     ]
     stump = [Node("tech_support", None, "No", 2, 1, None, 10), leaf(0.0, 5), leaf(0.7, 5)]
+    trees = [twice_tested, stump, [leaf(0.0, 1)]]
     return {
         "subscribers": subscribers,
         "export_files": _export_files(),
@@ -123,7 +127,7 @@ def _records():
         ],
         "cost_plans": [(1, "free", 300, 0, 20, 0), (2, "open", 500, 100, 50, None), (3, "futile", 0, 5, 0, 10)]
         + [(4 + n, "tight", 2000, 100, 100, 500 * n) for n in range(12)],
-        "stored_trees": [(n, [node._asdict() for node in tree]) for n, tree in enumerate([twice_tested, stump, [leaf(0.0, 1)]])],
+        "stored_trees": [(n, [node._asdict() for node in tree]) for n, tree in enumerate(trees)],
         "stored_weights": [
             (1, "intercept", None, -1.0),
             (2, "total_charges", None, 0.001),

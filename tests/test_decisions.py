@@ -15,7 +15,8 @@ from tests.builders import by_key, customer, frame, scored
 
 def test_business_impact_worked_by_hand(spark):
     row = economics.business_impact(frame(spark, [(147, 77, 133, 700)], "tp long, fp long, fn long, tn long")).first()
-    assert (row.model_net, row.no_action_net, row.contact_all_net, row.best_strategy) == (-15_400, -140_000, 34_300, "other")
+    assert (row.model_net, row.no_action_net, row.contact_all_net) == (-15_400, -140_000, 34_300)
+    assert row.best_strategy == "other"
 
 
 def test_costs_and_thresholds_are_settings(spark):
@@ -35,7 +36,8 @@ def test_a_segment_that_does_not_fit_the_budget_is_skipped_not_final(spark):
     sizes = [("first", 1, 50, 45), ("second", 2, 130, 100), ("third", 3, 20, 12), ("loss", 4, 1, 0)]
     segments = frame(spark, sizes, "segment string, priority int, customers long, expected_churners long")
     funded = economics.fund_segments(economics.segment_returns(Costs(budget=8_000).attach(segments))).collect()
-    assert [(row.plan_order, row.segment, row.budget_left) for row in funded] == [(1, "first", 3_000), (2, "third", 1_000)]
+    walk = [(row.plan_order, row.segment, row.budget_left) for row in funded]
+    assert walk == [(1, "first", 3_000), (2, "third", 1_000)]
 
 
 def test_funded_segments_get_an_action(spark, odd_dir, tmp_path):

@@ -100,7 +100,8 @@ def test_calibration_comparison_agrees_with_its_parts(spark, small_dir):
 
 def test_ranking_estimates_keep_their_bounds_on_any_distribution(spark):
     rows = scored(spark, **awkward_models())
-    exact, estimates = by_key(evaluate(rows, MODEL), "model_name"), approx_ranking_metrics(rows, MODEL, bins=2_000).collect()
+    exact = by_key(evaluate(rows, MODEL), "model_name")
+    estimates = approx_ranking_metrics(rows, MODEL, bins=2_000).collect()
     assert sorted(row.model_name for row in estimates) == sorted(exact)
     for row in estimates:
         truth = exact[row.model_name]
@@ -110,7 +111,8 @@ def test_ranking_estimates_keep_their_bounds_on_any_distribution(spark):
 
 
 def test_median_estimates_split_the_values_in_half(spark, medium_dir):
-    customers, estimates = run_sql(SCORED, medium_dir).to_pandas(), risk.approx_segment_medians(spark, medium_dir).collect()
+    customers = run_sql(SCORED, medium_dir).to_pandas()
+    estimates = risk.approx_segment_medians(spark, medium_dir).collect()
     assert len(estimates) == 12
     for row in estimates:
         values = customers.loc[customers.segment == row.segment, row.measure].dropna()

@@ -150,7 +150,8 @@ def test_stand_ins_change_no_result_and_sampled_orders_come_close(spark, odd_dir
     customers = cleaned_subscribers(spark, odd_dir).where("tenure IS NOT NULL")
 
     def explain(**options):
-        return np.array([row.phi for row in sorted(shapley_values(customers, BASIC_CARD, BASIC_CARD.inputs, **options).collect())])
+        explained = shapley_values(customers, BASIC_CARD, BASIC_CARD.inputs, **options)
+        return np.array([row.phi for row in sorted(explained.collect())])
 
     exact = explain()
     np.testing.assert_allclose(explain(stand_ins=BASIC_CARD.stand_ins()), exact, atol=1e-12)
@@ -180,7 +181,8 @@ def test_permutation_importance_is_near_its_expectation_and_repeats(spark):
         return rows.withColumn("score", F.expr("if(a > 1 OR kind = 'x', 0.9D, 0.1D)"))
 
     count = 2_000
-    rows = frame(spark, random_rows(count), SCHEMA).selectExpr("*", "if(a > 1 OR (kind = 'x' AND c > 0), 1, 0) AS churn")
+    label = F.expr("if(a > 1 OR (kind = 'x' AND c > 0), 1, 0)")
+    rows = frame(spark, random_rows(count), SCHEMA).withColumn("churn", label)
     table = rows.toPandas()
     high, marked, churn = (table.a > 1).to_numpy(), (table.kind == "x").to_numpy(), table.churn.to_numpy()
     baseline = np.mean((high | marked) == churn)

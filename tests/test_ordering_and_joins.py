@@ -45,11 +45,13 @@ def test_running_counts_carry_over_from_range_to_range(rows):
 
 
 def test_medians_are_exact(spark):
-    groups = {"one": [3.0], "even": [1.0, 2.0, 4.0, 9.0], "tied": [1.0, 5.0, 5.0, 7.0], "halves": [0.0] * 50 + [1.0] * 50}
+    groups = {"one": [3.0], "even": [1.0, 2.0, 4.0, 9.0], "tied": [1.0, 5.0, 5.0, 7.0]}
+    groups["halves"] = [0.0] * 50 + [1.0] * 50
     groups["many"] = [value for _, _, value in ROWS if value != 0.5]
     cells = [(name, value) for name, values in groups.items() for value in [*values, None]]
     found = describe(frame(spark, [*cells, ("nulls", None)], "key string, value double"), ["key"], "value").collect()
-    assert {row.key: row.median for row in found} == {name: statistics.median(values) for name, values in groups.items()}
+    expected = {name: statistics.median(values) for name, values in groups.items()}
+    assert {row.key: row.median for row in found} == expected
 
 
 def test_previous_value_crosses_range_borders_but_not_keys(rows):
@@ -61,7 +63,8 @@ def test_previous_value_crosses_range_borders_but_not_keys(rows):
 
 
 def test_latest_per_key_keeps_whole_rows(rows):
-    assert set(map(tuple, latest_per_key(rows, ["key"], ["id"]).collect())) == set({row[1]: row for row in ROWS}.values())
+    last_rows = {row[1]: row for row in ROWS}
+    assert set(map(tuple, latest_per_key(rows, ["key"], ["id"]).collect())) == set(last_rows.values())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -16,7 +16,8 @@ from tests.sql_comparison import assert_same_rows
 def test_cleaning_accepts_numbers_and_text_and_skips_absent_columns(spark):
     numeric = frame(spark, [(1, 12.5), (None, None)], "churn int, total_charges double")
     assert clean(numeric).collect() == numeric.collect()
-    text = frame(spark, [("7", "20.5", " "), ("seven", "n/a", "3")], "tenure string, monthly_charges string, total_charges string")
+    schema = "tenure string, monthly_charges string, total_charges string"
+    text = frame(spark, [("7", "20.5", " "), ("seven", "n/a", "3")], schema)
     assert list(map(tuple, clean(text).collect())) == [(7, 20.5, 20.5), (None, None, 3.0)]
 
 
@@ -27,12 +28,12 @@ def test_cleaning_twice_changes_nothing(spark, odd_dir):
 
 def test_derived_features_worked_by_hand(spark):
     raw = [
-        customer("unbilled", tenure=0, monthly_charges=19.0, total_charges=" ", internet_service=None, senior_citizen=1),
+        customer("new", tenure=0, monthly_charges=19.0, total_charges=" ", internet_service=None, senior_citizen=1),
         customer("typical"),
         customer("loyal", tenure=79, monthly_charges=100.0, total_charges="3999", contract="Two year", partner="Yes"),
     ]
     found = by_key(engineer_features(clean(frame(spark, raw))))
-    assert [found["unbilled"][name] for name in DERIVED_FEATURES] == ["0-12", 1, 0.95, 19.0, 1.0, 0, 2, 0, 0, 0, 0, 0, 1]
+    assert [found["new"][name] for name in DERIVED_FEATURES] == ["0-12", 1, 0.95, 19.0, 1.0, 0, 2, 0, 0, 0, 0, 0, 1]
     loyal = ["72+", 0, 0.025, 3999 / 80, 100 / (3999 / 80), 1, 2, 0, 0, 2, 0, 1, 0]
     assert [found["loyal"][name] for name in DERIVED_FEATURES] == loyal
     assert found["typical"].high_monthly_charge == 0
@@ -66,7 +67,8 @@ def test_schema_changes(spark):
 
 
 def test_unseen_constant_and_empty_features(spark):
-    training = [customer(str(n), gender=gender, senior_citizen=None, monthly_charges=0.1) for n, gender in enumerate("baa")]
+    shared = {"senior_citizen": None, "monthly_charges": 0.1}
+    training = [customer(str(number), gender=gender, **shared) for number, gender in enumerate("baa")]
     fitted = Preprocessing.fit(frame(spark, training).repartition(3))
     encoded = fitted.encode(frame(spark, [customer("new", gender="c", senior_citizen=1, monthly_charges=2.1)]))
     assert encoded.columns == ["customer_id", "churn", *FEATURES]

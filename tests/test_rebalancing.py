@@ -36,7 +36,8 @@ def test_small_tables_are_searched_exactly_with_ties_to_the_smaller_id(spark):
 def test_cell_search_finds_nearly_all_true_neighbours_even_if_a_third_are_copies(spark):
     matrix = np.random.default_rng(1).normal(size=(4_500, 5))
     matrix[::3] = matrix[0]
-    found = neighbours_by_point(NeighbourSearch(exact_up_to=0, cell_size=10).nearest(points(spark, matrix, np.ones(4_500)), 5))
+    search = NeighbourSearch(exact_up_to=0, cell_size=10)
+    found = neighbours_by_point(search.nearest(points(spark, matrix, np.ones(4_500)), 5))
     distances = distances_between(matrix)
     fifth = np.partition(distances, 4, axis=1)[:, 4]
     assert len(found) == 4_500
@@ -47,7 +48,9 @@ def test_cell_search_finds_nearly_all_true_neighbours_even_if_a_third_are_copies
     assert all(distance == 0 for number, _, distance in pairs if number % 3 == 0)
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([1, 1, 1, 0, 0, 0], 6), ([1, 1, 1, 0, 0], 2), ([1, 0, 0], 0), ([0], 0)])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([1, 1, 1, 0, 0, 0], 6), ([1, 1, 1, 0, 0], 2), ([1, 0, 0], 0), ([0], 0)]
+)
 def test_few_members_have_fewer_neighbours(spark, labels, expected):
     assert minority_neighbours(points(spark, np.eye(len(labels)), labels)).count() == expected
 

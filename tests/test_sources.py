@@ -22,7 +22,8 @@ def test_splits_read_back_exactly_and_a_rerun_replaces_them(spark, odd_dir, tmp_
 
 
 def test_a_csv_customer_table_may_spell_its_header_in_another_style(spark, tmp_path):
-    (tmp_path / "subscribers.csv").write_text('customerID,StreamingTV,tenure,TotalCharges,Note\na,Yes,3, ,"x,y"\nb,,?,4,\n')
+    lines = ["customerID,StreamingTV,tenure,TotalCharges,Note", 'a,Yes,3, ,"x,y"', "b,,?,4,"]
+    (tmp_path / "subscribers.csv").write_text("\n".join(lines))
     rows = read_subscribers(spark, str(tmp_path))
     assert rows.columns == ["customer_id", "streaming_tv", "tenure", "total_charges", "Note"]
     assert list(map(tuple, rows.collect())) == [("a", "Yes", 3, " ", "x,y"), ("b", None, None, "4", None)]
@@ -48,14 +49,16 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     schema = "id int, clock int, note string"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["id"], newer_by=["clock"]), {}
     assert table.read().collect() == []
-    batches = [[(1, 5, "a"), (2, 1, "b"), (2, 2, None)], [(1, 4, "late"), (3, 1, "c")], [(3, 2, "d")], [], [(1, 6, "e")]]
+    batches = [[(1, 5, "a"), (2, 1, "b"), (2, 2, None)], [(1, 4, "late"), (3, 1, "c")]]
+    batches += [[(3, 2, "d")], [], [(1, 6, "e")]]
     for batch in batches + batches[:2]:
         table.upsert(frame(spark, batch, schema))
         for row in batch:
             expected[row[0]] = max(expected.get(row[0], row), row, key=lambda candidate: candidate[1])
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.values())
     table.compact()
-    assert sorted(map(tuple, spark.read.parquet(latest_version(spark, str(tmp_path))).collect())) == sorted(expected.values())
+    snapshot = spark.read.parquet(latest_version(spark, str(tmp_path)))
+    assert sorted(map(tuple, snapshot.collect())) == sorted(expected.values())
 
 
 def test_scratch_output_goes_to_the_shared_folder_of_the_session(spark):

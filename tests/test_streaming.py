@@ -9,11 +9,11 @@ from pyspark.errors import StreamingQueryException
 from holdfast.jobs.deployment import score_table
 from holdfast.plans import customers, customers_sql, explanations, updates, updates_sql
 from holdfast.plans.catalog import QUERIES
+from holdfast.schema import SCORE_LOG_SCHEMA
 from holdfast.sources import folders
 from holdfast.streaming.feed import CustomerTable
 from holdfast.streaming.ingest import ExportLoader
 from holdfast.streaming.score_log import CriticalAlerts
-from holdfast.schema import SCORE_LOG_SCHEMA
 from tests.builders import by_key, frame, logged_score
 from tests.sql_comparison import assert_same_rows, run_sql
 
@@ -54,7 +54,7 @@ def test_shuffled_repeated_and_interrupted_deliveries(spark, odd_dir, tmp_path,
     pq.write_table(rows.take(order[0::3]), inbox / "first.parquet")
     QUERIES[name](spark, str(data), store)
     pq.write_table(rows.take(order[1::3] + order[0::6]), inbox / "second.parquet")
-    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+    with pytest.MonkeyPatch.context() as monkeypatch, pytest.raises(StreamingQueryException, match="for the test"):
         stop_before_commit(monkeypatch, last_written)
         QUERIES[name](spark, str(data), store)
     pq.write_table(rows.take(order[2::3] + order[1::6]), inbox / "third.parquet")
@@ -103,7 +103,8 @@ def test_a_folder_of_files_loads_like_the_table_even_when_files_are_split(spark,
             records = customers.ingest_exports(spark, odd_dir, store, csv_folder=str(inbox.parent))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_same_rows(records.drop("file_id").toArrow(), run_sql(customers_sql.INGEST_EXPORTS, odd_dir).drop(["file_id"]))
+    accepted = run_sql(customers_sql.INGEST_EXPORTS, odd_dir).drop(["file_id"])
+    assert_same_rows(records.drop("file_id").toArrow(), accepted)
     rejected = run_sql(customers_sql.REJECTED_EXPORT_LINES, odd_dir).drop(["file_id", "file_name"])
     assert set(rejected["reason"].to_pylist()) == {"unclosed_quote", "wrong_field_count", "no_customer_id"}
     assert_same_rows(ExportLoader(spark, store).quarantine().drop("file_id", "file_name").toArrow(), rejected)

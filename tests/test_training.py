@@ -50,6 +50,11 @@ def saved_scores(spark, tmp_path, raw):
     return model(raw.drop("churn")).select("customer_id", "score").toPandas().set_index("customer_id").score
 
 
+def auc_on_test_rows(dataset, scores):
+    test = dataset.split("test").toPandas()
+    return pairwise_auc(test.churn, scores[test.row_id])
+
+
 def newton_logistic(matrix, labels):
     """The class-balanced, L2-penalised optimum, intercept last."""
     design, penalty = np.c_[matrix, np.ones(len(labels))], np.diag([1.0] * matrix.shape[1] + [0.0])
@@ -104,8 +109,7 @@ def test_selection_saves_the_validation_winner(spark, raw, dataset, tmp_path, wr
     (winner,) = rows[rows.is_winner].itertuples()
     assert round(winner.f1, 4) == rows.f1.round(4).max()
     assert rows[~rows.is_winner].test_f1.isna().all()
-    test = dataset.split("test").toPandas()
-    assert pairwise_auc(test.churn, saved_scores(spark, tmp_path, raw)[test.row_id]) == pytest.approx(winner.test_roc_auc)
+    assert auc_on_test_rows(dataset, saved_scores(spark, tmp_path, raw)) == pytest.approx(winner.test_roc_auc)
     assert list(written("importances").place) == list(range(1, 33))
 
 
@@ -148,8 +152,7 @@ def test_a_search_repeats_and_delivers_its_best_model(spark, raw, dataset, tmp_p
     assert best.trial_number == trials.val_f1.idxmax() and trials.test_f1.count() == 1
     saved = json.loads((tmp_path / "version=1" / "best_settings.json").read_text())
     assert saved == {name: getattr(best, name) for name in main_settings} | json.loads(best.other_settings)
-    test = dataset.split("test").toPandas()
-    assert pairwise_auc(test.churn, saved_scores(spark, tmp_path, raw)[test.row_id]) == pytest.approx(best.test_roc_auc)
+    assert auc_on_test_rows(dataset, saved_scores(spark, tmp_path, raw)) == pytest.approx(best.test_roc_auc)
 
 
 @pytest.mark.parametrize("method", ["sigmoid", "isotonic"])
@@ -235,7 +238,8 @@ def test_the_production_version_scores_odd_records_as_it_did_before_saving(spark
 
     main(["score", "--data", odd_dir, "--store", str(tmp_path), "--output", str(tmp_path / "out")])
     scores = by_key(spark.read.parquet(str(tmp_path / "out" / "version=1" / "scores")))
-    assert {key: row.score for key, row in scores.items()} == {key: row.score for key, row in by_key(model(records)).items()}
+    before_saving = dict(model(records).select("customer_id", "score").collect())
+    assert {key: row.score for key, row in scores.items()} == before_saving
     assert all(0 <= row.score <= 1 and row.model_version == 2 for row in scores.values())
     with pytest.raises(ValueError, match="tenure"):
         model(records.drop("tenure"))
