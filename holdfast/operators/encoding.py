@@ -1,111 +1,31 @@
 """Fitted preprocessing: from raw customer records to the 32 numeric model features."""
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import constant, sql_double
+from holdfast.functions.literals import sql_double
 from holdfast.operators.cleaning import clean, require_columns
 from holdfast.operators.features import derive_features, median_monthly_charge, tenure_group
-from holdfast.operators.joins import salted_join
-from holdfast.operators.ordering import with_row_number
+from holdfast.operators.vocabulary import Vocabulary, fit_vocabulary, load_vocabulary
 from holdfast.runtime import cut_lineage, run_concurrently
 from holdfast.schema import FEATURES, INPUTS, KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from holdfast.sources.folders import read_json, write_json
 
-NULL_CATEGORY = "nan"
-
-# Up to this many categories, over all features, are looked up in literals. More stay a table and are joined.
-INLINE_CATEGORIES = 1_024
-
-
-def _category(name: str) -> str:
-    return f"coalesce(string({name}), '{NULL_CATEGORY}')"
-
-
-def _category_counts(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    cells = ", ".join(f"'{name}', {_category(name)}" for name in features)
-    stacked = rows.selectExpr(f"stack({len(features)}, {cells}) AS (feature, category)")
-    return stacked.groupBy("feature", "category").agg(F.count("*").alias("customers"))
-
-
-def category_codes(rows: DataFrame, features: Sequence[str] = TEXT_FEATURES) -> DataFrame:
-    """Each feature's categories with their ``code``, the position in code point order, and their ``customers``."""
-    numbered = with_row_number(_category_counts(rows, features), ["feature", "category"], "position")
-    one_start_per_feature = numbered.groupBy("feature").agg(F.min("position").alias("start"))
-    return numbered.join(F.broadcast(one_start_per_feature), "feature").selectExpr(
-        "feature", "category", "int(position - start) AS code", "customers"
-    )
-
-
-@dataclass(frozen=True)
-class InlineVocabulary:
-    """A few categories, coded by a projection. An unseen category gets the next free code."""
-
-    categories: Mapping[str, Sequence[str]]
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({name: self._code(name) for name in TEXT_FEATURES})
-
-    def _code(self, name: str) -> Column:
-        codes = {category: code for code, category in enumerate(self.categories.get(name, ()))}
-        return F.coalesce(constant(codes, "map<string, int>")[F.expr(_category(name))], F.lit(len(codes)))
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        lists = constant(self.categories, "map<string, array<string>>")
-        features = spark.range(1, numPartitions=1).select(F.explode(lists).alias("feature", "categories"))
-        return features.select("feature", F.posexplode("categories").alias("code", "category"))
-
-
-@dataclass(frozen=True)
-class JoinedVocabulary:
-    """Too many categories to collect, as when free text has leaked into a column. Coded by joins."""
-
-    codes: DataFrame
-
-    def encode(self, rows: DataFrame) -> DataFrame:
-        sizes = dict(self.codes.groupBy("feature").count().collect())
-        large = [name for name, size in sizes.items() if size > INLINE_CATEGORIES // len(TEXT_FEATURES)]
-        coded = rows
-        for name in sorted(large):
-            codes = self.codes.where(F.col("feature") == name).selectExpr("category AS _category", f"code AS _{name}")
-            keyed = coded.withColumn("_category", F.expr(_category(name)))
-            coded = salted_join(keyed, codes, "_category", F.struct(*rows.columns), "left").drop("_category")
-        coded = _vocabulary_if_small(self.codes.where(~F.col("feature").isin(large))).encode(coded)
-        joined = {name: F.coalesce(f"_{name}", F.lit(sizes[name])) for name in large}
-        return coded.withColumns(joined).select(*rows.columns)
-
-    def as_table(self, spark: SparkSession) -> DataFrame:
-        return self.codes.select("feature", "code", "category")
-
-
-def _vocabulary_if_small(categories: DataFrame) -> InlineVocabulary | None:
-    collected = categories.select("feature", "category").limit(INLINE_CATEGORIES + 1).collect()
-    if len(collected) > INLINE_CATEGORIES:
-        return None
-    by_feature = defaultdict(list)
-    for feature, category in sorted(collected):
-        by_feature[feature].append(category)
-    return InlineVocabulary(dict(by_feature))
-
-
-def _fit_vocabulary(cleaned: DataFrame) -> InlineVocabulary | JoinedVocabulary:
-    rows = cleaned.withColumn("tenure_group", tenure_group())
-    return _vocabulary_if_small(_category_counts(rows, TEXT_FEATURES)) or JoinedVocabulary(category_codes(rows))
-
 
 def _fit_scales(featured: DataFrame) -> dict[str, tuple[float, float]]:
-    """Mean and population deviation of each numeric feature that has values. A constant is divided by 1."""
+    """Mean and population deviation of each numeric feature that has finite ones. A constant is divided by 1."""
     values = ", ".join(f"double({name})" for name in NUMERIC_FEATURES)
     cells = featured.selectExpr(f"posexplode(array({values})) AS (position, value)").where("value IS NOT NULL")
     moments = cells.groupBy("position").agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
     return {
         NUMERIC_FEATURES[position]: (lowest, 1.0) if lowest == highest else (mean, deviation or 1.0)
         for position, mean, deviation, lowest, highest in moments.collect()
+        if math.isfinite(mean + deviation)
     }
 
 
@@ -114,16 +34,16 @@ class Preprocessing:
     """All that is learnt from a training table before a model sees it, so that new records are treated alike."""
 
     median_charge: float | None
-    vocabulary: InlineVocabulary | JoinedVocabulary
+    vocabulary: Vocabulary
     scales: Mapping[str, tuple[float, float]]
 
     @classmethod
     def fit(cls, customers: DataFrame, scale_on: Column | None = None) -> Self:
         """Learn the median and the categories from all rows, and the scaling from those where ``scale_on`` holds."""
         require_columns(customers, INPUTS)
-        cleaned = clean(customers)
+        cleaned = clean(customers).withColumn("tenure_group", tenure_group())
         median, vocabulary = run_concurrently(
-            customers.sparkSession, lambda learn: learn(cleaned), [median_monthly_charge, _fit_vocabulary]
+            customers.sparkSession, lambda learn: learn(cleaned), [median_monthly_charge, fit_vocabulary]
         )
         scaled_rows = cleaned if scale_on is None else cleaned.where(scale_on)
         return cls(median, vocabulary, _fit_scales(derive_features(scaled_rows, median)))
@@ -161,14 +81,13 @@ class Preprocessing:
         state = read_json(spark, f"{folder}/state.json")
         if tuple(state["features"]) != FEATURES:
             raise ValueError(f"The preprocessing in {folder} was fitted for other features")
-        codes = spark.read.schema("feature string, code int, category string").parquet(f"{folder}/vocabulary")
         scales = {name: tuple(scale) for name, scale in state["scales"].items()}
-        return cls(state["median_charge"], _vocabulary_if_small(codes) or JoinedVocabulary(codes), scales)
+        return cls(state["median_charge"], load_vocabulary(spark, f"{folder}/vocabulary"), scales)
 
 
 def feature_array() -> Column:
     """The 32 encoded features as one array. A missing number becomes 0, the training mean."""
-    values = (f"double({name})" if name in TEXT_FEATURES else f"nanvl(coalesce({name}, 0D), 0D)" for name in FEATURES)
+    values = (f"double({name})" if name in TEXT_FEATURES else f"coalesce({name}, 0D)" for name in FEATURES)
     return F.expr(f"array({', '.join(values)})")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.jobs import preparation
-from holdfast.operators import encoding, rebalancing, sampling
+from holdfast.operators import rebalancing, sampling, vocabulary
 from holdfast.operators.encoding import Preprocessing
 from holdfast.operators.features import tenure_group
 from holdfast.operators.neighbours import NeighbourSearch
@@ -18,7 +18,7 @@ from holdfast.sources.tables import read_subscribers, read_table
 
 def category_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the categories of each text feature."""
-    return encoding.category_codes(cleaned_subscribers(spark, data_dir).withColumn("tenure_group", tenure_group()))
+    return vocabulary.category_codes(cleaned_subscribers(spark, data_dir).withColumn("tenure_group", tenure_group()))
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

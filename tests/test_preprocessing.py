@@ -2,11 +2,12 @@ import logging
 
 import pytest
 
-from holdfast.operators import encoding
+from holdfast.operators import vocabulary
 from holdfast.operators.cleaning import clean
-from holdfast.operators.encoding import JoinedVocabulary, Preprocessing
+from holdfast.operators.encoding import Preprocessing
 from holdfast.operators.features import engineer_features
 from holdfast.operators.profiling import checked, schema_changes, validate
+from holdfast.operators.vocabulary import JoinedVocabulary
 from holdfast.schema import DERIVED_FEATURES, FEATURES
 from holdfast.sources.tables import read_subscribers
 from tests.builders import by_key, customer, frame
@@ -82,7 +83,7 @@ def test_a_vocabulary_too_large_to_collect_gives_the_same_codes_after_saving(spa
     notes = [customer(f"c{n}", payment_method=None if n % 3 == 0 else f"note {n % 70}") for n in range(200)]
     training, fresh = frame(spark, notes), frame(spark, [*notes, customer("new", payment_method="unseen", gender="x")])
     expected = Preprocessing.fit(training).encode(fresh).toArrow()
-    monkeypatch.setattr(encoding, "INLINE_CATEGORIES", 48)
+    monkeypatch.setattr(vocabulary, "INLINE_CATEGORIES", 48)
     Preprocessing.fit(training).save(spark, str(tmp_path))
     loaded = Preprocessing.load(spark, str(tmp_path))
     assert isinstance(loaded.vocabulary, JoinedVocabulary)
