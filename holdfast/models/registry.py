@@ -9,6 +9,7 @@ from holdfast.sources.folders import (
     latest_version,
     new_version,
     read_json,
+    subfolder,
     version_folder,
     version_number,
     versions,
@@ -21,17 +22,19 @@ DEFAULT_MODEL_NAME = "churn_model"
 
 @dataclass(frozen=True)
 class ModelRegistry:
+    """The versions of the model ``name`` in the folder ``store``. At most one of them is in production."""
+
     spark: SparkSession
     store: str
     name: str = DEFAULT_MODEL_NAME
 
     @property
     def _models(self) -> str:
-        return f"{self.store}/{self.name}/models"
+        return f"{subfolder(self.store, self.name)}/models"
 
     @property
     def _stage_history(self) -> str:
-        return f"{self.store}/{self.name}/stages"
+        return f"{subfolder(self.store, self.name)}/stages"
 
     def register(self, model: ChurnModel, **notes: object) -> int:
         """Save a model with its preprocessing and any notes as a new version, and return its number."""

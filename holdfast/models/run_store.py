@@ -14,7 +14,7 @@ from holdfast.models.churn_model import ChurnModel
 from holdfast.operators.experiments import best_runs
 from holdfast.operators.metrics import CONFUSION, METRICS, curve_points, evaluate, pr_curve, roc_curve
 from holdfast.runtime import cut_lineage
-from holdfast.sources.folders import new_version, version_folder, versions
+from holdfast.sources.folders import new_version, subfolder, version_folder, versions
 from holdfast.sources.tables import write_tables
 
 DEFAULT_EXPERIMENT = "churn_prediction"
@@ -29,6 +29,8 @@ _RUN_FIELDS = f"""
 
 @dataclass(frozen=True)
 class RunStore:
+    """Runs are only ever added. Each experiment is a subfolder of ``root``."""
+
     spark: SparkSession
     root: str
 
@@ -41,7 +43,7 @@ class RunStore:
         """
         learner, results = model.classifier.learner, evaluate(validation).first().asDict()
         points = cut_lineage(curve_points(validation))
-        with new_version(self.spark, f"{self.root}/{experiment}") as folder:
+        with new_version(self.spark, subfolder(self.root, experiment)) as folder:
             record = {
                 "run_id": uuid.uuid4().hex,
                 "experiment": experiment,
@@ -67,7 +69,7 @@ class RunStore:
 
     def runs(self, experiment: str) -> DataFrame:
         """One row per run. Its ``folder`` holds the run's tables and its ``model``."""
-        root = f"{self.root}/{experiment}"
+        root = subfolder(self.root, experiment)
         records = [f"{version_folder(root, number)}/run" for number in versions(self.spark, root)]
         if not records:
             raise LookupError(f"Experiment {experiment!r} has no runs")

@@ -65,8 +65,12 @@ def band_sizes(scored: DataFrame, schemes: Schemes, totals: Mapping[str, Column]
     Expected churners are the sum of the scores, rounded down. They are added as whole millionths, so that the
     order of the rows cannot move a customer. ``totals`` names further integer columns to add up.
     """
-    sums = {"customers": F.lit(1), "score_sum": F.col("score"), "millionths": F.expr("floor(score * 1e6 + 0.5D)")}
-    sums |= totals or {}
+    sums = {
+        "customers": F.expr("int(score IS NOT NULL)"),
+        "score_sum": F.col("score"),
+        "millionths": F.expr("floor(score * 1e6 + 0.5D)"),
+        **(totals or {}),
+    }
     occupied = (
         scored.select("*", _per_scheme(schemes))
         .groupBy("scheme_no", "position")

@@ -1,5 +1,6 @@
 """What jobs need from the Spark session: shared storage, bounded collects and concurrent actions."""
 
+import logging
 import math
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+_log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder in shared storage, for a job whose caller gave it none."""
-    return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _log.info("Writing %s to %s", purpose, folder)
+    return folder
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:

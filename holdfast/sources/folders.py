@@ -60,6 +60,13 @@ def mark(spark: SparkSession, folder: str, marker: str) -> bool:
     return storage.createNewFile(location)
 
 
+def subfolder(root: str, name: str) -> str:
+    """The folder for a name that a user chose, which must not be able to point anywhere else."""
+    if not re.fullmatch(r"[^\W_][\w .-]*", name):
+        raise ValueError(f"{name!r} must begin with a letter or digit and hold only those, spaces, '_', '.' and '-'")
+    return f"{root}/{name}"
+
+
 def version_folder(root: str, number: int) -> str:
     return f"{root}/{VERSION}={number}"
 

@@ -82,7 +82,7 @@ class CriticalAlerts:
 
     @property
     def scores(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.store}/scores", self._SCORE_FIELDS)
+        return AppendTable(self.spark, f"{self.store}/scores", f"{self._SCORE_FIELDS}, month date", "month")
 
     @property
     def table(self) -> KeyedTable:
@@ -91,12 +91,16 @@ class CriticalAlerts:
 
     def process(self, batch: DataFrame) -> None:
         columns = ("score_id", KEY, "scored_at", "score")
-        arrived = valid_scores(batch).select(*columns)
-        self.scores.append(self.scores.unseen(arrived.distinct(), "score_id"))
+        arrived = valid_scores(batch).select(*columns, month_start("scored_at").alias("month"))
+        months = self.scores.partitions_of(arrived)
+        self.scores.append(self.scores.unseen(arrived.distinct(), "score_id", months))
+
         earliest = arrived.groupBy(KEY).agg(F.min("scored_at").alias("since"))
         history = lookup_join(self.scores.read(), earliest, KEY, "score_id")
         affected = F.col("scored_at") >= F.col("since")
-        in_question = history.where(affected).unionByName(latest_per_key(history.where(~affected), [KEY], SCORE_ORDER))
+        recent = history.where(F.col("month") >= min(months)) if months else history
+        # Of all that came before, only each customer's last score matters.
+        in_question = recent.where(affected).unionByName(latest_per_key(history.where(~affected), [KEY], SCORE_ORDER))
         self.table.upsert(
             with_previous(in_question, KEY, SCORE_ORDER, "score", "previous_score")
             .where(affected & (F.col("score") >= CRITICAL.score_from))

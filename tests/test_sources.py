@@ -1,3 +1,5 @@
+from types import SimpleNamespace
+
 import pytest
 
 from holdfast.jobs.preparation import prepare_splits
@@ -6,7 +8,7 @@ from holdfast.operators.sampling import stratified_split
 from holdfast.plans.inputs import cleaned_subscribers
 from holdfast.runtime import collect_bounded, scratch_folder
 from holdfast.sources.csv_files import read_customer_csv, read_splits
-from holdfast.sources.folders import latest_version, new_version, versions
+from holdfast.sources.folders import latest_version, new_version, subfolder, versions
 from holdfast.sources.stored_tables import KeyedTable
 from holdfast.sources.tables import read_subscribers
 from tests.builders import frame
@@ -45,6 +47,12 @@ def test_an_unfinished_version_is_never_read(spark, tmp_path):
     assert versions(spark, root) == [1, 3]
 
 
+@pytest.mark.parametrize("name", ["../elsewhere", "a/b", "all*", "_hidden", ""])
+def test_a_chosen_name_cannot_leave_its_store(name):
+    with pytest.raises(ValueError, match="must begin"):
+        subfolder("store", name)
+
+
 def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     schema = "id int, clock int, note string"
     table, expected = KeyedTable(spark, str(tmp_path), schema, ["id"], newer_by=["clock"]), {}
@@ -65,6 +73,12 @@ def test_scratch_output_goes_to_the_shared_folder_of_the_session(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "trial")
+
+
 def test_a_collect_beyond_its_bound_is_refused(spark):
     with pytest.raises(ValueError, match="at most 3 settings"):
         collect_bounded(spark.range(4), 3, "settings")

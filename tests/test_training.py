@@ -21,6 +21,7 @@ from holdfast.operators.economics import Costs
 from holdfast.operators.interventions import what_if
 from holdfast.plans import training as queries
 from holdfast.plans.inputs import subscriber_points
+from holdfast.runtime import run_concurrently
 from holdfast.schema import FEATURES
 from holdfast.sources.tables import read_subscribers, read_table
 from tests.builders import by_key, pairwise_auc
@@ -247,6 +248,28 @@ def test_the_production_version_scores_odd_records_as_it_did_before_saving(spark
     assert changes.first()[0] < 0
 
 
+def test_every_workflow_runs_from_a_folder_of_awkward_tables(spark, odd_dir):
+    customers = read_subscribers(spark, odd_dir).count()
+    changed = read_table(spark, odd_dir, "subscriber_feed").select("customer_id").dropna().distinct().count()
+    stumps = {"learner": BoostedTrees(n_trees=2, max_depth=1)}
+    cases = [
+        (queries.train_forest, {"learner": FOREST}, customers),
+        (queries.train_boosted_trees, stumps, customers),
+        (queries.train_and_select, {"learners": LEARNERS}, 4),
+        (queries.compare_rebalancing, stumps, 5),
+        (queries.tune_forest, {"trials": 2}, 2),
+        (queries.train_and_calibrate, stumps, customers),
+        (queries.train_and_explain, stumps, customers),
+        (queries.compare_feature_importance, {"learners": LEARNERS}, 32),
+        (queries.train_and_choose_threshold, stumps, 17),
+        (queries.train_and_plan_retention, stumps, 4),
+        (queries.train_and_log_run, stumps, 1),
+        (queries.promote_and_score, stumps, changed),
+    ]
+    found = run_concurrently(spark, lambda case: len(case[0](spark, odd_dir, **case[1]).collect()), cases)
+    assert found == [expected for _, _, expected in cases]
+
+
 def test_retraining_falls_due_each_quarter_and_after_a_drop():
     months = {date(2025, month, 1): month == 5 for month in range(1, 13)}
     due = [(retraining.as_of.month, retraining.reason) for retraining in due_retrainings(months, None)]
