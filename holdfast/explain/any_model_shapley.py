@@ -83,7 +83,7 @@ def _worths(views: DataFrame, profiles: DataFrame, fillers: DataFrame, scorer: S
     hybrids = (
         views.groupBy(*_VIEW)
         .agg(F.min("mask").alias("mask"), F.min("profile_no").alias("profile_no"))
-        .join(profiles.hint("shuffle_hash"), "profile_no")
+        .join(profiles.hint("merge"), "profile_no")
         .repartition(shuffle_partitions(views.sparkSession), *_VIEW)
         .join(F.broadcast(fillers), "mask")
         .selectExpr(*_VIEW, "count AS _copies", *_mixed(features, "profile.{}", "filler.{}"))

@@ -97,6 +97,7 @@ def retrain_when_due(
 ) -> DataFrame:
     """Make up every retraining that has fallen due by ``today``, and return one row per model version.
 
+    The months reviewed are those in which scores were issued, and the first model dates from the first of them.
     A new version goes to production unless, on its own test customers, its F1 is more than ``max_drop_pct`` percent
     below the production model's; then it waits in staging. Running the job again adds nothing.
     """

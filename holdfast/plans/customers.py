@@ -20,9 +20,9 @@ def ingest_exports(
     """Load CSV exports, from the ``export_files`` table or from ``csv_folder``, into a typed customer table."""
     loader = ExportLoader(spark, output or scratch_folder(spark, "exports"))
     if csv_folder:
-        loader.follow_folder(csv_folder)
+        loader.load_folder(csv_folder)
     else:
-        loader.follow_table(stream_files(spark, table_path(data_dir, "export_files"), EXPORT_SCHEMA))
+        loader.load_stream(stream_files(spark, table_path(data_dir, "export_files"), EXPORT_SCHEMA))
     return loader.records()
 
 

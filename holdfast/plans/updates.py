@@ -23,7 +23,7 @@ def merge_subscriber_feed(spark: SparkSession, data_dir: str, output: str | None
     """Keep the customer table current by upserting the feed into the snapshot."""
     customers = CustomerTable(spark, output or scratch_folder(spark, "customers"))
     customers.start_from(read_subscribers(spark, data_dir))
-    return customers.follow(_feed_stream(spark, data_dir))
+    return customers.catch_up(_feed_stream(spark, data_dir))
 
 
 def rescore_changed_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,19 +35,19 @@ def rescore_changed_customers(spark: SparkSession, data_dir: str, output: str |
 def stream_score_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score each feed record with the stored tree model as it arrives, exactly once."""
     scores = FeedScores(spark, output or scratch_folder(spark, "feed-scores"), stored_model(spark, data_dir))
-    return scores.follow(_feed_stream(spark, data_dir))
+    return scores.catch_up(_feed_stream(spark, data_dir))
 
 
 def stream_current_risk(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Maintain every customer's current score and segment from the stream of scores."""
-    return CurrentRisk(spark, output or scratch_folder(spark, "current-risk")).follow(_score_stream(spark, data_dir))
+    return CurrentRisk(spark, output or scratch_folder(spark, "current-risk")).catch_up(_score_stream(spark, data_dir))
 
 
 def stream_weekly_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each model's weekly spread of scores over the segments, revising weeks as late scores arrive."""
-    return WeeklySegments(spark, output or scratch_folder(spark, "weekly")).follow(_score_stream(spark, data_dir))
+    return WeeklySegments(spark, output or scratch_folder(spark, "weekly")).catch_up(_score_stream(spark, data_dir))
 
 
 def stream_critical_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert whenever a customer enters the Critical segment."""
-    return CriticalAlerts(spark, output or scratch_folder(spark, "alerts")).follow(_score_stream(spark, data_dir))
+    return CriticalAlerts(spark, output or scratch_folder(spark, "alerts")).catch_up(_score_stream(spark, data_dir))

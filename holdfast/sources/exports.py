@@ -21,6 +21,7 @@ HEADER, ACCEPTED, QUARANTINED = "header", "accepted", "quarantined"
 # Possessive quantifiers keep the matching linear in the length of the line.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _QUOTED_FIELD = rf'"{_QUOTED_TEXT}"[^,]*+'
+_QUOTED_PARTS = rf'(?s)\A"({_QUOTED_TEXT})"(.*)'
 _NEXT_FIELD = rf"\G({_QUOTED_FIELD}|[^,]*+),"
 _ALL_QUOTES_CLOSED = rf'\A(?:(?:{_QUOTED_FIELD}|(?!")[^,]*+),)*+\z'
 _LINE_END = r"\r?\n"
@@ -34,8 +35,9 @@ def _fields(line: Column) -> Column:
     """The line's fields without their quotes. Most lines have none and are simply split."""
 
     def unquote(field: Column) -> Column:
-        inner = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
+        plain = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), plain).otherwise(field)
 
     quoted = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD)), unquote)
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

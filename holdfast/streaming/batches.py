@@ -1,15 +1,47 @@
-"""Run a stream through a batch function until it has caught up."""
+"""Run a stream through a batch function, resuming from where the last run stopped.
 
+After a stop Spark delivers the unfinished batch again, so the function must be safe to repeat. No watermark is
+set: these jobs accept a record however late it is, and keep what they know in tables, not in stream state.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
 
-from pyspark.sql import DataFrame
+def _writer(stream: DataFrame, process: Callable[[DataFrame], None], store: str) -> DataStreamWriter:
+    writer = stream.writeStream.foreachBatch(lambda batch, _: process(batch))
+    return writer.option("checkpointLocation", f"{store}/progress")
 
 
 def drain(stream: DataFrame, process: Callable[[DataFrame], None], store: str) -> None:
-    """Process all that has arrived since the last run that used ``store``, in micro-batches, and return.
+    """Process all that has arrived since the last run that used ``store``, in micro-batches, and return."""
+    _writer(stream, process, store).trigger(availableNow=True).start().awaitTermination()
 
-    After a stop Spark delivers the unfinished batch again, so ``process`` must be safe to repeat. No watermark is
-    set: these jobs accept a record however late it is, and keep what they know in tables, not in stream state.
-    """
-    writer = stream.writeStream.foreachBatch(lambda batch, _: process(batch))
-    writer.option("checkpointLocation", f"{store}/progress").trigger(availableNow=True).start().awaitTermination()
+
+@dataclass(frozen=True)
+class StreamJob(ABC):
+    """A job that keeps its tables and its place in the stream in the folder ``store``."""
+
+    spark: SparkSession
+    store: str
+
+    @abstractmethod
+    def process(self, batch: DataFrame) -> None:
+        """Apply one batch. Applying it again changes nothing."""
+
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """The job's output as of its last complete batch."""
+
+    def catch_up(self, stream: DataFrame) -> DataFrame:
+        """Process what has arrived and return the result. This is the form for a scheduler."""
+        drain(stream, self.process, self.store)
+        return self.result()
+
+    def start(self, stream: DataFrame, every: str = "1 minute") -> StreamingQuery:
+        """Keep processing in the background until the returned query is stopped."""
+        return _writer(stream, self.process, self.store).trigger(processingTime=every).start()

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start
@@ -11,14 +11,10 @@ from holdfast.operators.changes import FEED_ORDER, as_unchanged, identified
 from holdfast.operators.cleaning import clean
 from holdfast.schema import FEED_SCHEMA, KEY, SUBSCRIBER_COLUMNS, SUBSCRIBER_SCHEMA
 from holdfast.sources.stored_tables import AppendTable, KeyedTable
-from holdfast.streaming.batches import drain
+from holdfast.streaming.batches import StreamJob
 
 
-@dataclass(frozen=True)
-class _FeedJob:
-    spark: SparkSession
-    store: str
-
+class _FeedJob(StreamJob):
     @property
     def quarantine(self) -> KeyedTable:
         """The records that named no customer, each once."""
@@ -29,7 +25,6 @@ class _FeedJob:
         return identified(batch)
 
 
-@dataclass(frozen=True)
 class CustomerTable(_FeedJob):
     """The stored customer table, in which each customer's latest record stands, whatever the order of arrival."""
 
@@ -44,9 +39,7 @@ class CustomerTable(_FeedJob):
     def process(self, batch: DataFrame) -> None:
         self.table.upsert(self._set_aside_unidentified(batch).select(*SUBSCRIBER_COLUMNS, *FEED_ORDER))
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        """Merge what has arrived on the stream and return the table."""
-        drain(feed, self.process, self.store)
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
@@ -66,10 +59,9 @@ class FeedScores(_FeedJob):
         # Copies of a record agree on its month, so only the months of the batch are searched for them.
         fresh = self.table.unseen(records, "update_id", self.table.partitions_of(records))
         # Copies are few, so it is cheaper to score them too and shuffle narrow results than to shuffle whole records.
-        scores = self.scorer(clean(fresh)).select("update_id", KEY, "changed_at", "score", "month").distinct()
-        self.table.append(scores.withColumns({"flagged": flagged(), "segment": segment()}))
+        scored = self.scorer(clean(fresh))
+        once = scored.groupBy("update_id", KEY, "changed_at", "month").agg(F.max("score").alias("score"))
+        self.table.append(once.withColumns({"flagged": flagged(), "segment": segment()}))
 
-    def follow(self, feed: DataFrame) -> DataFrame:
-        """Score what has arrived on the stream and return all scores so far."""
-        drain(feed, self.process, self.store)
+    def result(self) -> DataFrame:
         return self.table.read().drop("month")

@@ -39,11 +39,11 @@ class ExportLoader:
         """Load a batch of rows that each hold a whole file."""
         self._lines.append(exports.parse_lines(exports.lines_of_bodies(self._not_loaded(export_files))))
 
-    def follow_table(self, export_files: DataFrame) -> None:
+    def load_stream(self, export_files: DataFrame) -> None:
         """Load what has arrived on a stream of such rows."""
         drain(export_files, self.load_bodies, f"{self.store}/from_table")
 
-    def follow_folder(self, folder: str, files_per_batch: int | None = None) -> None:
+    def load_folder(self, folder: str, files_per_batch: int | None = None) -> None:
         """Load the ``*.csv`` files, of any size, that have arrived in a folder or its subfolders."""
 
         def load(located: DataFrame) -> None:

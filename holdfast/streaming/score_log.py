@@ -1,8 +1,6 @@
 """Tables kept current from the stream of issued scores: current risk, weekly segments and critical alerts."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start, week_start
@@ -13,16 +11,12 @@ from holdfast.operators.ordering import latest_per_key, with_previous
 from holdfast.operators.segments import SCORE_ORDER, valid_scores
 from holdfast.schema import KEY
 from holdfast.sources.stored_tables import AppendTable, KeyedTable
-from holdfast.streaming.batches import drain
+from holdfast.streaming.batches import StreamJob
 
 
-@dataclass(frozen=True)
-class CurrentRisk:
+class CurrentRisk(StreamJob):
     """Each customer's latest score and segment. A late older score never replaces a newer one."""
 
-    spark: SparkSession
-    store: str
-
     @property
     def table(self) -> KeyedTable:
         schema = f"{KEY} string, score_id bigint, model_name string, score double, scored_at timestamp, segment string"
@@ -31,22 +25,17 @@ class CurrentRisk:
     def process(self, batch: DataFrame) -> None:
         self.table.upsert(valid_scores(batch).drop("logged_at").withColumn("segment", segment()))
 
-    def follow(self, score_log: DataFrame) -> DataFrame:
-        drain(score_log, self.process, self.store)
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
-@dataclass(frozen=True)
-class WeeklySegments:
+class WeeklySegments(StreamJob):
     """Each model's scores per week and segment.
 
     The weeks that a batch touches are recounted from the stored scores, not added to. That revises a week when
     a score arrives late, and makes a batch safe to repeat after a stop between the two writes.
     """
 
-    spark: SparkSession
-    store: str
-
     @property
     def scores(self) -> AppendTable:
         schema = "score_id bigint, model_name string, score double, scored_at timestamp, logged_at timestamp"
@@ -62,22 +51,17 @@ class WeeklySegments:
         self.scores.append(self.scores.unseen(issued_scores(batch, "scored_at", "logged_at"), "score_id", weeks))
         self.table.upsert(weekly_segments(self.scores.read(weeks)))
 
-    def follow(self, score_log: DataFrame) -> DataFrame:
-        drain(score_log, self.process, self.store)
+    def result(self) -> DataFrame:
         return self.table.read()
 
 
-@dataclass(frozen=True)
-class CriticalAlerts:
+class CriticalAlerts(StreamJob):
     """An alert for each score that takes a customer into the Critical segment, in the order of scoring.
 
     A late score can come between two earlier arrivals, and so raise, change or withdraw an alert. Each batch
     therefore judges again its customers' scores from their earliest new one onwards.
     """
 
-    spark: SparkSession
-    store: str
-
     _SCORE_FIELDS = f"score_id bigint, {KEY} string, scored_at timestamp, score double"
 
     @property
@@ -108,9 +92,5 @@ class CriticalAlerts:
             .withColumn("is_alert", F.coalesce(F.col("previous_score") < CRITICAL.score_from, F.lit(True)))
         )
 
-    def alerts(self) -> DataFrame:
+    def result(self) -> DataFrame:
         return self.table.read().where("is_alert").drop("is_alert")
-
-    def follow(self, score_log: DataFrame) -> DataFrame:
-        drain(score_log, self.process, self.store)
-        return self.alerts()

@@ -1,3 +1,5 @@
+import csv
+import itertools
 from types import SimpleNamespace
 
 import pytest
@@ -8,10 +10,11 @@ from holdfast.operators.sampling import stratified_split
 from holdfast.plans.inputs import cleaned_subscribers
 from holdfast.runtime import collect_bounded, scratch_folder
 from holdfast.sources.csv_files import read_customer_csv, read_splits
+from holdfast.sources.exports import lines_of_bodies, parse_lines
 from holdfast.sources.folders import latest_version, new_version, subfolder, versions
 from holdfast.sources.stored_tables import KeyedTable
 from holdfast.sources.tables import read_subscribers
-from tests.builders import frame
+from tests.builders import by_key, frame
 
 
 def test_splits_read_back_exactly_and_a_rerun_replaces_them(spark, odd_dir, tmp_path):
@@ -33,6 +36,23 @@ def test_a_csv_customer_table_may_spell_its_header_in_another_style(spark, tmp_p
         read_customer_csv(spark, str(tmp_path / "absent.csv"))
 
 
+def test_export_lines_are_parsed_as_the_standard_library_parses_them(spark):
+    lines = ["".join(chars) for length in range(1, 8) for chars in itertools.product('a,"', repeat=length)]
+    body = "\n".join(["customer_id,gender", *lines])
+    files = frame(spark, [(1, "all.csv", body)], "file_id bigint, file_name string, body string")
+    parsed = by_key(parse_lines(lines_of_bodies(files)), "line_no")
+    for line_no, line in enumerate(lines, start=2):
+        # An unclosed quote swallows the line after it.
+        fields, *following = csv.reader([line, "next"])
+        row = parsed[line_no]
+        if not following:
+            assert row.reason == "unclosed_quote", line
+        elif len(fields) != 2:
+            assert row.reason == "wrong_field_count", line
+        else:
+            assert [row.customer_id or "", row.gender or ""] == fields, line
+
+
 def test_an_unfinished_version_is_never_read(spark, tmp_path):
     root = str(tmp_path)
     with pytest.raises(FileNotFoundError):

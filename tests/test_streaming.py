@@ -11,10 +11,11 @@ from holdfast.plans import customers, customers_sql, explanations, updates, upda
 from holdfast.plans.catalog import QUERIES
 from holdfast.schema import SCORE_LOG_SCHEMA
 from holdfast.sources import folders
+from holdfast.sources.tables import stream_files
 from holdfast.streaming.feed import CustomerTable
 from holdfast.streaming.ingest import ExportLoader
-from holdfast.streaming.score_log import CriticalAlerts
-from tests.builders import by_key, frame, logged_score
+from holdfast.streaming.score_log import CriticalAlerts, CurrentRisk
+from tests.builders import by_key, frame, logged_score, write_parquet
 from tests.sql_comparison import assert_same_rows, run_sql
 
 
@@ -66,19 +67,32 @@ def test_a_late_score_withdraws_changes_and_restores_an_alert(spark, tmp_path):
 
     def deliver(*scores):
         job.process(frame(spark, [logged_score(hour, "c", score, hour) for hour, score in scores], SCORE_LOG_SCHEMA))
-        return {row.score_id: row.previous_score for row in job.alerts().collect()}
+        return {row.score_id: row.previous_score for row in job.result().collect()}
 
     assert deliver((1, 0.1), (9, 0.9)) == {9: 0.1}
     assert deliver((5, 0.8)) == {5: 0.1}
     assert deliver((7, 0.3), (3, 0.2)) == {5: 0.2, 9: 0.3}
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", CurrentRisk(spark, str(tmp_path / "store"))
+    write_parquet(inbox / "first.parquet", [logged_score(1, "c", 0.1, 1)], SCORE_LOG_SCHEMA)
+    running = job.start(stream_files(spark, str(inbox), SCORE_LOG_SCHEMA), every="1 second")
+    try:
+        running.processAllAvailable()
+        frame(spark, [logged_score(2, "c", 0.9, 2)], SCORE_LOG_SCHEMA).write.parquet(str(inbox), mode="append")
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert [row.segment for row in job.result().collect()] == ["Critical"]
+
+
 def test_records_without_an_id_are_quarantined_once(spark, odd_dir, tmp_path):
     job, feed = CustomerTable(spark, str(tmp_path)), spark.read.parquet(f"{odd_dir}/subscriber_feed.parquet")
     job.process(feed)
-    once = job.table.read().toArrow()
+    once = job.result().toArrow()
     job.process(feed)
-    assert_same_rows(job.table.read().toArrow(), once)
+    assert_same_rows(job.result().toArrow(), once)
     unidentified = run_sql("SELECT DISTINCT * FROM subscriber_feed WHERE customer_id IS NULL", odd_dir)
     assert_same_rows(job.quarantine.read().toArrow(), unidentified)
 
@@ -112,4 +126,4 @@ def test_a_folder_of_files_loads_like_the_table_even_when_files_are_split(spark,
 
 def test_a_missing_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
-        ExportLoader(spark, str(tmp_path)).follow_folder(str(tmp_path / "absent"))
+        ExportLoader(spark, str(tmp_path)).load_folder(str(tmp_path / "absent"))
