@@ -1,37 +1,59 @@
 """Permutation importance of any scorer: how far accuracy falls when one column is shuffled across the rows."""
 
+import statistics
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, seeded_choice, seeded_hash
-from holdfast.functions.literals import constant, constant_table
+from holdfast.functions.literals import constant_table
 from holdfast.functions.scores import Scorer, predicted
-from holdfast.runtime import tasks_for
+from holdfast.operators.projection import compute_here
+from holdfast.runtime import cut_lineage, tasks_for
 from holdfast.schema import KEY, LABEL
 
 _DECK_SIZE = 128
 _ROWS_PER_TASK = 200_000
+_RESULT_FIELDS = "feature string, baseline_accuracy double, importance double, importance_std double"
 
 
 def _with_donors(rows: DataFrame, count: int, repeats: int, seed: int, key: str) -> DataFrame:
-    """Pair each row, ``own``, with one ``donor`` per ``repeat``, such that each repeat is a permutation of all rows.
+    """Give each row, ``own``, an array of ``donors``, one per repeat, such that each repeat permutes all rows.
 
     Rows are dealt into small random decks in random order, and each repeat rotates every deck by another step.
     Any other row is equally likely to be the donor, and all repeats together cost one shuffle and no join.
     """
     deck_no = seeded_choice(key, "deck", seed, max(1, count // _DECK_SIZE)).alias("deck_no")
     card = F.struct(seeded_hash(key, "deal", seed).alias("_draw"), *rows.columns).alias("card")
-    step = "(1 + repeat % greatest(size(own) - 1, 1))"
+    donors = (f"deck[(place + 1 + {repeat} % greatest(size(deck) - 1, 1)) % size(deck)]" for repeat in range(repeats))
     return (
         rows.select(deck_no, card)
         .repartition(tasks_for(rows.sparkSession, count, _ROWS_PER_TASK), "deck_no")
         .groupBy("deck_no")
-        .agg(F.sort_array(F.collect_list("card")).alias("own"))
-        .selectExpr("own", f"explode(sequence(0, {repeats - 1})) AS repeat")
-        .selectExpr("*", f"slice(own, {step} + 1, size(own)) || slice(own, 1, {step}) AS donor")
-        .selectExpr("repeat", "inline(arrays_zip(own, donor))")
+        .agg(F.sort_array(F.collect_list("card")).alias("deck"))
+        .selectExpr("deck", "posexplode(deck) AS (place, own)")
+        .selectExpr("own", f"array({', '.join(donors)}) AS donors")
+    )
+
+
+def _variants(paired: DataFrame, features: Sequence[str], repeats: int) -> DataFrame:
+    """Each row with the feature at one ``position`` replaced, and the repeats in which that ``occurs``.
+
+    Most features have few values. A row is scored once for each value that it is handed, however often, and
+    not again for its own.
+    """
+    handed = ", ".join(f"donors[{repeat}]._values[position]" for repeat in range(repeats))
+    occurs = ", ".join(f"handed[{repeat}] = value" for repeat in range(repeats))
+    swapped = [f"if(position = {at}, donor.{name}, own.{name}) AS {name}" for at, name in enumerate(features)]
+    return (
+        paired.selectExpr("*", "posexplode(own._values) AS (position, own_value)")
+        .selectExpr("*", f"array({handed}) AS handed")
+        .selectExpr("*", "posexplode_outer(handed) AS (repeat, value)")
+        .where("value != own_value AND array_position(handed, value) = repeat + 1")
+        .selectExpr("own", "position", "donors[repeat] AS donor", f"array({occurs}) AS occurs")
+        .selectExpr("position", "occurs", f"own.{LABEL}", "own.was_right", *swapped)
+        .transform(compute_here)
     )
 
 
@@ -48,30 +70,17 @@ def permutation_importance(
     ``rows`` have a unique ``key`` and a 0/1 label.
     """
     is_right = (predicted() == F.col(LABEL)).cast("int")
-    judged = scorer(rows.select(key, LABEL, *features)).select(key, LABEL, *features, is_right.alias("was_right"))
+    values = F.expr(f"array({', '.join(f'xxhash64({name})' for name in features)}) AS _values")
+    judged = cut_lineage(scorer(rows).select(key, LABEL, *features, is_right.alias("was_right")))
     count, accuracy = judged.agg(F.count("*"), F.avg("was_right")).first()
 
-    # A row that is handed its own value again cannot change its prediction, so it is not scored again.
-    differs = ", ".join(f"NOT own.{name} <=> donor.{name}" for name in features)
-    swapped = [f"if(position = {at}, donor.{name}, own.{name}) AS {name}" for at, name in enumerate(features)]
-    variants = (
-        _with_donors(judged, count, repeats, seed, key)
-        .selectExpr("*", f"posexplode(array({differs})) AS (position, differs)")
-        .where("differs")
-        .selectExpr("position", "repeat", f"own.{LABEL}", "own.was_right", *swapped)
-    )
-    losses = scorer(variants).select("position", "repeat", (F.col("was_right") - is_right).alias("lost"))
-    cells = ({"position": at, "repeat": repeat, "lost": 0} for at in range(len(features)) for repeat in range(repeats))
-    return (
-        losses.unionByName(constant_table(rows.sparkSession, cells, "position int, repeat int, lost int"))
-        .groupBy("position", "repeat")
-        .agg(F.sum("lost").alias("lost"))
-        .groupBy("position")
-        .agg(F.expr("sum(lost) AS total"), F.expr("sum(CAST(lost AS decimal(19, 0)) * lost) AS squares"))
-        .select(
-            constant(features, "array<string>")[F.col("position")].alias("feature"),
-            F.lit(accuracy).cast("double").alias("baseline_accuracy"),
-            F.expr(f"total / {repeats * max(count, 1)} AS importance"),
-            F.expr(f"sqrt({repeats} * squares - 1BD * total * total) / {repeats * max(count, 1)} AS importance_std"),
-        )
-    )
+    variants = _variants(_with_donors(judged.select("*", values), count, repeats, seed, key), features, repeats)
+    changed = scorer(variants).select("position", "occurs", (F.col("was_right") - is_right).alias("lost"))
+    drops = [F.expr(f"sum(if(occurs[{repeat}], lost, 0)) / {max(count, 1)}") for repeat in range(repeats)]
+    drops_by_feature = dict(changed.groupBy("position").agg(F.array(drops)).collect())
+    results = []
+    for position, feature in enumerate(features):
+        own_drops = drops_by_feature.get(position, [0.0])
+        summary = {"importance": statistics.fmean(own_drops), "importance_std": statistics.pstdev(own_drops)}
+        results.append({"feature": feature, "baseline_accuracy": accuracy, **summary})
+    return constant_table(rows.sparkSession, results, _RESULT_FIELDS)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import sql_double
 from holdfast.operators.cleaning import clean, require_columns
 from holdfast.operators.features import derive_features, median_monthly_charge, tenure_group
+from holdfast.operators.projection import compute_here
 from holdfast.operators.vocabulary import Vocabulary, fit_vocabulary, load_vocabulary
 from holdfast.runtime import cut_lineage, run_concurrently
 from holdfast.schema import FEATURES, INPUTS, KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
@@ -51,10 +52,8 @@ class Preprocessing:
     def encode(self, customers: DataFrame) -> DataFrame:
         """Replace the 19 inputs by the 32 features, which come last. Null numbers stay null."""
         require_columns(customers, INPUTS)
-        derived = derive_features(clean(customers), self.median_charge)
-        # Fused, deriving and coding make one generated method too long for the JVM to compile, which runs several
-        # times slower. Passing each row through a generator has Spark generate two methods instead.
-        coded = self.vocabulary.encode(derived.selectExpr("inline(array(struct(*)))"))
+        # Deriving and coding are kept apart, because together they are too long for the JVM to compile.
+        coded = self.vocabulary.encode(compute_here(derive_features(clean(customers), self.median_charge)))
         others = [f"`{name}`" for name in customers.columns if name not in FEATURES]
         return coded.selectExpr(*others, *(f"{self._scaled(name)} AS {name}" for name in FEATURES))
 

@@ -1,5 +1,8 @@
 """Tables kept current from the stream of issued scores: current risk, weekly segments and critical alerts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,21 +79,26 @@ class CriticalAlerts(StreamJob):
     def process(self, batch: DataFrame) -> None:
         columns = ("score_id", KEY, "scored_at", "score")
         arrived = valid_scores(batch).select(*columns, month_start("scored_at").alias("month"))
-        months = self.scores.partitions_of(arrived)
+        months, has_history = self.scores.partitions_of(arrived), self.scores.exists()
         self.scores.append(self.scores.unseen(arrived.distinct(), "score_id", months))
-
-        earliest = arrived.groupBy(KEY).agg(F.min("scored_at").alias("since"))
-        history = lookup_join(self.scores.read(), earliest, KEY, "score_id")
-        affected = F.col("scored_at") >= F.col("since")
-        recent = history.where(F.col("month") >= min(months)) if months else history
-        # Of all that came before, only each customer's last score matters.
-        in_question = recent.where(affected).unionByName(latest_per_key(history.where(~affected), [KEY], SCORE_ORDER))
+        if has_history:
+            in_question = self._around(arrived, months)
+        else:
+            in_question = self.scores.read().withColumn("affected", F.lit(True))
         self.table.upsert(
             with_previous(in_question, KEY, SCORE_ORDER, "score", "previous_score")
-            .where(affected & (F.col("score") >= CRITICAL.score_from))
+            .where(F.col("affected") & (F.col("score") >= CRITICAL.score_from))
             .select(*columns, "previous_score")
             .withColumn("is_alert", F.coalesce(F.col("previous_score") < CRITICAL.score_from, F.lit(True)))
         )
 
+    def _around(self, arrived: DataFrame, months: Sequence[date] | None) -> DataFrame:
+        """The stored scores that are ``affected`` by a batch, and each customer's last one before those."""
+        earliest = arrived.groupBy(KEY).agg(F.min("scored_at").alias("since"))
+        history = lookup_join(self.scores.read(), earliest, KEY, "score_id")
+        history = history.selectExpr("* EXCEPT (since)", "scored_at >= since AS affected")
+        recent = history.where(F.col("month") >= min(months)) if months else history
+        return recent.where("affected").unionByName(latest_per_key(history.where("NOT affected"), [KEY], SCORE_ORDER))
+
     def result(self) -> DataFrame:
         return self.table.read().where("is_alert").drop("is_alert")

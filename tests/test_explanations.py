@@ -171,9 +171,9 @@ def test_rule_card_attributions_add_up_to_the_rule_score(spark, small_dir):
 
 def test_each_repeat_is_a_permutation_of_all_rows(spark):
     pairs = _with_donors(frame(spark, random_rows(700), SCHEMA), 700, 3, 1, "customer_id").collect()
+    assert sorted(pair.own.customer_id for pair in pairs) == list(range(700))
     for repeat in range(3):
-        for side in ("own", "donor"):
-            assert sorted(pair[side].customer_id for pair in pairs if pair.repeat == repeat) == list(range(700))
+        assert sorted(pair.donors[repeat].customer_id for pair in pairs) == list(range(700))
 
 
 def test_permutation_importance_is_near_its_expectation_and_repeats(spark):
