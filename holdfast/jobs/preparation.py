@@ -9,9 +9,9 @@ from holdfast.operators.features import engineer_features
 from holdfast.operators.profiling import checked, split_report
 from holdfast.operators.rebalancing import class_sizes
 from holdfast.operators.sampling import SplitShares, stratified_split
+from holdfast.runtime import write_table
 from holdfast.sources.csv_files import read_splits, write_splits
 from holdfast.sources.folders import new_version, write_json
-from holdfast.sources.tables import write_table
 
 
 def prepare_splits(

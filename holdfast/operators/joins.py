@@ -11,6 +11,11 @@ BROADCAST_ROWS = 200_000
 _MAX_SALTS = 1_000
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a narrow stored table for broadcast if its rows are few; otherwise the join shuffles."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
     """Join ``many`` to a table with one row per ``key``; ``how`` is inner, left, semi or anti.
 

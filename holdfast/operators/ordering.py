@@ -5,6 +5,7 @@ size, work inside each range, and pass one summary row per range to the next.
 """
 
 from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,6 +51,20 @@ def with_row_number(rows: DataFrame, order: SortOrder, name: str) -> DataFrame:
     return ranged.select(*rows.columns, (F.col("_slot") + shift[F.col(_RANGE)]).alias(name))
 
 
+def with_running_totals(rows: DataFrame, order: SortOrder, **amounts: Column) -> DataFrame:
+    """Append the total of each whole-number amount up to and including the row, in ``order``, which has no ties."""
+    ranged = _sorted_ranges(rows, order)
+    sums = ranged.groupBy(_RANGE).agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).collect()
+    so_far = Window.partitionBy(_RANGE).orderBy("_slot").rowsBetween(Window.unboundedPreceding, 0)
+
+    def total(name: str) -> Column:
+        by_range = {row[_RANGE]: row[name] for row in sums}
+        before = accumulate((by_range.get(range_no, 0) for range_no in range(max(by_range, default=0))), initial=0)
+        return constant(list(before), "array<bigint>")[F.col(_RANGE)] + F.sum(amounts[name]).over(so_far)
+
+    return ranged.select(*rows.columns, *(total(name).alias(name) for name in amounts))
+
+
 def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Append the ``value`` of the key's preceding row, like ``lag``, letting one key span many tasks."""
     ranged = _sorted_ranges(rows, [key, *order]).drop("_slot")

@@ -4,16 +4,23 @@ import logging
 import math
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from holdfast.sources.folders import temporary_folder
+
 _log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_temporary_results: ContextVar[str | None] = ContextVar("temporary_results", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +47,42 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it as stored, so that later steps do not compute it again."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor."""
+    if folder := _temporary_results.get():
+        return write_table(rows, f"{folder}/{uuid.uuid4().hex}")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_results(spark: SparkSession) -> Iterator[None]:
+    """Give back the disk that a block uses: shuffle files after each action, and :func:`cut_lineage` at its end.
+
+    What must outlive the block is written by it, or passed through :func:`keep`.
+    """
+    released_before = spark.conf.get(_RELEASE_SHUFFLES)
+    with temporary_folder(spark, shared_folder(spark)) as folder:
+        scope = _temporary_results.set(folder)
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(_RELEASE_SHUFFLES, released_before)
+            _temporary_results.reset(scope)
+
+
+def keep(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` into a table in shared storage that stays after :func:`temporary_results` ends."""
+    return write_table(rows, scratch_folder(rows.sparkSession, purpose))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table of settings or fitted parameters, refusing one that has more than ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()
@@ -69,7 +106,7 @@ def run_concurrently[T, R](
     """Apply ``work`` to each item from several threads, so that independent Spark jobs share the cluster."""
     shared_folder(spark)
     with ThreadPoolExecutor(parallelism) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        pending = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in pending]
         finally:

@@ -6,6 +6,7 @@ folders only. A stop therefore leaves the previous output in force, and a rerun
 
 import json
 import re
+import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
@@ -60,6 +61,18 @@ def mark(spark: SparkSession, folder: str, marker: str) -> bool:
     return storage.createNewFile(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new random name under ``parent``, and remove that folder after the block."""
+    folder = f"{parent.rstrip('/')}/temporary-{uuid.uuid4().hex}"
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        storage.delete(location, True)
+
+
 def subfolder(root: str, name: str) -> str:
     """The folder for a name that a user chose, which must not be able to point anywhere else."""
     if not re.fullmatch(r"[^\W_][\w .-]*", name):

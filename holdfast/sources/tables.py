@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.runtime import run_concurrently
+from holdfast.runtime import run_concurrently, write_table
 from holdfast.sources.csv_files import read_customer_csv
 from holdfast.sources.folders import exists, is_folder, new_version, require_path
 
@@ -29,12 +29,6 @@ def read_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subscribers")
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and return it as stored, so that later steps do not compute it again."""
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
     """:func:`write_table` for several tables side by side, each into the subfolder of its name."""
     spark = next(iter(tables.values())).sparkSession
