@@ -56,9 +56,10 @@ def per_worker[T](spark: SparkSession, build: Callable[..., T], *plain_data: obj
 class PieceCache:
     """Remembers a costly function of short byte strings. It starts afresh once it holds ``max_bytes``."""
 
-    def __init__(self, compute: Callable[[list[bytes]], pa.Array], max_bytes: int = 48 * 2**20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 48 * 2**20):
         self._compute, self._max_bytes = compute, max_bytes
-        self._pieces, self._values = pa.array([], pa.binary()), compute([])
+        self._pieces = pa.array([], pa.binary())
+        self._values = compute(self._pieces)
 
     def __call__(self, pieces: pa.Array) -> pa.Array:
         if self._pieces.nbytes + self._values.nbytes > self._max_bytes:
@@ -70,6 +71,6 @@ class PieceCache:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._pieces) + np.arange(len(new))
         unseen = coded.dictionary.take(new)
-        self._values = pa.concat_arrays([self._values, self._compute(unseen.to_numpy(zero_copy_only=False).tolist())])
+        self._values = pa.concat_arrays([self._values, self._compute(unseen)])
         self._pieces = pa.concat_arrays([self._pieces, unseen])
         return self._values.take(slots).take(coded.indices)

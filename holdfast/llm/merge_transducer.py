@@ -16,30 +16,22 @@ _START = (-1, 0)
 _COUNT_BITS = 12
 
 
-def _spelling_table() -> dict[int, int]:
-    """A byte-level vocabulary writes the bytes that are not visible in Latin-1 as U+0100 and onwards."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    return {0x100 + place: byte for place, byte in enumerate(hidden)}
-
-
 class MergeTransducer:
     """Holds at most about ``max_transitions`` compiled transitions, and starts afresh beyond that."""
 
-    def __init__(self, merges: list[list[str]], max_transitions: int = 600_000):
-        spelling = _spelling_table()
-        pairs = [[part.translate(spelling).encode("latin-1") for part in merge] for merge in merges]
-        self._tokens = sorted([bytes([byte]) for byte in range(256)] + [left + right for left, right in pairs])
+    def __init__(self, merges: list[tuple[bytes, bytes]], max_transitions: int = 600_000):
+        self._tokens = sorted([bytes([byte]) for byte in range(256)] + [left + right for left, right in merges])
         numbers = {token: number for number, token in enumerate(self._tokens)}
-        made_by = {left + right: rank for rank, (left, right) in enumerate(pairs)}
-        if len(made_by) < len(pairs) or any(made_by.get(part, -1) >= rank for rank, pair in enumerate(pairs) for part in pair):
+        made_by = {left + right: rank for rank, (left, right) in enumerate(merges)}
+        if len(made_by) < len(merges) or any(made_by.get(part, -1) >= rank for rank, pair in enumerate(merges) for part in pair):
             raise ValueError("Each token must be made by one merge, of parts that earlier merges make")
 
         # Sets of tokens with one first byte are bit masks over their sorted order.
         firsts = [numbers[bytes([byte])] for byte in range(256)] + [len(self._tokens)]
         self._starting_with = [(1 << firsts[byte + 1] - firsts[byte]) - 1 for byte in range(256)]
-        self._right_part = {numbers[left + right]: (numbers[right], rank) for rank, (left, right) in enumerate(pairs)}
+        self._right_part = {numbers[left + right]: (numbers[right], rank) for rank, (left, right) in enumerate(merges)}
         self._prevents, grown_from = defaultdict(list), defaultdict(int)
-        for rank, (left, right) in reversed(list(enumerate(pairs))):
+        for rank, (left, right) in reversed(list(enumerate(merges))):
             grown_from[left] |= grown_from.pop(left + right, 0) | 1 << numbers[left + right] - firsts[left[0]]
             prevented = grown_from[right] | 1 << numbers[right] - firsts[right[0]]
             self._prevents[numbers[left] << 8 | right[0]].append((rank, prevented))

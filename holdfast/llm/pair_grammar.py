@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from holdfast.llm.arrays import offsets_of, opens_run, owners, place_in_run, ragged_range
+from holdfast.llm.arrays import HASH_MULTIPLIER, offsets_of, opens_run, place_in_run
 
 # A rule costs two symbols and a length, so a rarer pair does not repay it.
 _MIN_COUNT = 5
@@ -55,49 +55,58 @@ def _symbol_type(n_symbols: int) -> np.dtype:
     return np.min_scalar_type(n_symbols).newbyteorder("<")
 
 
-def _frequent_pairs(sequence: np.ndarray, bits: int, ceiling: int, room: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The places of the most frequent pairs, each one's rank by frequency, and the least count that was admitted."""
-    place_bits = 64 - 2 * bits
-    keys = sequence[:-1].astype(np.uint64)
-    keys <<= bits
-    keys |= sequence[1:]
-    keys <<= place_bits
-    keys |= np.arange(len(keys), dtype=np.uint64)
-    keys.sort()
-    firsts = np.flatnonzero(opens_run(keys >> place_bits))
-    counts = np.diff(firsts, append=len(keys))
+def _frequent_pairs(pairs: np.ndarray, ceiling: int) -> tuple[np.ndarray, int]:
+    """The most frequent of the pairs, in that order, and the least count that was admitted."""
+    ordered = np.sort(pairs)
+    firsts = np.flatnonzero(opens_run(ordered))
+    counts = np.diff(firsts, append=len(pairs))
     floor = max(_MIN_COUNT, min(ceiling, counts.max()) // _COUNT_STEP)
     chosen = np.flatnonzero(counts >= floor)
-    chosen = chosen[np.argsort(-counts[chosen], kind="stable")[:room]]
-    places = keys[ragged_range(firsts[chosen], counts[chosen])] & (2**place_bits - 1)
-    return places.view(np.int64), owners(counts[chosen]), floor
+    return ordered[firsts[chosen[np.argsort(-counts[chosen], kind="stable")]]], floor
 
 
-def _without_overlaps(places: np.ndarray, ranks: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The occurrences that no more frequent pair overlaps, of the pairs that keep at least two."""
-    rank_at = np.full(size, np.iinfo(np.int32).max, np.int32)
-    rank_at[places] = ranks
-    wins = np.flatnonzero(ranks <= np.minimum(rank_at[places - 1], rank_at[places + 1]))
+def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Each pair's place among the chosen, or their number. Of two that share a hash, the rarer waits for a later pass."""
+    width, bits = 8 * pairs.itemsize, len(chosen).bit_length() + 3
+    multiplier = (HASH_MULTIPLIER >> 64 - width).astype(pairs.dtype)
+    table = np.zeros(2**bits, np.min_scalar_type(len(chosen)))
+    table[chosen[::-1] * multiplier >> width - bits] = np.arange(len(chosen))[::-1]
+    ranks = table.take(pairs * multiplier >> width - bits)
+    return np.maximum(ranks, (chosen.take(ranks) != pairs) * table.dtype.type(len(chosen)))
+
+
+def _without_overlaps(ranks: np.ndarray, n_chosen: int) -> np.ndarray:
+    """The places of the chosen pairs that no more frequent one overlaps."""
+    wins = ranks < n_chosen
+    wins[1:] &= ranks[1:] <= ranks[:-1]
+    wins[:-1] &= ranks[:-1] <= ranks[1:]
     # Winners can only be neighbours inside a run of one symbol, where every second one is taken.
-    wins = wins[place_in_run(np.diff(places[wins], prepend=-2) != 1) & 1 == 0]
-    wins = wins[np.bincount(ranks[wins])[ranks[wins]] > 1]
-    return places[wins], ranks[wins]
+    crowded = np.flatnonzero(wins[:-1] & wins[1:]) + 1
+    wins[crowded] = place_in_run(np.diff(crowded, prepend=-1) != 1) & 1
+    return np.flatnonzero(wins)
 
 
 def compress(ids: np.ndarray) -> Grammar:
     """Replace pairs until that gains little more, or the symbols would no longer fit their width."""
     used = np.bincount(ids) > 0
-    alphabet, sequence = np.flatnonzero(used), offsets_of(used).astype(np.uint32).take(ids)
-    bits = min(16 if len(alphabet) < 2**15 else 21, (64 - len(ids).bit_length()) // 2)
-    rules, lengths, floor = [np.zeros((0, 2), np.uint32)], np.ones(len(alphabet), np.uint32), len(ids)
-    while len(sequence) > _MIN_COUNT and (room := 2**bits - 1 - len(lengths)) > 0:
-        places, ranks, floor = _frequent_pairs(sequence, bits, floor, room)
-        places, ranks = _without_overlaps(places, ranks, len(sequence))
-        opens = opens_run(ranks)
-        rules.append(sequence[places[opens, None] + [0, 1]])
-        sequence[places] = len(lengths) - 1 + np.cumsum(opens)
-        sequence = np.delete(sequence, places + 1)
-        lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
+    symbol = np.uint16 if used.sum() < 2**15 else np.uint32
+    sequence, floor = offsets_of(used).astype(symbol).take(ids), len(ids)
+    rules, lengths = [np.zeros((0, 2), symbol)], np.ones(used.sum(), np.uint32)
+    while len(sequence) > _MIN_COUNT and (room := np.iinfo(symbol).max - len(lengths)):
+        # Each symbol and the next, read as one integer of twice the width.
+        pairs = np.ndarray(len(sequence) - 1, f"u{2 * sequence.itemsize}", sequence, strides=sequence.strides).copy()
+        chosen, floor = _frequent_pairs(pairs, floor)
+        if not len(chosen := chosen[:room]):
+            break
+        ranks = _ranks(pairs, chosen)
+        places = _without_overlaps(ranks, len(chosen))
+        repeats = np.bincount(ranks[places], minlength=len(chosen)) > 1
+        places = places[repeats.take(ranks[places])]
+        rules.append(chosen[repeats].view(symbol).reshape(-1, 2))
+        sequence[places] = (len(lengths) + offsets_of(repeats)).take(ranks[places])
+        stays = np.ones(len(sequence), bool)
+        stays[places + 1] = False
+        sequence, lengths = sequence.compress(stays), np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
         if floor == _MIN_COUNT and len(places) < _MIN_GAIN * len(sequence):
             break
-    return Grammar(alphabet, np.concatenate(rules), lengths, sequence)
+    return Grammar(np.flatnonzero(used), np.concatenate(rules), lengths, sequence)

@@ -8,10 +8,15 @@ are composed pairwise up a tree, and the entry states are handed back down, so n
 (Ladner and Fischer, 1980).
 """
 
+import re
+from collections.abc import Iterable
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from tokenizers.pre_tokenizers import ByteLevel
 
-from holdfast.llm.arrays import character_classes
+from holdfast.llm.arrays import binary_array, character_classes
 
 # The classes look ahead: white space is BLANK unless a visible character follows, and an apostrophe is OTHER unless
 # it is followed by the one or two letters of a contraction. SKIP is a later byte of a character, and BREAK ends a text.
@@ -38,8 +43,19 @@ def _transition(state: int, kind: int) -> tuple[int, int]:
     return kind, int(state not in (kind, _AFTER_SPACE))
 
 
+class Split(NamedTuple):
+    """The ``pieces`` of some texts. A single zero byte stands at the places of the texts' ``ends`` and ``specials``."""
+
+    pieces: pa.Array
+    ends: np.ndarray
+    specials: np.ndarray
+    special_strings: list[bytes]
+
+
 class PieceSplitter:
-    def __init__(self):
+    def __init__(self, specials: Iterable[bytes]):
+        longest_first = b"|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
+        self._specials = re.compile(b"(%b)" % (longest_first or b"(?!)"))
         table = np.array([[_transition(state, kind) for state in _STATES] for kind in _CLASSES], np.uint8)
         # Few different maps can arise, so they are numbered, those of single classes first, and composed by table.
         maps = [tuple(row) for row in table[:, :, 0].tolist()]
@@ -81,10 +97,18 @@ class PieceSplitter:
         states[1::2] = _look_up(self._applied, even[::2], states[::2])
         return states[: len(maps)]
 
-    def piece_starts(self, utf8: np.ndarray, breaks: np.ndarray) -> np.ndarray:
-        """Whether a piece begins at each byte. The zero bytes at ``breaks`` end texts, and the last byte is one."""
+    def split(self, texts: pa.Array) -> Split:
+        """The stretches on the two sides of a special string are split like texts of their own."""
+        parts = [part for text in texts.cast(pa.binary()).to_pylist() for part in (*self._specials.split(text), b"")]
+        stretches, closers = parts[::2], parts[1::2]
+        utf8 = np.frombuffer(b"\0".join([*stretches, b""]), np.uint8)
+        breaks = np.cumsum([len(stretch) + 1 for stretch in stretches]) - 1
         classes = self._classes(utf8, breaks)
-        return _look_up(self._emitted, classes, self._entry_states(classes)).view(bool)
+        starts = np.append(_look_up(self._emitted, classes, self._entry_states(classes)).view(bool), True)
+        starts[breaks] = True
+        bounds, is_special = np.flatnonzero(starts), np.array([bool(closer) for closer in closers])
+        places = np.searchsorted(bounds, breaks)
+        return Split(binary_array(utf8, bounds), places[~is_special], places[is_special], list(filter(None, closers)))
 
 
 def _look_up(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:

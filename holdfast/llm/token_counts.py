@@ -6,43 +6,33 @@ these maps compose by a running sum.
 """
 
 import json
-import re
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.arrays import binary_array, offsets_of
 from holdfast.llm.batches import PieceCache, per_worker, text_function
 from holdfast.llm.documents import whole_text
 from holdfast.llm.merge_transducer import MergeTransducer
 from holdfast.llm.piece_splitter import PieceSplitter
-from holdfast.llm.tokenization import is_plain_byte_level, read_tokenizer
+from holdfast.llm.tokenization import byte_merges, is_plain_byte_level, read_tokenizer, special_ids
 
 _SLICE_BYTES = 4 * 2**20
 
 
 class TokenCounter:
-    def __init__(self, merges: list[list[str]], specials: list[str]):
-        longest_first = sorted((special.encode() for special in specials), key=len, reverse=True)
-        self._specials = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
-        self._splitter, transducer = PieceSplitter(), MergeTransducer(merges)
-        self._counts = PieceCache(lambda pieces: pa.array(list(map(transducer.count, pieces)), pa.int32()), 24 * 2**20)
+    def __init__(self, merges: list[tuple[bytes, bytes]], specials: list[bytes]):
+        self._splitter, transducer = PieceSplitter(specials), MergeTransducer(merges)
+        self._counts = PieceCache(
+            lambda pieces: pa.array(map(transducer.count, pieces.to_numpy(zero_copy_only=False)), pa.int32())
+        )
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        # A special string is one token, and the stretches on its two sides are split like texts of their own.
-        by_text = [self._specials.split(text) for text in texts.cast(pa.binary()).to_pylist()]
-        stretches = [stretch for parts in by_text for stretch in parts]
-        utf8 = np.frombuffer(b"\0".join([*stretches, b""]), np.uint8)
-        breaks = np.cumsum([len(stretch) + 1 for stretch in stretches]) - 1
-        starts = self._splitter.piece_starts(utf8, breaks)
-        starts[breaks] = True
-        bounds = np.append(np.flatnonzero(starts), len(utf8))
-        # A break is a piece of one token: right for a special string, and one too many at the end of a text.
-        so_far = np.cumsum(self._counts(binary_array(utf8, bounds)), dtype=np.int64)
-        last_pieces = np.searchsorted(bounds, breaks[np.cumsum(list(map(len, by_text))) - 1])
-        return pa.array(np.diff(so_far[last_pieces], prepend=0) - 1)
+        split = self._splitter.split(texts)
+        # A zero byte is one token: right for a special string, and one too many at the end of a text.
+        so_far = np.cumsum(self._counts(split.pieces), dtype=np.int64)
+        return pa.array(np.diff(so_far[split.ends], prepend=0) - 1)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -54,8 +44,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     definition = json.loads(read_tokenizer(tokenizer))
     if not is_plain_byte_level(definition):
         raise ValueError("Only byte-level BPE tokenizers with the standard split pattern can be compiled")
-    merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"]]
-    counter = per_worker(docs.sparkSession, TokenCounter, merges, [added["content"] for added in definition["added_tokens"]])
+    counter = per_worker(docs.sparkSession, TokenCounter, byte_merges(definition), list(special_ids(definition)))
     count = text_function(lambda texts: counter()(texts), "bigint", _SLICE_BYTES)
     return docs.select("doc_id", whole_text()).select(
         "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), count("text").alias("n_tokens")

@@ -46,15 +46,14 @@ def write_token_files(
     and rows with one id are all written, in the order of a hash of their texts.
     """
     spark = docs.sparkSession
-    encoder = per_worker(spark, Encoder, read_tokenizer(tokenizer))
+    encoder = per_worker(spark, Encoder, read_tokenizer(tokenizer), end_id)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = np.array([TaskContext.get().partitionId()], np.int32), 0
         for batch in sliced(batches, shard_bytes):
-            ids, offsets = encoder()(batch["text"])
-            ids, whole = np.insert(ids, offsets[1:], end_id), np.array([0, len(batch)])
+            ids, lengths = encoder()(batch["text"])
             shard = {"part": part, "offset": [written], "n_tokens": [len(ids)]}
-            shard |= {"doc_ids": list_array(batch["doc_id"], whole), "doc_lengths": list_array(np.diff(offsets) + 1, whole)}
+            shard |= {"doc_ids": list_array(batch["doc_id"], np.array([0, len(batch)])), "doc_lengths": [lengths]}
             yield pa.record_batch(shard | {name: [data] for name, data in compress(ids).to_bytes().items()})
             written += len(ids)
 

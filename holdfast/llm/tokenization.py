@@ -2,20 +2,22 @@
 
 import json
 import os
-import string
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from holdfast.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from holdfast.llm.arrays import list_array, offsets_of
 from holdfast.llm.batches import PieceCache
+from holdfast.llm.piece_splitter import PieceSplitter
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_PUNCTUATION = ".,"
-_PIECES_PER_CALL = 256
+# No text in UTF-8 holds this byte, so no merge does, and it keeps pieces apart.
+_SEPARATOR = b"\xff"
+_PIECES_PER_CALL = 32
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -28,66 +30,69 @@ def read_tokenizer(path: str | None = None) -> str:
 def is_plain_byte_level(definition: dict) -> bool:
     """Whether a tokenizer only cuts at its special strings and the standard byte-level pattern, and then merges."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    standard = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
+    model_options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    special_options = ("single_word", "lstrip", "rstrip")
     return (
         definition["normalizer"] is None
-        and (splitter.get("type"), splitter.get("add_prefix_space"), splitter.get("use_regex")) == ("ByteLevel", False, True)
+        and standard.items() <= splitter.items()
         and model["type"] == "BPE"
-        and not any(model.get(option) for option in options)
-        and not any(added[flag] for added in definition["added_tokens"] for flag in ("single_word", "lstrip", "rstrip"))
+        and not any(model.get(option) for option in model_options)
+        and not any(added[option] for added in definition["added_tokens"] for option in special_options)
     )
 
 
-def _byte_flags(characters: str) -> np.ndarray:
-    return np.isin(np.arange(256), list(characters.encode()))
+def special_ids(definition: dict) -> dict[bytes, int]:
+    return {added["content"].encode(): added["id"] for added in definition["added_tokens"]}
+
+
+def _spelling() -> list[int]:
+    """Each byte's character in a byte-level vocabulary: its own if that is visible, else the next from U+0100."""
+    spare = iter(range(0x100, 0x200))
+    return [byte if byte != ord(" ") and chr(byte).isprintable() else next(spare) for byte in range(256)]
+
+
+def byte_merges(definition: dict) -> list[tuple[bytes, bytes]]:
+    """The merges of a byte-level tokenizer, in order."""
+    to_bytes = {character: byte for byte, character in enumerate(_spelling())}
+    merges = (merge.split(" ") if isinstance(merge, str) else merge for merge in definition["model"]["merges"])
+    return [tuple(part.translate(to_bytes).encode("latin-1") for part in merge) for merge in merges]
 
 
 class Encoder:
-    """Encodes texts as the library does without special tokens of its own, truncation or padding.
+    """Encodes texts as the library does without added special tokens, truncation or padding, and appends ``end_id``.
 
-    A byte-level tokenizer never joins a space to the visible character before it, nor a full stop or comma to the
-    letter before it. Texts are cut there and the pieces remembered. Any other tokenizer gets the whole texts.
+    A byte-level tokenizer merges each piece of a text on its own, so the library's answers for pieces are remembered.
+    Any other tokenizer gets the whole texts.
     """
 
-    def __init__(self, tokenizer_json: str):
-        definition = json.loads(tokenizer_json)
-        specials = "".join(added["content"] for added in definition["added_tokens"])
-        self._by_pieces = is_plain_byte_level(definition) and specials.isascii() and not set(specials) & {" ", *_PUNCTUATION}
-        self._library = Tokenizer.from_str(tokenizer_json)
+    def __init__(self, tokenizer_json: str, end_id: int):
+        definition, self._library = json.loads(tokenizer_json), Tokenizer.from_str(tokenizer_json)
         self._library.no_truncation()
         self._library.no_padding()
-        # A byte-level token is spelt with one character per byte.
-        self._widths = np.array([len(self._library.id_to_token(no) or "") for no in range(self._library.get_vocab_size())])
-        self._pieces = PieceCache(self._encode_pieces)
-
-    def _encode_pieces(self, pieces: list[bytes]) -> pa.Array:
-        ids = []
-        for at in range(0, len(pieces), _PIECES_PER_CALL):
-            words = [piece.decode() for piece in pieces[at : at + _PIECES_PER_CALL]]
-            ids += self._library.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+        self._end_id, self._special_ids, self._splitter = end_id, special_ids(definition), None
+        if is_plain_byte_level(definition):
+            self._splitter, self._merger = PieceSplitter(self._special_ids), Tokenizer(self._library.model)
+            self._ids_of_pieces = PieceCache(self._merged)
+
+    def _merged(self, pieces: pa.Array) -> pa.Array:
+        ids, spelling = [], _spelling()
+        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
+            spelt = _SEPARATOR.join([*some, b""]).decode("latin-1").translate(spelling)
+            ids += self._merger.encode_batch_fast([spelt])[0].ids
         ids = np.array(ids, np.int32)
-        return list_array(ids, np.searchsorted(offsets_of(self._widths[ids]), offsets_of(list(map(len, pieces)))))
+        separators = np.flatnonzero(ids == self._merger.token_to_id(_SEPARATOR.decode("latin-1")))
+        return list_array(np.delete(ids, separators), offsets_of(np.diff(separators, prepend=-1) - 1))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their offsets."""
-        if self._by_pieces:
-            data, offsets = flat_bytes(texts)
-            bounds = _piece_bounds(data, offsets)
-            ids, firsts = self._pieces(binary_array(data, bounds)), np.searchsorted(bounds, offsets)
-        else:
-            encoded = (self._library.encode(text, add_special_tokens=False).ids for text in texts.to_pylist())
-            ids, firsts = pa.array(encoded, pa.list_(pa.int32())), np.arange(len(texts) + 1)
-        return ids.flatten().to_numpy(), offsets_of(ids.value_lengths().to_numpy())[firsts]
-
-
-def _piece_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    cuts = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    # No character from U+00C0 to U+07FF, whose first bytes these are, is white space.
-    after_wide = (data[spaces - 2] >= 0xC3) & (data[spaces - 2] <= 0xDF)
-    cuts[spaces] = after_wide | _byte_flags(string.printable.strip())[data[spaces - 1]]
-    for mark in _PUNCTUATION.encode():
-        marks = np.flatnonzero(data[1:] == mark) + 1
-        cuts[marks] = _byte_flags(string.ascii_letters)[data[marks - 1]]
-    cuts[offsets] = True
-    return np.flatnonzero(cuts)
+        """The ids of all texts end to end, and how many each has."""
+        if self._splitter is None:
+            encoded = (self._library.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+            by_text = [np.array([*each.ids, self._end_id]) for each in encoded]
+            return np.concatenate(by_text), np.array([len(ids) for ids in by_text])
+        split = self._splitter.split(texts)
+        by_piece = self._ids_of_pieces(split.pieces)
+        ids, offsets = by_piece.flatten().to_numpy().copy(), by_piece.offsets.to_numpy()
+        ids[offsets[split.specials]] = [self._special_ids[special] for special in split.special_strings]
+        ids[offsets[split.ends]] = self._end_id
+        return ids, np.diff(offsets[split.ends], prepend=-1)
