@@ -27,7 +27,8 @@ def ragged_range(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it; the first one does."""
-    opens = np.ones(len(values), bool)
+    opens = np.empty(len(values), bool)
+    opens[:1] = True
     np.not_equal(values[1:], values[:-1], out=opens[1:])
     return opens
 

@@ -22,7 +22,10 @@ Suffixes = Iterable[tuple[np.ndarray, np.ndarray | int]]
 
 MAX_PREFIX = 2**15 - 2
 
-_BATCH = 8_192
+_BATCH_BITS = 13
+_BATCH = 2**_BATCH_BITS
+_RUN_STEPS = 32
+_WORKING_ARRAYS = 8
 # A queued tuple is one integer: the position, 15 bits of common prefix, and a bit that marks the seeds of a scan.
 _POSITION_SHIFT = 16
 
@@ -62,9 +65,9 @@ class _PrefixTracker:
         common[seams] = self._measure(tuples[seams] >> _POSITION_SHIFT, before[seams] >> _POSITION_SHIFT)
         return common
 
-    def of_induced(self, common: np.ndarray, sources: np.ndarray, symbols: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    def of_induced(self, common: np.ndarray, sources: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         """``sources`` index the batch whose prefixes are ``common``; they are grouped by the ``symbols`` induced."""
-        ended = np.append(common, np.int16(self._limit))
+        ended, opens = np.append(common, np.int16(self._limit)), opens_run(symbols)
         least = np.roll(np.minimum.reduceat(ended, sources + 1), 1)
         least[opens] = np.minimum(self._least_since[symbols[opens]], np.minimum.accumulate(common)[sources[opens]])
         closes = np.roll(opens, -1)
@@ -82,12 +85,48 @@ def _by_symbol(symbols: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.n
     if symbols.itemsize == 1:
         order = np.argsort(symbols, kind="stable")
         return symbols[order].astype(np.int64), index[order]
-    return np.divmod(np.sort(symbols * _BATCH + index), _BATCH)
+    keys = symbols << _BATCH_BITS | index
+    keys.sort()
+    return keys >> _BATCH_BITS, keys & _BATCH - 1
+
+
+def _in_full_batches(batches: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Join consecutive small batches. A scan must often wait for a suffix that it has only just induced."""
+    held, size = [], 0
+    for batch in batches:
+        if size + len(batch[0]) > _BATCH:
+            yield tuple(map(np.concatenate, zip(*held)))
+            held, size = [], 0
+        held.append(batch)
+        size += len(batch[0])
+    yield tuple(map(np.concatenate, zip(*held)))
+
+
+def _suffix_ranks(text: np.ndarray) -> np.ndarray:
+    """The end of the recursion: rank the suffixes of a short text by ever longer prefixes."""
+    ranks, compared = text, 1
+    while ranks.max() + 1 < len(ranks):
+        keys = ranks << 32
+        keys[:-compared] += ranks[compared:] + 1
+        ranks, compared = np.unique(keys, return_inverse=True)[1], 2 * compared
+    return ranks
+
+
+def _along_runs(text: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Tuples for the only queued suffixes of one symbol, and for those that they would induce along runs of it.
+
+    A scan without common prefixes uses that field to mark a suffix whose predecessor has been queued in this way.
+    """
+    earlier = positions - np.arange(_RUN_STEPS)[:, None]
+    in_run = np.logical_and.accumulate((text.take(earlier, mode="clip") == text[positions[0]]) & (earlier >= 0))
+    handled = np.zeros_like(in_run)
+    handled[:-1] = in_run[1:]
+    return _tuples(earlier[in_run], handled[in_run], 0)
 
 
 def _scan(
     text: np.ndarray, counts: np.ndarray, seeds: Suffixes, step: int, memory: int, tracker: _PrefixTracker | None
-) -> Iterator[tuple[np.ndarray, np.ndarray | int, np.ndarray]]:
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pop suffixes in ascending (``step`` 1) or descending (-1) order, queueing the predecessors that come later.
 
     ``counts`` says how many suffixes the scan meets under each first symbol, and ``seeds`` arrive in the opposite
@@ -105,16 +144,22 @@ def _scan(
         queue.push(fronts[text[-1:]], _tuples(np.array([len(text) - 1]), 0, 0))
         fronts[text[-1]] += 1
 
+    none_in_common, n_popped = np.zeros(_BATCH, np.int16), 0
     while len(tuples := queue.pop(_BATCH)):
-        positions, seeded = tuples >> _POSITION_SHIFT, tuples & 1
-        before = text[positions - 1]
-        ahead = step * np.subtract(before, text[positions], dtype=np.int64)
-        sources = ((ahead >= seeded) & (positions > 0)).nonzero()[0]
+        positions, seeded, n_popped = tuples >> _POSITION_SHIFT, tuples & 1, n_popped + len(tuples)
+        before, own = text[positions - 1], text[positions]
+        ahead = np.subtract(*(before, own)[::step], dtype=np.int64)
+        sources = ((ahead >= (seeded if tracker else tuples & 3)) & (positions > 0)).nonzero()[0]
         symbols, sources = _by_symbol(before[sources], sources)
-        opens = opens_run(symbols)
-        common = tracker.of_popped(tuples) if tracker else 0
-        handed_on = tracker.of_induced(common, sources, symbols, opens) if tracker else 0
-        queue.push(fronts[symbols] + place_in_run(opens), _tuples(positions[sources] - 1, handed_on, 0))
+        common, induced = none_in_common[: len(tuples)], positions[sources] - 1 << _POSITION_SHIFT
+        if tracker:
+            common = tracker.of_popped(tuples)
+            induced |= _tuples(0, tracker.of_induced(common, sources, symbols), 0)
+        elif fronts[own[-1]] == n_popped and 0 < (at_head := symbols == own[-1]).sum() <= _BATCH // _RUN_STEPS:
+            along = _along_runs(text, induced[at_head] >> _POSITION_SHIFT)
+            symbols = np.append(symbols[~at_head], np.full(len(along), own[-1]))
+            induced = np.append(induced[~at_head], along)
+        queue.push(fronts[symbols] + place_in_run(opens_run(symbols)), induced)
         np.add.at(fronts, symbols, 1)
         yield positions, common, seeded == 0
 
@@ -138,11 +183,13 @@ class _Level:
                 run_start, fell = starts[-1], falls[-1]
         self.valleys = valleys.values
 
-    def induce(self, valleys: Suffixes, up: _PrefixTracker | None = None, down: _PrefixTracker | None = None) -> Iterator:
+    def induce(
+        self, valleys: Suffixes, up: _PrefixTracker | None = None, down: _PrefixTracker | None = None
+    ) -> Iterator[tuple[np.ndarray, ...]]:
         """All suffixes in descending order, given the valleys in that order."""
-        ascent = _scan(self.text, self.ascent_counts, valleys, 1, self.memory, up)
-        falling = ((positions[new], common[new] if up else 0) for positions, common, new in ascent)
-        return _scan(self.text, self.all_counts, falling, -1, self.memory, down)
+        ascent = _in_full_batches(_scan(self.text, self.ascent_counts, valleys, 1, self.memory, up))
+        falling = ((positions.compress(new), common.compress(new)) for positions, common, new in ascent)
+        return _in_full_batches(_scan(self.text, self.all_counts, falling, -1, self.memory, down))
 
     def _names(self) -> tuple[np.ndarray, int]:
         """For each valley the rank of the stretch from it to the next valley, and how many ranks there are."""
@@ -152,8 +199,8 @@ class _Level:
         for batch in batches:
             number_at[valleys[batch] // 2] = np.arange(batch.start, batch.stop)
         for positions, _, rises in self.induce((valleys[batch], 0) for batch in batches):
-            rising = positions[rises]
-            ranked.extend(rising[(text[rising - 1] > text[rising]) & (rising > 0)])
+            rising = positions.compress(rises)
+            ranked.extend(rising.compress((text[rising - 1] > text[rising]) & (rising > 0)))
 
         names, n_names = work_array(len(valleys), self.memory), 0
         for batch in batches:
@@ -173,12 +220,12 @@ class _Level:
     def sorted_valleys(self) -> Suffixes:
         """The valleys in descending order of their suffixes."""
         names, n_names = self._names()
-        if n_names < len(names):
+        if n_names < len(names) > self.memory // _WORKING_ARRAYS:
             shorter = _Level(names, n_names, self.memory)
             return ((self.valleys[numbers], 0) for numbers, _, _ in shorter.induce(shorter.sorted_valleys()))
-        ascending = work_array(n_names, self.memory)
-        ascending[names] = self.valleys
-        return ((ascending[::-1][at : at + _BATCH], 0) for at in range(0, n_names, _BATCH))
+        ascending = work_array(len(names), self.memory)
+        ascending[_suffix_ranks(names) if n_names < len(names) else names] = self.valleys
+        return ((ascending[::-1][at : at + _BATCH], 0) for at in range(0, len(names), _BATCH))
 
 
 def sorted_suffixes(padded: np.ndarray, limit: int, memory: int) -> Suffixes:

@@ -10,7 +10,9 @@ window's length in common are the repeats. An anchor with too many excerpts, as
 documents quote, is split by longer anchors, and at last by the windows themselves.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,18 +28,20 @@ from holdfast.llm.arrays import (
     list_array,
     offsets_of,
     opens_run,
+    ragged_range,
     struct_array,
     true_runs,
 )
 from holdfast.llm.batches import sliced, text_function
 from holdfast.llm.documents import row_key
 from holdfast.llm.induced_sorting import MAX_PREFIX, sorted_suffixes
-from holdfast.llm.spill import GrowingArray
-from holdfast.runtime import cut_lineage, keep, tasks_for, temporary_results
+from holdfast.llm.spill import GrowingArray, work_array
+from holdfast.runtime import cut_lineage, keep, shuffle_partitions, tasks_for, temporary_results
 
 # A piece is a whole document or an excerpt of one: the document's key, and where the piece starts in it.
 _PIECE = ["id", "check", "piece"]
-_SLICE_BYTES = 2**17
+_WINDOWS = ["id", "check", "copies", "start", "stop"]
+_ANCHOR_BLOCK = 2**15
 _EXCERPTS_PER_BATCH = 4_096
 _NO_WINDOW, _WINDOW, _REPEAT = range(3)
 
@@ -45,12 +49,17 @@ _NO_WINDOW, _WINDOW, _REPEAT = range(3)
 def _anchor_positions(data: np.ndarray, length: int, anchor_length: int) -> np.ndarray:
     """For each window, the leftmost of its possible anchors whose first bytes have the least hash."""
     padded = np.concatenate([data, np.zeros(length + 8, np.uint8)])
-    leading = as_strided(padded[:8].view("<u8"), (len(padded) - 7,), (1,))
-    hashes = (leading << 8 * max(0, 8 - anchor_length)) * HASH_MULTIPLIER
-    least, covered = hashes >> 32 << 32 | np.arange(len(hashes), dtype=np.uint64), 1
-    while step := min(covered, length - anchor_length + 1 - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least[: len(data)].astype(np.uint32)
+    leading, choices = as_strided(padded[:8].view("<u8"), (len(padded) - 7,), (1,)), length - anchor_length + 1
+    anchors = np.empty(len(data), np.int32)
+    for at in range(0, len(data), _ANCHOR_BLOCK):
+        block = anchors[at : at + _ANCHOR_BLOCK]
+        hashes = leading[at : at + len(block) + choices - 1] * (HASH_MULTIPLIER << 8 * max(0, 8 - anchor_length))
+        # 16 bits of hash above 16 bits of position, so that the minimum says where it stands.
+        least, covered = (hashes >> 48).astype(np.uint32) << 16 | np.arange(len(hashes), dtype=np.uint32), 1
+        while step := min(covered, choices - covered):
+            least, covered = np.minimum(least[:-step], least[step:]), covered + step
+        block[:] = (least & 0xFFFF) + at
+    return anchors
 
 
 def _digests(data: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
@@ -62,7 +71,7 @@ def _different_excerpts(pieces: DataFrame, length: int, anchor_length: int) -> D
     """Each different excerpt's ``anchor`` and ``copies``, and for one copy the windows from ``start`` to ``stop``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, _SLICE_BYTES):
+        for batch in sliced(batches):
             data, offsets = flat_bytes(batch["text"])
             anchors, window_ends = _anchor_positions(data, length, anchor_length), offsets[1:] - length + 1
             opens = np.append(opens_run(anchors), True)
@@ -103,44 +112,67 @@ def _covered(starts: np.ndarray, stops: np.ndarray, size: int, weights: np.ndarr
     return np.cumsum(steps[:-1], dtype=np.int32) > 0
 
 
-def _mark_repeats(padded: np.ndarray, marks: np.ndarray, length: int, memory: int) -> None:
-    """Turn the mark of each window that equals another into ``_REPEAT``."""
-    group, last_group, last_position = 0, -1, 0
-    for positions, common in sorted_suffixes(padded, length, memory):
-        groups = group + np.cumsum(common < length)
-        is_window, group = marks[positions] != _NO_WINDOW, groups[-1]
-        positions, groups = np.append(last_position, positions[is_window]), np.append(last_group, groups[is_window])
-        twins = np.flatnonzero(groups[1:] == groups[:-1])
-        marks[positions[twins]] = marks[positions[twins + 1]] = _REPEAT
-        last_position, last_group = positions[-1], groups[-1]
+class _Shard:
+    """Excerpts laid end to end as one text. One that continues the one before it, as in a long run, overlaps it."""
 
-
-def _repeated_windows(rivals: DataFrame, length: int, shard_bytes: int, memory: int) -> DataFrame:
-    """Sort each shard's suffixes, and report the ranges of repeated windows in each excerpt."""
-    fields = ("id", "check", "copies", "start")
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text, marks, places = GrowingArray(memory, np.uint8), GrowingArray(memory, np.uint8), GrowingArray(memory)
-        for batch in batches:
+    def __init__(self, excerpts: Iterable[pa.RecordBatch], length: int, memory: int):
+        text, places = GrowingArray(memory, np.uint8), GrowingArray(memory)
+        for batch in excerpts:
+            ids, checks, copies, starts, stops = (batch[name].to_numpy() for name in _WINDOWS)
+            continues = np.append(False, (np.diff(ids) == 0) & (np.diff(checks) == 0) & (starts[1:] == stops[:-1]))
             data, offsets = flat_bytes(batch["text"])
-            bounds = [text.size + offsets[:-1], text.size + offsets[1:]]
-            places.extend(np.column_stack([*(batch[name] for name in fields), *bounds]).ravel())
-            marks.extend(_covered(offsets[:-1], offsets[1:] - length + 1, len(data)))
-            text.extend(data)
-        if text.size:
-            text.extend(np.zeros(length, np.uint8))
-            _mark_repeats(text.values, marks.values, length, memory)
-        excerpts = places.values.reshape(-1, len(fields) + 2)
-        for at in range(0, len(excerpts), _EXCERPTS_PER_BATCH):
-            *copied, origins, lows, highs = excerpts[at : at + _EXCERPTS_PER_BATCH].T
-            starts, stops = true_runs(marks.values[lows[0] : highs[-1]] == _REPEAT, lows - lows[0])
+            overlaps = continues * (length - 1)
+            lows = text.size + offsets[:-1] - np.cumsum(overlaps)
+            places.extend(np.column_stack([ids, checks, copies, starts, lows, lows + stops - starts]).ravel())
+            text.extend(data[_covered(offsets[:-1] + overlaps, offsets[1:], len(data))])
+        text.extend(np.zeros(length, np.uint8))
+        self.text, self.length, self.memory = text.values, length, memory
+        rows = places.values.reshape(-1, 6)
+        self.places = [rows[at : at + _EXCERPTS_PER_BATCH].T for at in range(0, len(rows), _EXCERPTS_PER_BATCH)]
+
+    def _marks(self) -> np.ndarray:
+        """For each position, whether a window starts there, and whether that equals another."""
+        marks = work_array(len(self.text), self.memory, np.uint8)
+        for *_, lows, highs in self.places:
+            marks[ragged_range(lows, highs - lows)] = _WINDOW
+        group, last_group, last_position = 0, -1, 0
+        for positions, common in sorted_suffixes(self.text, self.length, self.memory):
+            groups = group + np.cumsum(common < self.length)
+            windows, group = np.flatnonzero(marks[positions] != _NO_WINDOW), groups[-1]
+            positions, groups = np.append(last_position, positions[windows]), np.append(last_group, groups[windows])
+            twins = np.flatnonzero(groups[1:] == groups[:-1])
+            marks[positions[twins]] = marks[positions[twins + 1]] = _REPEAT
+            last_position, last_group = positions[-1], groups[-1]
+        return marks
+
+    def repeats(self) -> Iterator[pa.RecordBatch]:
+        """The ranges of repeated windows in each excerpt, as places in its document."""
+        marks = self._marks()
+        for *copied, origins, lows, highs in self.places:
+            starts, stops = true_runs(marks[lows[0] : highs[-1]] == _REPEAT, lows - lows[0])
             rows = np.searchsorted(lows - lows[0], starts, "right") - 1
             shift = (origins + lows[0] - lows)[rows]
-            yield pa.record_batch([*(column[rows] for column in copied), starts + shift, stops + shift], [*fields, "stop"])
+            yield pa.record_batch([*(column[rows] for column in copied), starts + shift, stops + shift], _WINDOWS)
 
-    n_bytes = rivals.select(F.sum(F.col("stop") - F.col("start") + length - 1)).first()[0] or 0
-    shards = rivals.repartition(tasks_for(rivals.sparkSession, n_bytes, shard_bytes), "anchor").select(*fields, "text")
-    return shards.mapInArrow(search, "id bigint, check bigint, copies bigint, start bigint, stop bigint")
+
+def _repeated_windows(rivals: DataFrame, length: int, shard_bytes: int, memory: int) -> DataFrame:
+    """Deal the anchors over the tasks, and each task's over its shards, which it sorts one after the other."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            batch[start:stop]
+            for batch in batches
+            for start, stop in pairwise([*np.flatnonzero(opens_run(batch["shard"].to_numpy())), len(batch)])
+        )
+        for _, excerpts in groupby(parts, lambda part: part["shard"][0]):
+            yield from _Shard(excerpts, length, memory).repeats()
+
+    spark, n_bytes = rivals.sparkSession, rivals.select(F.sum(F.col("stop") - F.col("start") + length)).first()[0] or 1
+    tasks = min(shuffle_partitions(spark), tasks_for(spark, n_bytes, shard_bytes))
+    shard = F.pmod("anchor", F.lit(math.ceil(n_bytes / tasks / shard_bytes))).alias("shard")
+    ordered = rivals.repartition(tasks, "anchor").select(shard, *_WINDOWS, "text")
+    ordered = ordered.sortWithinPartitions("shard", "id", "check", "start")
+    return ordered.mapInArrow(search, ", ".join(f"{name} bigint" for name in _WINDOWS))
 
 
 def _tally(windows: DataFrame, weight: int) -> DataFrame:
@@ -189,7 +221,7 @@ def _cut_repeats(texts: pa.Array, unique: pa.Array, length: int) -> pa.Array:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, length: int = 200, *, shard_bytes: int = 8 * 2**20, max_rivals: int = 4_096, memory: int = 2**20
+    docs: DataFrame, length: int = 200, *, shard_bytes: int = 3 * 2**20, max_rivals: int = 4_096, memory: int = 2**20
 ) -> DataFrame:
     """Remove each byte under a string of ``length`` bytes that also starts anywhere else; no occurrence stays.
 
