@@ -83,7 +83,8 @@ class _Scanner:
             for item_no, at, size in places:
                 item, first = self.words[item_no], end - size
                 missing = min(self.window, len(item)) - size
-                before = _common_words(words[max(0, first - missing) : first][::-1], item[max(0, at - missing) : at][::-1])
+                ours, theirs = words[max(0, first - missing) : first], item[max(0, at - missing) : at]
+                before = _common_words(ours[::-1], theirs[::-1])
                 after = _common_words(words[end : end + missing], item[at + size : at + size + missing])
                 if before + after >= missing:
                     yield item_no, first - before, end + after

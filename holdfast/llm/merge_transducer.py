@@ -23,7 +23,8 @@ class MergeTransducer:
         self._tokens = sorted([bytes([byte]) for byte in range(256)] + [left + right for left, right in merges])
         numbers = {token: number for number, token in enumerate(self._tokens)}
         made_by = {left + right: rank for rank, (left, right) in enumerate(merges)}
-        if len(made_by) < len(merges) or any(made_by.get(part, -1) >= rank for rank, pair in enumerate(merges) for part in pair):
+        in_order = all(made_by.get(part, -1) < rank for rank, pair in enumerate(merges) for part in pair)
+        if len(made_by) < len(merges) or not in_order:
             raise ValueError("Each token must be made by one merge, of parts that earlier merges make")
 
         # Sets of tokens with one first byte are bit masks over their sorted order.
@@ -53,7 +54,7 @@ class MergeTransducer:
         return allowed
 
     def _reading(self, prefix: bytes, first: int, candidates: int) -> tuple[int, int]:
-        """Of the ``candidates`` from token ``first`` on: the one that is ``prefix``, and a number for the longer ones."""
+        """Of the ``candidates`` from token ``first`` on: the one that is ``prefix``, and a number for the rest."""
         complete = candidates & 1 and self._tokens[first] == prefix
         reading = (prefix, first, candidates - complete)
         if reading[2] and reading not in self._reading_numbers:
@@ -75,7 +76,8 @@ class MergeTransducer:
         """The next state and, in the low bits, the number of tokens emitted."""
         ended, pending, *unfinished = self._states[state]
         first_byte = bytes([byte])
-        steps = [(self._reading(first_byte, bisect_left(self._tokens, first_byte), self._may_follow(ended, byte)), pending)]
+        begun = self._reading(first_byte, bisect_left(self._tokens, first_byte), self._may_follow(ended, byte))
+        steps = [(begun, pending)]
         steps += [(self._continued(reading, byte), count) for reading, count in zip(unfinished[::2], unfinished[1::2])]
         readings = [(token, count + 1) for (token, _), count in steps if token >= 0]
         readings += [(reading, count) for (_, reading), count in steps if reading >= 0]

@@ -78,7 +78,7 @@ def _source_targets(sized: DataFrame, recipe: Recipe) -> tuple[DataFrame, int]:
 def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
     """Decide how often each document, which also has a ``source``, is taken and where it stands in the mix.
 
-    Returns ``key``, ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``, and ``starts``:
+    Returns ``key``, ``doc_id``, ``source``, ``size`` in words, ``source_size``, its ``target``, and ``starts``:
     for each time that the document is taken, the words of the mix before it. Documents are taken whole, so a source
     falls short of its target by less than one document. A null or empty text has size 0 and is never taken. A null
     source is a source of its own, and repeated rows are separate documents. The same seed gives the same plan.
@@ -97,7 +97,8 @@ def plan_mix(docs: DataFrame, recipe: Recipe = Recipe()) -> DataFrame:
             .withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(recipe.max_epochs))))
             .withColumn("finish", F.when(F.col("size") > 0, F.try_divide(served, "target")))
         )
-        schedule = with_running_totals(turns, [F.asc_nulls_last("finish"), "end", "row_no", "epoch"], spent=F.col("size"))
+        by_finish = [F.asc_nulls_last("finish"), "end", "row_no", "epoch"]
+        schedule = with_running_totals(turns, by_finish, spent=F.col("size"))
 
         start = F.when(F.col("finish").isNotNull() & (F.col("spent") <= budget), F.col("spent") - F.col("size"))
         plan = schedule.groupBy("row_no", "key", "doc_id", "source", "size", "source_size", "target").agg(

@@ -78,7 +78,7 @@ def _profiles(docs: DataFrame, n: int, threshold: Fraction) -> DataFrame:
 
 
 def _contenders(profiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The different sets that may have a link, each with a row's ``key`` and its smallest shared shingle as ``home``."""
+    """The sets that may have a link, each with a row's ``key`` and its smallest shared shingle as ``home``."""
     private = (
         profiles.select("row_no", F.posexplode("probe").alias("place", "shingle"))
         .groupBy("shingle")
@@ -183,7 +183,8 @@ def _candidate_pairs(index: DataFrame, threshold: Fraction, list_size: int) -> D
                 if pairs := probe_list(zip(*fields), threshold):
                     yield pa.record_batch(list(zip(*pairs)), ["ours", "theirs"])
 
-    return tiles.where("size(array_distinct(entries.bundle)) > 1").select("entries").mapInArrow(probe, "ours bigint, theirs bigint").distinct()
+    contested = tiles.where("size(array_distinct(entries.bundle)) > 1").select("entries")
+    return contested.mapInArrow(probe, "ours bigint, theirs bigint").distinct()
 
 
 def _answers(bundles: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:

@@ -66,7 +66,7 @@ def _frequent_pairs(pairs: np.ndarray, ceiling: int) -> tuple[np.ndarray, int]:
 
 
 def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Each pair's place among the chosen, or their number. Of two that share a hash, the rarer waits for a later pass."""
+    """Each pair's place among the chosen, or their number. Of two with one hash, the rarer waits for a later pass."""
     width, bits = 8 * pairs.itemsize, len(chosen).bit_length() + 3
     multiplier = (HASH_MULTIPLIER >> 64 - width).astype(pairs.dtype)
     table = np.zeros(2**bits, np.min_scalar_type(len(chosen)))
@@ -106,7 +106,8 @@ def compress(ids: np.ndarray) -> Grammar:
         sequence[places] = (len(lengths) + offsets_of(repeats)).take(ranks[places])
         stays = np.ones(len(sequence), bool)
         stays[places + 1] = False
-        sequence, lengths = sequence.compress(stays), np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
+        sequence = sequence.compress(stays)
+        lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
         if floor == _MIN_COUNT and len(places) < _MIN_GAIN * len(sequence):
             break
     return Grammar(np.flatnonzero(used), np.concatenate(rules), lengths, sequence)

@@ -5,6 +5,7 @@ its documents, and the four arrays of their :class:`~holdfast.llm.pair_grammar.G
 its ``offset`` within its ``part``, and the manifest says where each part starts.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import fields
 from itertools import accumulate
@@ -41,7 +42,7 @@ def write_token_files(
 ) -> str:
     """Encode every whole text, append ``end_id``, and write the ids in ascending order of ``doc_id``.
 
-    Each run adds a new version under ``output``, whose folder is returned. ``tokenizer`` is the path of a ``tokenizers``
+    Each run adds a new version under ``output``, whose folder is returned. ``tokenizer`` names a ``tokenizers``
     file, and a shard holds about ``shard_bytes`` of text. A null or empty text is just the end id. Null ids come last,
     and rows with one id are all written, in the order of a hash of their texts.
     """
@@ -57,7 +58,8 @@ def write_token_files(
             yield pa.record_batch(shard | {name: [data] for name, data in compress(ids).to_bytes().items()})
             written += len(ids)
 
-    ordered = docs.select(F.col("doc_id").cast("bigint"), whole_text()).orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text())
+    ordered = texts.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     with new_version(spark, output) as folder:
         ordered.mapInArrow(encode, _SHARD).write.options(**_PARQUET_OPTIONS).parquet(f"{folder}/shards")
         sizes = dict(_stored_shards(spark, folder).groupBy("part").sum("n_tokens").collect())
@@ -73,7 +75,7 @@ def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:
 def _placed_shards(spark: SparkSession, folder: str, start: int = 0, stop: float = np.inf) -> DataFrame:
     """The shards of the parts that overlap a range of the id stream, each with its own ``start`` in the stream."""
     starts = read_json(spark, f"{folder}/manifest.json")["part_starts"]
-    parts = F.col("part").between(int(np.searchsorted(starts, start, "right")) - 1, int(np.searchsorted(starts, stop)) - 1)
+    parts = F.col("part").between(bisect_right(starts, start) - 1, bisect_left(starts, stop) - 1)
     placed = constant(starts, "array<bigint>")[F.col("part")] + F.col("offset")
     return _stored_shards(spark, folder).where(parts).withColumn("start", placed)
 

@@ -134,7 +134,7 @@ def fit_toxicity(
     """Learn from the whole texts of the documents that ``labels`` (``doc_id``, ``toxic``) marks with 0 or 1.
 
     At most ``max_examples`` labelled documents are used, drawn by a hash of their ids and ``seed``. The model has
-    ``max_features`` n-grams of the given ``sizes``, and ``penalty`` is its elastic-net strength against the summed loss.
+    ``max_features`` n-grams of the given ``sizes``, and ``penalty`` weighs an elastic net against the summed loss.
 
     Null ids and other labels are ignored. A repeated id is one example, with its greatest text, and is toxic if any
     of its labels says so. Without examples of both kinds the model gives every text the smoothed share of toxic

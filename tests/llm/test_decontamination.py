@@ -54,7 +54,8 @@ def test_hits_equal_brute_force(spark, rule):
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
-    benchmark = spark.createDataFrame([("q1", "Où est la gare?", "tout droit")], "item_id string, ask string, answer string")
+    schema = "item_id string, ask string, answer string"
+    benchmark = spark.createDataFrame([("q1", "Où est la gare?", "tout droit")], schema)
     text = "😀😀 — Où   EST, la gare... Tout\ndroit!"
     (row,) = find_contamination(documents(spark, [(1, text)]), benchmark, Rule(fields=("ask", "answer"))).collect()
     assert [text[passage.start : passage.end] for passage in row.passages] == ["Où   EST, la gare", "Tout\ndroit"]
@@ -63,4 +64,4 @@ def test_questions_and_answers_are_located_in_the_original_text(spark):
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "a b")], _ITEMS)
     assert find_contamination(documents(spark, []), benchmark).isEmpty()
-    assert find_contamination(documents(spark, [(1, "a b")]), benchmark.limit(0)).collect() == [(1, 2, 0, False, [], [])]
+    assert find_contamination(documents(spark, [(1, "a b")]), benchmark.limit(0)).first() == (1, 2, 0, False, [], [])

@@ -50,7 +50,8 @@ def test_scores_equal_a_plain_backoff(spark, training, model):
     source = random.Random(7)
     texts = [prose(source, source.randint(1, 6), "abcdeéfßжz").title() + "!" for _ in range(60)]
     for row in identify_languages(documents(spark, list(enumerate(texts))), model).collect():
-        odds = {lang: math.exp(fmean(evidence(word, lang) for word in words_of(texts[row.doc_id]))) for lang in _LETTERS}
+        words = words_of(texts[row.doc_id])
+        odds = {lang: math.exp(fmean(evidence(word, lang) for word in words)) for lang in _LETTERS}
         assert odds[row.language] == pytest.approx(max(odds.values()))
         assert row.score == pytest.approx(odds[row.language] / sum(odds.values()), abs=1e-5)
 
@@ -62,7 +63,8 @@ def test_odd_texts(spark, model):
     found = identify_languages(documents(spark, rows), model).collect()
     assert bag([row.doc_id] for row in found) == bag(row[:1] for row in rows)
     languages = {row.doc_id: row.language for row in found}
-    assert [languages[doc_id] for doc_id in (1, 2, 3, 4, 9_000, 9_001, 9_002)] == ["und", "xb", "xc", "xa", *["und"] * 3]
+    assert [languages[doc_id] for doc_id in (2, 3, 4)] == ["xb", "xc", "xa"]
+    assert {languages[doc_id] for doc_id in (1, 9_000, 9_001, 9_002)} == {"und"}
     assert all(0 <= row.score <= 1 and (row.score == 0) == (row.language == "und") for row in found)
 
 

@@ -21,10 +21,12 @@ def brute_force(text, threshold):
         template = set(words_of(wording))
         matches += [(label, share) for block in blocks if (share := len(block & template) / len(template)) >= threshold]
     phrases = [(label, wording.split()) for label, wording in PHRASES]
-    places = [(label, at) for at in range(len(words)) for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
+    starts = range(len(words))
+    places = [(label, at) for at in starts for label, phrase in phrases if words[at : at + len(phrase)] == phrase]
     matches += [(label, 1.0) for label, _ in places]
     labels, phrase_labels = (tuple(sorted({label for label, _ in found})) for found in (matches, places))
-    return len(words), labels, max((share for _, share in matches), default=0), phrase_labels, tuple(at for _, at in places)
+    score = max((share for _, share in matches), default=0)
+    return len(words), labels, score, phrase_labels, tuple(at for _, at in places)
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.9])
@@ -33,7 +35,8 @@ def test_the_filters_lose_no_match(spark, threshold):
     for doc_id in range(300):
         parts = []
         for _, wording in source.sample(NOTICES + PHRASES * 3, source.randint(0, 4)):
-            parts += [prose(source, source.randint(0, 30)), *(word for word in wording.split() if source.random() < 0.9)]
+            parts.append(prose(source, source.randint(0, 30)))
+            parts += [word for word in wording.split() if source.random() < 0.9]
         rows.append((doc_id, source.choice(" \n-").join(parts)))
     rows += odd_rows(source) + [(None, "CC BY-NC cc by nc"), (7, "under the MIT licenseé, UNDER THE MIT LICENSE")] * 2
     found = scan_licenses(documents(spark, rows), threshold=threshold).collect()
@@ -50,7 +53,8 @@ def test_notices_are_told_apart_and_may_lack_a_word(spark):
         "A license is needed under the law.",
     ]
     found = sorted(scan_licenses(documents(spark, list(enumerate(texts)))).collect())
-    assert [(row.labels, row.phrase_labels) for row in found] == [(["gpl-3"], []), (["apache-2"],) * 2, (["mit"], []), ([], [])]
+    assert [row.labels for row in found] == [["gpl-3"], ["apache-2"], ["mit"], []]
+    assert [row.phrase_labels for row in found] == [[], ["apache-2"], [], []]
     assert 0.9 < found[2].score < 1
 
 

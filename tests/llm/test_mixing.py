@@ -66,9 +66,10 @@ def test_rows_come_back_as_planned_in_another_layout(spark, many_ranges, rows, p
 
 
 def test_named_weights_and_a_budget_that_cannot_be_met(spark):
-    docs = documents(spark, [(1, "word " * 200_000, "long"), (2, "c", "short"), (3, "d", None), (4, None, "mute")], "source")
+    rows = [(1, "word " * 200_000, "long"), (2, "c", "short"), (3, "d", None), (4, None, "mute")]
+    docs = documents(spark, rows, "source")
     plan = plan_mix(docs, Recipe({"long": 1, "short": 2, "mute": 1}, budget_share=9, max_epochs=2)).collect()
-    assert {row.doc_id: (row.target, len(row.starts)) for row in plan} == {1: (400_000, 2), 2: (2, 2), 3: (0, 0), 4: (0, 0)}
+    assert [(row.target, len(row.starts)) for row in sorted(plan)] == [(400_000, 2), (2, 2), (0, 0), (0, 0)]
 
 
 def test_an_empty_table_and_a_bad_recipe(spark):

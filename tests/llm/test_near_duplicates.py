@@ -38,7 +38,9 @@ def rows():
     return [*enumerate(texts), *odd_rows(source, 20_000), nameless, nameless, (None, popular)]
 
 
-@pytest.mark.parametrize("n, similarity, sizes", [(4, "0.85", {}), (3, "0.75", {"bundle_size": 2_000, "list_size": 16})])
+@pytest.mark.parametrize(
+    "n, similarity, sizes", [(4, "0.85", {}), (3, "0.75", {"bundle_size": 2_000, "list_size": 16})]
+)
 def test_groups_and_link_counts_equal_brute_force(spark, rows, n, similarity, sizes):
     expected = [
         (doc_id, size, min({rows[row][0] for row in group} - {None}, default=None), links)

@@ -95,7 +95,8 @@ def test_repeats_are_compressed(alphabet):
 def test_files_hold_the_library_ids_in_order(spark, many_ranges, tmp_path, library, rows):
     folder = write_token_files(documents(spark, rows), str(tmp_path), end_id=2, shard_bytes=10_000)
     found = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
-    assert bag((row.doc_id, *row.ids) for row in found) == bag((doc_id, *ids_of(library, text), 2) for doc_id, text in rows)
+    expected = [(doc_id, *ids_of(library, text), 2) for doc_id, text in rows]
+    assert bag((row.doc_id, *row.ids) for row in found) == bag(expected)
     assert [row.doc_id for row in found] == sorted(row[0] for row in rows if row[0] is not None) + [None, None]
     assert [row.start for row in found] == list(accumulate((row.n_tokens for row in found[:-1]), initial=0))
 

@@ -1,4 +1,5 @@
 import random
+from operator import mul
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ _VECTORS = "vec_id bigint, vector array<bigint>"
 def brute_force(vectors, queries, k):
     found = []
     for query_id, query in queries:
-        scores = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in vectors if vec_id != query_id]
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], start=1)]
     return sorted(found)
 
