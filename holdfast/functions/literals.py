@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 
 
 def constant(value: object, kind: str) -> Column:
-    """A nested Python value as one literal of the SQL type ``kind``, however many elements it has."""
-    return F.from_json(F.lit(json.dumps(value, default=str)), kind)
+    """A nested Python value as one literal of the SQL type ``kind``, however many elements it has.
+
+    A value that does not fit the type is an error, not a null.
+    """
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
 
 
 def each_of(records: Iterable[Mapping], fields: str) -> Column:

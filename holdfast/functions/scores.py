@@ -27,10 +27,10 @@ class Band(NamedTuple):
 
 
 # The standard risk segments: score bounds, outreach priority and the action that each calls for.
-SAFE = Band(1, "Safe", 0.0, 0.2, 4, "Standard engagement, monitor for changes")
-MONITOR = Band(2, "Monitor", 0.2, 0.5, 3, "Proactive check-ins, satisfaction surveys")
-AT_RISK = Band(3, "At Risk", 0.5, 0.8, 2, "Targeted retention campaigns, special offers")
-CRITICAL = Band(4, "Critical", 0.8, 1.0, 1, "Personal outreach, significant incentives")
+SAFE = Band(1, "Safe", 0.0, 0.2, 4, "Spend nothing extra and rescore when the account changes")
+MONITOR = Band(2, "Monitor", 0.2, 0.5, 3, "Ask how the service is going before a problem grows")
+AT_RISK = Band(3, "At Risk", 0.5, 0.8, 2, "Include in the next campaign with the offer that suits best")
+CRITICAL = Band(4, "Critical", 0.8, 1.0, 1, "Have an agent call now, with room to negotiate")
 STANDARD_BANDS = (SAFE, MONITOR, AT_RISK, CRITICAL)
 
 

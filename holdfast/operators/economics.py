@@ -1,9 +1,10 @@
 """What acting on churn scores costs and saves: thresholds, campaigns, segment returns and budgets.
 
-Money is in whole currency units. The formulas read their assumptions from columns, so that one
-:class:`Costs` and a whole table of cost plans go through the same code.
+The formulas read their assumptions from columns, so that one :class:`Costs` and a whole table of cost plans go
+through the same code.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,21 +27,38 @@ _MAX_COST_PLANS = 10_000
 
 @dataclass(frozen=True)
 class Costs:
-    """Campaign assumptions. Unless set apart, a miss costs a lost customer and a false alarm costs an offer."""
+    """Campaign assumptions. Unless set apart, a miss costs a lost customer and a false alarm costs an offer.
 
-    churn_cost: int = 500
-    offer_cost: int = 100
-    success_pct: int = 50
-    budget: int | None = None
-    miss_cost: int | None = None
-    false_alarm_cost: int | None = None
+    Money in results is in exact whole numbers, or in doubles if any amount here has a fraction.
+    """
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        values = vars(self) | {
+    churn_cost: float = 500
+    offer_cost: float = 100
+    success_pct: int = 50
+    budget: float | None = None
+    miss_cost: float | None = None
+    false_alarm_cost: float | None = None
+
+    def __post_init__(self):
+        for name, amount in (self._amounts() | {"budget": self.budget or 0}).items():
+            if not 0 <= amount < math.inf:
+                raise ValueError(f"{name} must be a finite amount that is not negative, not {amount!r}")
+        if self.success_pct not in range(101):
+            raise ValueError(f"success_pct must be a whole number from 0 to 100, not {self.success_pct!r}")
+
+    def _amounts(self) -> dict[str, float | None]:
+        return {
+            "churn_cost": self.churn_cost,
+            "offer_cost": self.offer_cost,
+            "budget": self.budget,
             "miss_cost": self.churn_cost if self.miss_cost is None else self.miss_cost,
             "false_alarm_cost": self.offer_cost if self.false_alarm_cost is None else self.false_alarm_cost,
         }
-        return rows.select("*", each_of([values], ", ".join(f"{name} bigint" for name in values)))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        kind = "double" if any(amount and amount % 1 for amount in self._amounts().values()) else "bigint"
+        money = {name: F.lit(amount).cast(kind) for name, amount in self._amounts().items()}
+        return rows.withColumns(money | {"success_pct": F.lit(int(self.success_pct))})
 
 
 def under_each_plan(rows: DataFrame, cost_plans: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import sql_double
 from holdfast.functions.numbers import round_fraction
 from holdfast.functions.scores import DEFAULT_THRESHOLD
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import running_counts
 from holdfast.runtime import cut_lineage
 from holdfast.schema import KEY, SPLIT
@@ -167,9 +168,10 @@ def approx_ranking_metrics(
     result = (*by, "n_rows", "churners", "roc_auc_estimate")
     estimates = cut_lineage(bounds.selectExpr(*result, "(pr_low + pr_high) / 2 AS pr_auc_estimate", too_loose))
     loose = estimates.where("loose").select(F.struct(*by).alias("_group"))
-    if loose.isEmpty():
+    if not (n_loose := loose.count()):
         return estimates.drop("loose")
-    exact = evaluate(scored.join(loose, F.struct(*by) == F.col("_group"), "semi"), by)
+    grouped = scored.withColumn("_group", F.struct(*by))
+    exact = evaluate(lookup_join(grouped, loose, "_group", F.struct(*scored.columns), "semi", n_loose), by)
     close_enough = estimates.where("NOT loose").drop("loose")
     return close_enough.union(exact.selectExpr(*by, "n_rows", "tp + fn", "roc_auc", "pr_auc"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
 from holdfast.operators.cleaning import amount, churn_label, clean, require_columns
+from holdfast.runtime import cut_lineage
 from holdfast.schema import KEY, LABEL, SPLIT, SUBSCRIBER_COLUMNS
 
 _log = logging.getLogger(__name__)
@@ -76,9 +77,10 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 def label_distribution(raw: DataFrame) -> DataFrame:
     """Customers per raw label value, with the churn rate over all rows, unlabelled ones included."""
-    rate = raw.agg(F.avg(F.coalesce(churn_label(raw), F.lit(0))))
-    labels = raw.select(F.col(LABEL).cast("string").alias("label_value")).dropna()
-    return labels.groupBy("label_value").agg(F.count("*").alias("customers")).withColumn("churn_rate", rate.scalar())
+    counts = cut_lineage(raw.groupBy(LABEL).agg(F.count("*").alias("customers")))
+    rate = counts.agg(F.sum(F.zeroifnull(churn_label(raw)) * F.col("customers")) / F.sum("customers"))
+    labels = counts.selectExpr(f"string({LABEL}) AS label_value", "customers").dropna()
+    return labels.withColumn("churn_rate", rate.scalar())
 
 
 def cleaning_report(raw: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from holdfast.jobs.campaigns import retention_plan
 from holdfast.operators import economics
 from holdfast.operators.cleaning import clean
 from holdfast.operators.cohorts import Cohort
@@ -19,6 +20,30 @@ def test_business_impact_worked_by_hand(spark):
     assert row.best_strategy == "other"
 
 
+def test_costs_may_be_floats_and_have_cents(spark, small_dir):
+    rows = scored(spark, model=([0.9, 0.9, 0.6, 0.1], [1, 1, 0, 1]))
+
+    def priced(costs):
+        return economics.threshold_costs(rows, costs=costs, thresholds=[0.5]).select("total_cost", "net_savings")
+
+    assert priced(Costs(500.0, 100.0, 50.0)).toArrow() == priced(Costs()).toArrow()
+    assert priced(Costs(offer_cost=59.99)).first() == pytest.approx((559.99, 1_000 - 3 * 59.99))
+    plan = campaigns.rule_retention_plan(spark, small_dir, Costs(offer_cost=59.99))
+    assert by_key(plan, "segment")["At Risk"].roi_pct > 0
+
+
+@pytest.mark.parametrize(("budget", "funded"), [(None, 2), (2_000.0, 2), (1_999.99, 1), (0.0, 0)])
+def test_a_float_budget_limits_spending(spark, budget, funded):
+    plan = retention_plan(scored(spark, model=([0.9] * 10 + [0.75] * 10, [0] * 20)), Costs(budget=budget))
+    assert economics.fund_segments(plan).count() == funded
+
+
+@pytest.mark.parametrize("setting", [{"churn_cost": float("nan")}, {"budget": -1}, {"success_pct": 0.5}])
+def test_senseless_costs_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        Costs(**setting)
+
+
 def test_costs_and_thresholds_are_settings(spark):
     rows = scored(spark, model=([0.35, 0.35, 0.1, 0.9], [1, 0, 1, 1]))
     costs = Costs(churn_cost=1_000, offer_cost=10, false_alarm_cost=3)

@@ -3,12 +3,13 @@ from datetime import UTC, date, datetime
 from fractions import Fraction
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from holdfast.functions.dates import month_start, week_start
 from holdfast.functions.literals import constant, sql_double
 from holdfast.functions.numbers import fraction_order, parse_decimal, parse_integer, round_fraction
-from holdfast.functions.scores import flagged, predicted, score_bin, segment
+from holdfast.functions.scores import STANDARD_BANDS, flagged, predicted, score_bin, segment
 from tests.builders import frame
 
 
@@ -69,3 +70,12 @@ def test_constants_are_exact_and_folded_into_the_plan(spark):
     rows = spark.range(1).select(constant(texts, "array<string>"), F.expr(sql_double(0.1 + 0.2)))
     assert tuple(rows.first()) == (texts, 0.1 + 0.2)
     assert "from_json" not in rows.toDF("texts", "number")._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_constant_that_does_not_fit_its_type_is_an_error(spark):
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        spark.range(1).select(constant([0.5], "array<bigint>")).collect()
+
+
+def test_each_standard_segment_has_advice_of_its_own():
+    assert len({band.advice for band in STANDARD_BANDS} - {None}) == 4
