@@ -1,75 +1,79 @@
 """Sigmoid recalibration of scores (Platt 1999), fitted for all groups of a scored table at once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.functions.literals import constant
 from holdfast.operators.joins import join_group_values
-from holdfast.runtime import collect_bounded, cut_lineage
+from holdfast.runtime import cut_lineage
 
-_MAX_CURVES = 2_000
 _SUMMARY_BINS = 512
 _MAX_STEPS = 200
+_RIDGE = 1e-12
+_LOSS_SLACK = 1 + 1e-12
 
 # Newton's method squares the error, so a last step this small leaves one of about its square.
 _LAST_STEP = 1e-4
 
-type Sums = Callable[[np.ndarray], np.ndarray]
-"""From each curve's (slope, intercept) to its loss, two gradient terms and three Hessian terms."""
 
-
-def _minimise(sums_at: Sums, curves: np.ndarray) -> np.ndarray:
-    """Newton's method on all curves together, halving a curve's step while it fails to lower that curve's loss."""
-    sums, damping = sums_at(curves), np.ones((len(curves), 1))
+def _fit_histogram(bins: np.ndarray) -> np.ndarray:
+    """Newton's method on rows of (score, target, weight), halving a step while it fails to lower the loss."""
+    x, target, weight = bins.T
+    design, curve, step, least_loss = np.c_[x, np.ones(len(x))], np.zeros(2), np.zeros(2), np.inf
     for _ in range(_MAX_STEPS):
-        hessians = sums[:, [3, 4, 4, 5]].reshape(-1, 2, 2) + 1e-12 * np.eye(2)
-        steps = np.linalg.solve(hessians, sums[:, 1:3, None])[:, :, 0]
-        if np.abs(steps).max(initial=0) < _LAST_STEP:
-            return curves - steps
-        trial = curves - damping * steps
-        trial_sums = sums_at(trial)
-        better = trial_sums[:, :1] <= sums[:, :1] * (1 + 1e-12)
-        curves, sums = np.where(better, trial, curves), np.where(better, trial_sums, sums)
-        damping = np.where(better, 1.0, damping / 2)
-    raise ArithmeticError("Sigmoid calibration did not converge")
-
-
-def _sums_over_bins(bins_by_curve: Sequence[np.ndarray]) -> Sums:
-    def sums(bins: np.ndarray, slope: float, intercept: float) -> np.ndarray:
-        x, target, rows = bins.T
-        z = slope * x + intercept
-        p = np.exp(-np.logaddexp(0, -z))
-        gap, spread = p - target, p * (1 - p)
-        return np.array([np.logaddexp(0, z) - target * z, gap * x, gap, spread * x * x, spread * x, spread]) @ rows
-
-    return lambda curves: np.reshape([sums(bins, *curve) for bins, curve in zip(bins_by_curve, curves)], (-1, 6))
-
-
-def _sums_over_rows(rows: DataFrame) -> Sums:
-    loss = "greatest(z, 0) + log1p(exp(-abs(z))) - target * z"
-    terms = (loss, "gap * x", "gap", "spread * x * x", "spread * x", "spread")
-
-    def sums(curves: np.ndarray) -> np.ndarray:
-        fitted = _with_curves(rows, curves).selectExpr(
-            "curve_no",
+        z = design @ (curve - step)
+        loss, p = weight @ (np.logaddexp(0, z) - target * z), np.exp(-np.logaddexp(0, -z))
+        if loss > least_loss * _LOSS_SLACK:
+            step /= 2
+            continue
+        curve, least_loss = curve - step, loss
+        hessian = design.T * (weight * p * (1 - p)) @ design + _RIDGE * np.eye(2)
+        step = np.linalg.solve(hessian, design.T @ (weight * (p - target)))
+        if np.abs(step).max() < _LAST_STEP:
+            break
+    return curve - step
+
+
+def _fit_histograms(histograms: pa.Array) -> pa.Array:
+    fitted = [_fit_histogram(bins.values.flatten().to_numpy().reshape(-1, 3)) for bins in histograms]
+    return pa.array(fitted, pa.list_(pa.float64()))
+
+
+def _newton_step(scored: DataFrame, state: DataFrame, by: Sequence[str], n_groups: int) -> DataFrame:
+    """One turn of the loop in :func:`_fit_histogram` for every group, over all rows. The curve is ``a * x + b``."""
+    terms = {
+        "loss": "greatest(z, 0) + log1p(exp(-abs(z))) - target * z",
+        "gradient_a": "(p - target) * x",
+        "gradient_b": "p - target",
+        "aa": "p * (1 - p) * x * x",
+        "ab": "p * (1 - p) * x",
+        "bb": "p * (1 - p)",
+    }
+    determinant = f"((aa + {_RIDGE}) * (bb + {_RIDGE}) - ab * ab)"
+    return (
+        join_group_values(scored.select(*by, "score", "churned"), state, by, size=n_groups)
+        .selectExpr(
+            "*",
             f"{_rescaled('score')} AS x",
             f"{_target('churned')} AS target",
-            "curve[0] * x + curve[1] AS z",
+            "(a - step_a) * x + (b - step_b) AS z",
             "1 / (1 + exp(-z)) AS p",
-            "p - target AS gap",
-            "p * (1 - p) AS spread",
         )
-        one_row_per_curve = fitted.groupBy("curve_no").agg(*(F.expr(f"sum({term})") for term in terms)).collect()
-        return np.reshape([row[1:] for row in sorted(one_row_per_curve)], (-1, 6))
-
-    return sums
-
-
-def _with_curves(rows: DataFrame, curves: np.ndarray) -> DataFrame:
-    return rows.withColumn("curve", constant(curves.tolist(), "array<array<double>>")[F.col("curve_no")])
+        .groupBy(*state.columns)
+        .agg(*(F.expr(f"sum({term}) AS {name}") for name, term in terms.items()))
+        .withColumn("better", F.col("loss") <= F.col("least_loss") * _LOSS_SLACK)
+        .selectExpr(
+            *(*by, "churners", "stayers", "lowest", "span"),
+            "if(better, a - step_a, a) AS a",
+            "if(better, b - step_b, b) AS b",
+            f"if(better, ((bb + {_RIDGE}) * gradient_a - ab * gradient_b) / {determinant}, step_a / 2) AS step_a",
+            f"if(better, ((aa + {_RIDGE}) * gradient_b - ab * gradient_a) / {determinant}, step_b / 2) AS step_b",
+            "if(better, loss, least_loss) AS least_loss",
+        )
+    )
 
 
 def _rescaled(score: str) -> str:
@@ -83,7 +87,7 @@ def _target(churned: str) -> str:
 
 
 def _summarise(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One numbered row per group with its class sizes, its range of scores and a histogram of each class."""
+    """One row per group with its class sizes, its range of scores and a histogram of each class."""
     return (
         scored.groupBy(*by, "churned", F.floor(F.col("score") * _SUMMARY_BINS))
         .agg(*map(F.expr, ("count(*) AS n", "avg(score) AS mean", "min(score) AS low", "max(score) AS high")))
@@ -96,7 +100,6 @@ def _summarise(scored: DataFrame, by: Sequence[str]) -> DataFrame:
             F.expr("sort_array(collect_list((mean, churned, n))) AS bins"),
         )
         .where("lowest IS NOT NULL")
-        .withColumn("curve_no", F.row_number().over(Window.orderBy(*by, "lowest")) - 1)
     )
 
 
@@ -104,17 +107,19 @@ def fit_sigmoid(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group with the ``slope`` and ``intercept`` that minimise cross-entropy against smoothed labels.
 
     The curves are first fitted to a small histogram of each group. Newton steps over all rows then finish them,
-    which as a rule takes a single pass.
+    which as a rule takes a single pass. The curves stay in a table throughout, so groups may be of any number.
     """
-    groups = cut_lineage(_summarise(scored, by))
-    histogram = f"transform(bins, bin -> array({_rescaled('bin.mean')}, {_target('bin.churned')}, bin.n))"
-    histograms = sorted(collect_bounded(groups.selectExpr("curve_no", histogram), _MAX_CURVES, "groups to calibrate"))
-    rough = _minimise(_sums_over_bins([np.array(bins) for _, bins in histograms]), np.zeros((len(histograms), 2)))
-
-    rows = join_group_values(scored.select(*by, "score", "churned"), groups.drop("bins"), by, size=len(histograms))
-    return _with_curves(groups, _minimise(_sums_over_rows(rows), rough)).selectExpr(
-        *by, "coalesce(try_divide(curve[0], span), 0D) AS slope", "curve[1] - slope * lowest AS intercept"
-    )
+    histogram = F.expr(f"transform(bins, bin -> array({_rescaled('bin.mean')}, {_target('bin.churned')}, bin.n))")
+    rough = _summarise(scored, by).withColumn("curve", F.arrow_udf(_fit_histograms, "array<double>")(histogram))
+    start = ("curve[0] AS a", "curve[1] AS b", "0D AS step_a", "0D AS step_b", "double('inf') AS least_loss")
+    state = cut_lineage(rough.selectExpr("* EXCEPT (bins, curve)", *start))
+    n_groups = state.count()
+    for _ in range(_MAX_STEPS):
+        state = cut_lineage(_newton_step(scored, state, by, n_groups))
+        if state.where(f"greatest(abs(step_a), abs(step_b)) >= {_LAST_STEP}").isEmpty():
+            slope = "coalesce(try_divide(a - step_a, span), 0D) AS slope"
+            return state.selectExpr(*by, slope, "b - step_b - slope * lowest AS intercept")
+    raise ArithmeticError("Sigmoid calibration did not converge")
 
 
 def follow_sigmoid(rows: DataFrame) -> DataFrame:

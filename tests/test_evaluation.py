@@ -132,3 +132,11 @@ def test_weekly_profile_estimates_are_close(spark, medium_dir, odd_dir):
             for share, estimate in ((0.1, row.p10), (0.5, row.p50), (0.9, row.p90)):
                 assert (week.score < estimate).mean() <= share + 0.01
                 assert (week.score > estimate).mean() <= 1 - share + 0.01
+
+
+def test_thousands_of_groups_each_get_their_sigmoid(spark):
+    cases = "inline(array((0.1D, 0), (0.3D, 1), (0.6D, 0), (0.9D, 1))) AS (score, churned)"
+    curves = fit_sigmoid(spark.range(2_500).selectExpr("id", cases), ["id"]).toPandas()
+    (alone,) = fit_sigmoid(spark.range(1).selectExpr(cases)).collect()
+    assert len(curves) == 2_500 and alone.slope > 0
+    np.testing.assert_allclose(curves.slope, alone.slope)
