@@ -6,9 +6,11 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from holdfast.operators import neighbours
 from holdfast.operators.neighbours import NeighbourSearch
 from holdfast.operators.rebalancing import minority_neighbours, rebalance, smote
 from holdfast.plans import preparation
+from holdfast.runtime import run_concurrently
 from tests.builders import POINT_SCHEMA, by_key, frame, points
 
 
@@ -33,10 +35,11 @@ def test_small_tables_are_searched_exactly_with_ties_to_the_smaller_id(spark):
         assert found[number] == [(other, distances[other]) for other in np.argsort(distances, kind="stable")[:5]]
 
 
-def test_cell_search_finds_nearly_all_true_neighbours_even_if_a_third_are_copies(spark):
+def test_cell_search_finds_nearly_all_true_neighbours_even_if_a_third_are_copies(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BROADCAST_PIVOTS", 120)
     matrix = np.random.default_rng(1).normal(size=(4_500, 5))
     matrix[::3] = matrix[0]
-    search = NeighbourSearch(exact_up_to=0, cell_size=10)
+    search = NeighbourSearch(cell_size=10)
     found = neighbours_by_point(search.nearest(points(spark, matrix, np.ones(4_500)), 5))
     distances = distances_between(matrix)
     fifth = np.partition(distances, 4, axis=1)[:, 4]
@@ -92,6 +95,30 @@ def test_oversampling_and_links_on_the_sample_customers(spark, small_dir, tmp_pa
     assert after["stayers"] == after["churners"] == (len(rows) - len(links)) / 2
 
 
+def test_the_default_search_on_thousands_of_customers_in_many_cells(spark, medium_dir):
+    queries = (preparation.minority_neighbours, preparation.smote_oversample, preparation.smote_tomek_resample)
+    near, oversampled, rows = run_concurrently(spark, lambda query: query(spark, medium_dir).toPandas(), queries)
+    rows = rows.set_index("row_id").sort_index()
+    members = rows.query("churn == 1 and not synthetic")
+    assert len(members) > 8 * NeighbourSearch().cell_size
+    distances, place = distances_between(np.stack(members.features)), members.index.get_indexer
+    reach = np.partition(distances, 4, axis=1)[:, 4] + 1e-9
+    assert len(near) == 5 * len(members)
+    np.testing.assert_allclose(near.distance, distances[place(near.customer_id), place(near.neighbour_id)])
+    assert np.mean(near.distance <= reach[place(near.customer_id)]) > 0.95
+
+    parents, partners = (place(oversampled[name].dropna()) for name in ("parent_id", "neighbour_id"))
+    assert oversampled.churn.mean() == 0.5 and np.mean(distances[parents, partners] <= reach[parents]) > 0.95
+
+    matrix, churn = np.stack(rows.features), rows.churn.to_numpy()
+    closeness = 2 * matrix @ matrix.T - (matrix**2).sum(axis=1)
+    np.fill_diagonal(closeness, -np.inf)
+    nearest = closeness.argmax(axis=1)
+    is_link = (nearest[nearest] == np.arange(len(rows))) & (churn != churn[nearest])
+    right = (is_link & (rows.partner_id == rows.index[nearest])).sum()
+    assert right >= 0.9 * is_link.sum() and right >= 0.9 * rows.dropped.sum()
+
+
 def test_undersampled_customers_are_delivered_whole(spark, odd_dir, tmp_path):
     kept = preparation.undersample_majority(spark, odd_dir, str(tmp_path)).where("kept")
     delivered = spark.read.parquet(str(tmp_path / "version=1" / "training_set"))
