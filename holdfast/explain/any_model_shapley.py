@@ -1,14 +1,17 @@
 """Shapley values of any scorer, from its outputs alone.
 
 A coalition of features is worth the mean score of the background rows once they are given the customer's values
-for those features. That worth depends on those values only, so it is scored once for all customers who share
-them. Shapley values are then a fixed linear combination of a customer's worths.
+for those features.
+
+With few features all coalitions are scored, each once for all customers who share its values, and Shapley values are
+a fixed linear combination of a customer's worths. With more, each background row is turned into the customer feature
+by feature, in random orders and their reverses, and orders are added until the measured error is small enough.
 """
 
+import logging
 import math
-import random
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +20,30 @@ from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.functions.literals import constant
 from holdfast.functions.scores import Scorer
 from holdfast.operators.joins import lookup_join
-from holdfast.runtime import cut_lineage, shuffle_partitions
+from holdfast.operators.ordering import first_rows
+from holdfast.operators.projection import compute_here
+from holdfast.runtime import cut_lineage, shuffle_partitions, tasks_for
 from holdfast.schema import KEY
 
 type Coefficients = dict[int, list[float]]
 """For each coalition, as a bit mask, what its worth counts towards each feature's Shapley value."""
 
-EXACT_FEATURES = 10
+_log = logging.getLogger(__name__)
+
+EXACT_FEATURES = 8
 _MAX_FEATURES = 62
 _MAX_BACKGROUND = 1_000
 _BROADCAST_WORTHS = 1_000_000
 _VIEW = ("view_high", "view_low")
 
+# The first pass starts from at least this many background rows, and each later one doubles the sample. Walks are judged
+# in strata: the gaps between a stratum's two halves measure the sampling error without the background's own spread.
+_STARTS_PER_PASS, _WALKS_PER_START, _STRATA = 100, 4, 20
+_STANDARD_ERRORS = 5
+_MAX_PASSES = 30
+_BROADCAST_STOPS = 300_000
+_STOPS_PER_TASK = 40_000_000
+
 
 def _exact_coefficients(count: int) -> Coefficients:
     def weight(others: int) -> float:
@@ -40,20 +55,6 @@ def _exact_coefficients(count: int) -> Coefficients:
     }
 
 
-def _sampled_coefficients(count: int, orders: int, seed: int) -> Coefficients:
-    """Average the gains along random feature orders, each also reversed, which is exact for pairwise effects."""
-    source, coefficients = random.Random(seed), defaultdict(lambda: [0.0] * count)
-    for _ in range(orders):
-        order = source.sample(range(count), count)
-        for walk in (order, order[::-1]):
-            mask = 0
-            for bit in walk:
-                coefficients[mask][bit] -= 0.5 / orders
-                mask |= 1 << bit
-                coefficients[mask][bit] += 0.5 / orders
-    return coefficients
-
-
 def _mixed(features: Sequence[str], inside: str, outside: str) -> list[str]:
     """Each feature, as SQL, from the first template if it is in the coalition ``mask`` and else from the second."""
     return [
@@ -91,37 +92,14 @@ def _worths(views: DataFrame, profiles: DataFrame, fillers: DataFrame, scorer: S
     return scorer(hybrids).groupBy(*_VIEW).agg(F.expr("sum(score * _copies) / sum(_copies) AS worth"))
 
 
-def shapley_values(
-    rows: DataFrame,
-    scorer: Scorer,
-    features: Sequence[str],
-    *,
-    background_size: int = 100,
-    stand_ins: Mapping[str, Column] | None = None,
-    orders: int = 16,
-    seed: int = DEFAULT_SEED,
-    key: str = KEY,
-) -> DataFrame:
-    """Each row's ``key``, ``score``, ``base_value`` and the array ``phi``, which adds up to their difference.
-
-    ``features`` are all the columns that the scorer reads. The background is the rows with the smallest keys. The
-    result is exact for up to ten features; beyond that it is estimated from ``orders`` pairs of feature orders.
-    ``stand_ins`` may replace columns by values that score alike, which saves work and changes no result.
-    """
+def _exact_values(profiled: DataFrame, background: DataFrame, scorer: Scorer, features: Sequence[str]) -> DataFrame:
     count = len(features)
-    if count > _MAX_FEATURES or background_size > _MAX_BACKGROUND:
-        raise ValueError(f"At most {_MAX_FEATURES} features and {_MAX_BACKGROUND} background rows are supported")
-    coefficients = _exact_coefficients(count) if count <= EXACT_FEATURES else _sampled_coefficients(count, orders, seed)
-
-    profile = F.struct(*((stand_ins or {}).get(name, F.col(name)).alias(name) for name in features))
-    profiled = cut_lineage(scorer(rows).select(key, "score", profile.alias("profile")))
-    profiles = profiled.select("profile").distinct().repartition(shuffle_partitions(rows.sparkSession))
+    coefficients = _exact_coefficients(count)
+    profiles = profiled.select("profile").distinct().repartition(shuffle_partitions(profiled.sparkSession))
     profiles = cut_lineage(profiles.withColumn("profile_no", F.monotonically_increasing_id()))
     # At most one row per background row and coalition, whatever the size of the table.
     fillers = (
-        profiled.orderBy(key)
-        .limit(background_size)
-        .select("profile", _per_coalition(list(coefficients)))
+        background.select("profile", _per_coalition(list(coefficients)))
         .groupBy("mask", F.expr(f"struct({', '.join(_mixed(features, 'NULL', 'profile.{}'))}) AS filler"))
         .count()
     )
@@ -138,4 +116,109 @@ def shapley_values(
         .agg(F.expr("max(if(mask = 0, worth, NULL)) AS base_value"), F.expr(f"array({sums}) AS phi"))
         .join(profiles, "profile_no")
     )
-    return lookup_join(profiled, explained, "profile", key).drop("profile", "profile_no")
+    return lookup_join(profiled, explained, "profile", "_key").withColumn("error", F.lit(0.0))
+
+
+def _stops(background: DataFrame, n_background: int, n_features: int, starts: range, seed: int) -> DataFrame:
+    """Four walks from each start: two random orders, the halves, and their reverses.
+
+    The score at a stop counts for the feature that it has just taken, and against the next.
+    """
+    order = f"sort_array(transform(sequence(0, {n_features - 1}), bit -> (xxhash64({seed}, id, bit), bit))).bit"
+    return (
+        background.sparkSession.range(2 * starts.start, 2 * starts.stop)
+        .selectExpr("id", f"explode(array({order}, reverse({order}))) AS walk")
+        .selectExpr("*", f"explode(sequence(0, {n_features})) AS step")
+        .selectExpr(
+            f"int(id div 2 % {n_background} + 1) AS _row_no",
+            f"int(id div 2 % {_STRATA}) AS _stratum",
+            "1 - 2 * (id % 2) AS _half",
+            "aggregate(slice(walk, 1, step), 0L, (mask, bit) -> mask | shiftleft(1L, bit)) AS mask",
+            "coalesce(get(walk, step - 1), -1) AS _taken",
+            "coalesce(get(walk, step), -1) AS _next",
+        )
+    )
+
+
+def _after_pass(pending: DataFrame, size: int, background: DataFrame, scorer: Scorer, stops: DataFrame) -> DataFrame:
+    """Add one pass to each row's ``gains`` and their ``squares``. Its ``size`` scores are never shuffled."""
+    features = pending.select("profile.*").columns
+    bits = range(len(features))
+    hybrids = (
+        pending.repartition(tasks_for(pending.sparkSession, size, _STOPS_PER_TASK), "_key")
+        .selectExpr("_key", "profile", f"explode(sequence(0, {_STRATA - 1})) AS _stratum")
+        .join(F.broadcast(stops), "_stratum")
+        .join(F.broadcast(background.selectExpr("_row_no", "profile AS filler")), "_row_no")
+        .selectExpr("_key", "_stratum", "_half", "_taken", "_next", *_mixed(features, "profile.{}", "filler.{}"))
+    )
+    gains = [F.expr(f"score * (int(_taken = {bit}) - int(_next = {bit}))") for bit in bits]
+    sums = (
+        scorer(compute_here(hybrids))
+        .groupBy("_key", "_stratum")
+        .agg(
+            F.array([F.sum(gain) for gain in gains]).alias("gain"),
+            F.array([F.sum(gain * F.col("_half")) for gain in gains]).alias("gap"),
+        )
+        .groupBy("_key")
+        .agg(
+            F.array([F.sum(F.col("gain")[bit]) for bit in bits]).alias("more_gains"),
+            F.array([F.sum(F.col("gap")[bit] ** 2) for bit in bits]).alias("more_squares"),
+        )
+    )
+    added = {name: F.zip_with(name, f"more_{name}", lambda old, new: old + new) for name in ("gains", "squares")}
+    return pending.join(sums, "_key").withColumns(added).select(*pending.columns)
+
+
+def _sampled_values(
+    profiled: DataFrame, background: DataFrame, scorer: Scorer, n_features: int, tolerance: float, seed: int
+) -> DataFrame:
+    n_background, base_value = background.agg(F.greatest(F.count("*"), F.lit(1)), F.avg("score")).first()
+    round_size = n_background * math.ceil(_STARTS_PER_PASS / n_background)
+    stops_per_start = _WALKS_PER_START * (n_features + 1)
+    most_rounds = max(1, _BROADCAST_STOPS // (round_size * stops_per_start))
+    pending = profiled.withColumns(dict.fromkeys(("gains", "squares"), F.lit([0.0] * n_features)))
+    n_pending, starts, settled = pending.count(), range(round_size), []
+    for passes in range(1, _MAX_PASSES + 1):
+        stops = _stops(background, n_background, n_features, starts, seed)
+        summed = _after_pass(pending, n_pending * len(starts) * stops_per_start, background, scorer, stops)
+        estimates = cut_lineage(summed).selectExpr(
+            "*",
+            f"transform(gains, gain -> gain / {_WALKS_PER_START * starts.stop}) AS phi",
+            f"{_STANDARD_ERRORS} * sqrt(array_max(squares)) / {_WALKS_PER_START * starts.stop} AS error",
+        )
+        unsettled = F.coalesce(F.nanvl("error", F.lit(0.0)) > tolerance, F.lit(False))
+        settled.append(estimates if passes == _MAX_PASSES else estimates.where(~unsettled))
+        pending = estimates.where(unsettled).drop("phi", "error")
+        if not (n_pending := pending.count()):
+            break
+        starts = range(starts.stop, starts.stop + min(starts.stop, most_rounds * round_size))
+    else:
+        _log.warning("%d rows are not within %s after %d passes; see their error", n_pending, tolerance, _MAX_PASSES)
+    return reduce(DataFrame.union, settled).withColumn("base_value", F.lit(base_value).cast("double"))
+
+
+def shapley_values(
+    rows: DataFrame,
+    scorer: Scorer,
+    features: Sequence[str],
+    *,
+    background_size: int = 100,
+    tolerance: float = 0.005,
+    seed: int = DEFAULT_SEED,
+    key: str = KEY,
+) -> DataFrame:
+    """Each row's ``key``, ``score``, ``base_value``, the array ``phi`` that adds up to their difference, and ``error``.
+
+    ``features`` are all the columns that the scorer reads. The background is the rows with the smallest keys.
+    ``error`` is 0 where the values are exact. Otherwise it is five times their largest standard error, and each row
+    is sampled until that is within ``tolerance``.
+    """
+    if len(features) > _MAX_FEATURES or background_size > _MAX_BACKGROUND:
+        raise ValueError(f"At most {_MAX_FEATURES} features and {_MAX_BACKGROUND} background rows are supported")
+    profiled = cut_lineage(scorer(rows).select(F.col(key).alias("_key"), "score", F.struct(*features).alias("profile")))
+    background = cut_lineage(first_rows(profiled, ["_key"], background_size, "_row_no"))
+    if len(features) <= EXACT_FEATURES:
+        explained = _exact_values(profiled, background, scorer, features)
+    else:
+        explained = _sampled_values(profiled, background, scorer, len(features), tolerance, seed)
+    return explained.select(F.col("_key").alias(key), "score", "base_value", "phi", "error")

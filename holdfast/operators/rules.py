@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.operators.features import PAYS_AUTOMATICALLY
@@ -12,15 +12,14 @@ from holdfast.schema import KEY, MONTH_TO_MONTH, TWO_YEAR
 
 
 class Rule(NamedTuple):
-    """A test of one input, and a value that passes it, both as SQL."""
+    """A test of one input, as SQL."""
 
     column: str
     test: str
-    example: str
 
 
 def _equals(column: str, text: str) -> Rule:
-    return Rule(column, f"{column} <=> '{text}'", f"'{text}'")
+    return Rule(column, f"{column} <=> '{text}'")
 
 
 MONTHLY_CONTRACT = _equals("contract", MONTH_TO_MONTH)
@@ -30,9 +29,9 @@ NO_SECURITY = _equals("online_security", "No")
 FIBRE = _equals("internet_service", "Fiber optic")
 NO_INTERNET = _equals("internet_service", "No")
 ELECTRONIC_CHECK = _equals("payment_method", "Electronic check")
-AUTOMATIC_PAYMENT = Rule("payment_method", PAYS_AUTOMATICALLY, "'automatic'")
+AUTOMATIC_PAYMENT = Rule("payment_method", PAYS_AUTOMATICALLY)
 PAPERLESS = _equals("paperless_billing", "Yes")
-HIGH_CHARGE = Rule("monthly_charges", "monthly_charges > 70 AND monthly_charges < double('inf')", "71D")
+HIGH_CHARGE = Rule("monthly_charges", "monthly_charges > 70 AND monthly_charges < double('inf')")
 
 
 @dataclass(frozen=True)
@@ -60,13 +59,6 @@ class RuleCard:
         score = f"greatest({self.lowest}D, least({self.highest}D, {total})) / 1000 + 0D * tenure"
         return customers.withColumn("score", F.expr(score))
 
-    def stand_ins(self) -> dict[str, Column]:
-        """For each tested column, one value standing for all those that the card cannot tell apart."""
-        cases: dict[str, str] = {}
-        for rule in self.points:
-            cases[rule.column] = f"{cases.get(rule.column, '')} WHEN {rule.test} THEN {rule.example}"
-        return {column: F.expr(f"CASE {whens} END") for column, whens in cases.items()}
-
 
 # The points of the two scorecards.
 BASIC_CARD = RuleCard({MONTHLY_CONTRACT: 250, TWO_YEAR_CONTRACT: -150, NO_SUPPORT: 100, NO_SECURITY: 80}, per_month=-3)

@@ -12,6 +12,7 @@ from holdfast.explain import any_model_shapley
 from holdfast.explain.any_model_shapley import shapley_values
 from holdfast.explain.permutation import _with_donors, permutation_importance
 from holdfast.explain.tree_shapley import with_tree_attributions
+from holdfast.functions.scores import logistic
 from holdfast.models.trees import Node, TreeEnsemble
 from holdfast.operators.rules import BASIC_CARD
 from holdfast.plans import explanations, rules
@@ -146,21 +147,51 @@ def test_any_scorer_is_explained_exactly(spark):
         assert row.base_value == pytest.approx(worth({}))
 
 
-def test_stand_ins_change_no_result_and_sampled_orders_come_close(spark, odd_dir, monkeypatch):
+def test_sampled_orders_come_close_to_exact_values(spark, odd_dir, monkeypatch):
     customers = cleaned_subscribers(spark, odd_dir).where("tenure IS NOT NULL")
 
-    def explain(**options):
-        explained = shapley_values(customers, BASIC_CARD, BASIC_CARD.inputs, **options)
-        return np.array([row.phi for row in sorted(explained.collect())])
+    def explain():
+        return np.array([row.phi for row in sorted(shapley_values(customers, BASIC_CARD, BASIC_CARD.inputs).collect())])
 
     exact = explain()
-    np.testing.assert_allclose(explain(stand_ins=BASIC_CARD.stand_ins()), exact, atol=1e-12)
     monkeypatch.setattr(any_model_shapley, "EXACT_FEATURES", 0)
-    sampled = explain(orders=200)
+    sampled = explain()
     np.testing.assert_allclose(sampled, exact, atol=0.005)
     np.testing.assert_allclose(sampled.sum(axis=1), exact.sum(axis=1), atol=1e-12)
 
 
+def test_a_nonlinear_model_of_twelve_inputs_is_explained_within_the_tolerance(spark):
+    names, matrix = [f"x{n}" for n in range(12)], np.random.default_rng(0).normal(scale=0.8, size=(110, 12))
+    terms = [(0, 1, 2), (3, 4), (5, 6, 7, 8), (9,), (10, 11, 0)]
+    margin = " + ".join(" * ".join(names[n] for n in term) for term in terms)
+    schema = ", ".join(["customer_id int", *(f"{name} double" for name in names)])
+    rows = frame(spark, [(n, *row) for n, row in enumerate(matrix.tolist())], schema)
+    explained = by_key(shapley_values(rows, lambda each: each.withColumn("score", logistic(F.expr(margin))), names))
+
+    masks = np.arange(2**12)
+    known = masks[:, None] >> np.arange(12) & 1
+    shares = np.array([1 / (12 * math.comb(11, min(size, 11))) for size in known.sum(axis=1)])
+    for number in range(0, 110, 3):
+        hybrids = np.where(known[:, None], matrix[number], matrix[:100])
+        worths = (1 / (1 + np.exp(-sum(hybrids[..., term].prod(axis=2) for term in terms)))).mean(axis=1)
+        exact = [(shares * (worths[masks | 1 << bit] - worths)).sum() for bit in range(12)]
+        row = explained[number]
+        assert row.phi == pytest.approx(exact, abs=0.005) and 0 < row.error <= 0.005
+        assert sum(row.phi) == pytest.approx(row.score - row.base_value, abs=1e-9)
+
+
+def test_the_stored_trees_can_be_explained_like_any_scorer(spark, odd_dir, empty_dir):
+    model, customers = stored_model(spark, odd_dir), cleaned_subscribers(spark, odd_dir)
+    coded_scores = model.score_coded(model.code(customers)).select("score")
+    assert coded_scores.collect() == model(customers).select("score").collect()
+    importances = by_key(explanations.permutation_importance(spark, odd_dir), "feature")
+    assert importances.keys() == set(INPUTS) and importances["gender"].importance == 0
+    assert by_key(explanations.permutation_importance(spark, odd_dir, scorer=model), "feature") == importances
+    phi = explanations.shapley_any_model(spark, odd_dir, scorer=model).toPandas()
+    assert set(phi.feature[phi.phi.abs() > 1e-9]) == {"tenure", "contract", "tech_support"}
+    assert explanations.shapley_any_model(spark, empty_dir, scorer=model).isEmpty()
+
+
 def test_rule_card_attributions_add_up_to_the_rule_score(spark, small_dir):
     phi = explanations.shapley_any_model(spark, small_dir).toPandas()
     scores = rules.rule_score(spark, small_dir).dropna().toPandas().set_index("customer_id").sort_index().score
