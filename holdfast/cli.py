@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.jobs.deployment import score_with_production
+from holdfast.jobs.deployment import register_run, score_with_production
 from holdfast.models.learners import make_learner
-from holdfast.models.registry import DEFAULT_MODEL_NAME, STAGES, ModelRegistry
+from holdfast.models.registry import DEFAULT_MODEL_NAME, STAGES, STAGING, ModelRegistry
+from holdfast.models.run_store import RunStore
 from holdfast.plans.catalog import QUERIES
 from holdfast.sources.tables import read_subscribers
 
@@ -68,6 +69,10 @@ def _score(arguments: argparse.Namespace) -> None:
     score_with_production(read_subscribers(_session(), arguments.data), _registry(arguments), arguments.output)
 
 
+def _register(arguments: argparse.Namespace) -> None:
+    print(register_run(RunStore(_session(), arguments.runs), arguments.run_id, _registry(arguments), arguments.stage))
+
+
 def _stage(arguments: argparse.Namespace) -> None:
     _registry(arguments).move(arguments.version, arguments.stage)
 
@@ -97,6 +102,12 @@ def _parser() -> argparse.ArgumentParser:
     score.add_argument("--output", required=True)
     score.set_defaults(act=_score)
 
+    register = commands.add_parser("register", parents=[store], help="make a tracked run's model a new version")
+    register.add_argument("run_id")
+    register.add_argument("--runs", required=True, help="folder of the run store")
+    register.add_argument("--stage", choices=STAGES, default=STAGING)
+    register.set_defaults(act=_register)
+
     stage = commands.add_parser("stage", parents=[store], help="move a model version to a stage")
     stage.add_argument("version", type=int)
     stage.add_argument("stage", choices=STAGES)

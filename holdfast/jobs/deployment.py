@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.functions.scores import Scorer, predicted, segment
 from holdfast.jobs.training import fit_on_train
@@ -11,13 +12,11 @@ from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifier import Classifier, scored_table
 from holdfast.models.dataset import Dataset, TrainingRows
 from holdfast.models.learners import BoostedTrees, Learner
-from holdfast.models.registry import PRODUCTION, ModelRegistry
+from holdfast.models.registry import PRODUCTION, STAGING, ModelRegistry
 from holdfast.models.run_store import DEFAULT_EXPERIMENT, RunStore
 from holdfast.operators.changes import FEED_ORDER, as_unchanged, latest_records, segment_movements
 from holdfast.operators.cleaning import clean
-from holdfast.operators.joins import narrowed_to
 from holdfast.operators.rebalancing import rebalance
-from holdfast.runtime import cut_lineage
 from holdfast.schema import KEY
 from holdfast.sources.stored_tables import KeyedTable
 from holdfast.sources.tables import publish
@@ -31,10 +30,31 @@ def train_and_log_run(
     strategy: str = "none",
 ) -> str:
     """Fit a model under a rebalancing strategy, record it as a run of ``experiment`` and return the run's id."""
-    points, weighting = rebalance(dataset.split("train"), strategy)
+    points, weighting = rebalance(dataset.split("train"), strategy, dataset.seed)
     classifier = Classifier.fit(replace(learner, weighting=weighting), TrainingRows.of(points))
+    return log_fitted(dataset, classifier, store, experiment, imbalance_strategy=strategy)
+
+
+def log_fitted(dataset: Dataset, classifier: Classifier, store: RunStore, experiment: str, **tags: str) -> str:
+    """Record a fitted classifier with its preprocessing and validation results, and return the run's id."""
     model, validation = ChurnModel(dataset.preprocessing, classifier), scored_table(classifier, dataset.split("val"))
-    return store.log_run(experiment, model, validation, tags={"imbalance_strategy": strategy})
+    return store.log_run(experiment, model, validation, tags)
+
+
+def register_run(store: RunStore, run_id: str, registry: ModelRegistry, stage: str = STAGING) -> int:
+    """Make a tracked run's model a new version in ``stage``, without any training data, and return its number."""
+    run = store.run(run_id)
+    model = ChurnModel.load(store.spark, f"{run.folder}/model")
+    version = registry.register(model, run_id=run_id, model_type=run.model_type, logged_f1=run.metrics.f1)
+    registry.move(version, stage)
+    return version
+
+
+def promote_best_run(store: RunStore, run_ids: Sequence[str], registry: ModelRegistry) -> list[dict]:
+    """Register the runs in order, put the last of those with the highest F1 in production, and describe them."""
+    merits = [(store.run(run_id).metrics.f1, register_run(store, run_id, registry)) for run_id in run_ids]
+    registry.move(max(merits)[1], PRODUCTION)
+    return [version for version in registry.describe() if version["model_version"] in {number for _, number in merits}]
 
 
 def train_and_promote(dataset: Dataset, registry: ModelRegistry, learner: Learner = BoostedTrees()) -> int:
@@ -54,26 +74,24 @@ def score_with_production(
 
 
 def score_table(spark: SparkSession, store: str) -> KeyedTable:
-    """The stored table of every customer's score, and of the record that it was made from."""
-    schema = f"{KEY} string, score double, segment string, changed_at timestamp, update_id bigint"
+    """The stored table of every customer's score, the record that it was made from, and their score in the snapshot."""
+    schema = f"{KEY} string, score double, segment string, changed_at timestamp, update_id bigint, old_score double"
     return KeyedTable(spark, f"{store}/scores", schema, [KEY], newer_by=FEED_ORDER)
 
 
 def rescore_changed(snapshot: DataFrame, feed: DataFrame, scorer: Scorer, store: str) -> DataFrame:
-    """Score the customers in ``feed`` again, upsert their scores, and return how they moved since ``snapshot``.
+    """Bring the stored scores of the customers in ``feed`` up to date, and return how they moved since ``snapshot``.
 
-    The first run fills the score table from the snapshot. Later runs score the changed customers only.
+    The first run fills the score table from the snapshot. After that only records newer than the stored are scored.
     """
 
-    def scores(records: DataFrame) -> DataFrame:
-        return scorer(clean(records)).select(KEY, "score", segment().alias("segment"), *FEED_ORDER)
-
-    table, before = score_table(snapshot.sparkSession, store), as_unchanged(snapshot)
-    new_scores = cut_lineage(scores(latest_records(feed)))
-    if table.exists():
-        old_scores = scores(narrowed_to(before, new_scores, [KEY]))
-    else:
-        table.start_from(scores(before))
-        old_scores = table.read()
-    table.upsert(new_scores)
-    return segment_movements(old_scores, new_scores)
+    def scores(records: DataFrame, old_score: str) -> DataFrame:
+        scored = scorer(clean(records)).withColumns({"segment": segment(), "old_score": F.col(old_score)})
+        return scored.select(KEY, "score", "segment", *FEED_ORDER, "old_score")
+
+    table = score_table(snapshot.sparkSession, store)
+    table.start_from(scores(as_unchanged(snapshot), "score"))
+    stored = table.read().select(KEY, F.struct(*FEED_ORDER).alias("_stored"), "old_score")
+    is_newer = F.coalesce(F.struct(*FEED_ORDER) > F.col("_stored"), F.lit(True))
+    table.upsert(scores(latest_records(feed).join(stored, KEY, "left").where(is_newer), "old_score"))
+    return segment_movements(table.read().join(feed.select(KEY).distinct(), KEY, "semi"))

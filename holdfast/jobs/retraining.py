@@ -1,6 +1,7 @@
 """Keep the production model fresh: retrain every quarter, and at once when accuracy in service drops."""
 
-from collections.abc import Mapping
+from collections.abc import Container
+from dataclasses import replace
 from datetime import date, timedelta
 from typing import NamedTuple
 
@@ -12,11 +13,11 @@ from holdfast.functions.literals import constant_table
 from holdfast.jobs.training import fit_on_train
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifier import scored_table
-from holdfast.models.dataset import Dataset
+from holdfast.models.dataset import Dataset, Setup
 from holdfast.models.learners import BoostedTrees, Learner
 from holdfast.models.registry import PRODUCTION, STAGING, ModelRegistry
 from holdfast.operators.changes import apply_changes
-from holdfast.operators.cleaning import clean
+from holdfast.operators.cleaning import clean, with_label
 from holdfast.operators.metrics import confusion, evaluate, rate
 from holdfast.operators.monitoring import monthly_performance
 from holdfast.runtime import collect_bounded, cut_lineage, run_concurrently
@@ -40,34 +41,42 @@ class _Candidate(NamedTuple):
     notes: dict
 
 
-def due_retrainings(months: Mapping[date, bool], last_trained: date | None) -> list[Retraining]:
-    """Review each month on the day after it ends. ``months`` says, by first day, whether accuracy dropped in it."""
+def due_retrainings(since: date, as_of: date, drops: Container[date], last_trained: date | None) -> list[Retraining]:
+    """Review every calendar month on the day after it ends. ``drops`` holds the first days of those with a drop."""
     due = []
-    if months and last_trained is None:
-        last_trained = min(months)
+    if last_trained is None:
+        last_trained = min(since, as_of).replace(day=1)
         due.append(Retraining(last_trained, "first_model"))
-    for month, dropped in sorted(months.items()):
-        review = (month + timedelta(days=31)).replace(day=1)
-        age = 12 * (review.year - last_trained.year) + review.month - last_trained.month
-        if age >= _MONTHS_PER_QUARTER or (dropped and age > 0):
-            last_trained = review
-            due.append(Retraining(review, "performance_drop" if dropped else "quarterly"))
+    month, age = last_trained, 0
+    while (review := (month + timedelta(days=31)).replace(day=1)) <= as_of:
+        age += 1
+        if month in drops or age == _MONTHS_PER_QUARTER:
+            due.append(Retraining(review, "performance_drop" if month in drops else "quarterly"))
+            age = 0
+        month = review
     return due
 
 
-def _months_in_service(score_log: DataFrame, snapshot: DataFrame, max_drop_pct: int) -> dict[date, bool]:
+def _arrival_span(feed: DataFrame, score_log: DataFrame) -> tuple[date | None, date | None]:
+    days = feed.select(utc_date("received_at").alias("day")).union(score_log.select(utc_date("logged_at")))
+    return days.agg(F.min("day"), F.max("day")).first()
+
+
+def _drops(score_log: DataFrame, snapshot: DataFrame, watch: str | None, max_drop_pct: int) -> set[date]:
     """A drop counts in the month in which it begins, so that a model that stays low sets off one retraining."""
+    if watch is None:
+        (watch,) = score_log.agg(F.mode("model_name", deterministic=True)).first()
     was_low = F.lag("retrain", default=False).over(Window.partitionBy("model_name").orderBy("month_start"))
-    checks = monthly_performance(score_log, clean(snapshot), max_drop_pct)
-    months = checks.withColumn("dropped", F.col("retrain") & ~was_low).groupBy("month_start").agg(F.max("dropped"))
-    return dict(collect_bounded(months, _MAX_MONTHS, "months of scores"))
+    checks = monthly_performance(score_log.where(F.col("model_name") == watch), clean(snapshot), max_drop_pct)
+    months = checks.withColumn("dropped", F.col("retrain") & ~was_low).where("dropped").select("month_start")
+    return {month for (month,) in collect_bounded(months, _MAX_MONTHS, "months of scores")}
 
 
-def _train_as_of(snapshot: DataFrame, feed: DataFrame, due: Retraining, learner: Learner) -> _Candidate:
+def _train_as_of(snapshot: DataFrame, feed: DataFrame, due: Retraining, learner: Learner, setup: Setup) -> _Candidate:
     """Train on what had arrived before the day. A record without a label says nothing about churn and is skipped."""
     known = feed.where((utc_date("received_at") < due.as_of) & F.col(LABEL).isNotNull())
     customers = cut_lineage(apply_changes(snapshot, known))
-    dataset = Dataset.prepare(customers)
+    dataset = Dataset.prepare(customers, replace(setup, label=LABEL))
     classifier = fit_on_train(dataset, learner)
     scored = scored_table(classifier, dataset.split("test"))
     test = evaluate(scored).first()
@@ -93,25 +102,30 @@ def retrain_when_due(
     registry: ModelRegistry,
     learner: Learner = BoostedTrees(),
     max_drop_pct: int = 5,
-    today: date | None = None,
+    as_of: date | None = None,
+    watch: str | None = None,
+    setup: Setup = Setup(),
 ) -> DataFrame:
-    """Make up every retraining that has fallen due by ``today``, and return one row per model version.
+    """Make up every retraining that has fallen due by ``as_of``, and return one row per model version.
 
-    The months reviewed are those in which scores were issued, and the first model dates from the first of them.
-    A new version goes to production unless, on its own test customers, its F1 is more than ``max_drop_pct`` percent
-    below the production model's; then it waits in staging. Running the job again adds nothing.
+    The calendar runs from the month of the first arrival in either input up to ``as_of``, by default the last arrival;
+    if there is neither, nothing is due. A drop is a fall of over ``max_drop_pct`` percent in the monthly F1 of the
+    log's model ``watch``, by default the one that issued most scores. A new version goes to production only if it is
+    no worse than the production model on its own test customers; otherwise it waits in staging. A rerun adds nothing.
     """
     spark = snapshot.sparkSession
+    snapshot, feed = with_label(snapshot, setup.label), with_label(feed, setup.label)
     _settle_stages(registry)
     trained = [date.fromisoformat(version["as_of"]) for version in registry.describe() if "as_of" in version]
-    due = due_retrainings(_months_in_service(score_log, snapshot, max_drop_pct), max(trained, default=None))
-    due = [retraining for retraining in due if retraining.as_of <= (today or date.today())]
+    first_arrival, last_arrival = _arrival_span(feed, score_log)
+    as_of, drops = as_of or last_arrival, _drops(score_log, snapshot, watch, max_drop_pct)
+    due = due_retrainings(first_arrival or as_of, as_of, drops, max(trained, default=None)) if as_of else []
     in_production = due and PRODUCTION in registry.stages().values()
     incumbent = registry.load(registry.production_version()) if in_production else None
-    candidates = run_concurrently(spark, lambda retraining: _train_as_of(snapshot, feed, retraining, learner), due)
+    candidates = run_concurrently(spark, lambda each: _train_as_of(snapshot, feed, each, learner, setup), due)
     for model, test_customers, notes in candidates:
         incumbent_f1 = _f1(incumbent, test_customers) if incumbent else None
-        promoted = incumbent is None or notes["test_f1"] >= incumbent_f1 * (1 - max_drop_pct / 100)
+        promoted = incumbent is None or notes["test_f1"] >= incumbent_f1
         registry.register(model, **notes, incumbent_f1=incumbent_f1, promoted=promoted)
         _settle_stages(registry)
         incumbent = model if promoted else incumbent

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
-from holdfast.operators.cleaning import clean
+from holdfast.operators.cleaning import clean, with_label
 from holdfast.operators.encoding import Preprocessing
 from holdfast.operators.profiling import checked
 from holdfast.operators.rebalancing import class_sizes
@@ -22,25 +22,35 @@ VECTOR = "_vector"
 # A fit makes hundreds of passes. Tasks below the first size cost more to schedule than to run.
 _MIN_ROWS_PER_TASK = 10_000
 _MAX_ROWS_PER_TASK = 500_000
+_USUAL_TASKS = 64
 
 
 def feature_vector() -> Column:
     return array_to_vector(F.col("features")).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
 
 
+@dataclass(frozen=True)
+class Setup(SplitShares):
+    """The shares of the splits, the ``seed`` of splitting, rebalancing and folds, and the column to predict."""
+
+    seed: int = DEFAULT_SEED
+    label: str = LABEL
+
+
 @dataclass(frozen=True)
 class Dataset:
     """Every customer as a point with a ``split_name``, and the preprocessing that made the points."""
 
     points: DataFrame
     preprocessing: Preprocessing
+    seed: int
 
     @classmethod
-    def prepare(cls, raw: DataFrame, shares: SplitShares = SplitShares(), seed: int = DEFAULT_SEED) -> Self:
+    def prepare(cls, raw: DataFrame, setup: Setup = Setup()) -> Self:
         """Clean, split and encode a raw customer table. Numbers are scaled by the train rows alone."""
-        customers = stratified_split(clean(checked(raw)), shares, seed)
+        customers = stratified_split(clean(checked(with_label(raw, setup.label))), setup, setup.seed)
         preprocessing = Preprocessing.fit(customers, scale_on=F.col(SPLIT) == "train")
-        return cls(preprocessing.points(customers, SPLIT), preprocessing)
+        return cls(preprocessing.points(customers, SPLIT), preprocessing, setup.seed)
 
     @property
     def spark(self) -> SparkSession:
@@ -59,12 +69,12 @@ class TrainingRows:
 
     @classmethod
     def of(cls, points: DataFrame) -> Self:
-        """Rows are placed and ordered by id, so that seeded row sampling gives the same model on every run."""
+        """The layout follows from the ids alone, so that seeded row sampling gives one model on any cluster."""
         sizes = class_sizes(points)
-        count, cores = sum(sizes.values()), points.sparkSession.sparkContext.defaultParallelism
+        count = sum(sizes.values())
         if not count:
             raise ValueError("There are no rows to train on")
-        tasks = max(math.ceil(count / _MAX_ROWS_PER_TASK), min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)))
+        tasks = max(math.ceil(count / _MAX_ROWS_PER_TASK), min(_USUAL_TASKS, math.ceil(count / _MIN_ROWS_PER_TASK)))
         placed = points.repartition(tasks, "row_id").sortWithinPartitions("row_id")
         # Declaring the classes saves MLlib a pass. It takes two declared classes to mean that label 1 occurs.
         classes = {"type": "nominal", "num_vals": 2 if sizes[1] else 1}

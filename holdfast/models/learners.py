@@ -35,11 +35,6 @@ class Forest:
     weighting: str = "balanced"
     seed: int = DEFAULT_SEED
 
-    @property
-    def cost(self) -> int:
-        """Relative effort of a fit. Trees grow side by side, so it is their nodes that count."""
-        return self.n_trees * 2**self.max_depth
-
     def estimator(self, total_weight: float) -> RandomForestClassifier:
         return RandomForestClassifier(
             numTrees=self.n_trees,
@@ -75,11 +70,6 @@ class BoostedTrees:
     def depth(self) -> int:
         return self.max_depth
 
-    @property
-    def cost(self) -> int:
-        """Relative effort of a fit: it passes over the rows once per level of each tree."""
-        return self.n_trees * self.depth
-
     def estimator(self, total_weight: float) -> GBTClassifier:
         return GBTClassifier(
             maxIter=self.n_trees,

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
@@ -45,7 +45,7 @@ class RunStore:
         points = cut_lineage(curve_points(validation))
         with new_version(self.spark, subfolder(self.root, experiment)) as folder:
             record = {
-                "run_id": uuid.uuid4().hex,
+                "run_id": f"{experiment}:{uuid.uuid4().hex}",
                 "experiment": experiment,
                 "model_type": learner.name,
                 "started_at": datetime.now(UTC).isoformat(),
@@ -75,6 +75,14 @@ class RunStore:
             raise LookupError(f"Experiment {experiment!r} has no runs")
         return self.spark.read.schema(_RUN_FIELDS).parquet(*records)
 
+    def run(self, run_id: str) -> Row:
+        """The row of one run. Its id begins with its experiment."""
+        experiment, _, _ = run_id.rpartition(":")
+        found = experiment and self.runs(experiment).where(F.col("run_id") == run_id).first()
+        if not found:
+            raise LookupError(f"There is no run {run_id!r}")
+        return found
+
     def best_run(self, experiment: str, metric: str = "f1") -> DataFrame:
         runs = self.runs(experiment)
         return runs.join(best_runs(runs, [metric]), "run_id", "semi")

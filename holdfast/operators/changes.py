@@ -30,14 +30,12 @@ def apply_changes(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
     return unchanged.select(*SUBSCRIBER_COLUMNS).unionByName(latest_records(feed).select(*SUBSCRIBER_COLUMNS))
 
 
-def segment_movements(old_scores: DataFrame, new_scores: DataFrame) -> DataFrame:
-    """For each newly scored customer, the scores and segments before and after, and the way that they moved."""
+def segment_movements(rescored: DataFrame) -> DataFrame:
+    """From ``old_score`` and ``score``, the segments before and after and the way that each customer moved."""
     before, after = priority("old_score"), priority("new_score")
     movement = F.when(before.isNull(), "new").when(after < before, "riskier").when(after > before, "safer")
     return (
-        new_scores.selectExpr(KEY, "update_id", "score AS new_score")
-        .join(old_scores.selectExpr(KEY, "score AS old_score"), KEY, "left")
-        .select(KEY, "update_id", "old_score", "new_score")
+        rescored.selectExpr(KEY, "update_id", "old_score", "score AS new_score")
         .withColumns({"old_segment": segment("old_score"), "new_segment": segment("new_score")})
         .withColumn("movement", movement.otherwise("same"))
     )

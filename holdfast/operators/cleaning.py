@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.numbers import finite, indicator, parse_decimal, parse_integer
-from holdfast.schema import LABEL
+from holdfast.schema import INPUTS, KEY, LABEL
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -29,6 +29,19 @@ def churn_label(rows: DataFrame) -> Column:
     return indicator(F.col(LABEL) == "Yes") if _is_text(rows, LABEL) else F.col(LABEL)
 
 
+def with_label(raw: DataFrame, label: str) -> DataFrame:
+    """Put the named column, of 'Yes' and 'No', 1 and 0, or booleans, in the place of the churn label."""
+    if label == LABEL:
+        return raw
+    if label in (KEY, *INPUTS):
+        raise ValueError(f"{label} is the id or an input of the models, so it cannot be their label")
+    require_columns(raw, [label])
+    outcome = F.col(label)
+    if not _is_text(raw, label):
+        outcome = F.when(outcome.cast("int") == 1, "Yes").when(outcome.isNotNull(), "No")
+    return raw.withColumn(LABEL, outcome).drop(label)
+
+
 def clean(raw: DataFrame) -> DataFrame:
     """Give the charges, the counts and the label their numeric types, skipping columns that are absent.
 

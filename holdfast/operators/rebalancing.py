@@ -120,13 +120,25 @@ def mark_tomek_links(points: DataFrame, search: NeighbourSearch = NeighbourSearc
     return marked.selectExpr(*points.columns, "partner_id IS NOT NULL AS dropped", "partner_id")
 
 
-# What each strategy does to the training rows, and how it then weighs them.
+def _oversampled(points: DataFrame, seed: int) -> DataFrame:
+    return smote(points, NeighbourSearch(seed=seed))
+
+
+def _oversampled_without_links(points: DataFrame, seed: int) -> DataFrame:
+    return mark_tomek_links(_oversampled(points, seed), NeighbourSearch(seed=seed)).where("NOT dropped")
+
+
+def _undersampled(points: DataFrame, seed: int) -> DataFrame:
+    return mark_undersample(points, seed, key="row_id").where("kept")
+
+
+# What each strategy does to the training rows, if anything, and how it then weighs them.
 STRATEGIES = {
-    "none": (lambda points: points, "none"),
-    "class_weight": (lambda points: points, "ratio"),
-    "smote": (smote, "none"),
-    "smote_tomek": (lambda points: mark_tomek_links(smote(points)).where("NOT dropped"), "none"),
-    "random_undersample": (lambda points: mark_undersample(points, key="row_id").where("kept"), "none"),
+    "none": (None, "none"),
+    "class_weight": (None, "ratio"),
+    "smote": (_oversampled, "none"),
+    "smote_tomek": (_oversampled_without_links, "none"),
+    "random_undersample": (_undersampled, "none"),
 }
 
 
@@ -135,8 +147,10 @@ def require_strategy(strategy: str) -> None:
         raise ValueError(f"Unknown strategy {strategy!r}; choose from {tuple(STRATEGIES)}")
 
 
-def rebalance(points: DataFrame, strategy: str) -> tuple[DataFrame, str]:
-    """The points to train on under a named strategy, and the weighting to train with."""
+def rebalance(points: DataFrame, strategy: str, seed: int = DEFAULT_SEED) -> tuple[DataFrame, str]:
+    """The points to train on under a named strategy, stored if they are new, and the weighting to train with."""
     require_strategy(strategy)
     resample, weighting = STRATEGIES[strategy]
-    return resample(points).select("row_id", LABEL, "features"), weighting
+    if resample:
+        points = cut_lineage(resample(points, seed).select("row_id", LABEL, "features"))
+    return points, weighting

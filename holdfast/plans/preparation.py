@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.functions.draws import DEFAULT_SEED
 from holdfast.jobs import preparation
 from holdfast.operators import rebalancing, sampling, vocabulary
+from holdfast.operators.cleaning import clean, with_label
 from holdfast.operators.encoding import Preprocessing
 from holdfast.operators.features import tenure_group
 from holdfast.operators.neighbours import NeighbourSearch
@@ -37,10 +38,15 @@ def encode_new_records(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def stratified_split(
-    spark: SparkSession, data_dir: str, shares: SplitShares = SplitShares(), seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    shares: SplitShares = SplitShares(),
+    seed: int = DEFAULT_SEED,
+    label: str = LABEL,
 ) -> DataFrame:
     """Assign customers to train, validation and test sets of exact size and equal churn rate."""
-    return sampling.stratified_split(cleaned_subscribers(spark, data_dir), shares, seed).select(KEY, LABEL, SPLIT)
+    customers = clean(with_label(read_subscribers(spark, data_dir), label))
+    return sampling.stratified_split(customers, shares, seed).select(KEY, LABEL, SPLIT)
 
 
 def prepare_splits(
@@ -49,9 +55,10 @@ def prepare_splits(
     output: str | None = None,
     shares: SplitShares = SplitShares(),
     seed: int = DEFAULT_SEED,
+    label: str = LABEL,
 ) -> DataFrame:
     """Save the three splits as CSV files, read them back and report on the stratification."""
-    raw = read_subscribers(spark, data_dir)
+    raw = with_label(read_subscribers(spark, data_dir), label)
     return preparation.prepare_splits(raw, output or scratch_folder(spark, "splits"), shares, seed)
 
 

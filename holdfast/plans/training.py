@@ -1,17 +1,19 @@
 """Workflows that begin with the raw customer table and train models on it."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.functions.draws import DEFAULT_SEED
-from holdfast.functions.literals import constant_table
+from holdfast.functions.literals import constant_table, each_of
+from holdfast.functions.scores import predicted
 from holdfast.jobs import campaigns, deployment, explaining, training
 from holdfast.jobs.retraining import retrain_when_due
-from holdfast.models.classifier import Classifier
-from holdfast.models.dataset import Dataset, TrainingRows
+from holdfast.models.classifier import Classifier, fit_all, stack_by
+from holdfast.models.dataset import Dataset, Setup, TrainingRows
 from holdfast.models.learners import DEFAULT_LEARNERS, BoostedTrees, Forest, LeafLimitedTrees, Learner, Logistic
-from holdfast.models.registry import DEFAULT_MODEL_NAME, ModelRegistry
+from holdfast.models.registry import DEFAULT_MODEL_NAME, PRODUCTION, ModelRegistry
 from holdfast.models.run_store import DEFAULT_EXPERIMENT, RunStore
 from holdfast.models.tuning import search_space
 from holdfast.operators.changes import latest_records
@@ -19,58 +21,79 @@ from holdfast.operators.economics import Costs
 from holdfast.operators.rebalancing import STRATEGIES, class_sizes
 from holdfast.plans.inputs import subscriber_points
 from holdfast.runtime import scratch_folder
-from holdfast.schema import KEY
+from holdfast.schema import INPUTS, KEY, LABEL, SPLIT
 from holdfast.sources.tables import read_subscribers, read_table
 
 SHORT_SEARCH = 20
 
 
-def _dataset(spark: SparkSession, data_dir: str) -> Dataset:
-    return Dataset.prepare(read_subscribers(spark, data_dir))
+def _dataset(spark: SparkSession, data_dir: str, setup: Setup) -> Dataset:
+    return Dataset.prepare(read_subscribers(spark, data_dir), setup)
 
 
-def _train(spark: SparkSession, data_dir: str, output: str | None, learner: Learner) -> DataFrame:
-    return training.train_and_score(_dataset(spark, data_dir), learner, output or scratch_folder(spark, learner.name))
+def _train(dataset: Dataset, output: str | None, learner: Learner) -> DataFrame:
+    return training.train_and_score(dataset, learner, output or scratch_folder(dataset.spark, learner.name))
 
 
-def _tune(spark: SparkSession, data_dir: str, output: str | None, model_type: str, trials: int, seed: int) -> DataFrame:
-    space = search_space(model_type)
-    return training.tune(_dataset(spark, data_dir), space, output or scratch_folder(spark, "search"), trials, seed)
+def _tune(dataset: Dataset, output: str | None, model_type: str, trials: int, seed: int) -> DataFrame:
+    folder = output or scratch_folder(dataset.spark, "search")
+    return training.tune(dataset, search_space(model_type), folder, trials, seed)
 
 
 def train_logistic(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Logistic = Logistic()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: Logistic = Logistic(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit a class-balanced logistic regression and score every customer."""
-    return _train(spark, data_dir, output, learner)
+    return _train(_dataset(spark, data_dir, setup), output, learner)
 
 
 def train_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Forest = Forest()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: Forest = Forest(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit a class-balanced random forest and score every customer."""
-    return _train(spark, data_dir, output, learner)
+    return _train(_dataset(spark, data_dir, setup), output, learner)
 
 
 def train_boosted_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: BoostedTrees = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: BoostedTrees = BoostedTrees(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit class-weighted boosted trees, the main churn model, and score every customer."""
-    return _train(spark, data_dir, output, learner)
+    return _train(_dataset(spark, data_dir, setup), output, learner)
 
 
 def train_leaf_limited_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: LeafLimitedTrees = LeafLimitedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: LeafLimitedTrees = LeafLimitedTrees(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit compact boosted trees, with few and well-filled leaves, and score every customer."""
-    return _train(spark, data_dir, output, learner)
+    return _train(_dataset(spark, data_dir, setup), output, learner)
 
 
 def train_and_select(
-    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = DEFAULT_LEARNERS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learners: Sequence[Learner] = DEFAULT_LEARNERS,
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit four classifiers, pick the best on validation F1, test it and save it."""
-    return training.train_and_select(_dataset(spark, data_dir), output or scratch_folder(spark, "selection"), learners)
+    folder = output or scratch_folder(spark, "selection")
+    return training.train_and_select(_dataset(spark, data_dir, setup), folder, learners)
 
 
 def compare_rebalancing(
@@ -79,31 +102,47 @@ def compare_rebalancing(
     output: str | None = None,
     strategies: Sequence[str] = tuple(STRATEGIES),
     learner: Learner = BoostedTrees(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit the boosted model under five ways of handling class imbalance and mark the best."""
     folder = output or scratch_folder(spark, "rebalancing")
-    return training.compare_rebalancing(_dataset(spark, data_dir), folder, strategies, learner)
+    return training.compare_rebalancing(_dataset(spark, data_dir, setup), folder, strategies, learner)
 
 
 def tune_boosted_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = SHORT_SEARCH, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trials: int = SHORT_SEARCH,
+    seed: int = DEFAULT_SEED,
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Search the boosted model's settings for the best validation F1, and test and save the winner."""
-    return _tune(spark, data_dir, output, BoostedTrees.name, trials, seed)
+    return _tune(_dataset(spark, data_dir, setup), output, BoostedTrees.name, trials, seed)
 
 
 def tune_leaf_limited_trees(
-    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = SHORT_SEARCH, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trials: int = SHORT_SEARCH,
+    seed: int = DEFAULT_SEED,
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Search the compact boosted model's settings, and test and save the winner."""
-    return _tune(spark, data_dir, output, LeafLimitedTrees.name, trials, seed)
+    return _tune(_dataset(spark, data_dir, setup), output, LeafLimitedTrees.name, trials, seed)
 
 
 def tune_forest(
-    spark: SparkSession, data_dir: str, output: str | None = None, trials: int = SHORT_SEARCH, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trials: int = SHORT_SEARCH,
+    seed: int = DEFAULT_SEED,
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Search the random forest's settings, and test and save the winner."""
-    return _tune(spark, data_dir, output, Forest.name, trials, seed)
+    return _tune(_dataset(spark, data_dir, setup), output, Forest.name, trials, seed)
 
 
 def train_and_calibrate(
@@ -112,10 +151,11 @@ def train_and_calibrate(
     output: str | None = None,
     learner: Learner = BoostedTrees(),
     method: str = "sigmoid",
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit the boosted model and recalibrate it if its validation probabilities are off."""
     folder = output or scratch_folder(spark, "calibration")
-    return training.train_and_calibrate(_dataset(spark, data_dir), folder, learner, method)
+    return training.train_and_calibrate(_dataset(spark, data_dir, setup), folder, learner, method)
 
 
 def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,19 +167,27 @@ def coefficient_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_and_explain(
-    spark: SparkSession, data_dir: str, output: str | None = None, learner: Learner = BoostedTrees()
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learner: Learner = BoostedTrees(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit the boosted model and attribute every customer's score to the 32 features."""
     folder = output or scratch_folder(spark, "explanations")
-    return explaining.train_and_explain(_dataset(spark, data_dir), folder, learner)
+    return explaining.train_and_explain(_dataset(spark, data_dir, setup), folder, learner)
 
 
 def compare_feature_importance(
-    spark: SparkSession, data_dir: str, output: str | None = None, learners: Sequence[Learner] = DEFAULT_LEARNERS
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learners: Sequence[Learner] = DEFAULT_LEARNERS,
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit four classifiers and rank the features by consensus of six importance methods."""
     folder = output or scratch_folder(spark, "importance")
-    return explaining.compare_feature_importance(_dataset(spark, data_dir), folder, learners)
+    return explaining.compare_feature_importance(_dataset(spark, data_dir, setup), folder, learners)
 
 
 def train_and_choose_threshold(
@@ -148,10 +196,11 @@ def train_and_choose_threshold(
     output: str | None = None,
     costs: Costs = Costs(),
     learner: Learner = BoostedTrees(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit the boosted model and find the contact threshold with the highest net savings."""
     folder = output or scratch_folder(spark, "threshold")
-    return campaigns.train_and_choose_threshold(_dataset(spark, data_dir), folder, costs, learner)
+    return campaigns.train_and_choose_threshold(_dataset(spark, data_dir, setup), folder, costs, learner)
 
 
 def train_and_plan_retention(
@@ -160,10 +209,11 @@ def train_and_plan_retention(
     output: str | None = None,
     costs: Costs = Costs(),
     learner: Learner = BoostedTrees(),
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit the boosted model and recommend the segments worth a campaign, within ``costs.budget`` if it is set."""
     raw, folder = read_subscribers(spark, data_dir), output or scratch_folder(spark, "retention")
-    return campaigns.train_and_plan_retention(Dataset.prepare(raw), raw, folder, costs, learner)
+    return campaigns.train_and_plan_retention(Dataset.prepare(raw, setup), raw, folder, costs, learner)
 
 
 def train_and_log_run(
@@ -173,10 +223,11 @@ def train_and_log_run(
     experiment: str = DEFAULT_EXPERIMENT,
     learner: Learner = BoostedTrees(),
     strategy: str = "none",
+    setup: Setup = Setup(),
 ) -> DataFrame:
     """Fit a model, record the run in the store at ``output``, and read back the experiment's best run."""
     store = RunStore(spark, output or scratch_folder(spark, "runs"))
-    deployment.train_and_log_run(_dataset(spark, data_dir), store, experiment, learner, strategy)
+    deployment.train_and_log_run(_dataset(spark, data_dir, setup), store, experiment, learner, strategy)
     settings = "from_json(params, 'n_trees int, max_depth int, learning_rate double') AS settings"
     best = store.best_run(experiment).selectExpr("*", settings)
     return best.selectExpr(
@@ -197,23 +248,60 @@ def promote_and_score(
     output: str | None = None,
     model_name: str = DEFAULT_MODEL_NAME,
     learner: Learner = BoostedTrees(),
+    setup: Setup = Setup(),
+    run_store: str | None = None,
+    run_id: str | None = None,
 ) -> DataFrame:
-    """Make a new model the production version in the store at ``output``, then score the feed with it by name."""
+    """Put a new model, or that of a tracked run, in production at ``output``, then score the feed with it by name."""
+    if (run_store is None) != (run_id is None):
+        raise ValueError("A tracked run is named by run_store and run_id together")
     store = output or scratch_folder(spark, "models")
-    deployment.train_and_promote(_dataset(spark, data_dir), ModelRegistry(spark, store, model_name), learner)
-    records = latest_records(read_table(spark, data_dir, "subscriber_feed"))
     registry = ModelRegistry(spark, store, model_name)
+    if run_id is None:
+        deployment.train_and_promote(_dataset(spark, data_dir, setup), registry, learner)
+    else:
+        deployment.register_run(RunStore(spark, run_store), run_id, registry, PRODUCTION)
+    records = latest_records(read_table(spark, data_dir, "subscriber_feed"))
     return deployment.score_with_production(records, registry, f"{store}/{model_name}/scored", [KEY, "update_id"])
 
 
+def promote_tracked_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    learners: Sequence[Learner] = (Logistic(), BoostedTrees()),
+    setup: Setup = Setup(),
+) -> DataFrame:
+    """Track a run per learner, register their models by run id, promote the best, and score with every version."""
+    folder, dataset = output or scratch_folder(spark, "tracked"), _dataset(spark, data_dir, setup)
+    store, registry = RunStore(spark, f"{folder}/runs"), ModelRegistry(spark, f"{folder}/models")
+    fitted = fit_all(learners, dataset.split("train")).values()
+    run_ids = [deployment.log_fitted(dataset, classifier, store, DEFAULT_EXPERIMENT) for classifier in fitted]
+
+    splits = dataset.points.selectExpr(f"row_id AS {KEY}", SPLIT, LABEL)
+    customers = read_subscribers(spark, data_dir).select(KEY, *INPUTS).join(splits, KEY)
+    notes = "run_id string, model_type string, stage string, logged_f1 double"
+    scores = {}
+    for version in deployment.promote_best_run(store, run_ids, registry):
+        scored = registry.load(version["model_version"])(customers)
+        scores[version["model_version"]] = scored.select(KEY, each_of([version], notes), SPLIT, LABEL, "score")
+    return stack_by("model_version", scores).withColumn("predicted", predicted())
+
+
 def scheduled_retraining(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
     model_name: str = DEFAULT_MODEL_NAME,
     learner: Learner = BoostedTrees(),
+    setup: Setup = Setup(),
+    as_of: date | str | None = None,
+    max_drop_pct: int = 5,
+    watch: str | None = None,
 ) -> DataFrame:
-    """Retrain each quarter and after a drop in accuracy, and version and promote the models at ``output``."""
+    """Retrain each quarter and after a drop in the watched model, and version and promote the models at ``output``."""
     registry = ModelRegistry(spark, output or scratch_folder(spark, "models"), model_name)
     feed, log = (read_table(spark, data_dir, name) for name in ("subscriber_feed", "score_log"))
-    return retrain_when_due(read_subscribers(spark, data_dir), feed, log, registry, learner)
+    day = date.fromisoformat(as_of) if isinstance(as_of, str) else as_of
+    snapshot = read_subscribers(spark, data_dir)
+    return retrain_when_due(snapshot, feed, log, registry, learner, max_drop_pct, day, watch, setup)

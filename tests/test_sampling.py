@@ -5,6 +5,8 @@ import pytest
 from holdfast.operators import sampling
 from holdfast.operators.rebalancing import mark_undersample
 from holdfast.operators.sampling import SplitShares, sample_rows, stratified_folds, stratified_split
+from holdfast.plans import preparation
+from holdfast.sources.tables import read_subscribers
 
 
 def labelled(spark, size, churners, partitions=3):
@@ -79,3 +81,9 @@ def test_sample_has_the_exact_size_and_repeats(spark):
     assert sum(row.churn for row in sample) == pytest.approx(125, abs=30)
     assert set(sample_rows(labelled(spark, 2_000, 500, partitions=8), 500).collect()) == set(sample)
     assert sample_rows(labelled(spark, 7, 2), 500).count() == 7
+
+
+def test_the_row_sample_is_five_hundred_whole_customers(spark, medium_dir):
+    sample = preparation.row_sample(spark, medium_dir)
+    assert sorted(row.draw_no for row in sample.collect()) == list(range(1, 501))
+    assert sample.drop("draw_no").exceptAll(read_subscribers(spark, medium_dir)).isEmpty()

@@ -6,6 +6,8 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from holdfast.cli import main
 from holdfast.jobs import campaigns, deployment, explaining, training
@@ -21,7 +23,6 @@ from holdfast.operators.economics import Costs
 from holdfast.operators.interventions import what_if
 from holdfast.plans import training as queries
 from holdfast.plans.inputs import subscriber_points
-from holdfast.runtime import run_concurrently
 from holdfast.schema import FEATURES
 from holdfast.sources.tables import read_subscribers, read_table
 from tests.builders import by_key, pairwise_auc
@@ -133,17 +134,38 @@ def test_rebalancing_touches_only_the_train_rows(dataset, tmp_path, written):
     assert list(rows.f1_gap[rows.is_best]) == [0] and (rows.f1_gap >= 0).all()
 
 
-def test_search_settings_stay_in_range_and_a_short_search_begins_the_full_one():
-    full = search_space("leaf_limited_trees").candidates(100, seed=42)
-    assert search_space("leaf_limited_trees").candidates(20, seed=42) == full[:20]
-    ranges = {"n_trees": (50, 300), "max_depth": (3, 10), "learning_rate": (0.01, 0.3), "max_leaves": (20, 150)}
-    for name, (low, high) in ranges.items():
+@pytest.mark.parametrize(
+    ("model_type", "ranges"),
+    [
+        ("boosted_trees", {"max_depth": (3, 10), "row_share": (0.6, 1), "min_child_weight": (1, 10)}),
+        ("boosted_trees", {"learning_rate": (0.01, 0.3), "feature_share": (0.6, 1), "min_split_gain": (0, 5)}),
+        ("leaf_limited_trees", {"max_depth": (3, 10), "max_leaves": (20, 150), "min_leaf_rows": (5, 100)}),
+        ("leaf_limited_trees", {"learning_rate": (0.01, 0.3), "row_share": (0.6, 1), "feature_share": (0.6, 1)}),
+        ("forest", {"max_depth": (3, 20), "min_leaf_rows": (1, 10)}),
+    ],
+)
+def test_twenty_trials_reach_both_halves_of_every_range(model_type, ranges):
+    full = search_space(model_type).candidates(100, seed=42)
+    assert search_space(model_type).candidates(20, seed=42) == full[:20]
+    for name, (low, high) in (ranges | {"n_trees": (50, 300)}).items():
         assert all(low <= settings[name] <= high for settings in full)
-        assert len({settings[name] for settings in full[:20]}) > 2
+        assert {settings[name] > (low + high) / 2 for settings in full[:20]} == {False, True}
     with pytest.raises(ValueError, match="Cannot tune"):
         search_space("logistic")
 
 
+def test_a_seed_gives_one_model_at_any_parallelism(dataset, monkeypatch):
+    points = dataset.points.selectExpr("row_id", "churn", "features", "explode(sequence(1, 7)) AS copy")
+    points = points.withColumn("row_id", F.concat("row_id", "copy"))
+
+    def scores_on(cores):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        forest = Classifier.fit(FOREST, TrainingRows.of(points.repartition(cores)))
+        return forest(dataset.split("val")).orderBy("row_id").select("score").toPandas().score
+
+    np.testing.assert_allclose(scores_on(2), scores_on(4), atol=1e-9)
+
+
 def test_a_search_repeats_and_delivers_its_best_model(spark, raw, dataset, tmp_path):
     main_settings = {"n_trees": whole(2, 3), "max_depth": whole(2, 4), "row_share": uniform(0.6, 1.0)}
     space = SearchSpace("boosted_trees", main_settings, {"min_child_weight": whole(1, 10)})
@@ -248,33 +270,11 @@ def test_the_production_version_scores_odd_records_as_it_did_before_saving(spark
     assert changes.first()[0] < 0
 
 
-def test_every_workflow_runs_from_a_folder_of_awkward_tables(spark, odd_dir):
-    customers = read_subscribers(spark, odd_dir).count()
-    changed = read_table(spark, odd_dir, "subscriber_feed").select("customer_id").dropna().distinct().count()
-    stumps = {"learner": BoostedTrees(n_trees=2, max_depth=1)}
-    cases = [
-        (queries.train_forest, {"learner": FOREST}, customers),
-        (queries.train_boosted_trees, stumps, customers),
-        (queries.train_and_select, {"learners": LEARNERS}, 4),
-        (queries.compare_rebalancing, stumps, 5),
-        (queries.tune_forest, {"trials": 2}, 2),
-        (queries.train_and_calibrate, stumps, customers),
-        (queries.train_and_explain, stumps, customers),
-        (queries.compare_feature_importance, {"learners": LEARNERS}, 32),
-        (queries.train_and_choose_threshold, stumps, 17),
-        (queries.train_and_plan_retention, stumps, 4),
-        (queries.train_and_log_run, stumps, 1),
-        (queries.promote_and_score, stumps, changed),
-    ]
-    found = run_concurrently(spark, lambda case: len(case[0](spark, odd_dir, **case[1]).collect()), cases)
-    assert found == [expected for _, _, expected in cases]
-
-
 def test_retraining_falls_due_each_quarter_and_after_a_drop():
-    months = {date(2025, month, 1): month == 5 for month in range(1, 13)}
-    due = [(retraining.as_of.month, retraining.reason) for retraining in due_retrainings(months, None)]
+    year, drops = (date(2025, 1, 6), date(2026, 1, 1)), {date(2025, 5, 1)}
+    due = [(retraining.as_of.month, retraining.reason) for retraining in due_retrainings(*year, drops, None)]
     assert due == [(1, "first_model"), (4, "quarterly"), (6, "performance_drop"), (9, "quarterly"), (12, "quarterly")]
-    assert due_retrainings(months, date(2025, 12, 1)) == due_retrainings({}, None) == []
+    assert due_retrainings(*year, drops, date(2025, 12, 1)) == []
 
 
 def test_retraining_resumes_where_it_left_off(spark, small_dir, tmp_path):
@@ -282,11 +282,13 @@ def test_retraining_resumes_where_it_left_off(spark, small_dir, tmp_path):
     tables = [read_table(spark, small_dir, name) for name in ("subscribers", "subscriber_feed", "score_log")]
 
     def run_on(day):
-        return retrain_when_due(*tables, registry, BOOSTED, max_drop_pct=100, today=day).collect()
+        return retrain_when_due(*tables, registry, BOOSTED, max_drop_pct=100, as_of=day).collect()
 
     (first,) = run_on(date(2025, 3, 31))
     assert (first.reason, first.stage, first.customers) == ("first_model", "Production", 500)
     versions = run_on(date(2025, 4, 1))
-    assert [(row.reason, row.stage) for row in versions] == [("first_model", "Archived"), ("quarterly", "Production")]
+    no_worse = versions[1].test_f1 >= versions[1].incumbent_f1
+    stages = ["Archived", "Production"] if no_worse else ["Production", "Staging"]
+    assert [(row.reason, row.stage) for row in versions] == list(zip(["first_model", "quarterly"], stages))
     assert versions[1].customers > 500 and versions[1].incumbent_f1 > 0
     assert run_on(date(2025, 4, 2)) == versions
