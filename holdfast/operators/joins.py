@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.runtime import cut_lineage, shuffle_partitions
@@ -16,16 +16,29 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
-def salted_join(many: DataFrame, one: DataFrame, key: str, spread_by: Column | str, how: str = "inner") -> DataFrame:
+def salt_count(spark: SparkSession) -> int:
+    """Over how many tasks a hot key is dealt. A key is hot if it holds more than one such share of a table."""
+    return max(2, min(shuffle_partitions(spark), _MAX_SALTS))
+
+
+def salted_join(
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    spread_by: Column | str,
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Join ``many`` to a table with one row per ``key``; ``how`` is inner, left, semi or anti.
 
-    A bounded sketch finds the keys that hold more than one task's share of ``many``. Their rows are dealt out
-    by a hash of ``spread_by``, and only their partners in ``one`` are replicated. Spark remains free to
-    broadcast ``one`` when it measures it as small.
+    The rows of hot keys are dealt out by a hash of ``spread_by``, and only their partners in ``one`` are replicated.
+    A caller who has counts passes the ``xxhash64`` of the ``hot`` keys, and no job is started. Otherwise a bounded
+    sketch finds them in one more pass over the keys, so ``many`` should then be a stored table.
     """
-    salts = max(2, min(shuffle_partitions(many.sparkSession), _MAX_SALTS))
-    fingerprint = F.xxhash64(key)
-    is_hot = fingerprint.isin(many.select(fingerprint.alias("key")).freqItems(["key"], 1 / salts).first()[0])
+    salts, fingerprint = salt_count(many.sparkSession), F.xxhash64(key)
+    if hot is None:
+        hot = many.select(fingerprint.alias("key")).freqItems(["key"], 1 / salts).first()[0]
+    is_hot = fingerprint.isin(list(hot))
     dealt = many.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
     replicated = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
     return dealt.join(replicated, [key, "_salt"], how).drop("_salt")
@@ -46,16 +59,6 @@ def lookup_join(
     return salted_join(many, one, key, spread_by, how)
 
 
-def narrowed_to(rows: DataFrame, partner: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Ahead of a join to a stored ``partner``, drop the rows without a match if a broadcast of its keys can tell.
-
-    A small batch then costs a scan of a large table but no shuffle of it. Otherwise ``rows`` are left as they are.
-    """
-    if partner.count() > BROADCAST_ROWS:
-        return rows
-    return rows.join(F.broadcast(partner.select(*key)), list(key), "semi")
-
-
 def join_group_values(rows: DataFrame, values: DataFrame, by: Sequence[str], size: int | None = None) -> DataFrame:
     """Give each row the columns of its group's single row in ``values``. Null is a group like any other."""
     if not by:

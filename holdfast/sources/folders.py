@@ -88,24 +88,37 @@ def version_number(folder: str) -> int:
     return int(re.findall(rf"/{VERSION}=(\d+)", folder)[-1])
 
 
-def versions(spark: SparkSession, root: str, marker: str = _COMPLETE) -> list[int]:
-    """The numbers of the complete versions, or of those that carry another marker, in ascending order."""
-    storage, pattern = _locate(spark, f"{root}/{VERSION}=*/{marker}")
-    return sorted(version_number(found.getPath().toString()) for found in storage.globStatus(pattern) or ())
+def _begun_versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of all version folders, ascending, from a single listing."""
+    storage, location = _locate(spark, root)
+    if not storage.exists(location):
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(storage.listStatus(location))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return sorted(map(int, re.findall(rf"/{VERSION}=(\d+)[,}}]", listing)))
+
+
+def _is_complete(spark: SparkSession, root: str, number: int) -> bool:
+    return exists(spark, f"{version_folder(root, number)}/{_COMPLETE}")
+
+
+def versions(spark: SparkSession, root: str) -> list[int]:
+    """The numbers of the complete versions, in ascending order."""
+    return [number for number in _begun_versions(spark, root) if _is_complete(spark, root, number)]
 
 
 def latest_version(spark: SparkSession, root: str) -> str:
     """The folder that holds the newest complete output under ``root``."""
-    complete = versions(spark, root)
-    if not complete:
-        raise FileNotFoundError(f"No complete output under {root}")
-    return version_folder(root, complete[-1])
+    for number in reversed(_begun_versions(spark, root)):
+        if _is_complete(spark, root, number):
+            return version_folder(root, number)
+    raise FileNotFoundError(f"No complete output under {root}")
 
 
 @contextmanager
 def new_version(spark: SparkSession, root: str) -> Iterator[str]:
     """Yield an unused folder under ``root`` and mark it complete if the block succeeds."""
-    number = max(versions(spark, root, _CLAIMED), default=0) + 1
+    number = max(_begun_versions(spark, root), default=0) + 1
     while not mark(spark, version_folder(root, number), _CLAIMED):
         number += 1
     yield version_folder(root, number)

@@ -1,45 +1,96 @@
-"""Parquet tables that grow by atomic steps. Each has one writer at a time and any number of readers."""
+"""Parquet tables that grow by atomic steps. Each has one writer at a time and any number of readers.
 
+A write adds a version that holds only its own rows, and lists the versions that then make up the table. Whenever
+several of the newest are of like size they are merged, so a row is rewritten a few times in its life and a reader
+opens few folders. Versions that the newest list does not name may be expired.
+"""
+
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
-from holdfast.operators.joins import lookup_join, narrowed_to
+from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import latest_per_key
-from holdfast.runtime import cut_lineage
-from holdfast.sources.folders import VERSION, mark, new_version, size_in_bytes, version_folder, versions
-
-_SNAPSHOT = "_SNAPSHOT"
-_MAX_CHANGE_SETS = 100
+from holdfast.sources.folders import (
+    VERSION,
+    latest_version,
+    new_version,
+    read_json,
+    size_in_bytes,
+    version_folder,
+    version_number,
+    write_json,
+)
+
+MERGE_AT = 8
+
+_PARTS = "_parts.json"
 _MAX_NAMED_PARTITIONS = 1_000
 
 
-def _read_versions(spark: SparkSession, root: str, schema: str, numbers: Sequence[int]) -> DataFrame:
-    versioned = f"{schema}, {VERSION} int"
-    if not numbers:
-        return constant_table(spark, [], versioned).limit(0)
-    folders = [version_folder(root, number) for number in numbers]
-    return spark.read.schema(versioned).option("basePath", root).parquet(*folders)
-
-
 @dataclass(frozen=True)
-class AppendTable:
-    """Rows that are only ever added. ``partition_by`` may name the schema's last column."""
-
+class _StoredTable(ABC):
     spark: SparkSession
     root: str
     schema: str
-    partition_by: str | None = None
+
+    def parts(self) -> dict[int, int]:
+        """The versions that make up the table, oldest first, with their sizes in bytes."""
+        try:
+            listed = read_json(self.spark, f"{latest_version(self.spark, self.root)}/{_PARTS}")
+        except FileNotFoundError:
+            return {}
+        return {int(number): size for number, size in listed.items()}
 
     def exists(self) -> bool:
-        return bool(versions(self.spark, self.root))
+        return bool(self.parts())
+
+    def compact(self) -> None:
+        """Merge the whole table into one version."""
+        self._commit(self._merged(list(self.parts())), {})
+
+    @abstractmethod
+    def _merged(self, numbers: Sequence[int]) -> DataFrame:
+        """Rows that can stand for these consecutive versions."""
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
+
+    def _rows_of(self, numbers: Sequence[int]) -> DataFrame:
+        versioned = f"{self.schema}, {VERSION} int"
+        if not numbers:
+            return constant_table(self.spark, [], versioned).limit(0)
+        folders = [version_folder(self.root, number) for number in numbers]
+        return self.spark.read.schema(versioned).option("basePath", self.root).parquet(*folders)
+
+    def _commit(self, rows: DataFrame, earlier: dict[int, int]) -> dict[int, int]:
+        with new_version(self.spark, self.root) as folder:
+            self._writer(rows).mode("append").parquet(folder)
+            parts = earlier | {version_number(folder): size_in_bytes(self.spark, folder)}
+            write_json(self.spark, f"{folder}/{_PARTS}", parts)
+        return parts
+
+    def _add(self, rows: DataFrame) -> None:
+        numbers, sizes = zip(*self._commit(rows, self.parts()).items())
+        for first in range(len(sizes) - MERGE_AT + 1):
+            if sizes[first] <= sum(sizes[first + 1 :]):
+                self._commit(self._merged(numbers[first:]), dict(zip(numbers[:first], sizes)))
+                return
+
+
+@dataclass(frozen=True)
+class AppendTable(_StoredTable):
+    """Rows that are only ever added, partitioned by the schema's last column, which ``partition_by`` names."""
+
+    partition_by: str
 
     def read(self, partitions: Sequence[object] | None = None) -> DataFrame:
         """All rows, or those of the named partitions."""
-        rows = _read_versions(self.spark, self.root, self.schema, versions(self.spark, self.root)).drop(VERSION)
+        rows = self._rows_of(list(self.parts())).drop(VERSION)
         return rows if partitions is None else rows.where(F.col(self.partition_by).isin(list(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> list[object] | None:
@@ -56,75 +107,46 @@ class AppendTable:
         return lookup_join(rows, seen, identity, F.struct(*rows.columns), "anti")
 
     def append(self, rows: DataFrame) -> None:
-        with new_version(self.spark, self.root) as folder:
-            rows.write.parquet(folder, mode="append", partitionBy=self.partition_by)
+        self._add(rows)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.partitionBy(self.partition_by)
+
+    def _merged(self, numbers: Sequence[int]) -> DataFrame:
+        return self._rows_of(numbers).drop(VERSION).hint("rebalance", self.partition_by)
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """One row per key, kept as a snapshot and the change sets written since.
+class KeyedTable(_StoredTable):
+    """One row per key. An upsert reads nothing; which of a key's rows stands is settled when reading or merging.
 
-    An upsert writes only its own rows. Change sets are folded into a new snapshot once they are as large as
-    the old one, so that a row is rewritten a few times in all and not with every batch. If ``newer_by`` names
-    columns, a row replaces only a stored row that sorts before it; otherwise the last write wins.
+    If ``newer_by`` names columns, it is the row that sorts last by them; otherwise the last write wins.
     """
 
-    spark: SparkSession
-    root: str
-    schema: str
     key: Sequence[str]
     newer_by: Sequence[str] = ()
 
-    def _live_versions(self) -> list[int]:
-        complete = versions(self.spark, self.root)
-        start = max(set(versions(self.spark, self.root, _SNAPSHOT)) & set(complete), default=0)
-        return [number for number in complete if number >= start]
+    def read(self) -> DataFrame:
+        return self._merged(list(self.parts()))
 
-    def exists(self) -> bool:
-        return bool(versions(self.spark, self.root))
-
-    def read(self, *columns: str) -> DataFrame:
-        """The current rows; if ``columns`` are named, only those and the key."""
-        live = self._live_versions()
-        snapshot, changes = (_read_versions(self.spark, self.root, self.schema, part) for part in (live[:1], live[1:]))
-        wanted = [*self.key, *columns] if columns else snapshot.drop(VERSION).columns
-        if len(live) <= 1:
-            return snapshot.select(*wanted)
-        unchanged = snapshot.join(changes, list(self.key), "anti").select(*wanted)
-        if len(live) > 2:
-            changes = latest_per_key(changes.select(*wanted, VERSION), self.key, [VERSION])
-        return unchanged.unionByName(changes.select(*wanted))
+    def read_unsettled(self) -> DataFrame:
+        """The current rows among some that they have replaced, for a reader who will take the newest anyway."""
+        return self._rows_of(list(self.parts())).drop(VERSION)
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a table that does not exist yet with ``rows``, whose keys are unique. An existing one is left alone."""
         if not self.exists():
-            self._write(rows, snapshot=True)
+            self._add(rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows; doing so twice changes nothing. Without ``newer_by``, keys must be unique."""
-        started = self.exists()
-        if self.newer_by:
-            rows = latest_per_key(rows, self.key, self.newer_by)
-        if self.newer_by and started:
-            rows = cut_lineage(rows)
-            stored = narrowed_to(self.read(*self.newer_by), rows, self.key)
-            stored = stored.select(*self.key, F.struct(*self.newer_by).alias("_stored"))
-            is_newer = F.coalesce(F.struct(*self.newer_by) > F.col("_stored"), F.lit(True))
-            rows = rows.join(stored, list(self.key), "left").where(is_newer).drop("_stored")
-        self._write(rows, snapshot=not started)
-        if started and self._needs_compaction():
-            self.compact()
-
-    def compact(self) -> None:
-        """Write the current rows as a new snapshot. Earlier versions are no longer read and may be expired."""
-        self._write(self.read(), snapshot=True)
-
-    def _needs_compaction(self) -> bool:
-        snapshot, *changes = (size_in_bytes(self.spark, version_folder(self.root, n)) for n in self._live_versions())
-        return len(changes) > 1 and (sum(changes) > snapshot or len(changes) > _MAX_CHANGE_SETS)
-
-    def _write(self, rows: DataFrame, *, snapshot: bool) -> None:
-        with new_version(self.spark, self.root) as folder:
-            rows.write.mode("append").parquet(folder)
-            if snapshot:
-                mark(self.spark, folder, _SNAPSHOT)
+        self._add(latest_per_key(rows, self.key, self.newer_by) if self.newer_by else rows)
+
+    def _merged(self, numbers: Sequence[int]) -> DataFrame:
+        oldest, changes, key = self._rows_of(numbers[:1]), self._rows_of(numbers[1:]), list(self.key)
+        if len(numbers) <= 1:
+            return oldest.drop(VERSION)
+        # The oldest version is as a rule the largest, and it is not shuffled if the changed keys can be broadcast.
+        contested = oldest.join(changes, key, "semi").unionByName(changes)
+        settled = latest_per_key(contested, key, [*self.newer_by, VERSION])
+        return oldest.join(changes, key, "anti").unionByName(settled).select(*oldest.drop(VERSION).columns)

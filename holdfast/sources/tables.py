@@ -10,6 +10,8 @@ from holdfast.sources.folders import exists, is_folder, new_version, require_pat
 
 # Bounds the work of one micro-batch, and so the work that a stop can lose.
 BYTES_PER_BATCH = 256 * 2**30
+# By default Spark skips, without a word, a file dated over a week before the newest that it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -57,11 +59,12 @@ def stream_files(
     files_per_batch: int | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read a file, or the files that arrive in a folder, as a stream with a declared schema."""
+    """Read a file, or the files that arrive in a folder, however old, as a stream with a declared schema."""
     require_path(spark, path)
     pattern = re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
     if not is_folder(spark, path):
         # The file source takes folders and patterns only, so a lone file is named by a pattern.
         pattern = f"{pattern[:-1]}[{pattern[-1]}]"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
-    return spark.readStream.format(file_format).schema(schema).options(**limit, **options).load(pattern)
+    reader = spark.readStream.format(file_format).schema(schema)
+    return reader.options(maxFileAge=_ANY_FILE_AGE, **limit, **options).load(pattern)

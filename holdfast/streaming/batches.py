@@ -11,10 +11,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from holdfast.runtime import temporary_results
+
 
 def _writer(stream: DataFrame, process: Callable[[DataFrame], None], store: str) -> DataStreamWriter:
-    writer = stream.writeStream.foreachBatch(lambda batch, _: process(batch))
-    return writer.option("checkpointLocation", f"{store}/progress")
+    def process_and_tidy(batch: DataFrame, _: int) -> None:
+        with temporary_results(batch.sparkSession):
+            process(batch)
+
+    return stream.writeStream.foreachBatch(process_and_tidy).option("checkpointLocation", f"{store}/progress")
 
 
 def drain(stream: DataFrame, process: Callable[[DataFrame], None], store: str) -> None:

@@ -44,11 +44,13 @@ class ExportLoader:
         drain(export_files, self.load_bodies, f"{self.store}/from_table")
 
     def load_folder(self, folder: str, files_per_batch: int | None = None) -> None:
-        """Load the ``*.csv`` files, of any size, that have arrived in a folder or its subfolders."""
+        """Load the ``*.csv`` files, of any size and in either case, that have arrived in a folder or its subfolders."""
 
         def load(located: DataFrame) -> None:
             self._lines.append(exports.parse_lines(self._not_loaded(exports.lines_of_files(located))))
 
-        options = {"file_format": "text", "lineSep": "\n", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-        text = stream_files(self.spark, folder, "value string", files_per_batch=files_per_batch, **options)
+        options = {"lineSep": "\n", "pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": "true"}
+        text = stream_files(
+            self.spark, folder, "value string", file_format="text", files_per_batch=files_per_batch, **options
+        )
         drain(exports.locate_lines(text), load, f"{self.store}/from_folder")

@@ -12,6 +12,7 @@ from holdfast.operators.joins import lookup_join
 from holdfast.operators.monitoring import issued_scores, weekly_segments
 from holdfast.operators.ordering import latest_per_key, with_previous
 from holdfast.operators.segments import SCORE_ORDER, valid_scores
+from holdfast.runtime import cut_lineage
 from holdfast.schema import KEY
 from holdfast.sources.stored_tables import AppendTable, KeyedTable
 from holdfast.streaming.batches import StreamJob
@@ -35,24 +36,39 @@ class CurrentRisk(StreamJob):
 class WeeklySegments(StreamJob):
     """Each model's scores per week and segment.
 
-    The weeks that a batch touches are recounted from the stored scores, not added to. That revises a week when
-    a score arrives late, and makes a batch safe to repeat after a stop between the two writes.
+    The ids of a batch's new scores and their subtotals are committed together, so no score is counted twice. The
+    weeks that the batch touches are then added up from the subtotals, which revises a week when a score arrives late.
     """
 
+    _WEEKLY = "model_name string, week_start date, segment string, n_scores bigint, mean_score double, n_late bigint"
+    _SUBTOTALS = "subtotals"
+
     @property
-    def scores(self) -> AppendTable:
-        schema = "score_id bigint, model_name string, score double, scored_at timestamp, logged_at timestamp"
-        return AppendTable(self.spark, f"{self.store}/scores", f"{schema}, week_start date", partition_by="week_start")
+    def ledger(self) -> AppendTable:
+        """Subtotals on one shelf, and ids on that of their week of arrival, on which copies of a score agree."""
+        schema = f"score_id bigint, {self._WEEKLY}, shelf string"
+        return AppendTable(self.spark, f"{self.store}/ledger", schema, partition_by="shelf")
 
     @property
     def table(self) -> KeyedTable:
-        schema = "model_name string, week_start date, segment string, n_scores bigint, mean_score double, n_late bigint"
-        return KeyedTable(self.spark, f"{self.store}/weekly", schema, ["model_name", "week_start", "segment"])
+        return KeyedTable(self.spark, f"{self.store}/weekly", self._WEEKLY, ["model_name", "week_start", "segment"])
 
     def process(self, batch: DataFrame) -> None:
-        weeks = self.scores.partitions_of(batch.select(week_start("scored_at").alias("week_start")))
-        self.scores.append(self.scores.unseen(issued_scores(batch, "scored_at", "logged_at"), "score_id", weeks))
-        self.table.upsert(weekly_segments(self.scores.read(weeks)))
+        shelf = week_start("logged_at").cast("string")
+        arrived = issued_scores(batch, "scored_at", "logged_at").withColumn("shelf", shelf)
+        fresh = self.ledger.unseen(arrived, "score_id", self.ledger.partitions_of(batch.select(shelf.alias("shelf"))))
+        subtotals = weekly_segments(fresh).withColumn("shelf", F.lit(self._SUBTOTALS))
+        self.ledger.append(fresh.select("score_id", "shelf").unionByName(subtotals, allowMissingColumns=True))
+
+        weeks = batch.select(week_start("scored_at").alias("week_start")).distinct()
+        touched = self.ledger.read([self._SUBTOTALS]).join(weeks, "week_start", "semi")
+        self.table.upsert(
+            touched.groupBy(*self.table.key).agg(
+                F.expr("sum(n_scores) AS n_scores"),
+                F.expr("sum(mean_score * n_scores) / sum(n_scores) AS mean_score"),
+                F.expr("sum(n_late) AS n_late"),
+            )
+        )
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -62,7 +78,8 @@ class CriticalAlerts(StreamJob):
     """An alert for each score that takes a customer into the Critical segment, in the order of scoring.
 
     A late score can come between two earlier arrivals, and so raise, change or withdraw an alert. Each batch
-    therefore judges again its customers' scores from their earliest new one onwards.
+    therefore judges again its customers' scores from their earliest new one onwards. It reads the months that it
+    touches and later ones; of the time before, it needs only each customer's last score of a month.
     """
 
     _SCORE_FIELDS = f"score_id bigint, {KEY} string, scored_at timestamp, score double"
@@ -71,6 +88,10 @@ class CriticalAlerts(StreamJob):
     def scores(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.store}/scores", f"{self._SCORE_FIELDS}, month date", "month")
 
+    @property
+    def month_ends(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.store}/month_ends", self.scores.schema, [KEY, "month"], SCORE_ORDER)
+
     @property
     def table(self) -> KeyedTable:
         schema = f"{self._SCORE_FIELDS}, previous_score double, is_alert boolean"
@@ -80,7 +101,10 @@ class CriticalAlerts(StreamJob):
         columns = ("score_id", KEY, "scored_at", "score")
         arrived = valid_scores(batch).select(*columns, month_start("scored_at").alias("month"))
         months, has_history = self.scores.partitions_of(arrived), self.scores.exists()
+        if months == []:
+            return
         self.scores.append(self.scores.unseen(arrived.distinct(), "score_id", months))
+        self.month_ends.upsert(arrived)
         if has_history:
             in_question = self._around(arrived, months)
         else:
@@ -94,11 +118,14 @@ class CriticalAlerts(StreamJob):
 
     def _around(self, arrived: DataFrame, months: Sequence[date] | None) -> DataFrame:
         """The stored scores that are ``affected`` by a batch, and each customer's last one before those."""
+        history = self.scores.read()
+        if months:
+            before = self.month_ends.read_unsettled().where(F.col("month") < min(months))
+            history = history.where(F.col("month") >= min(months)).unionByName(before)
         earliest = arrived.groupBy(KEY).agg(F.min("scored_at").alias("since"))
-        history = lookup_join(self.scores.read(), earliest, KEY, "score_id")
-        history = history.selectExpr("* EXCEPT (since)", "scored_at >= since AS affected")
-        recent = history.where(F.col("month") >= min(months)) if months else history
-        return recent.where("affected").unionByName(latest_per_key(history.where("NOT affected"), [KEY], SCORE_ORDER))
+        own = lookup_join(history, earliest, KEY, "score_id")
+        own = cut_lineage(own.selectExpr("* EXCEPT (since)", "scored_at >= since AS affected"))
+        return own.where("affected").unionByName(latest_per_key(own.where("NOT affected"), [KEY], SCORE_ORDER))
 
     def result(self) -> DataFrame:
         return self.table.read().where("is_alert").drop("is_alert")

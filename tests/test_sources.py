@@ -8,11 +8,12 @@ from holdfast.jobs.preparation import prepare_splits
 from holdfast.operators.features import engineer_features
 from holdfast.operators.sampling import stratified_split
 from holdfast.plans.inputs import cleaned_subscribers
-from holdfast.runtime import collect_bounded, scratch_folder
+from holdfast.runtime import collect_bounded, cut_lineage, keep, scratch_folder, temporary_results
+from holdfast.sources import stored_tables
 from holdfast.sources.csv_files import read_customer_csv, read_splits
 from holdfast.sources.exports import lines_of_bodies, parse_lines
-from holdfast.sources.folders import latest_version, new_version, subfolder, versions
-from holdfast.sources.stored_tables import KeyedTable
+from holdfast.sources.folders import exists, latest_version, new_version, subfolder, versions
+from holdfast.sources.stored_tables import AppendTable, KeyedTable
 from holdfast.sources.tables import read_subscribers
 from tests.builders import by_key, frame
 
@@ -89,6 +90,24 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, tmp_path):
     assert sorted(map(tuple, snapshot.collect())) == sorted(expected.values())
 
 
+def test_small_appends_are_merged_without_rewriting_the_large_first_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MERGE_AT", 3)
+    table = AppendTable(spark, str(tmp_path), "id bigint, kind bigint", "kind")
+    for start, stop in [(-50_000, 0), *((n, n + 1) for n in range(6))]:
+        table.append(spark.range(start, stop).selectExpr("id", "pmod(id, 2) AS kind"))
+    assert len(table.parts()) == 2 and min(table.parts()) == 1
+    assert table.read().selectExpr("count(*)", "count(DISTINCT id)").first() == (50_006, 50_006)
+    assert table.read([1]).count() == 25_003
+
+
+def test_temporary_results_go_and_kept_ones_stay(spark):
+    with temporary_results(spark):
+        passing = cut_lineage(spark.range(3))
+        kept = keep(passing.where("id > 0"), "trial")
+    assert kept.count() == 2
+    assert not any(exists(spark, file) for file in passing.inputFiles())
+
+
 def test_scratch_output_goes_to_the_shared_folder_of_the_session(spark):
     assert scratch_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
 

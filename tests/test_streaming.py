@@ -1,24 +1,41 @@
 """Streams end at the batch answer, whatever the order of arrival, the repeats and the stops."""
 
+import os
 import random
+import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from holdfast.jobs.deployment import score_table
+from holdfast.jobs.deployment import rescore_changed, score_table
 from holdfast.plans import customers, customers_sql, explanations, updates, updates_sql
 from holdfast.plans.catalog import QUERIES
 from holdfast.schema import SCORE_LOG_SCHEMA
 from holdfast.sources import folders
-from holdfast.sources.tables import stream_files
+from holdfast.sources.tables import read_table, stream_files
 from holdfast.streaming.feed import CustomerTable
 from holdfast.streaming.ingest import ExportLoader
-from holdfast.streaming.score_log import CriticalAlerts, CurrentRisk
+from holdfast.streaming.score_log import CriticalAlerts, CurrentRisk, WeeklySegments
 from tests.builders import by_key, frame, logged_score, write_parquet
 from tests.sql_comparison import assert_same_rows, run_sql
 
 
+def backdate(path):
+    """Date a file 30 days back, as a backfill or a copy that keeps times does."""
+    os.utime(path, (time.time() - 30 * 86_400,) * 2)
+
+
+def spoil(folder):
+    """Corrupt a stored table's files on purpose, so that a job that reads them fails."""
+    files = list(folder.rglob("*.parquet"))
+    assert files
+    for file in files:
+        file.write_bytes(b"not to be read")
+
+
 def stop_before_commit(monkeypatch, table):
     """Fail once a table's files are written but before they are marked complete."""
     mark = folders.mark
@@ -43,7 +60,7 @@ def stop_before_commit(monkeypatch, table):
     ],
     ids=lambda value: value if value in QUERIES else "",
 )
-def test_shuffled_repeated_and_interrupted_deliveries(spark, odd_dir, tmp_path, name, source, last_written, statement):
+def test_late_repeated_and_interrupted_deliveries(spark, odd_dir, tmp_path, name, source, last_written, statement):
     data, store = tmp_path / "data", str(tmp_path / "store")
     inbox = data / f"{source}.parquet"
     inbox.mkdir(parents=True)
@@ -59,6 +76,7 @@ def test_shuffled_repeated_and_interrupted_deliveries(spark, odd_dir, tmp_path,
         stop_before_commit(monkeypatch, last_written)
         QUERIES[name](spark, str(data), store)
     pq.write_table(rows.take(order[2::3] + order[1::6]), inbox / "third.parquet")
+    backdate(inbox / "third.parquet")
     assert_same_rows(QUERIES[name](spark, str(data), store).toArrow(), run_sql(statement, odd_dir))
 
 
@@ -74,6 +92,44 @@ def test_a_late_score_withdraws_changes_and_restores_an_alert(spark, tmp_path):
     assert deliver((7, 0.3), (3, 0.2)) == {5: 0.2, 9: 0.3}
 
 
+@pytest.mark.parametrize(
+    ("kind", "history"),
+    [
+        (CurrentRisk, "current_risk/version=1"),
+        (CriticalAlerts, "scores/version=1"),
+        (WeeklySegments, "ledger/version=1/shelf=2025-01-06"),
+    ],
+)
+def test_a_batch_does_not_read_unrelated_history(spark, tmp_path, kind, history):
+    job = kind(spark, str(tmp_path))
+    job.process(frame(spark, [logged_score(1, "c", 0.3, 0), logged_score(2, "c", 0.1, 1)], SCORE_LOG_SCHEMA))
+    spoil(tmp_path / history)
+    late = logged_score(4, None, 0.1, 2, delay=2_000)
+    job.process(frame(spark, [logged_score(3, "c", 0.9, 2_000), late], SCORE_LOG_SCHEMA))
+    if kind is CriticalAlerts:
+        assert [(row.score_id, row.previous_score) for row in job.result().collect()] == [(3, 0.1)]
+    if kind is WeeklySegments:
+        assert job.result().where("segment = 'Safe'").select("n_scores", "n_late").collect() == [(2, 1)]
+
+
+def test_a_stream_leaves_nothing_in_the_shared_folder(spark, odd_dir, tmp_path):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {path for path in shared.rglob("*") if path.is_file()}
+    updates.stream_critical_alerts(spark, odd_dir, str(tmp_path))
+    assert {path for path in shared.rglob("*") if path.is_file()} <= before
+
+
+def test_an_old_file_with_an_upper_case_ending_is_loaded(spark, tmp_path):
+    inbox, loader = tmp_path / "inbox", ExportLoader(spark, str(tmp_path / "store"))
+    inbox.mkdir()
+    (inbox / "first.csv").write_text("customer_id\na\n")
+    loader.load_folder(str(inbox))
+    (inbox / "second.CSV").write_text("customer_id\nb\n")
+    backdate(inbox / "second.CSV")
+    loader.load_folder(str(inbox))
+    assert by_key(loader.records()).keys() == {"a", "b"}
+
+
 def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
     inbox, job = tmp_path / "inbox", CurrentRisk(spark, str(tmp_path / "store"))
     write_parquet(inbox / "first.parquet", [logged_score(1, "c", 0.1, 1)], SCORE_LOG_SCHEMA)
@@ -101,6 +157,12 @@ def test_rescoring_leaves_other_customers_alone_and_a_rerun_changes_nothing(spar
     store = str(tmp_path)
     moved = by_key(updates.rescore_changed_customers(spark, odd_dir, store))
     assert by_key(updates.rescore_changed_customers(spark, odd_dir, store)) == moved
+
+    def refuse(rows):
+        return rows.withColumn("score", F.raise_error(F.col("customer_id")).cast("double"))
+
+    tables = (read_table(spark, odd_dir, name) for name in ("subscribers", "subscriber_feed"))
+    assert by_key(rescore_changed(*tables, refuse, store)) == moved
     expected = {key: row.score for key, row in by_key(explanations.score_stored_model(spark, odd_dir)).items()}
     expected |= {key: row.new_score for key, row in moved.items()}
     assert sorted(row[:2] for row in score_table(spark, store).read().collect()) == sorted(expected.items())
