@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import sql_double
+from holdfast.functions.numbers import is_finite
 from holdfast.operators.cleaning import clean, require_columns
 from holdfast.operators.features import derive_features, median_monthly_charge, tenure_group
 from holdfast.operators.projection import compute_here
@@ -17,17 +18,21 @@ from holdfast.runtime import cut_lineage, run_concurrently
 from holdfast.schema import FEATURES, INPUTS, KEY, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from holdfast.sources.folders import read_json, write_json
 
+# No finite double overflows when it is multiplied by this and then squared, and no digit changes.
+_SHRINK = 2.0**-600
+
 
 def _fit_scales(featured: DataFrame) -> dict[str, tuple[float, float]]:
-    """Mean and population deviation of each numeric feature that has finite ones. A constant is divided by 1."""
-    values = ", ".join(f"double({name})" for name in NUMERIC_FEATURES)
-    cells = featured.selectExpr(f"posexplode(array({values})) AS (position, value)").where("value IS NOT NULL")
-    moments = cells.groupBy("position").agg(F.avg("value"), F.stddev_pop("value"), F.min("value"), F.max("value"))
-    return {
-        NUMERIC_FEATURES[position]: (lowest, 1.0) if lowest == highest else (mean, deviation or 1.0)
-        for position, mean, deviation, lowest, highest in moments.collect()
-        if math.isfinite(mean + deviation)
-    }
+    """Mean and population deviation of each numeric feature that has finite values. A constant is divided by 1."""
+    values, value = ", ".join(f"double({name})" for name in NUMERIC_FEATURES), F.col("value")
+    cells = featured.selectExpr(f"posexplode(array({values})) AS (position, value)").where(is_finite(value))
+    moments = [F.struct(F.avg(value * unit) / unit, F.stddev_pop(value * unit) / unit) for unit in (1.0, _SHRINK)]
+    scales = {}
+    one_row_per_feature = cells.groupBy("position").agg(F.min(value), F.max(value), *moments).collect()
+    for position, low, high, plain, shrunk in one_row_per_feature:
+        mean, deviation = plain if math.isfinite(sum(plain)) else shrunk
+        scales[NUMERIC_FEATURES[position]] = (low, 1.0) if low == high else (mean, deviation or 1.0)
+    return scales
 
 
 @dataclass(frozen=True)

@@ -3,20 +3,25 @@
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant, constant_table
-from holdfast.operators.joins import salted_join
+from holdfast.operators.joins import salt_count, salted_join
 from holdfast.operators.ordering import with_row_number
+from holdfast.runtime import cut_lineage
 from holdfast.schema import TEXT_FEATURES
 
 NULL_CATEGORY = "nan"
 
 # Up to this many categories, over all features, are looked up in literals. More stay a table and are joined.
 INLINE_CATEGORIES = 1_024
+# A feature's codes are broadcast up to this size.
+BROADCAST_BYTES = 16 * 2**20
 
+_BYTES_PER_ENTRY = 64
 _CODE_FIELDS = "feature string, code int, category string"
 
 
@@ -61,29 +66,52 @@ class InlineVocabulary:
         return constant_table(spark, entries, _CODE_FIELDS)
 
 
+class _JoinedFeature(NamedTuple):
+    name: str
+    size: int
+    is_small: bool
+    hot: Sequence[int]
+
+
 @dataclass(frozen=True)
 class JoinedVocabulary:
     """Too many categories to collect, as when free text has leaked into a column.
 
-    The features with many categories are coded by joins, and the others still by a projection.
+    The features with many categories are coded by joins, and the others still by a projection. How to join follows
+    from the fitted counts, so coding starts no job and also runs on streams.
     """
 
     codes: DataFrame
+    inline: InlineVocabulary
+    joined: Sequence[_JoinedFeature]
+
+    @classmethod
+    def of(cls, codes: DataFrame) -> Self:
+        weight = F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)
+        totals = codes.groupBy("feature").agg(F.count("*"), weight, F.sum("customers")).collect()
+        large = sorted(row for row in totals if row[1] > INLINE_CATEGORIES // len(TEXT_FEATURES))
+        share = max(customers for *_, customers in totals) / salt_count(codes.sparkSession)
+        hot = codes.where(F.col("customers") > share).select("feature", F.xxhash64("category")).collect()
+        joined = [
+            _JoinedFeature(name, size, n_bytes <= BROADCAST_BYTES, [key for feature, key in hot if feature == name])
+            for name, size, n_bytes, _ in large
+        ]
+        return cls(codes, _inline_if_small(codes.where(~F.col("feature").isin([row[0] for row in large]))), joined)
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        sizes = dict(self.codes.groupBy("feature").count().collect())
-        large = [name for name, size in sizes.items() if size > INLINE_CATEGORIES // len(TEXT_FEATURES)]
         coded = rows
-        for name in sorted(large):
+        for name, _, is_small, hot in self.joined:
             codes = self.codes.where(F.col("feature") == name).selectExpr("category AS _category", f"code AS _{name}")
             keyed = coded.withColumn("_category", F.expr(_category(name)))
-            coded = salted_join(keyed, codes, "_category", F.struct(*rows.columns), "left").drop("_category")
-        coded = _inline_if_small(self.codes.where(~F.col("feature").isin(large))).encode(coded)
-        joined = {name: F.coalesce(f"_{name}", F.lit(sizes[name])) for name in large}
-        return coded.withColumns(joined).select(*rows.columns)
+            if is_small:
+                coded = keyed.join(F.broadcast(codes), "_category", "left")
+            else:
+                coded = salted_join(keyed, codes, "_category", F.struct(*rows.columns), "left", hot)
+        joined = {name: F.coalesce(f"_{name}", F.lit(size)) for name, size, *_ in self.joined}
+        return self.inline.encode(coded).withColumns(joined).select(*rows.columns)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        return self.codes.select("feature", "code", "category")
+        return self.codes
 
 
 type Vocabulary = InlineVocabulary | JoinedVocabulary
@@ -100,10 +128,12 @@ def _inline_if_small(categories: DataFrame) -> InlineVocabulary | None:
 
 
 def fit_vocabulary(rows: DataFrame) -> Vocabulary:
-    return _inline_if_small(_category_counts(rows, TEXT_FEATURES)) or JoinedVocabulary(category_codes(rows))
+    return _inline_if_small(_category_counts(rows, TEXT_FEATURES)) or JoinedVocabulary.of(
+        cut_lineage(category_codes(rows))
+    )
 
 
 def load_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     """Restore a vocabulary from its table, saved as Parquet."""
-    codes = spark.read.schema(_CODE_FIELDS).parquet(path)
-    return _inline_if_small(codes) or JoinedVocabulary(codes)
+    codes = spark.read.schema(f"{_CODE_FIELDS}, customers bigint").parquet(path)
+    return _inline_if_small(codes) or JoinedVocabulary.of(codes)

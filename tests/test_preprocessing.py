@@ -8,9 +8,10 @@ from holdfast.operators.encoding import Preprocessing
 from holdfast.operators.features import engineer_features
 from holdfast.operators.profiling import checked, schema_changes, validate
 from holdfast.operators.vocabulary import JoinedVocabulary
-from holdfast.schema import DERIVED_FEATURES, FEATURES
-from holdfast.sources.tables import read_subscribers
-from tests.builders import by_key, customer, frame
+from holdfast.plans.customers import validate_subscribers
+from holdfast.schema import DERIVED_FEATURES, FEATURES, SUBSCRIBER_SCHEMA
+from holdfast.sources.tables import read_subscribers, stream_files
+from tests.builders import by_key, customer, frame, write_parquet
 from tests.sql_comparison import assert_same_rows
 
 
@@ -52,6 +53,10 @@ def test_validation_reports_without_raising(spark):
     }
 
 
+def test_the_sample_customers_pass_every_check(spark, small_dir):
+    assert [row.passed for row in validate_subscribers(spark, small_dir, expected_rows=500).collect()] == [True] * 5
+
+
 def test_jobs_report_extra_columns_and_refuse_missing_ones(spark, caplog):
     raw = frame(spark, [customer("a")])
     with caplog.at_level(logging.WARNING):
@@ -79,6 +84,35 @@ def test_unseen_constant_and_empty_features(spark):
         fitted.encode(frame(spark, training).drop("contract"))
 
 
+def test_a_huge_amount_is_scaled_like_any_other(spark):
+    raw = frame(spark, [customer(total, total_charges=total) for total in ("1e200", "10", "20", "-1e199")])
+    encoded = Preprocessing.fit(raw).encode(raw).toPandas()
+    for name in ("total_charges", "avg_monthly_charge"):
+        assert (encoded[name].mean(), encoded[name].var(ddof=0)) == pytest.approx((0, 1))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [vocabulary.BROADCAST_BYTES, 0])
+def test_thousands_of_categories_encode_without_a_job_and_on_a_stream(spark, tmp_path, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(vocabulary, "BROADCAST_BYTES", broadcast_bytes)
+    notes = [customer(f"c{n}", gender=f"note {n}" if n % 3 else "Male", partner=f"{n % 90}") for n in range(2_400)]
+    write_parquet(tmp_path / "inbox" / "notes.parquet", [*notes, customer("new", gender="unseen")], SUBSCRIBER_SCHEMA)
+    fitted, batch = Preprocessing.fit(frame(spark, notes)), spark.read.parquet(str(tmp_path / "inbox"))
+
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup(str(tmp_path), "encoding")
+    encoded = fitted.encode(batch)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    codes = {gender: code for code, gender in enumerate(sorted({note["gender"] for note in notes}))}
+    expected = {note["customer_id"]: codes[note["gender"]] for note in notes} | {"new": len(codes)}
+    assert dict(encoded.select("customer_id", "gender").collect()) == expected
+    assert not tracker.getJobIdsForGroup(str(tmp_path))
+
+    writer = fitted.encode(stream_files(spark, str(tmp_path / "inbox"), SUBSCRIBER_SCHEMA)).writeStream
+    writer = writer.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "out")).awaitTermination()
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")).toArrow(), encoded.toArrow())
+
+
 def test_a_vocabulary_too_large_to_collect_gives_the_same_codes_after_saving(spark, tmp_path, monkeypatch):
     notes = [customer(f"c{n}", payment_method=None if n % 3 == 0 else f"note {n % 70}") for n in range(200)]
     training, fresh = frame(spark, notes), frame(spark, [*notes, customer("new", payment_method="unseen", gender="x")])
