@@ -1,4 +1,4 @@
-"""Watch models in service: score drift, accuracy over time and error rates by customer group."""
+"""Watch models in service: score drift, accuracy over time, early warnings and error rates by customer group."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from holdfast.functions.dates import month_start, week_start
 from holdfast.functions.scores import DEFAULT_THRESHOLD, is_probability, score_bin, segment
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.metrics import CONFUSION, confusion
-from holdfast.operators.ordering import latest_per_key
+from holdfast.operators.ordering import describe, latest_per_key
 from holdfast.operators.profiling import stack_dimensions
 from holdfast.operators.segments import SCORE_ORDER, valid_scores
 from holdfast.runtime import cut_lineage
@@ -106,6 +106,42 @@ def monthly_performance(score_log: DataFrame, cleaned: DataFrame, max_drop_pct:
     )
 
 
+def early_warnings(score_log: DataFrame, cancellations: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per model, the leavers and stayers that it scored and warned about, and the days from first warning to leaving.
+
+    A score counts only if it was logged before its customer's first cancellation. It warns from ``threshold`` on.
+    """
+    leavers = cancellations.dropna(subset=KEY).groupBy(KEY).agg(F.min("churned_at").alias("left_at"))
+    warned_at = F.min(F.when(F.col("score") >= threshold, F.col("logged_at")))
+    customers = cut_lineage(
+        valid_scores(score_log)
+        .groupBy(KEY, "model_name")
+        .agg(F.min("logged_at").alias("seen_at"), warned_at.alias("warned_at"))
+        .join(leavers, KEY, "left")
+        .where("left_at IS NULL OR seen_at < left_at")
+        .selectExpr(
+            "model_name",
+            "left_at IS NOT NULL AS has_left",
+            "left_at IS NULL AND warned_at IS NOT NULL AS false_alarm",
+            "if(warned_at < left_at, (unix_micros(left_at) - unix_micros(warned_at)) / 86400e6, NULL) AS lead_days",
+        )
+    )
+    counts = customers.groupBy("model_name").agg(
+        F.expr("count_if(has_left) AS leavers"),
+        F.expr("count_if(NOT has_left) AS stayers"),
+        F.expr("count(lead_days) AS warned_leavers"),
+        F.expr("count_if(false_alarm) AS warned_stayers"),
+    )
+    return counts.join(describe(customers, ["model_name"], "lead_days"), "model_name", "left").selectExpr(
+        *counts.columns,
+        f"{leavers.count()} - leavers AS unscored_leavers",
+        "try_divide(warned_leavers, leavers) AS recall",
+        "try_divide(warned_leavers, warned_leavers + warned_stayers) AS precision",
+        "mean AS mean_lead_days",
+        "median AS median_lead_days",
+    )
+
+
 def error_rates_by_group(
     scored: DataFrame,
     customers: DataFrame,

@@ -7,7 +7,7 @@ size, work inside each range, and pass one summary row per range to the next.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant
@@ -80,6 +80,24 @@ def with_previous(rows: DataFrame, key: str, order: Sequence[str], value: str, n
     )
 
 
+def with_earlier_values(rows: DataFrame, key: str, order: SortOrder, **values: str) -> DataFrame:
+    """Append each column's last non-null value among the key's earlier rows, letting one key span many tasks."""
+    ranged = _sorted_ranges(rows, [key, *order])
+    known = {name: F.when(F.col(value).isNotNull(), F.struct(key, value)) for name, value in values.items()}
+
+    def last_before(value: Column | str, window: WindowSpec) -> Column:
+        return F.last(value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    # One row per range brings forward the last value of all earlier ranges, with the key that it belongs to.
+    closing = (F.max_by(value, F.when(value.isNotNull(), F.col("_slot"))).alias(name) for name, value in known.items())
+    opening = (last_before(name, Window.orderBy(_RANGE)).alias(name) for name in values)
+    one_row_per_range = ranged.groupBy(_RANGE).agg(*closing).select(_RANGE, *opening)
+    in_range = Window.partitionBy(_RANGE).orderBy("_slot")
+    latest = {name: F.coalesce(last_before(value, in_range), name) for name, value in known.items()}
+    own = (F.expr(f"if({name}.{key} <=> {key}, {name}.{value}, NULL) AS {name}") for name, value in values.items())
+    return ranged.join(F.broadcast(one_row_per_range), _RANGE).withColumns(latest).select(*rows.columns, *own)
+
+
 def _quantile_edges(rows: DataFrame, value: str) -> list[float]:
     """Ascending values that cut a column of finite numbers into a few ranges per shuffle task."""
     ranges = min(_RANGES_PER_TASK * shuffle_partitions(rows.sparkSession), _MAX_RANGES)

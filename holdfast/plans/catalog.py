@@ -10,6 +10,7 @@ from holdfast.plans import (
     customers,
     evaluation,
     explanations,
+    outcomes,
     preparation,
     risk,
     rules,
@@ -18,7 +19,10 @@ from holdfast.plans import (
     updates,
 )
 
-_AREAS = (customers, preparation, training, evaluation, explanations, risk, rules, campaigns, tracking, updates)
+_AREAS = (
+    *(customers, preparation, training, evaluation, explanations),
+    *(risk, rules, campaigns, outcomes, tracking, updates),
+)
 
 QUERIES: dict[str, Callable[..., DataFrame]] = {
     name: function

@@ -29,6 +29,9 @@ _SCHEMAS = {
         budget bigint""",
     "stored_trees": f"tree_id bigint, nodes array<struct<{_NODE}>>",
     "stored_weights": "term_id bigint, feature string, category string, weight double",
+    "cancellations": "cancellation_id bigint, customer_id string, churned_at timestamp, recorded_at timestamp",
+    "campaign_contacts": """contact_id bigint, customer_id string, offer string, contacted_at timestamp, is_control int,
+        outcome string""",
 }
 
 _SCORES = (0.0, -0.0, 0.1, 0.2, 0.3, 0.35, 0.5, 0.5000001, 0.7, 0.8, 0.9, 1.0, 1.01, -0.1, math.nan, math.inf, None)
@@ -98,6 +101,8 @@ def _records():
     holdout += [("c01", "constant", "val", outcome, 0.3) for outcome in (0, 1, 1)]
     holdout += [("c02", "stayers", split, 0, 0.05) for split in ("val", "test")] + [("c03", "churners", "test", 1, 0.9)]
     trial_values = ((0, 1, 2), ("forest",), ("COMPLETE", "COMPLETE", "FAIL"), (0.5, 0.6, math.nan, None), ("{}", None))
+    outcomes = ("stayed", "stayed", "left", "Left", None)
+    contact_values = (("gift", "Gift", "", None), (at(0), at(167), at(700)), (0, 0, 1, 1, -1, None), outcomes)
     twice_tested = [
         Node("tenure", 12.0, None, 1, 2, None, 10),
         leaf(0.9, 4),
@@ -135,6 +140,9 @@ def _records():
             (4, "contract", "", 0.5),
             (5, "contract", "Nobody's", 3.0),
         ],
+        "cancellations": [(n, pick([*named, None]), at(pick((0, 1, 168, 700))), at(900)) for n in range(30)] * 2,
+        "campaign_contacts": [(n, pick([*named, None]), *map(pick, contact_values)) for n in range(300)] * 2
+        + [(300, "c01", "untried", at(0), 0, "left"), (301, "c01", "undecided", at(0), 1, None)],
     }
 
 

@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.operators import joins
-from holdfast.operators.ordering import describe, latest_per_key, running_counts, with_previous, with_row_number
+from holdfast.operators.ordering import (
+    describe,
+    latest_per_key,
+    running_counts,
+    with_earlier_values,
+    with_previous,
+    with_row_number,
+    with_running_totals,
+)
 from tests.builders import frame
 
 pytestmark = pytest.mark.usefixtures("many_ranges")
@@ -54,6 +62,20 @@ def test_medians_are_exact(spark):
     assert {row.key: row.median for row in found} == expected
 
 
+def test_running_totals_carry_over_from_range_to_range(rows):
+    found = with_running_totals(rows, ["id"], so_far=F.col("id"), place=F.lit(1)).collect()
+    assert {(row.id, row.so_far, row.place) for row in found} == {(n, n * (n + 1) // 2, n + 1) for n in range(900)}
+
+
+def test_an_earlier_value_is_carried_across_ranges_that_have_none(rows):
+    last, expected = {}, {}
+    for number, key, value in ROWS:
+        expected[number] = last.get(key)
+        last |= {key: value} if number < 30 else {}
+    sparse = rows.withColumn("value", F.when(F.col("id") < 30, F.col("value")))
+    assert dict(with_earlier_values(sparse, "key", ["id"], known="value").select("id", "known").collect()) == expected
+
+
 def test_previous_value_crosses_range_borders_but_not_keys(rows):
     last, expected = {}, {}
     for number, key, value in ROWS:
