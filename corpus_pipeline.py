@@ -1,6 +1,9 @@
 """From raw documents to token files: drop toxic ones, near copies and benchmark leaks, mix the sources, and encode.
 
-Each stage takes the documents that the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes the documents that the one before it kept. All but the last return the columns of ``documents``, extra
+ones included, and an empty table stays empty. Texts of any length are judged whole. Null and empty texts pass the three
+filters but, having no words, are not taken into the mix. Rows with a null id or source are treated like any other. Of
+repeated rows one stays, and among near copies that with the smallest id.
 """
 
 from pyspark.sql import DataFrame, SparkSession
