@@ -19,7 +19,8 @@ from holdfast.sources.tables import read_subscribers
 
 def _session() -> SparkSession:
     """The master, the memory and ``spark.checkpoint.dir`` come from ``spark-submit``."""
-    return SparkSession.builder.appName("holdfast").config("spark.ui.enabled", "false").getOrCreate()
+    settings = {"spark.ui.enabled": "false", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    return SparkSession.builder.appName("holdfast").config(map=settings).getOrCreate()
 
 
 def _as_setting(value: object, default: object) -> object:

@@ -173,11 +173,11 @@ def _sampled_values(
     profiled: DataFrame, background: DataFrame, scorer: Scorer, n_features: int, tolerance: float, seed: int
 ) -> DataFrame:
     n_background, base_value = background.agg(F.greatest(F.count("*"), F.lit(1)), F.avg("score")).first()
-    round_size = n_background * math.ceil(_STARTS_PER_PASS / n_background)
+    sweep = n_background * math.ceil(_STARTS_PER_PASS / n_background)
     stops_per_start = _WALKS_PER_START * (n_features + 1)
-    most_rounds = max(1, _BROADCAST_STOPS // (round_size * stops_per_start))
+    most_sweeps = max(1, _BROADCAST_STOPS // (sweep * stops_per_start))
     pending = profiled.withColumns(dict.fromkeys(("gains", "squares"), F.lit([0.0] * n_features)))
-    n_pending, starts, settled = pending.count(), range(round_size), []
+    n_pending, starts, settled = pending.count(), range(sweep), []
     for passes in range(1, _MAX_PASSES + 1):
         stops = _stops(background, n_background, n_features, starts, seed)
         summed = _after_pass(pending, n_pending * len(starts) * stops_per_start, background, scorer, stops)
@@ -191,7 +191,7 @@ def _sampled_values(
         pending = estimates.where(unsettled).drop("phi", "error")
         if not (n_pending := pending.count()):
             break
-        starts = range(starts.stop, starts.stop + min(starts.stop, most_rounds * round_size))
+        starts = range(starts.stop, starts.stop + min(starts.stop, most_sweeps * sweep))
     else:
         _log.warning("%d rows are not within %s after %d passes; see their error", n_pending, tolerance, _MAX_PASSES)
     return reduce(DataFrame.union, settled).withColumn("base_value", F.lit(base_value).cast("double"))
@@ -202,7 +202,7 @@ def shapley_values(
     scorer: Scorer,
     features: Sequence[str],
     *,
-    background_size: int = 100,
+    backgsweep: int = 100,
     tolerance: float = 0.005,
     seed: int = DEFAULT_SEED,
     key: str = KEY,
@@ -213,10 +213,10 @@ def shapley_values(
     ``error`` is 0 where the values are exact. Otherwise it is five times their largest standard error, and each row
     is sampled until that is within ``tolerance``.
     """
-    if len(features) > _MAX_FEATURES or background_size > _MAX_BACKGROUND:
+    if len(features) > _MAX_FEATURES or backgsweep > _MAX_BACKGROUND:
         raise ValueError(f"At most {_MAX_FEATURES} features and {_MAX_BACKGROUND} background rows are supported")
     profiled = cut_lineage(scorer(rows).select(F.col(key).alias("_key"), "score", F.struct(*features).alias("profile")))
-    background = cut_lineage(first_rows(profiled, ["_key"], background_size, "_row_no"))
+    background = cut_lineage(first_rows(profiled, ["_key"], backgsweep, "_row_no"))
     if len(features) <= EXACT_FEATURES:
         explained = _exact_values(profiled, background, scorer, features)
     else:
