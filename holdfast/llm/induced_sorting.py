@@ -6,7 +6,7 @@ every rising one (Nong, Zhang and Chan, 2009). The valleys are ordered by sortin
 Both scans pass tuples of position and common-prefix length through a :class:`RankQueue` (Bingmann, Fischer and
 Osipov, 2013); the valleys' own common prefixes are measured on the text (Fischer, 2011).
 
-Texts and counters beyond ``memory`` entries are mapped from files, and all else streams in batches.
+Texts and counters beyond ``memory`` words are mapped from files, and all else streams in batches.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from holdfast.llm.arrays import offsets_of, opens_run, place_in_run, ragged_range
+from holdfast.llm.arrays import opens_run, ragged_range
 from holdfast.llm.spill import GrowingArray, RankQueue, work_array
 
 # Batches of suffix positions, each with the length of the prefix that it shares with the suffix before it.
@@ -83,13 +83,22 @@ def _tuples(positions: np.ndarray, common: np.ndarray | int, seed: int) -> np.nd
 def _by_symbol(symbols: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sort places in a batch by their symbols, keeping the order among equal ones."""
     if symbols.itemsize == 1:
-        order = np.argsort(symbols, kind="stable")
-        return symbols[order].astype(np.int64), index[order]
+        order = symbols.argsort(kind="stable")
+        return symbols.take(order), index.take(order)
     keys = symbols << _BATCH_BITS | index
     keys.sort()
     return keys >> _BATCH_BITS, keys & _BATCH - 1
 
 
+def _claim_ranks(counters: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Give each of the grouped ``symbols`` the next number of its own counter."""
+    bounds = np.append(opens_run(symbols).nonzero()[0], len(symbols))
+    present, sizes = symbols.take(bounds[:-1]), bounds[1:] - bounds[:-1]
+    claimed = counters.take(present)
+    counters.put(present, claimed + sizes)
+    return (claimed - bounds[:-1]).repeat(sizes) + np.arange(len(symbols))
+
+
 def _in_full_batches(batches: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
     """Join consecutive small batches. A scan must often wait for a suffix that it has only just induced."""
     held, size = [], 0
@@ -135,11 +144,12 @@ def _scan(
     backs, fronts = work_array(len(counts), memory), work_array(len(counts), memory)
     np.cumsum(counts[::step], out=backs[::step])
     np.subtract(backs, counts, out=fronts)
+    # Seeds fill each symbol's ranks from the last one down, so their counters are kept negated.
+    np.subtract(1, backs, out=backs)
     queue = RankQueue(int(counts.sum()), memory)
     for positions, common in seeds:
-        symbols, order = _by_symbol(text[positions], np.arange(len(positions)))
-        queue.push(backs[symbols] - 1 - place_in_run(opens_run(symbols)), _tuples(positions, common, 1)[order])
-        np.subtract.at(backs, symbols, 1)
+        symbols, order = _by_symbol(text.take(positions), np.arange(len(positions)))
+        queue.push(-_claim_ranks(backs, symbols), _tuples(positions, common if tracker else 0, 1).take(order))
     if step > 0:
         queue.push(fronts[text[-1:]], _tuples(np.array([len(text) - 1]), 0, 0))
         fronts[text[-1]] += 1
@@ -147,11 +157,11 @@ def _scan(
     none_in_common, n_popped = np.zeros(_BATCH, np.int16), 0
     while len(tuples := queue.pop(_BATCH)):
         positions, seeded, n_popped = tuples >> _POSITION_SHIFT, tuples & 1, n_popped + len(tuples)
-        before, own = text[positions - 1], text[positions]
+        before, own = text.take(positions - 1), text.take(positions)
         ahead = np.subtract(*(before, own)[::step], dtype=np.int64)
         sources = ((ahead >= (seeded if tracker else tuples & 3)) & (positions > 0)).nonzero()[0]
-        symbols, sources = _by_symbol(before[sources], sources)
-        common, induced = none_in_common[: len(tuples)], positions[sources] - 1 << _POSITION_SHIFT
+        symbols, sources = _by_symbol(before.take(sources), sources)
+        common, induced = none_in_common[: len(tuples)], positions.take(sources) - 1 << _POSITION_SHIFT
         if tracker:
             common = tracker.of_popped(tuples)
             induced |= _tuples(0, tracker.of_induced(common, sources, symbols), 0)
@@ -159,8 +169,7 @@ def _scan(
             along = _along_runs(text, induced[at_head] >> _POSITION_SHIFT)
             symbols = np.append(symbols[~at_head], np.full(len(along), own[-1]))
             induced = np.append(induced[~at_head], along)
-        queue.push(fronts[symbols] + place_in_run(opens_run(symbols)), induced)
-        np.add.at(fronts, symbols, 1)
+        queue.push(_claim_ranks(fronts, symbols), induced)
         yield positions, common, seeded == 0
 
 
@@ -170,7 +179,7 @@ class _Level:
     def __init__(self, text: np.ndarray, alphabet: int, memory: int):
         self.text, self.memory = text, memory
         self.all_counts, self.ascent_counts = work_array(alphabet, memory), work_array(alphabet, memory)
-        valleys, run_start, fell = GrowingArray(memory), 0, False
+        valleys, run_start, fell = GrowingArray(memory, capacity=min(len(text) // 2, memory)), 0, False
         for at in range(0, len(text), _BATCH):
             block = text[at : at + _BATCH + 1].astype(np.int64)
             steps = np.diff(block) if len(block) > _BATCH else np.diff(block, append=-1)
@@ -194,24 +203,26 @@ class _Level:
     def _names(self) -> tuple[np.ndarray, int]:
         """For each valley the rank of the stretch from it to the next valley, and how many ranks there are."""
         text, valleys = self.text, self.valleys
-        ranked, number_at = GrowingArray(self.memory), work_array(len(text) // 2 + 1, self.memory)
+        ranked = GrowingArray(self.memory, capacity=len(valleys))
+        number_at = work_array(len(text) // 2 + 1, self.memory, np.min_scalar_type(len(valleys)))
         batches = [slice(at, min(at + _BATCH, len(valleys))) for at in range(0, len(valleys), _BATCH)]
         for batch in batches:
-            number_at[valleys[batch] // 2] = np.arange(batch.start, batch.stop)
+            number_at[valleys[batch] >> 1] = np.arange(batch.start, batch.stop)
         for positions, _, rises in self.induce((valleys[batch], 0) for batch in batches):
             rising = positions.compress(rises)
-            ranked.extend(rising.compress((text[rising - 1] > text[rising]) & (rising > 0)))
+            ranked.extend(rising.compress((text.take(rising - 1) > text.take(rising)) & (rising > 0)))
 
         names, n_names = work_array(len(valleys), self.memory), 0
         for batch in batches:
             starts = ranked.values[::-1][max(0, batch.start - 1) : batch.stop]
-            numbers = number_at[starts // 2]
+            numbers = number_at.take(starts >> 1)
             # The last stretch runs into the end of the text and equals no other. It alone gets the length 1.
             lengths = valleys[np.minimum(numbers + 1, len(valleys) - 1)] - starts + 1
             is_new = opens_run(lengths)
             alike = np.flatnonzero(~is_new)
-            ours, theirs = (text[ragged_range(starts[at], lengths[alike])] for at in (alike, alike - 1))
-            is_new[alike] = np.logical_or.reduceat(ours != theirs, offsets_of(lengths[alike])[:-1])
+            ours, stretch_no = ragged_range(starts[alike], lengths[alike]), alike.repeat(lengths[alike])
+            theirs = ours - np.diff(starts, prepend=0).take(stretch_no)
+            is_new[stretch_no.compress(text.take(ours) != text.take(theirs))] = True
             is_new[0] = not batch.start
             names[numbers] = n_names - 1 + np.cumsum(is_new)
             n_names += int(is_new.sum())

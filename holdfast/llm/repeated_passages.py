@@ -104,12 +104,18 @@ def _rivals(excerpts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     return excerpts.join(contested, "anchor").join(pieces.drop("copies"), _PIECE).withColumn("text", text)
 
 
-def _covered(starts: np.ndarray, stops: np.ndarray, size: int, weights: np.ndarray | int = 1) -> np.ndarray:
-    """Whether the weights of the ranges over each position add up to more than zero."""
-    steps = np.zeros(size + 1, np.int32)
-    np.add.at(steps, starts, np.int32(weights))
-    np.subtract.at(steps, stops, np.int32(weights))
-    return np.cumsum(steps[:-1], dtype=np.int32) > 0
+def _covered(starts: np.ndarray, stops: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The maximal ranges over which the weights of the given ranges add up to more than zero."""
+    points, point_no = np.unique(np.concatenate([starts, stops]), return_inverse=True)
+    inside = np.bincount(point_no, np.concatenate([weights, -weights])).cumsum() > 0
+    edges = points[np.diff(inside, prepend=False)]
+    return edges[::2], edges[1::2]
+
+
+def _without(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The bytes outside some ascending ranges."""
+    lengths = np.diff(np.column_stack([starts, stops]).ravel(), prepend=0, append=len(data))
+    return data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
 
 
 class _Shard:
@@ -124,7 +130,7 @@ class _Shard:
             overlaps = continues * (length - 1)
             lows = text.size + offsets[:-1] - np.cumsum(overlaps)
             places.extend(np.column_stack([ids, checks, copies, starts, lows, lows + stops - starts]).ravel())
-            text.extend(data[_covered(offsets[:-1] + overlaps, offsets[1:], len(data))])
+            text.extend(_without(data, offsets[:-1], offsets[:-1] + overlaps))
         text.extend(np.zeros(length, np.uint8))
         self.text, self.length, self.memory = text.values, length, memory
         rows = places.values.reshape(-1, 6)
@@ -207,16 +213,22 @@ def _unique_windows(documents: DataFrame, length: int, shard_bytes: int, max_riv
 def _cut_repeats(texts: pa.Array, unique: pa.Array, length: int) -> pa.Array:
     data, offsets = flat_bytes(texts)
     starts, stops, weights = (field.to_numpy() for field in unique.flatten().flatten())
-    shift = np.repeat(offsets[:-1], unique.value_lengths().fill_null(0))
-    is_window = _covered(offsets[:-1], np.maximum(offsets[:-1], offsets[1:] - length + 1), len(data))
-    starts, stops = true_runs(is_window & ~_covered(starts + shift, stops + shift, len(data), weights), offsets)
-    removed = _covered(starts, stops + length - 1, len(data))
-    starts, stops = true_runs(removed, offsets)
-    firsts = np.searchsorted(starts, offsets)
-    shift = np.repeat(offsets[:-1], np.diff(firsts))
+    # Each text gets a stretch of one number line, far enough from the next for no ranges to touch.
+    origins = np.arange(len(texts)) << 32
+    shift, n_windows = np.repeat(origins, unique.value_lengths().fill_null(0)), np.diff(offsets) - length + 1
+    starts, stops = _covered(
+        np.concatenate([origins, starts + shift]),
+        np.concatenate([origins + n_windows.clip(min=0), stops + shift]),
+        np.concatenate([np.ones(len(texts)), -weights]),
+    )
+    starts, stops = _covered(starts, stops + length - 1, np.ones(len(starts)))
+    text_no = starts >> 32
+    starts, stops = starts - origins[text_no], stops - origins[text_no]
+    firsts = np.searchsorted(text_no, np.arange(len(offsets)))
+    kept = _without(data, offsets[text_no] + starts, offsets[text_no] + stops)
     return struct_array(
-        removed=list_array(struct_array(start=starts - shift, end=stops - shift), firsts),
-        kept=binary_array(data[~removed], offsets - offsets_of(stops - starts)[firsts]),
+        removed=list_array(struct_array(start=starts, end=stops), firsts),
+        kept=binary_array(kept, offsets - offsets_of(stops - starts)[firsts]),
     )
 
 
@@ -230,7 +242,7 @@ def remove_repeated_passages(
     input. Null and short texts lose nothing; repeated rows are repeats of each other.
 
     A shard has about ``shard_bytes`` and at most ``max_rivals`` excerpts of one anchor. Its queues and arrays each hold
-    ``memory`` entries before they go to disk. None of the three changes the result.
+    ``memory`` words of eight bytes before they go to disk. None of the three changes the result.
     """
     if not 1 <= length <= MAX_PREFIX:
         raise ValueError(f"length must be from 1 to {MAX_PREFIX}")

@@ -1,4 +1,4 @@
-"""Arrays and a priority queue for one task, which go to disk when they outgrow a given number of entries.
+"""Arrays and a priority queue for one task, which go to disk when they outgrow a given amount of memory.
 
 Like Spark's own spills they lie in the executor's spill folder, have no name, and vanish with the task. No result
 is ever kept in them.
@@ -16,8 +16,8 @@ _ABSENT = -1
 
 
 def work_array(size: int, memory: int, kind: type = np.int64) -> np.ndarray:
-    """An array of zeros; beyond ``memory`` entries it is mapped from a file."""
-    if size <= memory:
+    """An array of zeros; if it takes more than ``memory`` words of eight bytes, it is mapped from a file."""
+    if size * np.dtype(kind).itemsize <= 8 * memory:
         return np.zeros(size, kind)
     with tempfile.TemporaryFile(dir=os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None) as file:
         return np.asarray(np.memmap(file, kind, "w+", shape=size))
@@ -26,8 +26,8 @@ def work_array(size: int, memory: int, kind: type = np.int64) -> np.ndarray:
 class GrowingArray:
     """A :func:`work_array` that is filled from the front, and doubles when it is full."""
 
-    def __init__(self, memory: int, kind: type = np.int64):
-        self._memory, self._store, self.size = memory, np.zeros(0, kind), 0
+    def __init__(self, memory: int, kind: type = np.int64, capacity: int = 0):
+        self._memory, self._store, self.size = memory, work_array(capacity, memory, kind), 0
 
     def extend(self, values: np.ndarray) -> None:
         if self.size + len(values) > len(self._store):
@@ -45,26 +45,29 @@ class GrowingArray:
 class RankQueue:
     """A priority queue of non-negative values whose priorities are the ranks from 0 to ``size - 1``, each used once.
 
-    Only the page of ranks at the head is in memory. Entries for later pages are buffered, appended in bulk to their
-    page's stretch of a file, and read back in one go when the head gets there.
+    Only the page of ranks at the head is in memory. Entries for later pages are appended to their page's stretch of
+    a file, and read back in one go when the head gets there. Pushes are cheapest if their ranks are nearly sorted.
     """
 
     def __init__(self, size: int, memory: int):
-        self._size, self._memory = size, memory
-        self._page, self._page_no, self._head = np.full(min(size, memory), _ABSENT), 0, 0
-        self._buffer, self._buffered = [], 0
-        self._file = work_array(2 * size if size > memory else 0, 0).reshape(2, -1)
-        self._file_ends = np.arange(0, size, memory)
+        self._memory, self._page, self._page_no, self._head = memory, np.full(min(size, memory), _ABSENT), 0, 0
+        self._slots, self._values = (work_array(max(0, size - memory), 0, kind) for kind in (np.int32, np.int64))
+        self._file_ends = list(range(-memory, size - memory, memory))
 
     def push(self, ranks: np.ndarray, values: np.ndarray) -> None:
-        slots = ranks - self._page_no * self._memory
-        if self._size > self._memory and (later := slots >= self._memory).any():
-            self._buffer.append(np.array([ranks[later], values[later]]))
-            self._buffered += self._buffer[-1].shape[1]
-            if self._buffered >= self._memory:
-                self._spill()
-            slots, values = slots[~later], values[~later]
-        self._page[slots] = values
+        if len(self._file_ends) == 1:
+            self._page[ranks] = values
+            return
+        pages = ranks // self._memory
+        for start, stop in pairwise([*opens_run(pages).nonzero()[0].tolist(), len(pages)]):
+            page = int(pages[start])
+            slots = ranks[start:stop] - page * self._memory
+            if page == self._page_no:
+                self._page[slots] = values[start:stop]
+            else:
+                stretch = slice(self._file_ends[page], self._file_ends[page] + stop - start)
+                self._slots[stretch], self._values[stretch] = slots, values[start:stop]
+                self._file_ends[page] = stretch.stop
 
     def pop(self, most: int) -> np.ndarray:
         """The values of up to ``most`` consecutive ranks, ending before the first that has not been pushed yet."""
@@ -74,21 +77,10 @@ class RankQueue:
         if len(ahead) and ahead[gap := ahead.argmin()] == _ABSENT:
             ahead = ahead[:gap]
         self._head += len(ahead)
-        return ahead
-
-    def _spill(self) -> None:
-        entries, self._buffer, self._buffered = np.hstack(self._buffer), [], 0
-        pages = (entries[0] // self._memory).astype(np.min_scalar_type(len(self._file_ends)))
-        order = np.argsort(pages, kind="stable")
-        for start, stop in pairwise([*np.flatnonzero(opens_run(pages[order])), len(order)]):
-            page = pages[order[start]]
-            self._file[:, self._file_ends[page] :][:, : stop - start] = entries.take(order[start:stop], axis=1)
-            self._file_ends[page] += stop - start
+        return ahead.copy()
 
     def _turn_page(self) -> None:
-        if self._buffer:
-            self._spill()
-        self._page, self._page_no, self._head = np.full(self._memory, _ABSENT), self._page_no + 1, 0
-        first = self._page_no * self._memory
-        ranks, values = self._file[:, first : self._file_ends[self._page_no]]
-        self._page[ranks - first] = values
+        stretch = slice(self._page_no * self._memory, self._file_ends[self._page_no + 1])
+        self._page_no, self._head = self._page_no + 1, 0
+        self._page.fill(_ABSENT)
+        self._page[self._slots[stretch]] = self._values[stretch]
