@@ -39,7 +39,7 @@ def odd_rows(source: random.Random, long_words: int = 60_000) -> list[tuple[int
         (9_000, None),
         (9_001, ""),
         (9_002, " \t\r\n"),
-        (9_003, "ÉCOLE İstanbul 漢字 😀 x\x00y K"),
+        (9_003, "ÉCOLE İstanbul 漢字 😀 x\x00y \u212a"),
         (9_004, prose(source, long_words)),
         (9_005, prose(source, 50)),
         (9_005, prose(source, 50)),
