@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -15,6 +16,19 @@ from holdfast.llm.arrays import distinct, offsets_of
 # Working arrays are some tens of times as large as the text that they describe.
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the actions of a block send Python a few megabytes at a time, for work that copies whole batches."""
+    before = spark.conf.get(_BATCH_BYTES_SETTING)
+    spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES_SETTING, before)
+
 
 def _slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     """Cut rows into even slices of about ``slice_bytes``. A longer text is never split; it lengthens its slice."""
@@ -33,6 +47,7 @@ def text_function(work: Callable[..., pa.Array], returns: str, slice_bytes: int
     """Make a column function of ``work``, whose first argument is an array of texts without nulls."""
 
     def in_slices(texts: pa.Array, *others: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()
         parts = ([column[rows] for column in (texts, *others)] for rows in _slices(texts, slice_bytes))
         return pa.concat_arrays([work(*part) for part in parts])
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from holdfast.llm.arrays import HASH_MULTIPLIER, list_array, offsets_of, opens_run, struct_array
-from holdfast.llm.batches import text_function
+from holdfast.llm.batches import small_batches, text_function
 from holdfast.llm.components import smallest_connected
 from holdfast.llm.documents import keyed_rows, row_key, whole_text
 from holdfast.llm.set_relations import RelatedSets, choose_leader, least_overlap, probe_list, smallest_linked
@@ -218,7 +218,7 @@ def _groups(docs: DataFrame, n: int, similarity: float, bundle_size: int, list_s
     if n < 1 or not 0 < similarity <= 1:
         raise ValueError("A shingle needs at least one word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
-    with temporary_results(docs.sparkSession):
+    with temporary_results(docs.sparkSession), small_batches(docs.sparkSession):
         profiles = cut_lineage(_profiles(docs, n, threshold))
         sets = cut_lineage(
             profiles.groupBy("digest").agg(
