@@ -14,6 +14,7 @@ from holdfast.llm.arrays import HASH_MULTIPLIER, offsets_of, opens_run, place_in
 _MIN_COUNT = 5
 _COUNT_STEP = 8
 _MIN_GAIN = 0.02
+_CACHED_SYMBOLS = 2**15
 
 
 @dataclass(frozen=True)
@@ -71,8 +72,12 @@ def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     multiplier = (HASH_MULTIPLIER >> 64 - width).astype(pairs.dtype)
     table = np.zeros(2**bits, np.min_scalar_type(len(chosen)))
     table[chosen[::-1] * multiplier >> width - bits] = np.arange(len(chosen))[::-1]
-    ranks = table.take(pairs * multiplier >> width - bits)
-    return np.maximum(ranks, (chosen.take(ranks) != pairs) * table.dtype.type(len(chosen)))
+    ranks, none = np.empty(len(pairs), table.dtype), table.dtype.type(len(chosen))
+    for at in range(0, len(pairs), _CACHED_SYMBOLS):
+        some = pairs[at : at + _CACHED_SYMBOLS]
+        found = table.take(some * multiplier >> width - bits)
+        np.maximum(found, (chosen.take(found) != some) * none, out=ranks[at : at + _CACHED_SYMBOLS])
+    return ranks
 
 
 def _without_overlaps(ranks: np.ndarray, n_chosen: int) -> np.ndarray:
@@ -100,10 +105,11 @@ def compress(ids: np.ndarray) -> Grammar:
             break
         ranks = _ranks(pairs, chosen)
         places = _without_overlaps(ranks, len(chosen))
-        repeats = np.bincount(ranks[places], minlength=len(chosen)) > 1
-        places = places[repeats.take(ranks[places])]
+        won = ranks.take(places).astype(np.intp)
+        repeats = np.bincount(won, minlength=len(chosen)) > 1
+        places, won = (each.compress(repeats.take(won)) for each in (places, won))
         rules.append(chosen[repeats].view(symbol).reshape(-1, 2))
-        sequence[places] = (len(lengths) + offsets_of(repeats)).take(ranks[places])
+        sequence[places] = (len(lengths) + offsets_of(repeats)).astype(symbol).take(won)
         stays = np.ones(len(sequence), bool)
         stays[places + 1] = False
         sequence = sequence.compress(stays)

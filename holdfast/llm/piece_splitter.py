@@ -57,7 +57,7 @@ class PieceSplitter:
         longest_first = b"|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
         self._specials = re.compile(b"(%b)" % (longest_first or b"(?!)"))
         table = np.array([[_transition(state, kind) for state in _STATES] for kind in _CLASSES], np.uint8)
-        # Few different maps can arise, so they are numbered, those of single classes first, and composed by table.
+        # Only 16 different maps can arise, so they are numbered, those of single classes first, and composed by table.
         maps = [tuple(row) for row in table[:, :, 0].tolist()]
         for known in maps:
             maps += sorted({tuple(then[state] for state in known) for then in maps[: len(_CLASSES)]} - set(maps))
@@ -112,4 +112,6 @@ class PieceSplitter:
 
 
 def _look_up(table: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-    return table.ravel().take(rows * np.uint16(table.shape[1]) + columns)
+    """No table has more than 256 cells, so a look-up is a translation of bytes."""
+    cells = rows * np.uint8(table.shape[1]) + columns
+    return np.frombuffer(cells.tobytes().translate(table.tobytes().ljust(256)), np.uint8)

@@ -1,5 +1,6 @@
 """Token ids from a ``tokenizers`` file, asking the library about each different word only once."""
 
+import codecs
 import json
 import os
 from itertools import batched
@@ -76,9 +77,9 @@ class Encoder:
             self._ids_of_pieces = PieceCache(self._merged)
 
     def _merged(self, pieces: pa.Array) -> pa.Array:
-        ids, spelling = [], _spelling()
+        ids, spelling = [], "".join(map(chr, _spelling()))
         for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
-            spelt = _SEPARATOR.join([*some, b""]).decode("latin-1").translate(spelling)
+            spelt, _ = codecs.charmap_decode(_SEPARATOR.join([*some, b""]), "strict", spelling)
             ids += self._merger.encode_batch_fast([spelt])[0].ids
         ids = np.array(ids, np.int32)
         separators = np.flatnonzero(ids == self._merger.token_to_id(_SEPARATOR.decode("latin-1")))
