@@ -25,7 +25,6 @@ MAX_PREFIX = 2**15 - 2
 _BATCH_BITS = 13
 _BATCH = 2**_BATCH_BITS
 _RUN_STEPS = 32
-_WORKING_ARRAYS = 8
 # A queued tuple is one integer: the position, 15 bits of common prefix, and a bit that marks the seeds of a scan.
 _POSITION_SHIFT = 16
 
@@ -113,11 +112,13 @@ def _in_full_batches(batches: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tupl
 
 def _suffix_ranks(text: np.ndarray) -> np.ndarray:
     """The end of the recursion: rank the suffixes of a short text by ever longer prefixes."""
-    ranks, compared = text, 1
+    ranks, compared, bits = text.copy(), 1, len(text).bit_length()
     while ranks.max() + 1 < len(ranks):
-        keys = ranks << 32
+        keys = ranks << bits
         keys[:-compared] += ranks[compared:] + 1
-        ranks, compared = np.unique(keys, return_inverse=True)[1], 2 * compared
+        # Sorting keys that carry their own places is several times faster than sorting the places by their keys.
+        order = np.sort(keys << bits | np.arange(len(keys))) & 2**bits - 1 if 3 * bits < 64 else keys.argsort()
+        ranks[order], compared = opens_run(keys.take(order)).cumsum() - 1, 2 * compared
     return ranks
 
 
@@ -159,6 +160,7 @@ def _scan(
         positions, seeded, n_popped = tuples >> _POSITION_SHIFT, tuples & 1, n_popped + len(tuples)
         before, own = text.take(positions - 1), text.take(positions)
         ahead = np.subtract(*(before, own)[::step], dtype=np.int64)
+        # An equal symbol leads on, except from a seed or from a suffix whose run is queued already.
         sources = ((ahead >= (seeded if tracker else tuples & 3)) & (positions > 0)).nonzero()[0]
         symbols, sources = _by_symbol(before.take(sources), sources)
         common, induced = none_in_common[: len(tuples)], positions.take(sources) - 1 << _POSITION_SHIFT
@@ -231,7 +233,7 @@ class _Level:
     def sorted_valleys(self) -> Suffixes:
         """The valleys in descending order of their suffixes."""
         names, n_names = self._names()
-        if n_names < len(names) > self.memory // _WORKING_ARRAYS:
+        if n_names < len(names) and 2 * len(names) > self.memory:
             shorter = _Level(names, n_names, self.memory)
             return ((self.valleys[numbers], 0) for numbers, _, _ in shorter.induce(shorter.sorted_valleys()))
         ascending = work_array(len(names), self.memory)

@@ -100,8 +100,9 @@ def _rivals(excerpts: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
     """The excerpts that must be compared with others of their anchor, with their ``text`` and how many they are."""
     contested = excerpts.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
     contested = cut_lineage(contested.where("rivals > 1 AND fewest = 1").drop("fewest"))
+    rivals = excerpts.join(contested.hint("shuffle_hash"), "anchor")
     text = F.expr(f"substring(text, start - piece + 1, stop - start + {length - 1})")
-    return excerpts.join(contested, "anchor").join(pieces.drop("copies"), _PIECE).withColumn("text", text)
+    return rivals.join(pieces.drop("copies"), _PIECE).withColumn("text", text)
 
 
 def _covered(starts: np.ndarray, stops: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -207,7 +208,8 @@ def _unique_windows(documents: DataFrame, length: int, shard_bytes: int, max_riv
         if crowded.isEmpty():
             break
         pieces = crowded.selectExpr("id", "check", "start AS piece", "copies", "text")
-    return tallies.groupBy("id", "check").agg(F.collect_list("windows").alias("windows"))
+    # A document's tallies are scattered over all tasks, so gathering them before the shuffle would gain nothing.
+    return tallies.repartition("id", "check").groupBy("id", "check").agg(F.collect_list("windows").alias("windows"))
 
 
 def _cut_repeats(texts: pa.Array, unique: pa.Array, length: int) -> pa.Array:
