@@ -19,7 +19,8 @@ from holdfast.llm.token_files import read_token_files, read_token_range, write_t
 from holdfast.llm.tokenization import Encoder, byte_merges, read_tokenizer
 from tests.llm.corpora import bag, documents, odd_rows
 
-_TRICKY = [*"'slta1!.,<é中😀 \n\t\0\x1c\x85\xa0\u2003\u3000\u0301²", "'ll", "'re", "'S", "  ", "the", "<|endoftext|>", "<|"]
+_TRICKY = [*"'slta1!.,<é中😀 \n\t\0\x1c\x85\xa0\u2003\u3000\u0301²"]
+_TRICKY += ["'ll", "'re", "'S", "  ", "the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
