@@ -3,9 +3,10 @@
 1. Equal sets become one. A set is also put aside if so many of its shingles occur nowhere else that it can have no
    link. A fixed slice of the hash range, counted over all documents, is enough to prove that of most.
 2. Sets with the same smallest shared shingle form *bundles* of bounded size, stored as a leader and differences.
-3. Each set's prefix, rarest shingles first, goes into an inverted index. Its lists are probed block by block, with
-   skipping by position, and name the pairs of bundles that may hold a link.
-4. A pair of bundles is answered from the overlap of its leaders. Only each set's number of links and the smallest set
+3. A group of many bundles is compared with its centre. That settles the links inside its *core* in linear time.
+4. Each set's prefix, rarest shingles first, goes into an inverted index. Its lists are probed block by block, with
+   skipping by position, and name the pairs of bundles that may hold a further link.
+5. A pair of bundles is answered from the overlap of its leaders. Only each set's number of links and the smallest set
    that it reaches leave the task, never the pairs.
 
 Shingles are compared by 63-bit hashes.
@@ -25,8 +26,9 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 from holdfast.llm.arrays import HASH_MULTIPLIER, list_array, offsets_of, opens_run, struct_array
 from holdfast.llm.batches import small_batches, text_function
 from holdfast.llm.components import smallest_connected
+from holdfast.llm.cores import core_links, split_off_cores
 from holdfast.llm.documents import keyed_rows, row_key, whole_text
-from holdfast.llm.set_relations import RelatedSets, choose_leader, least_overlap, probe_list, smallest_linked
+from holdfast.llm.set_relations import NO_CORE, RelatedSets, choose_leader, least_overlap, probe_list, smallest_linked
 from holdfast.operators.joins import broadcast_if_small
 from holdfast.runtime import cut_lineage, keep, temporary_results
 
@@ -112,13 +114,16 @@ def _against_leaders(bundles: pa.Array) -> pa.Array:
 
 
 def _bundles(docs: DataFrame, contenders: DataFrame, n: int, bundle_size: int) -> DataFrame:
-    """Per ``bundle``: its ``set_ids`` and their ``copies``, the ``leader``, and each set's ``changes`` to it."""
+    """Per ``bundle``: its ``set_ids`` and their ``copies``, the ``leader``, and each set's ``changes`` to it.
+
+    Where a home is dealt over several bundles, the first one says how many it ``stands_for``.
+    """
     parts = F.ceil(F.sum(F.col("size") + _SET_WEIGHT) / bundle_size).alias("parts")
     large_homes = cut_lineage(contenders.groupBy("home").agg(parts).where("parts > 1"))
     members = cut_lineage(
-        contenders.join(broadcast_if_small(large_homes), "home", "left").selectExpr(
-            "key", "set_id", "copies", "xxhash64(home, pmod(xxhash64(set_id), coalesce(parts, 1))) AS bundle"
-        )
+        contenders.join(broadcast_if_small(large_homes), "home", "left")
+        .withColumn("part", F.expr("pmod(xxhash64(set_id), coalesce(parts, 1))"))
+        .selectExpr("key", "set_id", "copies", "xxhash64(home, part) AS bundle", "if(part = 0, parts, NULL) AS parts")
     )
     shingles = text_function(lambda texts: list_array(*_shingle_sets(texts, n)), "array<bigint>")
     related = F.arrow_udf(_against_leaders, "leader array<bigint>, changes array<array<bigint>>")
@@ -126,11 +131,11 @@ def _bundles(docs: DataFrame, contenders: DataFrame, n: int, bundle_size: int) -
         docs.select(row_key(), whole_text())
         .join(broadcast_if_small(members), "key")
         .dropDuplicates(["key"])
-        .select("bundle", F.struct("set_id", "copies", shingles("text").alias("shingles")).alias("member"))
+        .select("bundle", "parts", F.struct("set_id", "copies", shingles("text").alias("shingles")).alias("member"))
         .groupBy("bundle")
-        .agg(F.collect_list("member").alias("members"))
-        .select("bundle", "members.set_id", "members.copies", related("members.shingles").alias("related"))
-        .selectExpr("bundle", "set_id AS set_ids", "copies", "related.*")
+        .agg(F.collect_list("member").alias("members"), F.max("parts").alias("stands_for"))
+        .withColumn("related", related("members.shingles"))
+        .selectExpr("bundle", "members.set_id AS set_ids", "members.copies", "related.*", "stands_for")
     )
 
 
@@ -161,19 +166,38 @@ def _prefix_index(bundles: DataFrame, threshold: Fraction) -> DataFrame:
         return list_array(struct_array(shingle=shingle, size=size, position=position), offsets)
 
     listed = F.arrow_udf(prefixes, "array<struct<shingle bigint, size bigint, position bigint>>")
-    entries = bundles.join(shared, "bundle").select("bundle", F.inline(listed("leader", "changes", "shared")))
-    return entries.groupBy("shingle", "bundle", "size").agg(F.min("position").alias("position"))
+    entries = bundles.join(shared, "bundle").select("bundle", "core", F.inline(listed("leader", "changes", "shared")))
+    return entries.groupBy("shingle", "bundle", "core", "size").agg(F.min("position").alias("position"))
+
+
+def _long_lists(index: DataFrame, list_size: int) -> DataFrame:
+    """Per ``shingle`` with a long list: its ``main_core``, that one's ``core_parts``, and the ``parts`` of the rest."""
+    main = F.max(F.when(F.col("core") != NO_CORE, F.struct("count", "core"))).alias("main")
+    lists = index.groupBy("shingle", "core").count().groupBy("shingle").agg(F.sum("count").alias("entries"), main)
+    return lists.where(F.col("entries") > list_size).selectExpr(
+        "shingle",
+        "main.core AS main_core",
+        f"ceil(zeroifnull(main.count) / {list_size}) AS core_parts",
+        f"ceil((entries - zeroifnull(main.count)) / {list_size}) AS parts",
+    )
 
 
 def _candidate_pairs(index: DataFrame, threshold: Fraction, list_size: int) -> DataFrame:
-    """The pairs of different bundles that some list admits. A long list is cut into parts, and probed two at a time."""
-    long_lists = index.groupBy("shingle").agg(F.ceil(F.count("*") / list_size).alias("parts")).where("parts > 1")
+    """The pairs of different bundles, not of one core, that some list admits.
+
+    A long list is cut into parts, which are probed two at a time. The parts of its main core never meet.
+    """
     tiles = (
-        index.join(broadcast_if_small(cut_lineage(long_lists)), "shingle", "left")
-        .fillna({"parts": 1})
-        .selectExpr("*", "pmod(xxhash64(bundle), parts) AS part", "explode(sequence(0, parts - 1)) AS other")
+        index.join(broadcast_if_small(cut_lineage(_long_lists(index, list_size))), "shingle", "left")
+        .fillna({"parts": 1, "core_parts": 0})
+        .where("parts > 0")
+        .selectExpr(
+            "*",
+            "if(core = main_core, parts + pmod(xxhash64(bundle), core_parts), pmod(xxhash64(bundle), parts)) AS part",
+            "explode(sequence(0, parts - 1 + if(core = main_core, 0, core_parts))) AS other",
+        )
         .groupBy("shingle", F.least("part", "other"), F.greatest("part", "other"))
-        .agg(F.collect_list(F.struct("size", "position", "bundle")).alias("entries"))
+        .agg(F.collect_list(F.struct("size", "core", "position", "bundle")).alias("entries"))
     )
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +216,7 @@ def _answers(bundles: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataF
 
     def unpack(bundle: pa.StructScalar) -> tuple[np.ndarray, np.ndarray, RelatedSets]:
         set_ids, copies, leader, changes = (field.values for field in bundle.values())
-        sets = RelatedSets(leader.to_numpy(), changes.flatten().to_numpy(), changes.value_lengths().to_numpy())
-        return set_ids.to_numpy(), copies.to_numpy(), sets
+        return set_ids.to_numpy(), copies.to_numpy(), RelatedSets.of(leader, changes)
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -208,13 +231,17 @@ def _answers(bundles: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataF
             rows = np.hstack(found)
             yield pa.record_batch(list(rows[:, rows[2] > 0].copy()), ["set_id", "root", "links"])
 
-    whole = bundles.select("bundle", F.struct("set_ids", "copies", "leader", "changes").alias("whole"))
+    packed = bundles.withColumn("whole", F.struct("set_ids", "copies", "leader", "changes"))
+    whole = packed.select("bundle", "whole")
     across = pairs.join(whole.toDF("ours", "first"), "ours").join(whole.toDF("theirs", "second"), "theirs")
-    within = whole.where("size(whole.set_ids) > 1").selectExpr("whole AS first", "NULL AS second")
+    within = packed.where(f"size(set_ids) > 1 AND core = {NO_CORE}").selectExpr("whole AS first", "NULL AS second")
     return across.select("first", "second").union(within).mapInArrow(answer, "set_id bigint, root bigint, links bigint")
 
 
-def _groups(docs: DataFrame, n: int, similarity: float, bundle_size: int, list_size: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, n: int, similarity: float, bundle_size: int, list_size: int, *, count_links: bool
+) -> DataFrame:
+    """Each row's group, with its ``key`` and whether it ``is_first``; ``n_links`` is there if links are counted."""
     if n < 1 or not 0 < similarity <= 1:
         raise ValueError("A shingle needs at least one word, and the similarity must be above 0 and at most 1")
     threshold = Fraction(similarity).limit_denominator(10**6)
@@ -228,8 +255,9 @@ def _groups(docs: DataFrame, n: int, similarity: float, bundle_size: int, list_s
             )
         )
         bundles = cut_lineage(_bundles(docs, cut_lineage(_contenders(profiles, sets, threshold)), n, bundle_size))
+        bundles = split_off_cores(bundles, threshold, cliques=count_links)
         pairs = _candidate_pairs(cut_lineage(_prefix_index(bundles, threshold)), threshold, list_size)
-        answers = cut_lineage(_answers(bundles, pairs, threshold))
+        answers = cut_lineage(_answers(bundles, pairs, threshold).union(core_links(bundles)))
 
         roots = smallest_connected(answers.where("root < set_id").selectExpr("set_id AS node", "root"))
         sets = cut_lineage(
@@ -246,7 +274,7 @@ def _groups(docs: DataFrame, n: int, similarity: float, bundle_size: int, list_s
             "key",
             "size = 0 OR key = first.key AS is_first",
         )
-        return keep(groups, "near-duplicates")
+        return keep(groups if count_links else groups.drop("n_links"), "near-duplicates")
 
 
 def group_near_duplicates(
@@ -260,14 +288,18 @@ def group_near_duplicates(
     copies, and a group whose ids are all null has a null ``component_id``.
 
     A bundle has about ``bundle_size`` shingles and a part of an index list ``list_size`` entries; neither changes the
-    result. The counts make the work on a group of near copies grow with the square of its number of bundles.
+    result. In a large group, copies within half the allowed distance of its centre cost linear work. To count their
+    links, those further out are compared with every bundle of the group that the filters admit.
     """
-    return _groups(docs, words, similarity, bundle_size, list_size).drop("key", "is_first")
+    return _groups(docs, words, similarity, bundle_size, list_size, count_links=True).drop("key", "is_first")
 
 
 def drop_near_duplicates(
     docs: DataFrame, words: int = 5, similarity: float = 0.8, *, bundle_size: int = 2**18, list_size: int = 1_024
 ) -> DataFrame:
-    """One row of each group of :func:`group_near_duplicates`: that with the smallest id, null ids last."""
-    firsts = _groups(docs, words, similarity, bundle_size, list_size).where("is_first").select("key")
+    """One row of each group of :func:`group_near_duplicates`: that with the smallest id, null ids last.
+
+    As no links are counted, copies within the allowed distance of a large group's most central one cost linear work.
+    """
+    firsts = _groups(docs, words, similarity, bundle_size, list_size, count_links=False).where("is_first").select("key")
     return keyed_rows(docs).dropDuplicates(["key"]).join(firsts.distinct(), "key").select("row.*")

@@ -9,11 +9,16 @@ from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable
 from fractions import Fraction
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
 
 from holdfast.llm.arrays import opens_run, owners
 
+# A core is a group of sets whose links with each other are already known. Cores are numbered upwards from this.
+NO_CORE = 0
+
 _COLUMNS_AT_ONCE = 2_048
 
 
@@ -27,19 +32,24 @@ def needed_overlap(size, other_size, threshold: Fraction):
     return -(-(size + other_size) * threshold.numerator // (threshold.numerator + threshold.denominator))
 
 
-def probe_list(entries: Iterable[tuple[int, int, int]], threshold: Fraction) -> set[tuple[int, int]]:
-    """The pairs of owners in one element's list of (set size, position, owner) that may be similar from there on."""
+def probe_list(entries: Iterable[tuple[int, int, int, int]], threshold: Fraction) -> set[tuple[int, int]]:
+    """The pairs of owners in one element's list of (set size, core, position, owner) that may be similar from there on.
+
+    Each core has blocks of its own, which skip each other.
+    """
     blocks, pairs = defaultdict(list), set()
-    for size, position, owner in sorted(entries):
-        blocks[size].append((position, owner))
-    sizes = list(blocks)
-    for block_no, size in enumerate(sizes):
-        for other_size in sizes[bisect_left(sizes, least_overlap(size, threshold)) : block_no + 1]:
-            needed = needed_overlap(size, other_size, threshold)
-            ours = blocks[size][: bisect_left(blocks[size], (size - needed + 1,))]
+    for size, core, position, owner in sorted(entries):
+        blocks[size, core].append((position, owner))
+    keys = list(blocks)
+    for block_no, ((size, core), block) in enumerate(blocks.items()):
+        for other_size, other_core in keys[bisect_left(keys, (least_overlap(size, threshold),)) : block_no + 1]:
+            if core == other_core != NO_CORE:
+                continue
+            needed, other_block = needed_overlap(size, other_size, threshold), blocks[other_size, other_core]
+            ours = block[: bisect_left(block, (size - needed + 1,))]
             if not ours:
                 break
-            theirs = blocks[other_size][: bisect_left(blocks[other_size], (other_size - needed + 1,))]
+            theirs = other_block[: bisect_left(other_block, (other_size - needed + 1,))]
             pairs.update((min(a, b), max(a, b)) for _, a in ours for _, b in theirs if a != b)
     return pairs
 
@@ -65,6 +75,25 @@ class RelatedSets:
         self.signs = np.where(_holds(leader, self.changes), -1, 1)
         self.sizes = len(leader) + np.bincount(self.members, self.signs, len(n_changes)).astype(np.int64)
 
+    @classmethod
+    def of(cls, leader: pa.Array, changes: pa.ListArray) -> Self:
+        """From the stored form, which has one list of changes per set."""
+        return cls(leader.to_numpy(), changes.flatten().to_numpy(), changes.value_lengths().to_numpy())
+
+    def consensus(self) -> np.ndarray:
+        """The leader, with the changes that most of the sets make."""
+        elements, votes = np.unique(self.changes, return_counts=True)
+        return np.setxor1d(self.leader, elements[2 * votes > len(self.sizes)], assume_unique=True)
+
+    def margins(self, centre: np.ndarray, threshold: Fraction) -> np.ndarray:
+        """A number per set such that two sets are surely similar enough if their numbers add up to zero or more.
+
+        Sets that hold ``a`` and ``b`` elements of the sorted ``centre`` share at least ``a + b - len(centre)``.
+        """
+        held = _holds(centre, self.leader).sum() + self._gains(centre).astype(np.int64)
+        numerator, denominator = threshold.as_integer_ratio()
+        return (2 * held - len(centre)) * (numerator + denominator) - 2 * numerator * self.sizes
+
     def _gains(self, other: np.ndarray) -> np.ndarray:
         """How many more elements than the leader each set shares with ``other``."""
         return np.bincount(self.members, self.signs * _holds(other, self.changes), len(self.sizes))

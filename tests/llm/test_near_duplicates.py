@@ -5,9 +5,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from holdfast.llm import near_duplicates
 from holdfast.llm.components import smallest_connected
 from holdfast.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
-from holdfast.llm.set_relations import RelatedSets, needed_overlap, probe_list
+from holdfast.llm.set_relations import NO_CORE, RelatedSets, needed_overlap, probe_list
 from tests.llm.corpora import bag, documents, edited, odd_rows, prose
 
 
@@ -58,16 +59,57 @@ def test_the_first_row_of_each_group_stays(spark, rows):
     assert bag(kept.select("doc_id", "text").collect()) == bag(firsts)
 
 
+@pytest.fixture
+def compared_pairs(monkeypatch):
+    """The number of pairs of bundles that each join of a test compares."""
+    counts, answers = [], near_duplicates._answers
+
+    def counting(bundles, pairs, threshold):
+        counts.append(pairs.count())
+        return answers(bundles, pairs, threshold)
+
+    monkeypatch.setattr(near_duplicates, "_answers", counting)
+    return counts
+
+
+def test_the_links_of_a_crowd_of_close_copies_are_counted_without_pairs(spark, compared_pairs):
+    source = random.Random(4)
+    original = prose(source, 200)
+    docs = documents(spark, [(doc_id, edited(source, original, 1)) for doc_id in range(1_500)])
+    groups = group_near_duplicates(docs, bundle_size=10_000, list_size=16)
+    assert groups.groupBy("component_id", "n_links").count().collect() == [(0, 1_499, 1_500)]
+    assert compared_pairs == [0]
+
+
+def test_a_crowd_that_only_its_original_holds_together_is_dropped_without_pairs(spark, compared_pairs):
+    source = random.Random(5)
+    original = prose(source, 200)
+    texts = [*(edited(source, original, 4) for _ in range(1_500)), original]
+    kept = drop_near_duplicates(documents(spark, list(enumerate(texts))), bundle_size=10_000, list_size=16)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    assert compared_pairs == [0]
+
+
+def test_margins_promise_only_true_links():
+    source, threshold = random.Random(6), Fraction(4, 5)
+    changes = [source.sample(range(90), source.randrange(14)) for _ in range(200)]
+    sets = RelatedSets(np.arange(60), np.array(sum(changes, [])), np.array([len(each) for each in changes]))
+    margins = sets.margins(np.arange(1, 61), threshold)
+    promised = np.triu(margins[:, None] + margins >= 0, 1)
+    assert promised.any() and sets.links(sets, threshold)[promised].all()
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
 
 
 def test_skipping_in_a_list_loses_no_pair_that_the_filters_admit():
     source, threshold = random.Random(1), Fraction(4, 5)
-    entries = [(source.randint(40, 70), source.randrange(12), owner) for owner in range(150)]
+    entries = [(source.randint(40, 70), NO_CORE + owner % 3, source.randrange(12), owner) for owner in range(150)]
     assert probe_list(entries, threshold) == {
         (a, b)
-        for (size, at, a), (other_size, other_at, b) in combinations(entries, 2)
+        for (size, core, at, a), (other_size, other_core, other_at, b) in combinations(entries, 2)
+        if core == NO_CORE or core != other_core
         if min(size - at, other_size - other_at) >= needed_overlap(size, other_size, threshold)
     }
 
