@@ -11,7 +11,7 @@ from holdfast.operators.features import tenure_group
 from holdfast.operators.neighbours import NeighbourSearch
 from holdfast.operators.sampling import SplitShares
 from holdfast.plans.inputs import cleaned_subscribers, subscriber_points
-from holdfast.runtime import cut_lineage, scratch_folder
+from holdfast.runtime import keep, scratch_folder, temporary_results
 from holdfast.schema import FEATURES, INPUTS, KEY, LABEL, SPLIT
 from holdfast.sources.folders import latest_version
 from holdfast.sources.tables import read_subscribers, read_table
@@ -104,8 +104,9 @@ def smote_tomek_resample(
     spark: SparkSession, data_dir: str, output: str | None = None, search: NeighbourSearch = NeighbourSearch()
 ) -> DataFrame:
     """Oversample, mark mutually nearest rows of opposite classes, and write the others as a training set."""
-    points = subscriber_points(spark, data_dir)
-    marked = cut_lineage(rebalancing.mark_tomek_links(rebalancing.smote(points, search), search))
-    kept = marked.where("NOT dropped").drop("dropped", "partner_id")
-    preparation.deliver_training_set(points, kept, output or scratch_folder(spark, "resampled"))
+    with temporary_results(spark):
+        points = subscriber_points(spark, data_dir)
+        marked = keep(rebalancing.mark_tomek_links(rebalancing.smote(points, search), search), "marked")
+        kept = marked.where("NOT dropped").drop("dropped", "partner_id")
+        preparation.deliver_training_set(points, kept, output or scratch_folder(spark, "resampled"))
     return marked

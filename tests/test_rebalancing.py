@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from holdfast.operators import neighbours
 from holdfast.operators.neighbours import NeighbourSearch
 from holdfast.operators.rebalancing import minority_neighbours, rebalance, smote
 from holdfast.plans import preparation
-from holdfast.runtime import run_concurrently
+from holdfast.runtime import run_concurrently, shared_folder
 from tests.builders import POINT_SCHEMA, by_key, frame, points
 
 
@@ -51,6 +52,27 @@ def test_cell_search_finds_nearly_all_true_neighbours_even_if_a_third_are_copies
     assert all(distance == 0 for number, _, distance in pairs if number % 3 == 0)
 
 
+def test_a_search_in_waves_through_the_nearest_regions_finds_the_true_neighbours(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_SCANNED_PIVOTS", 50)
+    monkeypatch.setattr(neighbours, "_ROWS_PER_WAVE", 5_000)
+    matrix = np.random.default_rng(2).normal(size=(3_000, 4))
+    found = neighbours_by_point(NeighbourSearch(cell_size=10).nearest(points(spark, matrix, np.ones(3_000)), 3))
+    distances = distances_between(matrix)
+    third = np.partition(distances, 2, axis=1)[:, 2]
+    pairs = {(number, other): distance for number, near in found.items() for other, distance in near}
+    assert len(pairs) == 9_000
+    np.testing.assert_allclose(list(pairs.values()), [distances[pair] for pair in pairs])
+    assert np.mean([distance <= third[number] + 1e-12 for (number, _), distance in pairs.items()]) > 0.95
+
+
+def test_a_search_leaves_only_its_result_in_shared_storage(spark):
+    shared, matrix = Path(shared_folder(spark)), np.random.default_rng(3).normal(size=(600, 32))
+    before = set(shared.rglob("part-*"))
+    found = NeighbourSearch().nearest(points(spark, matrix, np.ones(600)), 1)
+    assert found.count() == 600
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < matrix.nbytes / 4
+
+
 @pytest.mark.parametrize(
     ("labels", "expected"), [([1, 1, 1, 0, 0, 0], 6), ([1, 1, 1, 0, 0], 2), ([1, 0, 0], 0), ([0], 0)]
 )

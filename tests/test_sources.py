@@ -1,5 +1,6 @@
 import csv
 import itertools
+from contextvars import copy_context
 from types import SimpleNamespace
 
 import pytest
@@ -100,6 +101,18 @@ def test_small_appends_are_merged_without_rewriting_the_large_first_one(spark, t
     assert table.read([1]).count() == 25_003
 
 
+def test_overlapping_temporary_blocks_restore_the_session(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, blocks = spark.conf.get(setting), [(copy_context(), temporary_results(spark)) for _ in range(2)]
+    for context, block in blocks:
+        context.run(block.__enter__)
+    after_each = []
+    for context, block in blocks:
+        context.run(block.__exit__, None, None, None)
+        after_each.append(spark.conf.get(setting))
+    assert after_each == ["true", before]
+
+
 def test_temporary_results_go_and_kept_ones_stay(spark):
     with temporary_results(spark):
         passing = cut_lineage(spark.range(3))
