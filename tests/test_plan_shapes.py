@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from holdfast.operators import features
+from holdfast.operators import features, monitoring
 from holdfast.operators.cleaning import clean
 from holdfast.operators.encoding import Preprocessing, feature_array
 from holdfast.operators.rules import FULL_CARD
 from holdfast.plans.catalog import QUERIES
 from holdfast.plans.customers_sql import INGEST_EXPORTS
 from holdfast.plans.inputs import cleaned_subscribers
+from holdfast.plans.tracking_sql import MONTHLY_PERFORMANCE_CHECK
 from holdfast.schema import SUBSCRIBER_SCHEMA
 from holdfast.sources import exports
 from holdfast.sources.tables import read_subscribers, stream_files, table_path
@@ -79,6 +80,15 @@ def test_the_median_of_many_distinct_charges_is_the_same(spark, small_dir, monke
     assert features.median_monthly_charge(customers) == expected
 
 
+def test_monthly_checks_take_more_tasks_for_more_scores(spark, small_dir, explain, monkeypatch):
+    monkeypatch.setattr(monitoring, "_ROWS_PER_TASK", 100)
+    size = sum(spark.read.parquet(table_path(small_dir, name)).count() for name in ("score_log", "subscribers"))
+    checks = QUERIES["monthly_performance_check"](spark, small_dir)
+    tasks = re.findall(r"hashpartitioning\(customer_id#[^)]*, (\d+)\), (\w+)", explain(checks))
+    assert [int(count) for count, origin in tasks if origin == "REPARTITION_BY_NUM"] == [-(-size // 100)] * 2
+    assert_same_rows(checks.toArrow(), run_sql(MONTHLY_PERFORMANCE_CHECK, small_dir))
+
+
 def test_large_export_files_load_the_same(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(exports, "_LARGE_BODY_BYTES", 100)
     assert_same_rows(QUERIES["ingest_exports"](spark, odd_dir).toArrow(), run_sql(INGEST_EXPORTS, odd_dir))
