@@ -3,9 +3,9 @@
 A coalition of features is worth the mean score of the background rows once they are given the customer's values
 for those features.
 
-With few features all coalitions are scored, each once for all customers who share its values, and Shapley values are
-a fixed linear combination of a customer's worths. With more, each background row is turned into the customer feature
-by feature, in random orders and their reverses, and orders are added until the measured error is small enough.
+With few features all coalitions are scored, and Shapley values are a fixed linear combination of those scores, which
+are added up in the task that makes them. With more, each background row is turned into the customer feature by
+feature, in random orders and their reverses, and orders are added until the measured error is small enough.
 """
 
 import logging
@@ -13,7 +13,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED
@@ -22,7 +22,7 @@ from holdfast.functions.scores import Scorer
 from holdfast.operators.joins import lookup_join
 from holdfast.operators.ordering import first_rows
 from holdfast.operators.projection import compute_here
-from holdfast.runtime import cut_lineage, shuffle_partitions, tasks_for
+from holdfast.runtime import cut_lineage, run_concurrently, store_result, tasks_for
 from holdfast.schema import KEY
 
 type Coefficients = dict[int, list[float]]
@@ -33,8 +33,11 @@ _log = logging.getLogger(__name__)
 EXACT_FEATURES = 8
 _MAX_FEATURES = 62
 _MAX_BACKGROUND = 1_000
-_BROADCAST_WORTHS = 1_000_000
-_VIEW = ("view_high", "view_low")
+
+# Coalitions form families by which of the most varied features they hold. Customers that differ only in the features
+# that a family leaves out share all of its scores.
+_VARIED_FEATURES = 3
+_SCORES_PER_TASK = 40_000_000
 
 # The first pass starts from at least this many background rows, and each later one doubles the sample. Walks are judged
 # in strata: the gaps between a stratum's two halves measure the sampling error without the background's own spread.
@@ -63,60 +66,67 @@ def _mixed(features: Sequence[str], inside: str, outside: str) -> list[str]:
     ]
 
 
-def _per_coalition(masks: Sequence[int]) -> Column:
-    return F.posexplode(constant(masks, "array<bigint>")).alias("coalition", "mask")
+def _fillers(background: DataFrame, features: Sequence[str], family: Coefficients) -> DataFrame:
+    """The distinct values that the background gives each coalition, and what a score with them counts towards."""
+    return (
+        background.select("profile", F.posexplode(constant(list(family), "array<bigint>")).alias("coalition", "mask"))
+        .groupBy("coalition", "mask", F.expr(f"struct({', '.join(_mixed(features, 'NULL', 'profile.{}'))}) AS filler"))
+        .agg((F.count("*") / max(background.count(), 1)).alias("share"))
+        .withColumn("weights", constant(list(family.values()), "array<array<double>>")[F.col("coalition")])
+        .selectExpr(
+            "mask",
+            *(f"filler.{name} AS _filler_{name}" for name in features),
+            *(f"share * weights[{bit}] AS _weight_{bit}" for bit in range(len(features))),
+        )
+    )
 
 
-def _views(profiles: DataFrame, features: Sequence[str], masks: Sequence[int]) -> DataFrame:
-    """One row per profile and coalition, with a 128-bit fingerprint of the values that the coalition sees."""
-    hashes, fingerprints = [], []
-    for half in _VIEW:
-        hashes += [f"xxhash64('{half}', {bit}, profile.{name}) AS {half}_{bit}" for bit, name in enumerate(features)]
-        seen = (f"({half}_{bit} * getbit(mask, {bit}))" for bit in range(len(features)))
-        fingerprints.append(f"{' ^ '.join(seen)} AS {half}")
-    hashed = profiles.selectExpr("profile_no", *hashes).select("*", _per_coalition(masks))
-    return hashed.selectExpr("profile_no", "coalition", "mask", *fingerprints)
+def _family_values(profiles: DataFrame, background: DataFrame, scorer: Scorer, family: Coefficients) -> DataFrame:
+    """What a family of coalitions adds to each profile's ``phi``. Its scores are never shuffled or stored."""
+    features, seen = profiles.select("profile.*").columns, reduce(int.__or__, family)
+    view = F.expr(f"struct({', '.join(_mixed(features, 'profile.{}', 'NULL'))}) AS view")
+    viewed = profiles.withColumn("mask", F.lit(seen)).select("profile_no", view)
+    views = cut_lineage(viewed.groupBy("view").agg(F.min("profile_no").alias("_view_no")))
+    fillers, n_views = cut_lineage(_fillers(background, features, family)), views.count()
+    weights = [f"_weight_{bit}" for bit in range(len(features))]
+    hybrids = (
+        views.selectExpr("_view_no", *(f"view.{name} AS _own_{name}" for name in features))
+        .repartition(tasks_for(views.sparkSession, n_views * fillers.count(), _SCORES_PER_TASK), "_view_no")
+        .crossJoin(F.broadcast(fillers))
+        .selectExpr("_view_no", *weights, *_mixed(features, "_own_{}", "_filler_{}"))
+    )
+    phi = F.array([F.sum(F.col("score") * F.col(weight)) for weight in weights]).alias("phi")
+    values = scorer(hybrids).groupBy("_view_no").agg(phi)
+    if seen.bit_count() == len(features):
+        return values.withColumnRenamed("_view_no", "profile_no")
+    values = cut_lineage(values.join(views, "_view_no").select("view", "phi"))
+    return lookup_join(viewed, values, "view", "profile_no", size=n_views * len(features)).select("profile_no", "phi")
 
 
-def _worths(views: DataFrame, profiles: DataFrame, fillers: DataFrame, scorer: Scorer) -> DataFrame:
-    """Score each distinct view once, taking its values from any profile that has it."""
-    features = profiles.select("profile.*").columns
-    hybrids = (
-        views.groupBy(*_VIEW)
-        .agg(F.min("mask").alias("mask"), F.min("profile_no").alias("profile_no"))
-        .join(profiles.hint("merge"), "profile_no")
-        .repartition(shuffle_partitions(views.sparkSession), *_VIEW)
-        .join(F.broadcast(fillers), "mask")
-        .selectExpr(*_VIEW, "count AS _copies", *_mixed(features, "profile.{}", "filler.{}"))
+def _profile_values(profiled: DataFrame, background: DataFrame, scorer: Scorer, features: Sequence[str]) -> DataFrame:
+    """Each distinct ``profile`` with its exact ``phi``."""
+    bits = range(len(features))
+    profiles = profiled.select("profile").distinct().withColumn("profile_no", F.monotonically_increasing_id())
+    profiles = cut_lineage(profiles)
+    variety = profiles.select(*(F.approx_count_distinct(F.xxhash64(f"profile.{name}")) for name in features)).first()
+    varied = sum(1 << bit for bit in sorted(bits, key=lambda bit: -variety[bit])[:_VARIED_FEATURES])
+    families: dict[int, Coefficients] = {}
+    for mask, weights in _exact_coefficients(len(features)).items():
+        families.setdefault(mask & varied, {})[mask] = weights
+    parts = run_concurrently(
+        profiles.sparkSession,
+        lambda family: cut_lineage(_family_values(profiles, background, scorer, family)),
+        families.values(),
     )
-    return scorer(hybrids).groupBy(*_VIEW).agg(F.expr("sum(score * _copies) / sum(_copies) AS worth"))
+    phi = F.array([F.sum(F.col("phi")[bit]) for bit in bits]).alias("phi")
+    return reduce(DataFrame.union, parts).groupBy("profile_no").agg(phi).join(profiles, "profile_no").drop("profile_no")
 
 
 def _exact_values(profiled: DataFrame, background: DataFrame, scorer: Scorer, features: Sequence[str]) -> DataFrame:
-    count = len(features)
-    coefficients = _exact_coefficients(count)
-    profiles = profiled.select("profile").distinct().repartition(shuffle_partitions(profiled.sparkSession))
-    profiles = cut_lineage(profiles.withColumn("profile_no", F.monotonically_increasing_id()))
-    # At most one row per background row and coalition, whatever the size of the table.
-    fillers = (
-        background.select("profile", _per_coalition(list(coefficients)))
-        .groupBy("mask", F.expr(f"struct({', '.join(_mixed(features, 'NULL', 'profile.{}'))}) AS filler"))
-        .count()
-    )
-    views = _views(profiles, features, list(coefficients))
-    worths = cut_lineage(_worths(views, profiles, fillers, scorer))
-    # The join is spelt out because Spark sizes the views as if they were the profiles, and might broadcast them.
-    worths = worths.hint("broadcast" if worths.count() <= _BROADCAST_WORTHS else "merge")
-
-    sums = ", ".join(f"sum(worth * weights[{bit}])" for bit in range(count))
-    explained = (
-        views.join(worths, list(_VIEW))
-        .withColumn("weights", constant(list(coefficients.values()), "array<array<double>>")[F.col("coalition")])
-        .groupBy("profile_no")
-        .agg(F.expr("max(if(mask = 0, worth, NULL)) AS base_value"), F.expr(f"array({sums}) AS phi"))
-        .join(profiles, "profile_no")
-    )
-    return lookup_join(profiled, explained, "profile", "_key").withColumn("error", F.lit(0.0))
+    spark, (base_value,) = profiled.sparkSession, background.selectExpr("try_divide(sum(score), count(*))").first()
+    explained = store_result(spark, "profiles", lambda: _profile_values(profiled, background, scorer, features))
+    joined = lookup_join(profiled, explained, "profile", "_key", size=explained.count())
+    return joined.withColumns({"base_value": F.lit(base_value).cast("double"), "error": F.lit(0.0)})
 
 
 def _stops(background: DataFrame, n_background: int, n_features: int, starts: range, seed: int) -> DataFrame:

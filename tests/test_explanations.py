@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from holdfast.models.trees import Node, TreeEnsemble
 from holdfast.operators.rules import BASIC_CARD
 from holdfast.plans import explanations, rules
 from holdfast.plans.inputs import cleaned_subscribers, stored_model
+from holdfast.runtime import shared_folder
 from holdfast.schema import INPUTS
 from tests.builders import by_key, frame, leaf
 
@@ -147,6 +149,18 @@ def test_any_scorer_is_explained_exactly(spark):
         assert row.base_value == pytest.approx(worth({}))
 
 
+def test_exact_values_store_nothing_per_customer_and_coalition(spark):
+    names, matrix = [f"x{n}" for n in range(8)], np.random.default_rng(5).normal(size=(400, 8))
+    schema = ", ".join(["customer_id int", *(f"{name} double" for name in names)])
+    rows = frame(spark, [(n, *row) for n, row in enumerate(matrix.tolist())], schema)
+    shared, total = Path(shared_folder(spark)), F.expr(" + ".join(names))
+    before = set(shared.rglob("part-*"))
+    explained = shapley_values(rows, lambda each: each.withColumn("score", total), names, background_size=4)
+    phi = [row.phi for row in sorted(explained.collect())]
+    np.testing.assert_allclose(phi, matrix - matrix[:4].mean(axis=0), atol=1e-12)
+    assert sum(file.stat().st_size for file in set(shared.rglob("part-*")) - before) < 10 * matrix.nbytes
+
+
 def test_sampled_orders_come_close_to_exact_values(spark, odd_dir, monkeypatch):
     customers = cleaned_subscribers(spark, odd_dir).where("tenure IS NOT NULL")
 
