@@ -166,6 +166,13 @@ def test_a_seed_gives_one_model_at_any_parallelism(dataset, monkeypatch):
     np.testing.assert_allclose(scores_on(2), scores_on(4), atol=1e-9)
 
 
+@pytest.mark.parametrize(("count", "tasks"), [(9_000, 1), (35_000, 4), (350_000, 4), (600_000, 5)])
+def test_training_rows_lie_in_few_large_tasks(spark, count, tasks):
+    points = spark.range(count).selectExpr("id AS row_id", "int(id % 2) AS churn", "array(0D) AS features")
+    rows = TrainingRows.of(points).rows
+    assert (rows.count(), rows.rdd.getNumPartitions()) == (count, tasks)
+
+
 def test_a_search_repeats_and_delivers_its_best_model(spark, raw, dataset, tmp_path):
     main_settings = {"n_trees": whole(2, 3), "max_depth": whole(2, 4), "row_share": uniform(0.6, 1.0)}
     space = SearchSpace("boosted_trees", main_settings, {"min_child_weight": whole(1, 10)})
