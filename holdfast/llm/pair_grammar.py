@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from holdfast.llm.arrays import HASH_MULTIPLIER, offsets_of, opens_run, place_in_run
+from holdfast.llm.arrays import HASH_MULTIPLIER, offsets_of, place_in_run
 
 # A rule costs two symbols and a length, so a rarer pair does not repay it.
 _MIN_COUNT = 5
@@ -58,10 +58,12 @@ def _symbol_type(n_symbols: int) -> np.dtype:
 
 def _frequent_pairs(pairs: np.ndarray, ceiling: int) -> tuple[np.ndarray, int]:
     """The most frequent of the pairs, in that order, and the least count that was admitted."""
-    ordered = np.sort(pairs)
-    firsts = np.flatnonzero(opens_run(ordered))
-    counts = np.diff(firsts, append=len(pairs))
-    floor = max(_MIN_COUNT, min(ceiling, counts.max()) // _COUNT_STEP)
+    ordered, reach = np.sort(pairs), _MIN_COUNT - 1
+    # Most pairs are too rare for a rule. Only those that recur so many places further on are counted.
+    recurs = np.concatenate([[False], ordered[reach:] == ordered[:-reach], [False]])
+    firsts, ends = np.flatnonzero(recurs[1:] != recurs[:-1]).reshape(-1, 2).T
+    counts = ends - firsts + reach
+    floor = max(_MIN_COUNT, min(ceiling, counts.max(initial=0)) // _COUNT_STEP)
     chosen = np.flatnonzero(counts >= floor)
     return ordered[firsts[chosen[np.argsort(-counts[chosen], kind="stable")]]], floor
 
@@ -91,6 +93,13 @@ def _without_overlaps(ranks: np.ndarray, n_chosen: int) -> np.ndarray:
     return np.flatnonzero(wins)
 
 
+def _without(sequence: np.ndarray, places: np.ndarray) -> np.ndarray:
+    stays = np.ones(len(sequence), bool)
+    stays[places] = False
+    parts = (slice(at, at + _CACHED_SYMBOLS) for at in range(0, len(sequence), _CACHED_SYMBOLS))
+    return np.concatenate([sequence[part].compress(stays[part]) for part in parts])
+
+
 def compress(ids: np.ndarray) -> Grammar:
     """Replace pairs until that gains little more, or the symbols would no longer fit their width."""
     used = np.bincount(ids) > 0
@@ -107,12 +116,11 @@ def compress(ids: np.ndarray) -> Grammar:
         places = _without_overlaps(ranks, len(chosen))
         won = ranks.take(places).astype(np.intp)
         repeats = np.bincount(won, minlength=len(chosen)) > 1
-        places, won = (each.compress(repeats.take(won)) for each in (places, won))
+        replaced = repeats.take(won)
+        places, won = places[replaced], won[replaced]
         rules.append(chosen[repeats].view(symbol).reshape(-1, 2))
         sequence[places] = (len(lengths) + offsets_of(repeats)).astype(symbol).take(won)
-        stays = np.ones(len(sequence), bool)
-        stays[places + 1] = False
-        sequence = sequence.compress(stays)
+        sequence = _without(sequence, places + 1)
         lengths = np.append(lengths, lengths[rules[-1]].sum(axis=1, dtype=np.uint32))
         if floor == _MIN_COUNT and len(places) < _MIN_GAIN * len(sequence):
             break

@@ -76,10 +76,13 @@ class PieceSplitter:
         classes = character_classes(utf8, self._class_of)
         classes[np.flatnonzero(utf8 & 0xC0 == 0x80)] = SKIP
         classes[breaks] = BREAK
-        blanks = np.flatnonzero(classes == BLANK)
-        first_bytes = utf8[blanks]
-        last = classes[blanks + 1 + (first_bytes >= 0xC0) + (first_bytes >= 0xE0)] < BLANK
-        classes[blanks] = np.where(last, np.where(first_bytes == ord(" "), LAST_SPACE, LAST_BLANK), BLANK)
+        last = classes == BLANK
+        wide = np.flatnonzero(last & (utf8 >= 0xC0))
+        last[:-1] &= classes[1:] < BLANK
+        last[wide] = classes[wide + 2 + (utf8[wide] >= 0xE0)] < BLANK
+        # White space is so common that arithmetic on all bytes costs less than picking it out.
+        classes += last.view(np.uint8) * np.uint8(LAST_BLANK - BLANK)
+        classes -= (last & (utf8 == ord(" "))).view(np.uint8) * np.uint8(LAST_BLANK - LAST_SPACE)
         apostrophes = np.flatnonzero(utf8 == ord("'"))
         for kind, endings in _CONTRACTIONS.items():
             width = len(endings[0])

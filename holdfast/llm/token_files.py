@@ -22,6 +22,7 @@ from holdfast.llm.batches import per_worker, sliced
 from holdfast.llm.documents import whole_text
 from holdfast.llm.pair_grammar import Grammar, compress
 from holdfast.llm.tokenization import Encoder, read_tokenizer
+from holdfast.runtime import tasks_for
 from holdfast.sources.folders import new_version, read_json, write_json
 
 _GRAMMAR = [field.name for field in fields(Grammar)]
@@ -35,6 +36,8 @@ _PARQUET_OPTIONS = {
     "parquet.page.size.row.check.min": 1,
     "parquet.enable.dictionary": False,
 }
+# Starting a Python task costs more than unpacking a small file, so small files are read several to a task.
+_TOKENS_PER_READ_TASK = 2**24
 
 
 def write_token_files(
@@ -77,7 +80,8 @@ def _placed_shards(spark: SparkSession, folder: str, start: int = 0, stop: float
     starts = read_json(spark, f"{folder}/manifest.json")["part_starts"]
     parts = F.col("part").between(bisect_right(starts, start) - 1, bisect_left(starts, stop) - 1)
     placed = constant(starts, "array<bigint>")[F.col("part")] + F.col("offset")
-    return _stored_shards(spark, folder).where(parts).withColumn("start", placed)
+    tasks = tasks_for(spark, starts[-1], _TOKENS_PER_READ_TASK)
+    return _stored_shards(spark, folder).where(parts).withColumn("start", placed).coalesce(tasks)
 
 
 def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructScalar, Grammar]]:

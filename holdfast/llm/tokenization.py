@@ -3,14 +3,15 @@
 import codecs
 import json
 import os
-from itertools import batched
+from array import array
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from holdfast.llm.arrays import list_array, offsets_of
+from holdfast.llm.arrays import flat_bytes, list_array, offsets_of
 from holdfast.llm.batches import PieceCache
 from holdfast.llm.piece_splitter import PieceSplitter
 
@@ -77,10 +78,12 @@ class Encoder:
             self._ids_of_pieces = PieceCache(self._merged)
 
     def _merged(self, pieces: pa.Array) -> pa.Array:
-        ids, spelling = [], "".join(map(chr, _spelling()))
-        for some in batched(pieces.to_numpy(zero_copy_only=False), _PIECES_PER_CALL):
-            spelt, _ = codecs.charmap_decode(_SEPARATOR.join([*some, b""]), "strict", spelling)
-            ids += self._merger.encode_batch_fast([spelt])[0].ids
+        data, offsets = flat_bytes(pieces)
+        joined, starts = np.insert(data, offsets[1:], ord(_SEPARATOR)), offsets[:-1] + np.arange(len(pieces))
+        spelt, _ = codecs.charmap_decode(joined, "strict", "".join(map(chr, _spelling())))
+        ids = array("I")
+        for start, stop in pairwise([*starts[::_PIECES_PER_CALL].tolist(), len(spelt)]):
+            ids.fromlist(self._merger.encode_batch_fast([spelt[start:stop]])[0].ids)
         ids = np.array(ids, np.int32)
         separators = np.flatnonzero(ids == self._merger.token_to_id(_SEPARATOR.decode("latin-1")))
         return list_array(np.delete(ids, separators), offsets_of(np.diff(separators, prepend=-1) - 1))

@@ -73,6 +73,22 @@ def test_the_piece_cache_computes_each_piece_once_until_it_is_full():
     assert asked == [b"aa", b"b", b"cccc", b"aa"]
 
 
+def test_a_look_up_does_not_copy_the_piece_cache():
+    cache = PieceCache(pc.binary_length)
+    cache(pa.array([b"%d" % number for number in range(200_000)]))
+    pool = pa.default_memory_pool()
+    before = pool.total_bytes_allocated()
+    assert cache(pa.array([b"17", b"unseen"])).to_pylist() == [2, 6]
+    assert pool.total_bytes_allocated() - before < 100_000
+
+
+def test_pieces_that_share_a_bucket_keep_their_own_values():
+    cache = PieceCache(pc.binary_reverse)
+    alike = [b"x" * 10 + bytes([byte]) + b"x" * 40 for byte in range(50)]
+    for batch in (alike[:20], [b"", b"\0", b"\0\0"], alike[::-1], [], [b"\0", *alike[10:30], b""]):
+        assert cache(pa.array(batch, pa.binary())).to_pylist() == [piece[::-1] for piece in batch]
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([0, 0, 7, 70_000]), min_size=1), st.integers(1, 60), st.data())
 def test_a_grammar_gives_back_any_range(pattern, repeats, data):
@@ -112,3 +128,17 @@ def test_an_empty_corpus_and_a_second_version(spark, tmp_path):
     second = write_token_files(documents(spark, []), str(tmp_path), end_id=258)
     assert read_token_files(spark, first, packed=True).collect() == [(1, 0, 1, b"\x02\x01\x00\x00")]
     assert read_token_files(spark, second).isEmpty()
+
+
+def test_small_files_are_read_several_to_a_task(spark, many_ranges, tmp_path):
+    changes = {"spark.sql.shuffle.partitions": "12", "spark.sql.files.maxPartitionBytes": "1m"}
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        folder = write_token_files(documents(spark, [(n, "word") for n in range(60)]), str(tmp_path), end_id=2)
+        stored = read_token_files(spark, folder)
+        assert stored.count() == 60 and stored.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
