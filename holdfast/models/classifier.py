@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from typing import Self
 
 from pyspark.ml import Model, PipelineModel
@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
-from holdfast.functions.scores import Scorer
+from holdfast.functions.scores import Scorer, logistic
 from holdfast.models.dataset import VECTOR, TrainingRows, feature_vector
-from holdfast.models.learners import Forest, Learner, Logistic, make_learner
+from holdfast.models.learners import BoostedTrees, Forest, Learner, Logistic, make_learner
 from holdfast.models.trees import MAX_NODES, Node, TreeEnsemble
 from holdfast.operators.rebalancing import class_weights, row_weight
-from holdfast.runtime import collect_bounded, cut_lineage, run_concurrently, scratch_folder
+from holdfast.runtime import collect_bounded, cut_lineage, run_concurrently, shared_folder
 from holdfast.schema import FEATURES, KEY, LABEL, SPLIT
-from holdfast.sources.folders import read_json, write_json
+from holdfast.sources.folders import read_json, temporary_folder, write_json
+
+# Reading the nodes of a larger model into Python costs more than scoring in batches saves.
+_BATCH_SCORED_NODES = 250_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +42,8 @@ class Classifier:
         return cls(learner, model.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""))
 
     def __call__(self, points: DataFrame) -> DataFrame:
+        if self._batch_scorer:
+            return points.withColumn("score", logistic(self._batch_scorer.margin_of_array("features")))
         predicted = self.model.transform(points.select("*", feature_vector()))
         score = F.coalesce(F.get(vector_to_array(F.col("_probability")), 1), F.lit(0.0))
         return predicted.withColumn("score", score).drop(VECTOR, "_probability")
@@ -59,14 +64,25 @@ class Classifier:
         """The fitted trees. Their leaves add up to log-odds for boosted trees and to a probability for a forest."""
         if isinstance(self.learner, Logistic):
             raise ValueError("A logistic model has no trees")
+        return TreeEnsemble(self._read_trees(spark), FEATURES)
+
+    @cached_property
+    def _batch_scorer(self) -> TreeEnsemble | None:
+        """The trees, if they score faster a batch at a time than MLlib does row by row."""
+        if not isinstance(self.learner, BoostedTrees) or self.model.totalNumNodes > _BATCH_SCORED_NODES:
+            return None
+        return TreeEnsemble(self._read_trees(SparkSession.active()), FEATURES)
+
+    def _read_trees(self, spark: SparkSession) -> list[list[Node]]:
         # PySpark shows a tree's nodes only in the model's saved form.
-        folder = scratch_folder(spark, "trees")
-        self.model.save(folder)
-        saved = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+        with temporary_folder(spark, shared_folder(spark)) as folder:
+            self.model.save(f"{folder}/model")
+            saved = spark.read.parquet(f"{folder}/model/data").select("treeID", "nodeData.*", "nodeData.split.*")
+            nodes = collect_bounded(saved.drop("split"), MAX_NODES, "tree nodes")
         weights, trees = self.model.treeWeights, {}
-        for row in sorted(collect_bounded(saved, MAX_NODES, "tree nodes"), key=lambda row: (row.treeID, row.id)):
+        for row in sorted(nodes, key=lambda row: (row.treeID, row.id)):
             trees.setdefault(row.treeID, []).append(self._node(row, weights[row.treeID]))
-        return TreeEnsemble(trees.values(), FEATURES)
+        return list(trees.values())
 
     def _node(self, saved: Row, tree_weight: float) -> Node:
         if isinstance(self.learner, Forest):
