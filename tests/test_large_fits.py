@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier
 from holdfast.models.dataset import TrainingRows, feature_vector
-from holdfast.models.learners import BoostedTrees
+from holdfast.models.learners import BoostedTrees, LeafLimitedTrees
 from holdfast.schema import FEATURES
 
 BOOSTED = BoostedTrees(n_trees=2, max_depth=3)
@@ -40,3 +40,8 @@ def assert_scored_in_batches_as_by_mllib(classifier, points, capsys):
 
 def test_boosted_trees_are_scored_in_batches(points, capsys):
     assert_scored_in_batches_as_by_mllib(Classifier.fit(BOOSTED, TrainingRows.of(points)), points, capsys)
+
+
+def test_reloaded_leaf_limited_trees_are_scored_in_batches(spark, points, capsys, tmp_path):
+    Classifier.fit(LeafLimitedTrees(n_trees=2), TrainingRows.of(points)).save(spark, str(tmp_path))
+    assert_scored_in_batches_as_by_mllib(Classifier.load(spark, str(tmp_path)), points, capsys)
