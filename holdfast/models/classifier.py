@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.literals import constant_table
 from holdfast.functions.scores import Scorer, logistic
 from holdfast.models.dataset import VECTOR, TrainingRows, feature_vector
-from holdfast.models.learners import BoostedTrees, Forest, Learner, Logistic, make_learner
+from holdfast.models.learners import Forest, Learner, Logistic, make_learner
 from holdfast.models.trees import MAX_NODES, Node, TreeEnsemble
 from holdfast.operators.rebalancing import class_weights, row_weight
 from holdfast.runtime import collect_bounded, cut_lineage, run_concurrently, shared_folder
@@ -43,7 +43,10 @@ class Classifier:
 
     def __call__(self, points: DataFrame) -> DataFrame:
         if self._batch_scorer:
-            return points.withColumn("score", logistic(self._batch_scorer.margin_of_array("features")))
+            total = self._batch_scorer.margin_of_array("features")
+            # A forest's votes are added up before they are divided, so that an even vote is exactly one half.
+            is_forest = isinstance(self.learner, Forest)
+            return points.withColumn("score", total / self.learner.n_trees if is_forest else logistic(total))
         predicted = self.model.transform(points.select("*", feature_vector()))
         score = F.coalesce(F.get(vector_to_array(F.col("_probability")), 1), F.lit(0.0))
         return predicted.withColumn("score", score).drop(VECTOR, "_probability")
@@ -64,16 +67,17 @@ class Classifier:
         """The fitted trees. Their leaves add up to log-odds for boosted trees and to a probability for a forest."""
         if isinstance(self.learner, Logistic):
             raise ValueError("A logistic model has no trees")
-        return TreeEnsemble(self._read_trees(spark), FEATURES)
+        voters = self.learner.n_trees if isinstance(self.learner, Forest) else 1
+        return TreeEnsemble(self._read_trees(spark, voters), FEATURES)
 
     @cached_property
     def _batch_scorer(self) -> TreeEnsemble | None:
         """The trees, if they score faster a batch at a time than MLlib does row by row."""
-        if not isinstance(self.learner, BoostedTrees) or self.model.totalNumNodes > _BATCH_SCORED_NODES:
+        if isinstance(self.learner, Logistic) or self.model.totalNumNodes > _BATCH_SCORED_NODES:
             return None
         return TreeEnsemble(self._read_trees(SparkSession.active()), FEATURES)
 
-    def _read_trees(self, spark: SparkSession) -> list[list[Node]]:
+    def _read_trees(self, spark: SparkSession, voters: int = 1) -> list[list[Node]]:
         # PySpark shows a tree's nodes only in the model's saved form.
         with temporary_folder(spark, shared_folder(spark)) as folder:
             self.model.save(f"{folder}/model")
@@ -81,13 +85,13 @@ class Classifier:
             nodes = collect_bounded(saved.drop("split"), MAX_NODES, "tree nodes")
         weights, trees = self.model.treeWeights, {}
         for row in sorted(nodes, key=lambda row: (row.treeID, row.id)):
-            trees.setdefault(row.treeID, []).append(self._node(row, weights[row.treeID]))
+            trees.setdefault(row.treeID, []).append(self._node(row, weights[row.treeID], voters))
         return list(trees.values())
 
-    def _node(self, saved: Row, tree_weight: float) -> Node:
+    def _node(self, saved: Row, tree_weight: float, voters: int) -> Node:
         if isinstance(self.learner, Forest):
             cover = sum(saved.impurityStats)
-            value = saved.impurityStats[1] / cover / self.learner.n_trees
+            value = sum(saved.impurityStats[1:]) / cover / voters
         else:
             # MLlib's boosted margin is half the log-odds.
             cover, value = saved.impurityStats[0], 2 * tree_weight * saved.prediction

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from holdfast.models.classifier import Classifier
 from holdfast.models.dataset import TrainingRows, feature_vector
-from holdfast.models.learners import BoostedTrees, LeafLimitedTrees
+from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
 from holdfast.schema import FEATURES
 
 BOOSTED = BoostedTrees(n_trees=2, max_depth=3)
@@ -45,3 +45,9 @@ def test_boosted_trees_are_scored_in_batches(points, capsys):
 def test_reloaded_leaf_limited_trees_are_scored_in_batches(spark, points, capsys, tmp_path):
     Classifier.fit(LeafLimitedTrees(n_trees=2), TrainingRows.of(points)).save(spark, str(tmp_path))
     assert_scored_in_batches_as_by_mllib(Classifier.load(spark, str(tmp_path)), points, capsys)
+
+
+@pytest.mark.parametrize("depth", [3, 20])
+def test_forests_are_scored_in_batches(points, capsys, depth):
+    forest = Classifier.fit(Forest(n_trees=20, max_depth=depth), TrainingRows.of(points))
+    assert_scored_in_batches_as_by_mllib(forest, points, capsys)
