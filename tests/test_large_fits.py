@@ -5,9 +5,11 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from holdfast.explain.permutation import permutation_importance
 from holdfast.models.classifier import Classifier
 from holdfast.models.dataset import TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
+from holdfast.operators.encoding import feature_array, with_feature_columns
 from holdfast.schema import FEATURES
 
 BOOSTED = BoostedTrees(n_trees=2, max_depth=3)
@@ -51,3 +53,16 @@ def test_reloaded_leaf_limited_trees_are_scored_in_batches(spark, points, capsys
 def test_forests_are_scored_in_batches(points, capsys, depth):
     forest = Classifier.fit(Forest(n_trees=20, max_depth=depth), TrainingRows.of(points))
     assert_scored_in_batches_as_by_mllib(forest, points, capsys)
+
+
+def test_shuffled_rows_are_scored_in_batches(points, capsys):
+    classifier, plans = Classifier.fit(BOOSTED, TrainingRows.of(points)), []
+
+    def scorer(rows):
+        scored = classifier(rows.withColumn("features", feature_array()))
+        plans.append(plan_of(scored, capsys))
+        return scored
+
+    drops = permutation_importance(with_feature_columns(points), scorer, FEATURES, repeats=2, key="row_id")
+    assert max(drops.collect(), key=lambda row: row.importance).feature == FEATURES[0]
+    assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 1]
