@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.literals import constant_table
 from holdfast.functions.scores import Scorer, logistic
-from holdfast.models.dataset import VECTOR, TrainingRows, feature_vector
+from holdfast.models.dataset import VECTOR, TrainingRows, feature_vector, fits_at_once
 from holdfast.models.learners import Forest, Learner, Logistic, make_learner
 from holdfast.models.trees import MAX_NODES, Node, TreeEnsemble
 from holdfast.operators.rebalancing import class_weights, row_weight
@@ -112,9 +112,10 @@ class Classifier:
 
 
 def fit_all(learners: Sequence[Learner], points: DataFrame) -> dict[str, Classifier]:
-    """Fit one classifier of each kind on the same points, side by side."""
-    training = TrainingRows.of(points)
-    fitted = run_concurrently(points.sparkSession, lambda learner: Classifier.fit(learner, training), learners)
+    """Fit one classifier of each kind on the same points, side by side as far as memory allows."""
+    spark, training = points.sparkSession, TrainingRows.of(points)
+    at_once = fits_at_once(spark, sum(training.sizes.values()))
+    fitted = run_concurrently(spark, lambda learner: Classifier.fit(learner, training), learners, at_once)
     return {classifier.learner.name: classifier for classifier in fitted}
 
 

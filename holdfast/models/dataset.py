@@ -25,12 +25,23 @@ VECTOR = "_vector"
 _TASK_STEPS = ((10_000, 4), (125_000, 12))
 _MAX_ROWS_PER_TASK = 500_000
 
+# Each fit caches its own copy of the rows, at a few hundred bytes a row. What does not fit in memory is read from
+# disk again in every pass.
+_CACHED_ROWS_PER_CORE = 2_000_000
+_MAX_FITS_AT_ONCE = 8
+
 
 def _training_tasks(count: int) -> int:
     tasks = max(min(math.ceil(count / rows), most) for rows, most in _TASK_STEPS)
     return tasks * math.ceil(count / (tasks * _MAX_ROWS_PER_TASK))
 
 
+def fits_at_once(spark: SparkSession, rows: int) -> int:
+    """How many fits on ``rows`` rows each can run side by side without pushing each other out of memory."""
+    room = spark.sparkContext.defaultParallelism * _CACHED_ROWS_PER_CORE
+    return max(1, min(room // max(rows, 1), _MAX_FITS_AT_ONCE))
+
+
 def feature_vector() -> Column:
     return array_to_vector(F.col("features")).alias(VECTOR, metadata={"ml_attr": {"num_attrs": len(FEATURES)}})
 

@@ -1,12 +1,14 @@
 """What keeps fitting and scoring affordable on large tables. All points are made up for the tests."""
 
+import threading
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.explain.permutation import permutation_importance
-from holdfast.models.classifier import Classifier
+from holdfast.models.classifier import Classifier, fit_all
 from holdfast.models.dataset import TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
 from holdfast.operators.encoding import feature_array, with_feature_columns
@@ -24,6 +26,15 @@ def points(spark):
     return spark.createDataFrame(rows, "row_id string, churn int, features array<double>")
 
 
+@pytest.fixture
+def fitting_threads(monkeypatch):
+    """The threads that fit models, on a cluster whose memory holds only a few rows."""
+    threads, fit = set(), Classifier.fit
+    monkeypatch.setattr("holdfast.models.dataset._CACHED_ROWS_PER_CORE", 10, raising=False)
+    monkeypatch.setattr(Classifier, "fit", lambda *inputs: threads.add(threading.get_ident()) or fit(*inputs))
+    return threads
+
+
 def plan_of(rows, capsys):
     capsys.readouterr()
     rows.explain()
@@ -66,3 +77,11 @@ def test_shuffled_rows_are_scored_in_batches(points, capsys):
     drops = permutation_importance(with_feature_columns(points), scorer, FEATURES, repeats=2, key="row_id")
     assert max(drops.collect(), key=lambda row: row.importance).feature == FEATURES[0]
     assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 1]
+
+
+def test_learners_take_turns_only_when_memory_is_short(points, fitting_threads, monkeypatch):
+    learners = [BOOSTED, Forest(n_trees=2, max_depth=2)]
+    assert len(fit_all(learners, points)) == 2 and len(fitting_threads) == 1
+    fitting_threads.clear()
+    monkeypatch.setattr("holdfast.models.dataset._CACHED_ROWS_PER_CORE", 10_000)
+    assert len(fit_all(learners, points)) == 2 and len(fitting_threads) == 2
