@@ -8,6 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.explain.permutation import permutation_importance
+from holdfast.models.calibrated import CalibratedClassifier
 from holdfast.models.classifier import Classifier, fit_all
 from holdfast.models.dataset import TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
@@ -85,3 +86,9 @@ def test_learners_take_turns_only_when_memory_is_short(points, fitting_threads,
     fitting_threads.clear()
     monkeypatch.setattr("holdfast.models.dataset._CACHED_ROWS_PER_CORE", 10_000)
     assert len(fit_all(learners, points)) == 2 and len(fitting_threads) == 2
+
+
+def test_calibrated_members_take_turns_to_fit_and_score_in_one_pass(dataset, fitting_threads, capsys):
+    calibrated = CalibratedClassifier.fit(BOOSTED, dataset.points, folds=2)
+    assert len(calibrated.members) == 2 and len(fitting_threads) == 1
+    assert plan_of(calibrated(dataset.points), capsys).count("ArrowEvalPython") == 1
