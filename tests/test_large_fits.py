@@ -8,9 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from holdfast.explain.permutation import permutation_importance
+from holdfast.jobs.training import compare_rebalancing
 from holdfast.models.calibrated import CalibratedClassifier
 from holdfast.models.classifier import Classifier, fit_all
-from holdfast.models.dataset import TrainingRows, feature_vector
+from holdfast.models.dataset import Dataset, TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
 from holdfast.operators.encoding import feature_array, with_feature_columns
 from holdfast.schema import FEATURES
@@ -27,6 +28,11 @@ def points(spark):
     return spark.createDataFrame(rows, "row_id string, churn int, features array<double>")
 
 
+@pytest.fixture(scope="module")
+def dataset(points):
+    return Dataset(points.selectExpr("*", "if(int(row_id) % 4 = 0, 'val', 'train') AS split_name"), None, 42)
+
+
 @pytest.fixture
 def fitting_threads(monkeypatch):
     """The threads that fit models, on a cluster whose memory holds only a few rows."""
@@ -92,3 +98,8 @@ def test_calibrated_members_take_turns_to_fit_and_score_in_one_pass(dataset, fit
     calibrated = CalibratedClassifier.fit(BOOSTED, dataset.points, folds=2)
     assert len(calibrated.members) == 2 and len(fitting_threads) == 1
     assert plan_of(calibrated(dataset.points), capsys).count("ArrowEvalPython") == 1
+
+
+def test_strategies_take_turns_when_memory_is_short(dataset, fitting_threads, tmp_path):
+    comparison = compare_rebalancing(dataset, str(tmp_path), ["none", "class_weight"], BOOSTED)
+    assert comparison.count() == 2 and len(fitting_threads) == 1
