@@ -13,6 +13,7 @@ from holdfast.models.calibrated import CalibratedClassifier
 from holdfast.models.classifier import Classifier, fit_all
 from holdfast.models.dataset import Dataset, TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
+from holdfast.models.tuning import SearchSpace, search, whole
 from holdfast.operators.encoding import feature_array, with_feature_columns
 from holdfast.schema import FEATURES
 
@@ -103,3 +104,9 @@ def test_calibrated_members_take_turns_to_fit_and_score_in_one_pass(dataset, fit
 def test_strategies_take_turns_when_memory_is_short(dataset, fitting_threads, tmp_path):
     comparison = compare_rebalancing(dataset, str(tmp_path), ["none", "class_weight"], BOOSTED)
     assert comparison.count() == 2 and len(fitting_threads) == 1
+
+
+@pytest.mark.parametrize("model_type", ["leaf_limited_trees"])
+def test_trials_take_turns_when_memory_is_short(dataset, fitting_threads, model_type):
+    found = search(dataset, SearchSpace(model_type, {"n_trees": whole(1, 2), "max_depth": whole(1, 2)}, {}), trials=2)
+    assert len(found.val_f1) == 2 and len(fitting_threads) == 1
