@@ -106,7 +106,7 @@ def test_strategies_take_turns_when_memory_is_short(dataset, fitting_threads, tm
     assert comparison.count() == 2 and len(fitting_threads) == 1
 
 
-@pytest.mark.parametrize("model_type", ["leaf_limited_trees"])
+@pytest.mark.parametrize("model_type", ["leaf_limited_trees", "forest"])
 def test_trials_take_turns_when_memory_is_short(dataset, fitting_threads, model_type):
     found = search(dataset, SearchSpace(model_type, {"n_trees": whole(1, 2), "max_depth": whole(1, 2)}, {}), trials=2)
     assert len(found.val_f1) == 2 and len(fitting_threads) == 1
