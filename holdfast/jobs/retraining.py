@@ -13,7 +13,7 @@ from holdfast.functions.literals import constant_table
 from holdfast.jobs.training import fit_on_train
 from holdfast.models.churn_model import ChurnModel
 from holdfast.models.classifier import scored_table
-from holdfast.models.dataset import Dataset, Setup
+from holdfast.models.dataset import Dataset, Setup, fits_at_once
 from holdfast.models.learners import BoostedTrees, Learner
 from holdfast.models.registry import PRODUCTION, STAGING, ModelRegistry
 from holdfast.operators.changes import apply_changes
@@ -122,7 +122,8 @@ def retrain_when_due(
     due = due_retrainings(first_arrival or as_of, as_of, drops, max(trained, default=None)) if as_of else []
     in_production = due and PRODUCTION in registry.stages().values()
     incumbent = registry.load(registry.production_version()) if in_production else None
-    candidates = run_concurrently(spark, lambda each: _train_as_of(snapshot, feed, each, learner, setup), due)
+    at_once = fits_at_once(spark, int(snapshot.count() * setup.train)) if len(due) > 1 else 1
+    candidates = run_concurrently(spark, lambda each: _train_as_of(snapshot, feed, each, learner, setup), due, at_once)
     for model, test_customers, notes in candidates:
         incumbent_f1 = _f1(incumbent, test_customers) if incumbent else None
         promoted = incumbent is None or notes["test_f1"] >= incumbent_f1

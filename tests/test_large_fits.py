@@ -1,6 +1,7 @@
 """What keeps fitting and scoring affordable on large tables. All points are made up for the tests."""
 
 import threading
+from datetime import date
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from holdfast.models.dataset import Dataset, TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
 from holdfast.models.tuning import SearchSpace, search, whole
 from holdfast.operators.encoding import feature_array, with_feature_columns
+from holdfast.plans.training import scheduled_retraining
 from holdfast.schema import FEATURES
 
 BOOSTED = BoostedTrees(n_trees=2, max_depth=3)
@@ -110,3 +112,9 @@ def test_strategies_take_turns_when_memory_is_short(dataset, fitting_threads, tm
 def test_trials_take_turns_when_memory_is_short(dataset, fitting_threads, model_type):
     found = search(dataset, SearchSpace(model_type, {"n_trees": whole(1, 2), "max_depth": whole(1, 2)}, {}), trials=2)
     assert len(found.val_f1) == 2 and len(fitting_threads) == 1
+
+
+def test_retrainings_take_turns_when_memory_is_short(spark, odd_dir, fitting_threads, tmp_path):
+    settings = {"learner": BOOSTED, "as_of": date(2025, 4, 1), "max_drop_pct": 100}
+    assert scheduled_retraining(spark, odd_dir, str(tmp_path), **settings).count() == 2
+    assert len(fitting_threads) == 1
