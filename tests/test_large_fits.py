@@ -76,6 +76,23 @@ def test_forests_are_scored_in_batches(points, capsys, depth):
     assert_scored_in_batches_as_by_mllib(forest, points, capsys)
 
 
+@pytest.mark.parametrize(("nodes_per_save", "labels"), [(10**6, [0, 1]), (0, [0, 1]), (0, [0])])
+def test_large_forests_score_as_in_mllib_without_travelling_in_tasks(
+    points, capsys, monkeypatch, nodes_per_save, labels
+):
+    monkeypatch.setattr("holdfast.models.classifier._BATCH_SCORED_NODES", 0)
+    monkeypatch.setattr("holdfast.models.large_forests._NODES_PER_SAVE", nodes_per_save)
+    forest = Classifier.fit(Forest(n_trees=4, max_depth=20), TrainingRows.of(points.where(F.col("churn").isin(labels))))
+    on_thresholds = points.withColumn("features", F.expr("transform(features, value -> value + 0.25D)"))
+    scored = forest(points.union(on_thresholds))
+    assert "forest_votes" in plan_of(scored, capsys)
+    both = forest.model.transform(scored.select("score", feature_vector()))
+    probability = F.coalesce(F.get(vector_to_array(F.col("_probability")), 1), F.lit(0.0))
+    found, expected = np.array(both.select("score", probability).collect()).T
+    np.testing.assert_allclose(found, expected, rtol=0, atol=1e-14)
+    np.testing.assert_array_equal(found > 0.5, expected > 0.5)
+
+
 def test_shuffled_rows_are_scored_in_batches(points, capsys):
     classifier, plans = Classifier.fit(BOOSTED, TrainingRows.of(points)), []
 
