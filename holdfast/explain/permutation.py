@@ -1,37 +1,48 @@
 """Permutation importance of any scorer: how far accuracy falls when one column is shuffled across the rows."""
 
 import statistics
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.draws import DEFAULT_SEED, seeded_choice, seeded_hash
 from holdfast.functions.literals import constant_table
-from holdfast.functions.scores import Scorer, predicted
+from holdfast.functions.scores import DEFAULT_THRESHOLD, Scorer, predicted
+from holdfast.models.trees import MatrixFunction
 from holdfast.operators.projection import compute_here
 from holdfast.runtime import cut_lineage, tasks_for
 from holdfast.schema import KEY, LABEL
 
 _DECK_SIZE = 128
 _ROWS_PER_TASK = 200_000
+_ROWS_PER_MATRIX = 50_000
 _RESULT_FIELDS = "feature string, baseline_accuracy double, importance double, importance_std double"
 
 
+def _decks(rows: DataFrame, count: int, seed: int, key: str) -> DataFrame:
+    deck_no = seeded_choice(key, "deck", seed, max(1, count // _DECK_SIZE)).alias("deck_no")
+    card = F.struct(seeded_hash(key, "deal", seed).alias("_draw"), *rows.columns).alias("card")
+    return (
+        rows.select(deck_no, card)
+        .repartition(tasks_for(rows.sparkSession, count, _ROWS_PER_TASK), "deck_no")
+        .groupBy("deck_no")
+        .agg(F.sort_array(F.collect_list("card")).alias("deck"))
+        .select("deck")
+    )
+
+
 def _with_donors(rows: DataFrame, count: int, repeats: int, seed: int, key: str) -> DataFrame:
     """Give each row, ``own``, an array of ``donors``, one per repeat, such that each repeat permutes all rows.
 
     Rows are dealt into small random decks in random order, and each repeat rotates every deck by another step.
     Any other row is equally likely to be the donor, and all repeats together cost one shuffle and no join.
     """
-    deck_no = seeded_choice(key, "deck", seed, max(1, count // _DECK_SIZE)).alias("deck_no")
-    card = F.struct(seeded_hash(key, "deal", seed).alias("_draw"), *rows.columns).alias("card")
     donors = (f"deck[(place + 1 + {repeat} % greatest(size(deck) - 1, 1)) % size(deck)]" for repeat in range(repeats))
     return (
-        rows.select(deck_no, card)
-        .repartition(tasks_for(rows.sparkSession, count, _ROWS_PER_TASK), "deck_no")
-        .groupBy("deck_no")
-        .agg(F.sort_array(F.collect_list("card")).alias("deck"))
+        _decks(rows, count, seed, key)
         .selectExpr("deck", "posexplode(deck) AS (place, own)")
         .selectExpr("own", f"array({', '.join(donors)}) AS donors")
     )
@@ -57,6 +68,37 @@ def _variants(paired: DataFrame, features: Sequence[str], repeats: int) -> DataF
     )
 
 
+def _losses(decks: DataFrame, score: MatrixFunction, features: Sequence[str], repeats: int) -> DataFrame:
+    """For each batch of decks and each ``position``, the number of right answers ``lost`` in each repeat.
+
+    The donors and variants are those of :func:`_variants`, but they are made where they are scored. So a row goes
+    to Python once, and not once for each of its many variants.
+    """
+
+    def count_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cards, sizes = batch["deck"].flatten(), batch["deck"].value_lengths().to_numpy()
+            matrix = np.array([cards.field(name).to_numpy(zero_copy_only=False) for name in features], dtype=float)
+            labels, was_right = (cards.field(name).to_numpy(zero_copy_only=False) for name in (LABEL, "was_right"))
+            start, size = np.repeat(sizes.cumsum() - sizes, sizes), np.repeat(sizes, sizes)
+            steps = 1 + np.arange(repeats)[:, None] % np.maximum(size - 1, 1)
+            donors = start + (np.arange(len(cards)) - start + steps) % size
+            for position, own in enumerate(matrix):
+                handed, lost = own[donors], np.zeros(donors.shape)
+                first_handed = np.array([(handed == values).argmax(axis=0) for values in handed])
+                first_handed = np.where(np.isnan(handed), np.arange(repeats)[:, None], first_handed)
+                wanted = np.flatnonzero((first_handed == np.arange(repeats)[:, None]) & (handed != own))
+                for begin in range(0, len(wanted), _ROWS_PER_MATRIX):
+                    repeat, row = np.divmod(wanted[begin : begin + _ROWS_PER_MATRIX], len(cards))
+                    variants = matrix.take(row, axis=1)
+                    variants[position] = handed[repeat, row]
+                    lost[repeat, row] = was_right[row] - ((score(variants) > DEFAULT_THRESHOLD) == labels[row])
+                totals = np.nansum(np.take_along_axis(lost, first_handed, axis=0), axis=1)
+                yield pa.record_batch({"position": [position], "lost": [totals.astype(np.int64)]})
+
+    return decks.mapInArrow(count_losses, "position bigint, lost array<bigint>")
+
+
 def permutation_importance(
     rows: DataFrame,
     scorer: Scorer,
@@ -64,19 +106,26 @@ def permutation_importance(
     repeats: int = 10,
     seed: int = DEFAULT_SEED,
     key: str = KEY,
+    matrix_scorer: MatrixFunction | None = None,
 ) -> DataFrame:
     """Each feature's mean drop in accuracy over ``repeats`` shuffles, and the population deviation of the drops.
 
-    ``rows`` have a unique ``key`` and a 0/1 label.
+    ``rows`` have a unique ``key`` and a 0/1 label. If the features are numbers, a ``matrix_scorer`` that agrees with
+    ``scorer`` gives the same result sooner.
     """
     is_right = (predicted() == F.col(LABEL)).cast("int")
     values = F.expr(f"array({', '.join(f'xxhash64({name})' for name in features)}) AS _values")
     judged = cut_lineage(scorer(rows).select(key, LABEL, *features, is_right.alias("was_right")))
     count, accuracy = judged.agg(F.count("*"), F.avg("was_right")).first()
 
-    variants = _variants(_with_donors(judged.select("*", values), count, repeats, seed, key), features, repeats)
-    changed = scorer(variants).select("position", "occurs", (F.col("was_right") - is_right).alias("lost"))
-    drops = [F.expr(f"sum(if(occurs[{repeat}], lost, 0)) / {max(count, 1)}") for repeat in range(repeats)]
+    if matrix_scorer:
+        changed = _losses(_decks(judged, count, seed, key), matrix_scorer, features, repeats)
+        losses = [f"lost[{repeat}]" for repeat in range(repeats)]
+    else:
+        variants = _variants(_with_donors(judged.select("*", values), count, repeats, seed, key), features, repeats)
+        changed = scorer(variants).select("position", "occurs", (F.col("was_right") - is_right).alias("lost"))
+        losses = [f"if(occurs[{repeat}], lost, 0)" for repeat in range(repeats)]
+    drops = [F.expr(f"sum({lost}) / {max(count, 1)}") for lost in losses]
     drops_by_feature = dict(changed.groupBy("position").agg(F.array(drops)).collect())
     results = []
     for position, feature in enumerate(features):

@@ -74,6 +74,7 @@ def compare_feature_importance(
         lambda rows: main(rows.withColumn("features", feature_array())),
         FEATURES,
         key="row_id",
+        matrix_scorer=main.matrix_scorer,
     )
     importances = cut_lineage(
         stack_by("method_name", {name: rows.select("feature", "importance") for name, rows in measures.items()})

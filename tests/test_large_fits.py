@@ -8,7 +8,9 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from holdfast.explain import tree_shapley
 from holdfast.explain.permutation import permutation_importance
+from holdfast.jobs.explaining import compare_feature_importance, with_attributions
 from holdfast.jobs.training import compare_rebalancing
 from holdfast.models.calibrated import CalibratedClassifier
 from holdfast.models.classifier import Classifier, fit_all
@@ -106,6 +108,40 @@ def test_shuffled_rows_are_scored_in_batches(points, capsys):
     assert [plan.count("ArrowEvalPython") for plan in plans] == [1, 1]
 
 
+@pytest.mark.parametrize(("learner", "count"), [(BOOSTED, 700), (Forest(n_trees=4), 7), (BOOSTED, 0)])
+def test_shuffling_inside_tasks_gives_the_same_importances(points, monkeypatch, learner, count):
+    monkeypatch.setattr("holdfast.explain.permutation._ROWS_PER_MATRIX", 300)
+    classifier, some = Classifier.fit(learner, TrainingRows.of(points)), points.where(f"int(row_id) < {count}")
+    with_repeated_keys = with_feature_columns(some.union(some.where("int(row_id) % 5 = 0")))
+
+    def scorer(rows):
+        return classifier(rows.withColumn("features", feature_array()))
+
+    expected, found = (
+        permutation_importance(with_repeated_keys, scorer, FEATURES, key="row_id", matrix_scorer=each).collect()
+        for each in (None, classifier.matrix_scorer)
+    )
+    assert found == expected and any(row.importance for row in found) == bool(count)
+
+
+def test_comparing_importances_makes_no_row_for_each_shuffled_value(dataset, monkeypatch, tmp_path):
+    monkeypatch.setattr("holdfast.explain.permutation._variants", lambda *_: pytest.fail("Variants became rows"))
+    comparison = compare_feature_importance(dataset, str(tmp_path), [BOOSTED])
+    assert [row.feature for row in comparison.where("permutation = 1").collect()] == [FEATURES[0]]
+
+
+def test_attributions_by_branch_equal_those_of_the_whole_tree(spark, points, monkeypatch):
+    classifier = Classifier.fit(BoostedTrees(n_trees=2), TrainingRows.of(points))
+    assert all(len(tree_shapley._branches(tree)) > 1 for tree in classifier.trees(spark).trees)
+
+    def attributions():
+        return np.array(with_attributions(points, classifier).orderBy("row_id").select("phi").collect())
+
+    by_branch = attributions()
+    monkeypatch.setattr(tree_shapley, "_MAX_BRANCHES", 0)
+    np.testing.assert_allclose(by_branch, attributions(), rtol=0, atol=1e-13)
+
+
 def test_learners_take_turns_only_when_memory_is_short(points, fitting_threads, monkeypatch):
     learners = [BOOSTED, Forest(n_trees=2, max_depth=2)]
     assert len(fit_all(learners, points)) == 2 and len(fitting_threads) == 1
