@@ -1,9 +1,11 @@
 """What keeps fitting and scoring affordable on large tables. All points are made up for the tests."""
 
+import cProfile
 import threading
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from holdfast.models.calibrated import CalibratedClassifier
 from holdfast.models.classifier import Classifier, fit_all
 from holdfast.models.dataset import Dataset, TrainingRows, feature_vector
 from holdfast.models.learners import BoostedTrees, Forest, LeafLimitedTrees
+from holdfast.models.trees import Node, TreeEnsemble
 from holdfast.models.tuning import SearchSpace, search, whole
 from holdfast.operators.encoding import feature_array, with_feature_columns
 from holdfast.plans.training import scheduled_retraining
@@ -72,6 +75,20 @@ def test_reloaded_leaf_limited_trees_are_scored_in_batches(spark, points, capsys
     assert_scored_in_batches_as_by_mllib(Classifier.load(spark, str(tmp_path)), points, capsys)
 
 
+@pytest.mark.parametrize("depth", [0, 5, 7, 8, 9])
+def test_scoring_a_batch_takes_a_few_steps_per_level_and_none_per_node(depth):
+    # A binary search for a whole number, whose leaves hold the number found.
+    middles = [(place + 0.5) * 2 ** (depth - level) for level in range(depth) for place in range(2**level)]
+    splits = [Node("x", middle, None, 2 * at + 1, 2 * at + 2, None, 1.0) for at, middle in enumerate(middles)]
+    numbers = [float(number) for number in range(2**depth)]
+    leaves = [Node(None, None, None, None, None, number, 1.0) for number in numbers]
+    margins, column = TreeEnsemble([splits + leaves], ["x"])._batch_margins, pa.array([*numbers, None])
+    assert margins(column).to_pylist() == [*numbers, numbers[-1]]
+    with cProfile.Profile() as profile:
+        margins(column)
+    assert sum(entry.callcount for entry in profile.getstats()) <= 30 + 8 * depth
+
+
 @pytest.mark.parametrize("depth", [3, 20])
 def test_forests_are_scored_in_batches(points, capsys, depth):
     forest = Classifier.fit(Forest(n_trees=20, max_depth=depth), TrainingRows.of(points))
